@@ -1,9 +1,9 @@
 """Comparing a job's result with the result of SQL on the same tables."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,7 +20,7 @@ def run_sql(source: str, statement: str, **frames: DataFrame) -> pa.Table:
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
         for name, frame in frames.items():
             connection.register(name, frame.toArrow())
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def ask(source: str, statement: str, **frames: DataFrame) -> list[tuple]:
@@ -42,9 +42,19 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     """Check column names, column types and rows in any order, allowing only for rounding."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    found, wanted = (sorted(as_rows(table), key=_sort_key) for table in (actual, expected))
-    for row, other in zip(found, wanted):
-        assert row == other or all(map(_is_close, row, other)), (row, other)
+    with duckdb.connect() as connection:
+        connection.register("actual", actual).register("expected", expected)
+        found, wanted = (
+            connection.sql(f"FROM {name} ORDER BY ALL").to_arrow_table()
+            for name in ("actual", "expected")
+        )
+    for name in found.column_names:
+        if pa.types.is_floating(found[name].type):
+            assert found[name].is_null().equals(wanted[name].is_null()), name
+            np.testing.assert_allclose(found[name], wanted[name], 1e-9, 1e-12, err_msg=name)
+        elif not found[name].equals(wanted[name]):
+            for row, other in zip(as_rows(found), as_rows(wanted)):
+                assert row == other
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -58,10 +68,3 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, value) for value in row)
-
-
-def _is_close(value: object, other: object) -> bool:
-    if isinstance(value, float) and isinstance(other, float):
-        both_missing = math.isnan(value) and math.isnan(other)
-        return both_missing or math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12)
-    return value == other

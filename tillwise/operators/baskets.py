@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import as_column, named
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, side_by_side
 
 SLICE_SIZE = 64
 
@@ -87,10 +87,12 @@ class Baskets:
 
     @cached_property
     def products(self) -> DataFrame:
-        """Each product's ``line_count``, ``buyers`` and ``load``, the slices of all its baskets."""
-        sliced = self.holdings.join(self.bulk, "basket", "left")
-        load = F.sum(F.coalesce("slices", F.lit(1)))
-        return materialize(popularity(sliced, {"load": load, **self._totals}))
+        """Each product's ``line_count``, ``buyers`` and further totals."""
+        return materialize(popularity(self.holdings, self._totals))
+
+    def summarize(self) -> None:
+        """Compute ``bulk`` and ``products`` at once, for a miner that will need both."""
+        side_by_side(self.holdings.sparkSession, lambda: self.bulk, lambda: self.products)
 
     def products_as(self, role: str) -> DataFrame:
         """``products`` keyed as ``role``, with its other columns prefixed by ``role``."""

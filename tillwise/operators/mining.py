@@ -56,7 +56,7 @@ def confident_rules(counted: DataFrame, thresholds: Thresholds = DEFAULTS) -> Da
 def pair_rules(
     baskets: Baskets,
     thresholds: Thresholds = DEFAULTS,
-    tallies: dict[str, pairs.Tally] | None = None,
+    tallies: pairs.Tallies | None = None,
     min_hits: int = 1,
 ) -> DataFrame:
     """The rules from one product (``premise``) to another (``conclusion``) that hold.

@@ -5,19 +5,20 @@ would give quadratically many. For each of its products it is therefore either *
 per join key, or only *probed* for the companions that the product's other baskets brought up.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import named
 from tillwise.operators.baskets import Baskets
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, rebalanced
 
-# What one shared basket adds to a pair's total, given the premise's and the conclusion's holding.
-Tally = Callable[[Column, Column], Column]
+# Named sums over a pair's shared baskets. Each is a SQL expression in which {a} and {b} stand for
+# the premise's and the conclusion's holding, as in "{a}.weight".
+Tallies = Mapping[str, str]
 
-_HITS: Mapping[str, Tally] = {"hits": lambda a, b: F.lit(1)}
+_HITS: Tallies = {"hits": "1"}
 
 
 def sliced_join(left: DataFrame, right: DataFrame, group: str, member: Column | str) -> DataFrame:
@@ -36,7 +37,7 @@ def sliced_join(left: DataFrame, right: DataFrame, group: str, member: Column |
 def pairs_reaching(
     baskets: Baskets,
     needed: Column,
-    tallies: Mapping[str, Tally] | None = None,
+    tallies: Tallies | None = None,
     among: Column | None = None,
 ) -> DataFrame:
     """All ordered pairs ``premise``, ``conclusion`` whose ``hits`` reach the premise's ``needed``.
@@ -45,29 +46,30 @@ def pairs_reaching(
     null is no premise, and one that fails ``among`` takes no part at all. The result also has the
     sum of each tally, and both products' totals as ``premise_*`` and ``conclusion_*``.
 
-    A product walks a bulk basket only if the basket makes up at most ``1 / needed`` of its load.
-    Fewer than ``needed`` baskets can be larger, so a companion with enough hits always turns up in
-    a basket that is walked. The rest are probed, which takes fewer steps than walking them would.
+    A product walks a bulk basket only if it has at most ``1 / needed`` of all the slices of the
+    product's baskets. Fewer than ``needed`` baskets can be larger, so a companion with enough hits
+    always turns up in one that is walked. Probing the rest takes fewer steps than walking would.
     """
+    baskets.summarize()
     entry = _entry(baskets, with_details=bool(tallies))
     tallies = {**_HITS, **(tallies or {})}
-    holdings = baskets.holdings_among(among).select("basket", entry.alias("a"))
-    needs = baskets.products.select(
-        F.col("product_id").alias("premise"), needed.alias("needed"), "load"
-    )
+    holdings = baskets.holdings_among(among).selectExpr("basket", "product_id AS premise", entry)
+    needs = baskets.products.select(F.expr("product_id AS premise"), "buyers", needed.alias("needed"))
+
+    in_bulk = holdings.join(baskets.bulk, "basket")
+    extra_slices = in_bulk.groupBy("premise").agg(F.expr("sum(slices - 1) AS extra"))
     bulk = materialize(
-        holdings.join(baskets.bulk, "basket")
-        .join(needs, F.col("a.product_id") == F.col("premise"))
-        .selectExpr("basket", "slices", "premise", "a", "slices * needed > load AS probed")
+        in_bulk.join(rebalanced(extra_slices.join(needs, "premise")), "premise").selectExpr(
+            "basket", "slices", "premise", "a", "slices * needed > buyers + extra AS probed"
+        )
     )
     walked = _directed_totals(baskets, holdings, bulk.where("NOT probed"), bulk, tallies)
 
     probes = bulk.where("probed").select("premise", "basket", "a")
-    slack = probes.groupBy("premise").agg(F.count("*").alias("slack"))
-    bars = needs.join(slack, "premise", "left").selectExpr(
-        "premise", "needed", "needed - coalesce(slack, 0) AS bar"
+    bars = needs.join(probes.groupBy("premise").count(), "premise", "left").selectExpr(
+        "premise", "needed", "needed - zeroifnull(count) AS bar"
     )
-    hopeful = walked.join(materialize(bars), "premise").where("hits >= bar")
+    hopeful = walked.join(rebalanced(bars), "premise").where("hits >= bar")
     counted = _add_probes(hopeful, probes, bulk, tallies).where("hits >= needed").drop("needed")
     return with_totals(counted, baskets)
 
@@ -77,7 +79,8 @@ def all_pairs(baskets: Baskets) -> DataFrame:
 
     This is quadratic in the size of a bulk basket, and is meant for jobs whose result is that list.
     """
-    holdings = baskets.holdings.select("basket", _entry(baskets).alias("a"))
+    baskets.summarize()
+    holdings = baskets.holdings.selectExpr("basket", _entry(baskets))
     bulk = holdings.join(baskets.bulk, "basket")
     ascending = _walk(bulk, bulk).where("a.product_id < b.product_id")
     met = _ordinary_pairs(baskets, holdings).unionByName(ascending)
@@ -90,7 +93,7 @@ def pairs_outside(baskets: Baskets, skipped: DataFrame) -> DataFrame:
 
     ``skipped`` has a row for each such ``basket`` and ``product_id``.
     """
-    holdings = baskets.holdings.select("basket", "product_id", _entry(baskets).alias("a"))
+    holdings = baskets.holdings.selectExpr("basket", "product_id", _entry(baskets))
     bulk = materialize(holdings.join(baskets.bulk, "basket"))
     walkers = bulk.join(skipped, ["basket", "product_id"], "left_anti")
     return _directed_totals(baskets, holdings, walkers, bulk, _HITS).where("hits > 0")
@@ -148,10 +151,11 @@ def rarity(role: str) -> Column:
     return F.struct(F.col(f"{role}_buyers").alias("buyers"), F.col(role).alias("product_id"))
 
 
-def _entry(baskets: Baskets, with_details: bool = False) -> Column:
+def _entry(baskets: Baskets, with_details: bool = False) -> str:
+    """A holding as the struct ``a``, which sorts by product."""
     standard = ("basket", "product_id", "line_count")
     details = [name for name in baskets.holdings.columns if with_details and name not in standard]
-    return F.struct("product_id", *details)
+    return f"struct({', '.join(['product_id', *details])}) AS a"
 
 
 def _ordinary_pairs(baskets: Baskets, holdings: DataFrame) -> DataFrame:
@@ -176,9 +180,9 @@ def _directed_totals(
     holdings: DataFrame,
     walkers: DataFrame,
     bulk: DataFrame,
-    tallies: Mapping[str, Tally],
+    tallies: Tallies,
 ) -> DataFrame:
-    """Tallies per ordered pair over ordinary and walked baskets; null where it was never met.
+    """Tallies per ordered pair over ordinary and walked baskets; 0 where it was never met.
 
     Both directions of a pair share one row until they are summed, which halves the shuffle.
     """
@@ -188,33 +192,31 @@ def _directed_totals(
         .withColumn("up", F.expr("a.product_id < b.product_id"))
         .selectExpr("if(up, a, b) AS a", "if(up, b, a) AS b", "up", "NOT up AS down")
     )
-    a, b = F.col("a"), F.col("b")
-    sums = {
-        f"{name}_{way}": F.sum(F.when(F.col(way), tally(*sides)))
-        for way, sides in (("up", (a, b)), ("down", (b, a)))
+    sums = [
+        F.expr(f"sum(if({way}, {tally.format(a=a, b=b)}, 0)) AS {name}_{way}")
+        for way, a, b in (("up", "a", "b"), ("down", "b", "a"))
         for name, tally in tallies.items()
-    }
-    keys = a["product_id"].alias("low"), b["product_id"].alias("high")
-    summed = mutual.unionByName(one_way).groupBy(*keys).agg(*named(sums))
-
-    def direction(premise: str, conclusion: str, way: str) -> Column:
-        sources = {"premise": premise, "conclusion": conclusion}
-        sources.update({name: f"{name}_{way}" for name in tallies})
-        return F.struct(*(F.col(source).alias(name) for name, source in sources.items()))
-
-    directions = F.array(direction("low", "high", "up"), direction("high", "low", "down"))
-    return summed.select(F.inline(directions))
+    ]
+    keys = F.expr("a.product_id AS low"), F.expr("b.product_id AS high")
+    summed = mutual.unionByName(one_way).groupBy(*keys).agg(*sums)
+
+    up, down = (", ".join(f"{name}_{way} AS {name}" for name in tallies) for way in ("up", "down"))
+    return summed.selectExpr(
+        f"""inline(array(
+            struct(low AS premise, high AS conclusion, {up}),
+            struct(high AS premise, low AS conclusion, {down})
+        ))"""
+    )
 
 
 def _add_probes(
-    pairs: DataFrame, probes: DataFrame, bulk: DataFrame, tallies: Mapping[str, Tally]
+    pairs: DataFrame, probes: DataFrame, bulk: DataFrame, tallies: Tallies
 ) -> DataFrame:
     """Complete each pair's tallies by looking for its conclusion in the premise's probed baskets."""
     members = bulk.selectExpr("basket", "premise AS conclusion", "a AS b")
     looked_up = pairs.join(probes, "premise", "left").join(members, ["basket", "conclusion"], "left")
-    a, b = F.col("a"), F.col("b")
-    totals = {
-        name: F.max(name) + F.sum(F.when(b.isNotNull(), tally(a, b)).otherwise(0))
+    totals = [
+        F.expr(f"max({name}) + sum(if(b IS NULL, 0, {tally.format(a='a', b='b')})) AS {name}")
         for name, tally in tallies.items()
-    }
-    return looked_up.groupBy("premise", "conclusion", "needed").agg(*named(totals))
+    ]
+    return looked_up.groupBy("premise", "conclusion", "needed").agg(*totals)

@@ -58,12 +58,18 @@ def expand_range(frame: DataFrame, first: Column, last: Column, name: str) -> Da
         "_block", F.explode(F.sequence("_first", "_last", F.lit(RANGE_BLOCK)))
     )
     block_end = F.least(F.col("_block") + RANGE_BLOCK - 1, F.col("_last"))
-    # Without a fixed number, Spark would merge these partitions again for being small.
-    spread = blocks.repartition(task_count(frame.sparkSession))
-    expanded = spread.withColumn(name, F.explode(F.sequence("_block", block_end)))
+    expanded = spread(blocks).withColumn(name, F.explode(F.sequence("_block", block_end)))
     return expanded.drop("_first", "_last", "_block")
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Share rows out over all tasks, by ``keys`` if given, ahead of a step that multiplies them.
+
+    Without a fixed number of partitions, Spark would merge them for being small.
+    """
+    return frame.repartition(task_count(frame.sparkSession), *keys)
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks for all cores, and no fewer than the session's shuffles have."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

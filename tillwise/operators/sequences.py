@@ -38,7 +38,7 @@ class Histories:
 
         ``needed`` is an expression over the premise's ``buyers``.
         """
-        later = {"later": lambda a, b: (a["first_at"] < b["last_at"]).cast("int")}
+        later = {"later": "int({a}.first_at < {b}.last_at)"}
         pairs = pairs_reaching(self.baskets, needed, later, among)
         enough = pairs.withColumn("buyers", F.col("premise_buyers")).where(F.col("later") >= needed)
         return enough.selectExpr(*_PAIR, "later AS hits")

@@ -135,7 +135,7 @@ def _evaluated_rules(purchased: DataFrame, thresholds: Thresholds, excluded: ran
         details={"evaluated": F.max(is_evaluated(purchased, excluded).cast("int"))},
         totals={"evaluated": F.sum("evaluated")},
     )
-    return pair_rules(baskets, thresholds, {"eval_hits": lambda a, b: a["evaluated"]}).selectExpr(
+    return pair_rules(baskets, thresholds, {"eval_hits": "{a}.evaluated"}).selectExpr(
         "premise",
         "conclusion",
         "confidence",

@@ -59,7 +59,7 @@ def recency_weighted_rules(
     )
     # Even if all of a rule's buyers had the top weight, it would take this many of them.
     needed = thresholds.hits_needed(F.col("weight") / F.col("top_weight"))
-    counted = pairs_reaching(baskets, needed, {"hit_weight": lambda a, b: a["weight"]})
+    counted = pairs_reaching(baskets, needed, {"hit_weight": "{a}.weight"})
     confidence = (F.col("hit_weight") / F.col("premise_weight")).alias("confidence")
     return (
         kept_pairs(counted, thresholds)

@@ -1,20 +1,21 @@
 """A Spark session with the settings that suit basket mining."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a best seller or a walk-in account even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Pairing multiplies rows, so a partition of few bytes can still be much work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Iterative jobs run the same steps again and again, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
-def build_session(app_name: str = "tillwise", settings: dict | None = None) -> SparkSession:
-    """Start or join a session. Whatever the caller or the cluster has set takes precedence."""
-    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Whatever ``settings`` or the cluster has set takes precedence."""
+    context = SparkContext.getOrCreate(SparkConf().setAll(list((settings or {}).items())))
+    already_set = dict(context.getConf().getAll())
+    missing = {key: value for key, value in RECOMMENDED_SETTINGS.items() if key not in already_set}
+    return SparkSession.builder.config(map=missing).getOrCreate()

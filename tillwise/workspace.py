@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +48,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run independent Spark actions side by side, under the caller's job group and tags."""
+def rebalanced(frame: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined on its own key, behind a shuffle of its own.
+
+    Spark splits the hot keys of a join only if both sides come straight from a shuffle. It also
+    learns the aggregate's true size there, and broadcasts it if that is small.
+    """
+    return frame.hint("rebalance")
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, under the caller's job group, for their results."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """The results of one action on each of a few items, run side by side."""
+    return side_by_side(spark, *(partial(action, item) for item in items))
