@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import named
 from tillwise.operators.baskets import Baskets
+from tillwise.operators.ranking import spread
 from tillwise.workspace import materialize, rebalanced
 
 # Named sums over a pair's shared baskets. Each is a SQL expression in which {a} and {b} stand for
@@ -28,10 +29,10 @@ def sliced_join(left: DataFrame, right: DataFrame, group: str, member: Column |
     of ``member``, and a left row visits every slice. The join is kept from becoming a broadcast,
     since it is the shuffle that spreads the work.
     """
-    visits = left.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    visits = left.withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
     homes = right.withColumn("slice", F.pmod(F.xxhash64(member), F.col("slices")))
-    joined = visits.drop("slices").join(homes.drop("slices").hint("merge"), [group, "slice"])
-    return joined.drop("slice")
+    visits, homes = (spread(side.drop("slices"), group, "slice") for side in (visits, homes))
+    return visits.join(homes.hint("merge"), [group, "slice"]).drop("slice")
 
 
 def pairs_reaching(

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.lines import DELIVERY, purchases, sale_lines
@@ -30,6 +31,12 @@ def read_baskets(spark: SparkSession, source: Source) -> Baskets:
     return Baskets.of(read_purchases(spark, source))
 
 
+def read_carts(spark: SparkSession, source: Source) -> Baskets:
+    """Every sale as a basket of its own."""
+    # Grouping by the join key itself would keep Spark from splitting a huge sale in that join.
+    return Baskets.of(read_purchases(spark, source), basket=F.col("sale_id") + 0)
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """The folder that a job writes under: its target, or a scratch folder for a rehearsal."""
     return target or scratch_path(spark, "rehearsal")

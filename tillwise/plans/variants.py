@@ -7,7 +7,7 @@ from tillwise.functions.measures import Contingency
 from tillwise.operators.baskets import Baskets, holdings_of
 from tillwise.operators.mining import pair_rules
 from tillwise.operators.rivals import rival_pairs
-from tillwise.plans.common import RULE_COLUMNS, read_baskets, read_purchases
+from tillwise.plans.common import RULE_COLUMNS, read_baskets, read_carts, read_purchases
 from tillwise.sources.shop import Source
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import materialize
@@ -17,8 +17,7 @@ def order_level_rules(
     spark: SparkSession, source: Source, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Mine what is bought together in one sale, taking each sale as a basket."""
-    carts = Baskets.of(read_purchases(spark, source), basket="sale_id")
-    return pair_rules(carts, thresholds).select(*RULE_COLUMNS)
+    return pair_rules(read_carts(spark, source), thresholds).select(*RULE_COLUMNS)
 
 
 def category_rules(

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from tillwise.sources import folders
 from tillwise.sources.formats import PARQUET, FileFormat
 
+MergeRules = Mapping[str, Callable[[str], Column]]
+
 PARTS_BEFORE_COMPACTION = 16
 
 _SUBFOLDER = re.compile(r"(\d{10})-(full|part)-[0-9a-f]+")
@@ -150,7 +152,7 @@ class KeyedTable(FolderTable):
         spark: SparkSession,
         path: str,
         schema: StructType,
-        merge: Mapping[str, Callable[[str], Column]],
+        merge: MergeRules,
     ) -> None:
         super().__init__(spark, path, schema=schema)
         self._keys = [name for name in schema.names if name not in merge]

@@ -19,12 +19,14 @@ from tillwise.operators.mining import by_sales
 from tillwise.operators.ranking import first_per_group
 from tillwise.operators.rule_tables import with_rule_sides
 from tillwise.plans.common import output_folder
-from tillwise.sources.folder_table import KeyedTable, newest
+from tillwise.sources.folder_table import KeyedTable, MergeRules, newest
 from tillwise.sources.shop import Source, read_shop, read_table
 from tillwise.streaming.feeds import consume, table_feed
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import materialize
 
+Summary = Callable[[DataFrame], DataFrame]
+
 
 class PurchaseFeed:
     """The stream of sale lines, and the static tables that turn its lines into purchases."""
@@ -35,7 +37,17 @@ class PurchaseFeed:
         self.folder = output_folder(spark, target)
         details = table_feed(spark, source, "sale_details", self.folder, landing)
         self._shop = read_shop(spark, source, sale_details=details)
-        self.stream = purchases(sale_lines(self._shop))
+
+    def table(self, name: str, summarize: Summary, merge: MergeRules) -> KeyedTable:
+        """The stored table ``name``, for rows such as ``summarize`` makes of purchases."""
+        sample = summarize(purchases(sale_lines(self._shop)))
+        return KeyedTable(sample.sparkSession, f"{self.folder}/{name}", sample.schema, merge)
+
+    def keep_current(self, name: str, summarize: Summary, merge: MergeRules) -> DataFrame:
+        """Upsert the summary of each new batch into the table ``name``, and return that table."""
+        table = self.table(name, summarize, merge)
+        self.each_batch(lambda purchased, batch_no: table.upsert(summarize(purchased), batch_no))
+        return table.read_or_empty()
 
     def each_batch(self, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand ``handle`` the purchases of each new batch, with its number.
@@ -54,9 +66,7 @@ def stream_purchase_facts(
 ) -> DataFrame:
     """Keep the purchase fact table current as sale lines stream in."""
     feed = PurchaseFeed(spark, source, target, landing)
-    table = KeyedTable(spark, f"{feed.folder}/facts", facts(feed.stream).schema, {"line_count": F.sum})
-    feed.each_batch(lambda purchased, batch_no: table.upsert(facts(purchased), batch_no))
-    return table.read_or_empty()
+    return feed.keep_current("facts", facts, {"line_count": F.sum})
 
 
 def stream_customer_baskets(
@@ -72,11 +82,9 @@ def stream_customer_baskets(
 
     feed = PurchaseFeed(spark, source, target, landing)
     merge = {"line_count": F.sum, "last_booked": F.max}
-    table = KeyedTable(spark, f"{feed.folder}/baskets", changes(feed.stream).schema, merge)
-    feed.each_batch(lambda purchased, batch_no: table.upsert(changes(purchased), batch_no))
-
+    holdings = feed.keep_current("baskets", changes, merge)
     totals = {name: combine(name) for name, combine in merge.items()}
-    return product_lists(table.read_or_empty(), totals).withColumnRenamed("basket", "customerid")
+    return product_lists(holdings, totals).withColumnRenamed("basket", "customerid")
 
 
 def stream_rule_refresh(
@@ -102,16 +110,16 @@ def stream_weekly_bestsellers(
 ) -> DataFrame:
     """Track each week's best sellers, correcting past weeks when late lines come.
 
-    A week starts on Sunday, UTC. Spark's state store keeps the running counts, and each batch
-    stores those that changed.
+    A purchase counts in the week of its sale, which starts on Sunday, UTC.
     """
-    feed = PurchaseFeed(spark, source, target, landing)
-    dated = feed.stream.where("sale_date IS NOT NULL")
-    running = count_lines(dated, week_start("sale_date").alias("week_start"), "product_id")
-    table = KeyedTable(spark, f"{feed.folder}/weekly_sales", running.schema, {"line_count": newest})
-    consume(running, feed.folder, table.upsert)
 
-    leaders = first_per_group(table.read_or_empty(), "week_start", by_sales(), count)
+    def weekly(purchased: DataFrame) -> DataFrame:
+        dated = purchased.where("sale_date IS NOT NULL")
+        return count_lines(dated, week_start("sale_date").alias("week_start"), "product_id")
+
+    feed = PurchaseFeed(spark, source, target, landing)
+    counts = feed.keep_current("weekly_sales", weekly, {"line_count": F.sum})
+    leaders = first_per_group(counts, "week_start", by_sales(), count)
     return leaders.select("week_start", "position", "product_id", "line_count")
 
 
@@ -132,15 +140,11 @@ def stream_rule_triggers(
     rules = with_rule_sides(read_table(spark, source, "live_rules")).selectExpr(
         "id AS rule_id", "premise AS itemset", "conclusion AS product_id"
     )
-    streamed = ownership(feed.stream)
-    owned = KeyedTable(
-        spark, f"{feed.folder}/ownership", streamed.schema, {"line_count": F.sum, "owned_at": F.min}
-    )
-    suggestion = ("basket", "0L AS rule_id", "owned_at AS triggered_at", "owned_at AS bought_at")
-    suggestions = KeyedTable(
-        spark,
-        f"{feed.folder}/suggestions",
-        streamed.selectExpr(*suggestion).schema,
+    owned = feed.table("ownership", ownership, {"line_count": F.sum, "owned_at": F.min})
+    columns = ("basket", "0L AS rule_id", "owned_at AS triggered_at", "owned_at AS bought_at")
+    suggestions = feed.table(
+        "suggestions",
+        lambda purchased: ownership(purchased).selectExpr(*columns),
         {"triggered_at": newest, "bought_at": newest},
     )
 
