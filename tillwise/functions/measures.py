@@ -6,6 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def confidence_floor(hits: Column, buyers: Column, z: float) -> Column:
+    """The lower end of the Wilson score interval, ``z`` standard deviations wide on either side."""
+    spread = z * F.sqrt(hits * (1 - hits / buyers) + z * z / 4)
+    return (hits + z * z / 2 - spread) / (buyers + z * z)
+
+
 @dataclass(frozen=True, eq=False)
 class Contingency:
     """Of all ``baskets``, those with the premise, with the conclusion, and with both (``hits``).

@@ -27,6 +27,13 @@ def with_rule_sides(published: DataFrame) -> DataFrame:
     return published.withColumns(sides)
 
 
+def as_offers(published: DataFrame) -> DataFrame:
+    """Published rules as ``rule_id``, the ``itemset`` to look for and the ``product_id`` to offer."""
+    return with_rule_sides(published).selectExpr(
+        "id AS rule_id", "premise AS itemset", "conclusion AS product_id"
+    )
+
+
 def number_rules(rules: DataFrame) -> DataFrame:
     """Give rules an ``id`` from 1 without gaps, the most confident first."""
     return number_rows(rules, by_confidence(), "id")

@@ -1,12 +1,12 @@
 """Checks of the source tables and of the published rule table."""
 
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.itemsets import has_item, with_item
+from tillwise.operators.codes import code_variants
 from tillwise.operators.lines import line_outcomes, sale_lines
 from tillwise.operators.rule_tables import with_rule_sides
 from tillwise.plans.common import Target, open_table
@@ -60,15 +60,4 @@ def product_catalog_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 def item_code_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Find product codes that differ only in case or padding, and name the usual spelling."""
-    normal_form = F.translate(F.trim("item_id"), ascii_lowercase, ascii_uppercase)
-    spellings = materialize(
-        read_table(spark, source, "sale_details")
-        .where("item_id IS NOT NULL")
-        .groupBy("item_id")
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("normal_form", normal_form)
-    )
-    usual = F.min(F.struct(-F.col("line_count"), "item_id"))["item_id"].alias("preferred")
-    codes = spellings.groupBy("normal_form").agg(usual, F.count("*").alias("spellings"))
-    split_codes = materialize(codes.where("spellings > 1"))
-    return spellings.join(split_codes, "normal_form").select("item_id", "preferred", "line_count")
+    return code_variants(read_table(spark, source, "sale_details"))

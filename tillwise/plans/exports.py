@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.text import parse_premise, rule_line
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.lines import LINE_COLUMNS, facts, sale_lines
 from tillwise.operators.mining import pair_rules
-from tillwise.plans.common import output_folder, read_purchases
+from tillwise.plans.common import output_folder
+from tillwise.plans.sales import purchase_facts, sale_extract
 from tillwise.sources.folder_table import FolderTable
 from tillwise.sources.formats import CSV, TEXT
-from tillwise.sources.shop import Source, read_shop, read_table
+from tillwise.sources.shop import Source, read_table
 from tillwise.thresholds import DEFAULTS, Thresholds
 
 # Customers are read back as text, which tells them apart whether they were numbers or text.
@@ -24,8 +24,7 @@ def extract_csv_export(spark: SparkSession, source: Source, target: str | None =
 
     Every value survives: null, empty text, padding, quotes and line breaks.
     """
-    lines = sale_lines(read_shop(spark, source)).select(*LINE_COLUMNS)
-    return _export_csv(lines, output_folder(spark, target))
+    return _export_csv(sale_extract(spark, source), output_folder(spark, target))
 
 
 def rule_table_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -58,7 +57,7 @@ def facts_snapshot_resume(
     """
     snapshot = FolderTable(spark, output_folder(spark, target), CSV, FACTS_SNAPSHOT)
     if snapshot.version() is None:
-        snapshot.replace(facts(read_purchases(spark, source)))
+        snapshot.replace(purchase_facts(spark, source))
     rules = pair_rules(Baskets.of(snapshot.read()), thresholds)
     return rules.select("premise", "conclusion", "hits", "misses", "confidence")
 

@@ -12,9 +12,14 @@ from tillwise.sources.shop import Source, read_shop
 from tillwise.thresholds import DEFAULTS, Thresholds
 
 
+def sale_extract(spark: SparkSession, source: Source) -> DataFrame:
+    """Join the five sales tables into six-column sale lines, with nothing filtered out."""
+    return lines.sale_lines(read_shop(spark, source)).select(*lines.LINE_COLUMNS)
+
+
 def complete_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Clean the sale lines strictly: no missing value, and no delivery charges."""
-    return lines.exclude_category(lines.complete_rows(lines.sale_lines(read_shop(spark, source))))
+    return lines.exclude_category(lines.complete_rows(sale_extract(spark, source)))
 
 
 def purchase_facts(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import Contingency
 from tillwise.operators.baskets import Baskets, holdings_of
+from tillwise.operators.codes import unify_codes
+from tillwise.operators.lines import purchases, sale_lines
 from tillwise.operators.mining import pair_rules
 from tillwise.operators.rivals import rival_pairs
 from tillwise.plans.common import RULE_COLUMNS, read_baskets, read_carts, read_purchases
-from tillwise.sources.shop import Source
+from tillwise.sources.shop import Source, read_shop
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import materialize
 
@@ -42,6 +44,15 @@ def net_of_returns_rules(
     return pair_rules(kept, thresholds).select(*RULE_COLUMNS)
 
 
+def unified_code_rules(
+    spark: SparkSession, source: Source, thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Mine rules after giving miskeyed product codes their usual spelling."""
+    shop = read_shop(spark, source)
+    lines = sale_lines(shop._replace(sale_details=unify_codes(shop.sale_details)))
+    return pair_rules(Baskets.of(purchases(lines)), thresholds).select(*RULE_COLUMNS)
+
+
 def rival_products(
     spark: SparkSession, source: Source, min_expected: float = 5.0, max_ratio: float = 0.5
 ) -> DataFrame:

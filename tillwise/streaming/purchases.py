@@ -17,7 +17,7 @@ from tillwise.operators.incremental import IncrementalRules
 from tillwise.operators.lines import count_lines, facts, purchases, sale_lines
 from tillwise.operators.mining import by_sales
 from tillwise.operators.ranking import first_per_group
-from tillwise.operators.rule_tables import with_rule_sides
+from tillwise.operators.rule_tables import as_offers
 from tillwise.plans.common import output_folder
 from tillwise.sources.folder_table import KeyedTable, MergeRules, newest
 from tillwise.sources.shop import Source, read_shop, read_table
@@ -137,9 +137,7 @@ def stream_rule_triggers(
         return holdings_of(dated, details={"owned_at": F.min("created_at")})
 
     feed = PurchaseFeed(spark, source, target, landing)
-    rules = with_rule_sides(read_table(spark, source, "live_rules")).selectExpr(
-        "id AS rule_id", "premise AS itemset", "conclusion AS product_id"
-    )
+    rules = as_offers(read_table(spark, source, "live_rules"))
     owned = feed.table("ownership", ownership, {"line_count": F.sum, "owned_at": F.min})
     columns = ("basket", "0L AS rule_id", "owned_at AS triggered_at", "owned_at AS bought_at")
     suggestions = feed.table(
