@@ -187,22 +187,25 @@ def awkward_shop(seed: int = 7) -> Tables:
         anytime = utc(2025, 1, 1) + timedelta(minutes=rng.randrange(365 * 24 * 60))
         return sometimes(sometimes(anytime, on_boundary, 0.25))
 
-    carts = [(contact, rng.sample(products, size)) for contact, size in enumerate((160, 100, 85, 60))]
+    carts = list(enumerate(rng.sample(products, size) for size in (160, 100, 85, 60)))
     for _ in range(560):
         contact = rng.randrange(4, 170)
         from_kit = [product for product in kits[contact % 4] if rng.random() < 0.6]
-        carts.append((contact, from_kit + rng.sample(products[:90], 1) + ["P00"] * rng.randrange(3)))
+        extras = rng.sample(products[:90], 1) + ["P00"] * rng.randrange(3)
+        carts.append((contact, from_kit + extras))
 
     sales, lines = [], []
     for sale, (contact, cart) in enumerate(carts):
         sold = some_time()
         number = sometimes(sometimes(f"S{sale % 400}", rng.choice(AWKWARD_TEXTS)))
-        sales.append((sale, number, sometimes(contact), sold) if sale > 3 else (sale, "S", contact, sold))
+        is_trade = sale < 4
+        sales.append((sale, *(("S", contact) if is_trade else (number, sometimes(contact))), sold))
         for product in cart:
             booked = sold + timedelta(hours=rng.choice((0, 24, 25))) if sold else some_time()
             quantity = rng.choice((1, 1, 1, 2, 0.5, 0, -1, None, float("nan")))
             stock = sometimes(sometimes(products.index(product), rng.randrange(200)))
-            line = (sometimes(sometimes(sale, 9000), chance=0.01), stock, sometimes(product), quantity)
+            of_sale = sometimes(sometimes(sale, 9000), chance=0.01)
+            line = (of_sale, stock, sometimes(product), quantity)
             lines += [(*line, sometimes(booked, some_time(), 0.2))] * rng.choice((1, 1, 1, 2))
     rng.shuffle(lines)
 
@@ -213,7 +216,8 @@ def awkward_shop(seed: int = 7) -> Tables:
         "sale_details": lines,
         "sales_master": [*sales, (8000, "EMPTY", 5, None)],
         "contacts_master": [
-            (contact, contact % 160 * 3 - 20 if contact % 45 < 44 else None) for contact in range(168)
+            (contact, contact % 160 * 3 - 20 if contact % 45 < 44 else None)
+            for contact in range(168)
         ],
         "inventory_master": [
             (stock, sometimes(rng.choice(AWKWARD_TEXTS), chance=0.2), _category_of(stock))

@@ -45,12 +45,15 @@ def baskets(spark):
     slice_size=st.integers(1, 4),
 )
 def test_pair_rules(spark, bought, min_support, min_confidence, slice_size):
-    rules = mine_rules(baskets_of(spark, bought, slice_size), Thresholds(min_support, min_confidence))
+    thresholds = Thresholds(min_support, min_confidence)
+    rules = mine_rules(baskets_of(spark, bought, slice_size), thresholds)
     expected = brute_force.rules(bought, min_support, min_confidence)
     assert rows_of(rules, "premise", "conclusion", "hits") == expected
 
 
-@pytest.mark.parametrize(("min_support", "max_len", "top_seeds"), [(7, 5, None), (4, 3, 2), (3, 2, 3)])
+@pytest.mark.parametrize(
+    ("min_support", "max_len", "top_seeds"), [(7, 5, None), (4, 3, 2), (3, 2, 3)]
+)
 def test_longer_rules_and_best_seller_seeds(baskets, min_support, max_len, top_seeds):
     rules = mine_rules(baskets, Thresholds(min_support), max_len, top_seeds)
     expected = brute_force.rules(BOUGHT, min_support, 0.4, max_len, top_seeds)
@@ -95,7 +98,8 @@ def test_confidence_census(baskets, min_support):
 def test_scenarios_equal_mining_each_on_its_own(spark, baskets):
     purchased = baskets.holdings.withColumnRenamed("basket", "customerid")
     limits = [-5, 0, 12, 99]
-    mined = scenario_rules(purchased, [F.col("customerid") < limit for limit in limits], slice_size=2)
+    below = [F.col("customerid") < limit for limit in limits]
+    mined = scenario_rules(purchased, below, slice_size=2)
     rows = mined.collect()
     for index, limit in enumerate(limits):
         held = [row for row in rows if row.scenarios[index].confidence is not None]
@@ -108,7 +112,7 @@ def test_closed_sets(spark):
     frequent = {s: count for s, count in brute_force.supports(bought, 15).items() if count >= 2}
     expected = []
     for itemset, count in frequent.items():
-        larger = [other_count for other, other_count in frequent.items() if set(itemset) < set(other)]
+        larger = [frequent[other] for other in frequent if set(itemset) < set(other)]
         if len(itemset) > 1 and count not in larger:
             expected.append((list(itemset), count, not larger))
     assert rows_of(closed_sets(baskets_of(spark, bought, 3), 2)) == sorted(expected)
@@ -140,7 +144,10 @@ def test_sequences_need_strictly_later_purchases(spark):
 
 @pytest.mark.parametrize("min_similarity", [0.2, 0.6])
 def test_similar_sets_misses_nothing(baskets, min_similarity):
-    sets = {customer: set(products) for customer, products in BOUGHT.items() if len(set(products)) > 1}
-    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    sets = {customer: set(items) for customer, items in BOUGHT.items() if len(set(items)) > 1}
+    pairs = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+    ]
     found = similar_sets(baskets.holdings, "basket", "product_id", 2, min_similarity)
     assert rows_of(found) == [pair for pair in pairs if pair[2] >= min_similarity]

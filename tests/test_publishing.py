@@ -69,7 +69,8 @@ def test_appending_twice_adds_nothing(spark, corner_shop, live_table):
 
 def test_upsert_keeps_ids_and_is_repeatable(spark, corner_shop, live_table):
     def upsert():
-        return rows_of(publishing.rule_table_upsert(spark, corner_shop, live_table, run_time=RUN_TIME))
+        merged = publishing.rule_table_upsert(spark, corner_shop, live_table, run_time=RUN_TIME)
+        return rows_of(merged)
 
     first = upsert()
     assert first[:2] == [(3, "B", "A", None, STAMP), (9, "C", "A", STAMP, STAMP)]

@@ -49,7 +49,8 @@ def test_a_late_line_withdraws_a_suggestion(spark, corner_shop, tmp_path):
     def land(name, *lines):
         shops.write_table(tmp_path / "landing" / "sale_details" / name, "sale_details", lines)
         folders = str(tmp_path / "state"), str(tmp_path / "landing")
-        return rows_of(purchases.stream_rule_triggers(spark, corner_shop, *folders).where("rule_id = 3"))
+        suggestions = purchases.stream_rule_triggers(spark, corner_shop, *folders)
+        return rows_of(suggestions.where("rule_id = 3"))
 
     bread = utc(2025, 5, 1)
     first = land("1.parquet", (1, 2, "B", 1, bread), (1, 1, "A", 1, utc(2025, 6, 1)))

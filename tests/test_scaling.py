@@ -23,17 +23,19 @@ def giant_account(spark):
     """Two customers for each pair of twin products, and one account that bought everything."""
     product = F.format_string("P%05d", F.col("id") % GIANT).alias("product_id")
     customer = F.expr(f"if(id < {GIANT}, -1, id div 2) AS customerid")
-    return Baskets.of(spark.range(3 * GIANT).select(customer, product, F.lit(1).alias("line_count")))
+    purchases = spark.range(3 * GIANT).select(customer, product, F.lit(1).alias("line_count"))
+    return Baskets.of(purchases)
 
 
 def test_a_giant_basket_is_mined_without_its_900_million_pairs(giant_account):
-    assert rows_of(pair_rules(giant_account).groupBy("hits", "confidence").count()) == [(3, 1, GIANT)]
+    rules = pair_rules(giant_account)
+    assert rows_of(rules.groupBy("hits", "confidence").count()) == [(3, 1, GIANT)]
 
 
 def test_a_giant_basket_still_counts_in_full(giant_account):
     assert rows_of(confidence_census(giant_account)) == [(1 / 3, GIANT * (GIANT - 2)), (1, GIANT)]
     leaders = top_companions(giant_account, 2).where("premise = 'P00007'")
-    assert rows_of(leaders, "position", "conclusion", "hits") == [(1, "P00006", 3), (2, "P00000", 1)]
+    assert rows_of(leaders.drop("premise")) == [("P00000", 1, 2), ("P00006", 3, 1)]
 
 
 def test_one_large_group_is_joined_by_all_tasks(spark):
@@ -49,8 +51,11 @@ def test_filters_and_columns_reach_the_scans(spark, corner_shop, capsys):
     assert not any(unneeded in plan for unneeded in ("description_1", "quantity", "LeftOuter"))
 
 
-@pytest.mark.parametrize("job", [recommendations.customer_suggestions, recommendations.sale_cross_sell])
-def test_rules_are_applied_by_equi_joins_and_cut_before_the_shuffle(spark, corner_shop, capsys, job):
+@pytest.mark.parametrize(
+    "job", [recommendations.customer_suggestions, recommendations.sale_cross_sell]
+)
+def test_rules_are_applied_by_equi_joins_and_cut_early(spark, corner_shop, capsys, job):
     plan = plan_of(job(spark, corner_shop), capsys)
     assert "WindowGroupLimit" in plan
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
+    for step in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
+        assert step not in plan

@@ -21,7 +21,8 @@ CASES = [
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The results of the selected cases. Small jobs mostly wait, so several run at once."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in items]
 
     def run(name, source):
         return JOBS[name](spark, source).toArrow()

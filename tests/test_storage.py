@@ -85,7 +85,8 @@ def test_a_missing_column_is_named(spark):
 
 def test_source_names_are_matched_loosely_and_text_customers_stay_text(spark):
     contacts = spark.range(1).selectExpr("int(id) AS ` ID `", "'007' AS customerID", "1 AS extra")
-    assert conform(contacts, "contacts_master").dtypes == [("id", "bigint"), ("customerid", "string")]
+    conformed = conform(contacts, "contacts_master")
+    assert conformed.dtypes == [("id", "bigint"), ("customerid", "string")]
 
 
 def test_rules_from_and_to_a_database_without_dates(spark, corner_shop, database):

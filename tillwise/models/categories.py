@@ -29,6 +29,8 @@ def predict_categories(training: DataFrame, stock: DataFrame) -> DataFrame:
         NaiveBayes(smoothing=0.01),
     ]
     model = Pipeline(stages=steps).fit(labels.transform(with_text(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=labels.labels
+    )
     predicted = names.transform(model.transform(with_text(stock)))
     return predicted.select(*stock.columns, "predicted_category")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import utc_day
 from tillwise.operators.evaluation import Backtest
-from tillwise.operators.mining import pair_rules
-from tillwise.operators.suggestions import rule_candidates
+from tillwise.operators.suggestions import open_rules, rule_candidates
 from tillwise.thresholds import DEFAULTS, Thresholds
-from tillwise.workspace import materialize
+from tillwise.workspace import rebalanced
 
 
 def candidate_features(backtest: Backtest, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -35,9 +34,9 @@ def candidate_features(backtest: Backtest, thresholds: Thresholds = DEFAULTS) ->
         F.sum("line_count").alias("customer_lines"),
         days_before_cutoff(F.max("last_bought")).alias("customer_age"),
     )
-    candidates = rule_candidates(pair_rules(backtest.earlier, thresholds), holdings, evidence)
+    candidates = rule_candidates(open_rules(backtest.earlier, thresholds), holdings, evidence)
     features = F.array(*(F.log1p(name) for name in [*evidence, *customers.columns[1:]]))
-    described = candidates.join(materialize(customers), "basket")
+    described = candidates.join(rebalanced(customers), "basket")
     return described.select("basket", "product_id", features.alias("features"))
 
 
@@ -48,8 +47,8 @@ def predict_uptake(training: DataFrame, candidates: DataFrame) -> DataFrame:
         return candidates.withColumn("probability", F.lit((bought + 1) / (total + 2)))
 
     vector = array_to_vector(F.col("features"))
-    examples = training.select(vector.alias("vector"), F.col("bought").cast("double").alias("label"))
-    model = LogisticRegression(featuresCol="vector", maxIter=25, regParam=1e-4).fit(examples)
+    examples = training.select(vector.alias("vector"), F.expr("double(bought) AS label"))
+    model = LogisticRegression(featuresCol="vector", maxIter=15, regParam=1e-3).fit(examples)
     scored = model.transform(candidates.withColumn("vector", vector))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return scored.select(*candidates.columns, probability)

@@ -45,7 +45,8 @@ class Baskets:
     """Stored holdings and the summaries of them that the miners share, each computed once.
 
     A basket of more than ``slice_size`` products is a *bulk* basket, such as a trade account. It
-    counts in full, but is handled in slices of about that size. ``totals`` adds aggregates over the
+    counts in full, but is handled in slices of about that size. ``all_bulk`` handles every basket
+    that way, which pays when only a few products are premises. ``totals`` adds aggregates over the
     holdings to ``products``.
     """
 
@@ -54,10 +55,12 @@ class Baskets:
         holdings: DataFrame,
         totals: Mapping[str, Column] | None = None,
         slice_size: int = SLICE_SIZE,
+        all_bulk: bool = False,
     ) -> None:
         self.holdings = holdings
         self.slice_size = slice_size
         self._totals = totals or {}
+        self._largest_ordinary = 0 if all_bulk else slice_size
 
     @classmethod
     def of(
@@ -81,7 +84,7 @@ class Baskets:
     @cached_property
     def bulk(self) -> DataFrame:
         """The bulk baskets, each with its ``basket_size`` and number of ``slices``."""
-        large = basket_sizes(self.holdings).where(F.col("basket_size") > self.slice_size)
+        large = basket_sizes(self.holdings).where(F.col("basket_size") > self._largest_ordinary)
         slices = F.ceil(F.col("basket_size") / self.slice_size)
         return materialize(large.withColumn("slices", slices))
 

@@ -64,5 +64,7 @@ def _close(counted: DataFrame) -> DataFrame:
 
 def _next_steps(rows: DataFrame) -> DataFrame:
     """Within each basket of a closed set, each possible step with every product still frequent."""
-    steps = rows.where("is_next").selectExpr("basket", "parent", "other AS added", "hits AS support")
+    steps = rows.where("is_next").selectExpr(
+        "basket", "parent", "other AS added", "hits AS support"
+    )
     return steps.join(rows.select("basket", "parent", "other").hint("merge"), ["basket", "parent"])

@@ -17,7 +17,7 @@ from tillwise.operators.mining import confident_rules, kept_pairs
 from tillwise.operators.pairs import pairs_reaching
 from tillwise.sources.folder_table import FolderTable
 from tillwise.thresholds import DEFAULTS, Thresholds
-from tillwise.workspace import materialize
+from tillwise.workspace import in_parallel, materialize, side_by_side
 
 _HOLDING = ["basket", "product_id"]
 _RULES = "premise string, conclusion string, hits bigint, confidence double"
@@ -61,19 +61,24 @@ class IncrementalRules:
         baskets = Baskets.of(purchases)
         ceiling = (self._watch_level() - 1).alias("ceiling")
         watched = pairs_reaching(baskets, self._watch_level())
-        self._holdings.append(baskets.holdings.select(*_HOLDING), run_no)
-        self._products.replace(
-            baskets.products.select("product_id", "line_count", "buyers", ceiling), run_no
-        )
-        self._watched.replace(watched.select("premise", "conclusion", "hits"), run_no)
+        contents = {
+            self._holdings: baskets.holdings.select(*_HOLDING),
+            self._products: baskets.products.select("product_id", "line_count", "buyers", ceiling),
+            self._watched: watched.select("premise", "conclusion", "hits"),
+        }
+        spark = purchases.sparkSession
+        in_parallel(spark, lambda table: table.replace(contents[table], run_no), contents)
 
     def _update(self, saved: _Saved, purchases: DataFrame, run_no: int) -> None:
         known = saved.holdings.withColumn("is_new", F.lit(False))
         arrived = holdings_of(purchases).join(known, _HOLDING, "left").fillna({"is_new": True})
         arrived = materialize(arrived)
         added = arrived.where("is_new").select(*known.columns)
-        grown = materialize(known.join(added, "basket", "left_semi").unionByName(added))
-        self._holdings.append(added.select(*_HOLDING), run_no)
+        grown, _ = side_by_side(
+            self.rules.spark,
+            lambda: materialize(known.join(added, "basket", "left_semi").unionByName(added)),
+            lambda: self._holdings.append(added.select(*_HOLDING), run_no),
+        )
         self._products.replace(self._product_totals(saved.products, arrived, grown), run_no)
 
         stale = self._products.read().where("is_stale").select("product_id")
@@ -102,9 +107,8 @@ class IncrementalRules:
         flagged = holdings.join(materialize(involved), "basket", "left_semi").join(
             stale.withColumn("is_stale", F.lit(True)), "product_id", "left"
         )
-        baskets = Baskets(
-            materialize(flagged.withColumn("line_count", F.lit(1))), {"is_stale": F.max("is_stale")}
-        )
+        stored = materialize(flagged.withColumn("line_count", F.lit(1)))
+        baskets = Baskets(stored, {"is_stale": F.max("is_stale")}, all_bulk=True)
         counted = pairs_reaching(baskets, F.when(F.col("is_stale"), self._watch_level()))
         return counted.select("premise", "conclusion", "hits")
 
@@ -117,7 +121,8 @@ class IncrementalRules:
         products = self._products.read().select("product_id", "line_count", "buyers")
         counted = self._watched.read()
         for role in ("premise", "conclusion"):
-            counted = counted.join(products.toDF(role, f"{role}_line_count", f"{role}_buyers"), role)
+            totals = products.toDF(role, f"{role}_line_count", f"{role}_buyers")
+            counted = counted.join(totals, role)
         rules = confident_rules(kept_pairs(counted, self._thresholds), self._thresholds)
         return rules.select("premise", "conclusion", "hits", "confidence")
 

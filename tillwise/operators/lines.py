@@ -42,15 +42,15 @@ def sale_lines(shop: Shop) -> DataFrame:
     """Every line that finds its sale, contact and stock record, with nothing else filtered out.
 
     Besides ``LINE_COLUMNS`` a line has ``sale_id``, ``stock_id`` and any further columns of the
-    tables, such as ``sale_date`` and ``created_at``. Contacts are joined to sales first, which saves
+    tables, such as ``sale_date`` and ``created_at``. Joining contacts to sales first saves
     a shuffle of the lines. No side is forced to broadcast: Spark does that where the size allows,
     and otherwise splits the partitions of hot keys.
     """
     stocked = join_inventory(shop.sale_details, shop.inventory_master)
     sales = join_contacts(shop.sales_master, shop.contacts_master)
     joined = join_sales(join_category(stocked, shop.lookup_master), sales)
-    references = ("sales_master_id", "inventory_id", "customer_id", "category_code_id")
-    return joined.drop(*references, "contact_id").withColumnsRenamed(
+    join_keys = ("sales_master_id", "inventory_id", "customer_id", "category_code_id")
+    return joined.drop(*join_keys, "contact_id").withColumnsRenamed(
         {
             "sale_number": "order_id",
             "quantity": "qty_ordered",
@@ -97,7 +97,7 @@ def facts(purchased: DataFrame) -> DataFrame:
 
 
 def line_outcomes(shop: Shop, excluded_category: str = DELIVERY) -> DataFrame:
-    """Every row of ``sale_details`` with its ``outcome``: 'mined' or the first reason to drop it."""
+    """Every row of ``sale_details`` with its ``outcome``: 'mined', or why it is dropped."""
     stocked = join_inventory(shop.sale_details, shop.inventory_master, "left")
     sales = join_contacts(shop.sales_master, shop.contacts_master, "left")
     joined = join_sales(join_category(stocked, shop.lookup_master), sales, "left")

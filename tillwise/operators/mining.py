@@ -58,14 +58,18 @@ def pair_rules(
     thresholds: Thresholds = DEFAULTS,
     tallies: pairs.Tallies | None = None,
     min_hits: int = 1,
+    min_buyers: int = 1,
 ) -> DataFrame:
     """The rules from one product (``premise``) to another (``conclusion``) that hold.
 
     They come with ``hits``, ``misses``, ``confidence``, the tallies and both products' totals.
+    Asking for ``min_hits``, or for premises with ``min_buyers``, prunes the search itself.
     """
-    floor = max(min_hits, math.ceil(thresholds.min_support / 2))
-    needed = F.greatest(thresholds.hits_needed(F.col("buyers")), F.lit(floor))
-    among = F.col("buyers") >= floor if floor > 1 else None
+    buyers = F.col("buyers")
+    by_support = math.ceil(thresholds.min_support / 2)
+    floor = max(min_hits, by_support, math.floor(min_buyers * thresholds.min_confidence))
+    needed = F.when(buyers >= min_buyers, F.greatest(thresholds.hits_needed(buyers), F.lit(floor)))
+    among = buyers >= floor if floor > 1 else None
     counted = pairs.pairs_reaching(baskets, needed, tallies, among)
     return confident_rules(kept_pairs(counted, thresholds), thresholds)
 

@@ -5,6 +5,7 @@ would give quadratically many. For each of its products it is therefore either *
 per join key, or only *probed* for the companions that the product's other baskets brought up.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,7 @@ def pairs_reaching(
 ) -> DataFrame:
     """All ordered pairs ``premise``, ``conclusion`` whose ``hits`` reach the premise's ``needed``.
 
-    ``needed`` and ``among`` are expressions over ``baskets.products``. A product whose ``needed`` is
+    ``needed`` and ``among`` are computed from ``baskets.products``. A product whose ``needed`` is
     null is no premise, and one that fails ``among`` takes no part at all. The result also has the
     sum of each tally, and both products' totals as ``premise_*`` and ``conclusion_*``.
 
@@ -52,10 +53,10 @@ def pairs_reaching(
     always turns up in one that is walked. Probing the rest takes fewer steps than walking would.
     """
     baskets.summarize()
-    entry = _entry(baskets, with_details=bool(tallies))
     tallies = {**_HITS, **(tallies or {})}
-    holdings = baskets.holdings_among(among).selectExpr("basket", "product_id AS premise", entry)
-    needs = baskets.products.select(F.expr("product_id AS premise"), "buyers", needed.alias("needed"))
+    premise = "product_id AS premise"
+    holdings = baskets.holdings_among(among).selectExpr("basket", premise, _entry(tallies))
+    needs = baskets.products.select(F.expr(premise), "buyers", needed.alias("needed"))
 
     in_bulk = holdings.join(baskets.bulk, "basket")
     extra_slices = in_bulk.groupBy("premise").agg(F.expr("sum(slices - 1) AS extra"))
@@ -81,7 +82,7 @@ def all_pairs(baskets: Baskets) -> DataFrame:
     This is quadratic in the size of a bulk basket, and is meant for jobs whose result is that list.
     """
     baskets.summarize()
-    holdings = baskets.holdings.selectExpr("basket", _entry(baskets))
+    holdings = baskets.holdings.selectExpr("basket", _entry())
     bulk = holdings.join(baskets.bulk, "basket")
     ascending = _walk(bulk, bulk).where("a.product_id < b.product_id")
     met = _ordinary_pairs(baskets, holdings).unionByName(ascending)
@@ -94,7 +95,7 @@ def pairs_outside(baskets: Baskets, skipped: DataFrame) -> DataFrame:
 
     ``skipped`` has a row for each such ``basket`` and ``product_id``.
     """
-    holdings = baskets.holdings.selectExpr("basket", "product_id", _entry(baskets))
+    holdings = baskets.holdings.selectExpr("basket", "product_id", _entry())
     bulk = materialize(holdings.join(baskets.bulk, "basket"))
     walkers = bulk.join(skipped, ["basket", "product_id"], "left_anti")
     return _directed_totals(baskets, holdings, walkers, bulk, _HITS).where("hits > 0")
@@ -152,11 +153,10 @@ def rarity(role: str) -> Column:
     return F.struct(F.col(f"{role}_buyers").alias("buyers"), F.col(role).alias("product_id"))
 
 
-def _entry(baskets: Baskets, with_details: bool = False) -> str:
-    """A holding as the struct ``a``, which sorts by product."""
-    standard = ("basket", "product_id", "line_count")
-    details = [name for name in baskets.holdings.columns if with_details and name not in standard]
-    return f"struct({', '.join(['product_id', *details])}) AS a"
+def _entry(tallies: Tallies = _HITS) -> str:
+    """A holding as the struct ``a``, which sorts by product and has what the tallies read."""
+    read = re.findall(r"\{[ab]\}\.(\w+)", " ".join(tallies.values()))
+    return f"struct({', '.join(dict.fromkeys(['product_id', *read]))}) AS a"
 
 
 def _ordinary_pairs(baskets: Baskets, holdings: DataFrame) -> DataFrame:
@@ -213,9 +213,10 @@ def _directed_totals(
 def _add_probes(
     pairs: DataFrame, probes: DataFrame, bulk: DataFrame, tallies: Tallies
 ) -> DataFrame:
-    """Complete each pair's tallies by looking for its conclusion in the premise's probed baskets."""
+    """Complete each pair's tallies by looking for its conclusion in the baskets that are probed."""
     members = bulk.selectExpr("basket", "premise AS conclusion", "a AS b")
-    looked_up = pairs.join(probes, "premise", "left").join(members, ["basket", "conclusion"], "left")
+    probing = pairs.join(probes, "premise", "left")
+    looked_up = probing.join(members, ["basket", "conclusion"], "left")
     totals = [
         F.expr(f"max({name}) + sum(if(b IS NULL, 0, {tally.format(a='a', b='b')})) AS {name}")
         for name, tally in tallies.items()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import Contingency
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.ranking import expand_range, running_total
-from tillwise.workspace import materialize
+from tillwise.workspace import as_lookup, materialize
 
 _PAIR = ("premise", "conclusion", "premise_buyers", "conclusion_buyers")
 
@@ -23,7 +23,8 @@ def rival_pairs(baskets: Baskets, min_expected: float, max_ratio: float) -> Data
     followers = ranked.where("reach > 0").selectExpr(
         "product_id AS conclusion", "buyers AS conclusion_buyers", "reach"
     )
-    eligible = expand_range(followers, F.lit(1), F.col("reach"), "rank").join(leaders, "rank")
+    reached = expand_range(followers, F.lit(1), F.col("reach"), "rank")
+    eligible = reached.join(as_lookup(leaders), "rank")
 
     def held(products: DataFrame, role: str) -> DataFrame:
         return baskets.holdings.selectExpr("basket", f"product_id AS {role}").join(products, role)

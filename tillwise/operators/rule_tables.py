@@ -28,7 +28,7 @@ def with_rule_sides(published: DataFrame) -> DataFrame:
 
 
 def as_offers(published: DataFrame) -> DataFrame:
-    """Published rules as ``rule_id``, the ``itemset`` to look for and the ``product_id`` to offer."""
+    """Published rules as ``rule_id``, an ``itemset`` to look for and a ``product_id`` to offer."""
     return with_rule_sides(published).selectExpr(
         "id AS rule_id", "premise AS itemset", "conclusion AS product_id"
     )

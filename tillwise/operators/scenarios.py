@@ -1,7 +1,8 @@
-"""Mining several overlapping selections of the purchases in one pass.
+"""Mining several selections of the purchases in one pass.
 
 A *scenario* is a condition on purchases, such as "booked before this Sunday" or "outside this
-fold". Each holding carries one bit per scenario in which it exists.
+fold". Each holding carries one bit per scenario in which it exists, and a pair is tallied in the
+scenarios that both its holdings share.
 """
 
 from collections.abc import Sequence
@@ -13,31 +14,36 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import named
 from tillwise.functions.vectors import array_of
 from tillwise.operators.baskets import SLICE_SIZE, Baskets
-from tillwise.operators.pairs import pairs_reaching, shared_baskets, with_totals
+from tillwise.operators.pairs import pairs_reaching
 from tillwise.thresholds import DEFAULTS, Thresholds
-from tillwise.workspace import materialize
 
 MAX_SCENARIOS = 63
 
 
 def scenario_rules(
     purchases: DataFrame,
-    scenarios: Sequence[Column],
+    mined: Sequence[Column],
     thresholds: Thresholds = DEFAULTS,
+    observed: Sequence[Column] = (),
     slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
-    """Product pairs with their outcome in every scenario. No rule of any scenario is missing.
+    """Product pairs, among them every rule of a ``mined`` scenario, with their outcome in each.
 
-    ``scenarios`` has a struct for each, in order, with the rule's ``hits``, the premise's ``buyers``
-    and the ``confidence``, which is null where the rule does not hold. ``hits`` and
-    ``premise_buyers`` beside it count all purchases.
+    The array ``scenarios`` has a struct for each mined and then each ``observed`` scenario: the
+    pair's ``hits``, the premise's ``buyers``, and the ``confidence``, which is null where the rule
+    does not hold. ``hits`` and ``premise_buyers`` beside the array count all purchases.
     """
-    if not 0 < len(scenarios) <= MAX_SCENARIOS:
-        raise ValueError(f"One pass takes 1 to {MAX_SCENARIOS} scenarios, got {len(scenarios)}")
+    scenarios = [*mined, *observed]
+    if not mined or len(scenarios) > MAX_SCENARIOS:
+        raise ValueError(f"One pass mines 1 to {MAX_SCENARIOS} scenarios, got {len(scenarios)}")
+
     per_scenario = partial(array_of, length=len(scenarios))
-    bits = sum(F.when(inside, 1 << index).otherwise(0) for index, inside in enumerate(scenarios))
+    bits = sum(
+        F.when(inside, F.lit(1 << index).cast("long")).otherwise(0)
+        for index, inside in enumerate(scenarios)
+    )
     baskets = Baskets.of(
-        purchases.withColumn("bits", bits.cast("long")),
+        purchases.withColumn("bits", bits),
         details={
             "bits": F.bit_or("bits"),
             "lines_in": per_scenario("sum(line_count * getbit(bits, {i}))"),
@@ -50,16 +56,9 @@ def scenario_rules(
     )
 
     # A rule of any scenario has at least the hits that the smallest scenario would ask for.
-    needed = thresholds.hits_needed(F.array_min(F.array_remove("buyers_in", 0)))
-    sides = ("premise", "conclusion", "premise_buyers", "conclusion_buyers")
-    candidates = materialize(pairs_reaching(baskets, needed).select(*sides))
-    totals = {"hits": F.count("*"), "hits_in": per_scenario("sum(getbit(bits, {i}))")}
-    counted = (
-        shared_baskets(candidates, baskets.holdings.select("basket", "product_id", "bits"))
-        .selectExpr("premise", "conclusion", "a.bits & b.bits AS bits")
-        .groupBy("premise", "conclusion")
-        .agg(*named(totals))
-    )
+    fewest_buyers = F.array_min(F.array_remove(F.slice("buyers_in", 1, len(mined)), 0))
+    tallies = {f"hits_{i}": f"getbit({{a}}.bits & {{b}}.bits, {i})" for i in range(len(scenarios))}
+    counted = pairs_reaching(baskets, thresholds.hits_needed(fewest_buyers), tallies)
 
     def outcome(hits: Column, index: Column) -> Column:
         buyers = F.col("premise_buyers_in")[index]
@@ -67,5 +66,5 @@ def scenario_rules(
         confidence = F.when(thresholds.pair_holds(hits, buyers, *lines), F.try_divide(hits, buyers))
         return F.struct(*named({"hits": hits, "buyers": buyers, "confidence": confidence}))
 
-    judged = with_totals(counted, baskets).withColumn("scenarios", F.transform("hits_in", outcome))
-    return judged.select("premise", "conclusion", "hits", "premise_buyers", "scenarios")
+    outcomes = F.transform(F.array(*tallies), outcome).alias("scenarios")
+    return counted.select("premise", "conclusion", "hits", "premise_buyers", outcomes)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.times import MICROS_PER_DAY
 from tillwise.operators.baskets import SLICE_SIZE, Baskets
 from tillwise.operators.pairs import pairs_reaching, rarity, shared_baskets
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, side_by_side
 
 # The rungs of the time index, as microseconds per window and per cell within it: all time by days,
 # a day by minutes, a minute by instants.
@@ -22,7 +22,10 @@ class Histories:
 
     def __init__(self, purchases: DataFrame, slice_size: int = SLICE_SIZE) -> None:
         dated = purchases.where("sale_date IS NOT NULL").selectExpr(
-            "customerid AS basket", "product_id", "line_count", "unix_micros(sale_date) AS bought_at"
+            "customerid AS basket",
+            "product_id",
+            "line_count",
+            "unix_micros(sale_date) AS bought_at",
         )
         self._purchases = materialize(dated)
         self.baskets = Baskets.of(
@@ -39,7 +42,11 @@ class Histories:
         ``needed`` is an expression over the premise's ``buyers``.
         """
         later = {"later": "int({a}.first_at < {b}.last_at)"}
-        pairs = pairs_reaching(self.baskets, needed, later, among)
+        pairs, _ = side_by_side(
+            self._purchases.sparkSession,
+            lambda: pairs_reaching(self.baskets, needed, later, among),
+            lambda: self._time_index,
+        )
         enough = pairs.withColumn("buyers", F.col("premise_buyers")).where(F.col("later") >= needed)
         return enough.selectExpr(*_PAIR, "later AS hits")
 
@@ -72,7 +79,7 @@ class Histories:
             for rung, (width, cell) in enumerate(_RUNGS)
         )
         placed = repeats.where("bought_at > first_at").selectExpr(
-            "basket", "product_id", "bought_at", f"stack({len(_RUNGS)}, {cells}) AS (rung, window, cell)"
+            "*", f"stack({len(_RUNGS)}, {cells}) AS (rung, window, cell)"
         )
         earliest = placed.groupBy("basket", "product_id", "rung", "window", "cell")
         return materialize(earliest.agg(F.min("bought_at").alias("bought_at")).drop("cell"))

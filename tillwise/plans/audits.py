@@ -44,7 +44,8 @@ def product_catalog_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find product codes that were sold under more than one description or category."""
     shop = read_shop(spark, source)
     stock_id = F.col("stock_id").alias("id")
-    records = sale_lines(shop).where("product_id IS NOT NULL").groupBy("product_id", "category", stock_id)
+    coded = sale_lines(shop).where("product_id IS NOT NULL")
+    records = coded.groupBy("product_id", "category", stock_id)
     return (
         records.count()
         .join(shop.inventory_master, "id")

@@ -59,7 +59,8 @@ def non_redundant_rules(
         F.array().alias("itemset"), F.lit(baskets.count).alias("support")
     )
     frequent = reduce(DataFrame.unionByName, levels)
-    scored = materialize(rule_confidence(itemsets.score_itemset_rules(frequent, [*levels, empty_set])))
+    counted = itemsets.score_itemset_rules(frequent, [*levels, empty_set])
+    scored = materialize(rule_confidence(counted))
     simpler = scored.selectExpr("premise AS part", "conclusion", "confidence AS part_confidence")
     return (
         scored.where(F.col("confidence") > min_confidence)

@@ -21,7 +21,9 @@ HOLDOUT_START = date(2025, 7, 1)
 RULE_COLUMNS = ("premise", "conclusion", "hits", "confidence")
 
 
-def read_purchases(spark: SparkSession, source: Source, excluded_category: str = DELIVERY) -> DataFrame:
+def read_purchases(
+    spark: SparkSession, source: Source, excluded_category: str = DELIVERY
+) -> DataFrame:
     """The sale lines of the source that are mined."""
     return purchases(sale_lines(read_shop(spark, source)), excluded_category)
 
@@ -48,8 +50,8 @@ def open_table(spark: SparkSession, target: Target | None) -> Table:
 
 
 def open_or_copy(spark: SparkSession, target: Target | None, source: Source, name: str) -> Table:
-    """The table that a job changes. A rehearsal changes a copy of the source's table ``name``."""
+    """The table that a job changes. A new folder starts as a copy of the source's ``name``."""
     table = open_table(spark, target)
-    if target is None:
+    if isinstance(table, FolderTable) and table.version() is None:
         table.replace(read_table(spark, source, name))
     return table

@@ -5,17 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.times import midnight
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.containment import rule_counts
 from tillwise.operators.evaluation import EXCLUDED_CUSTOMERS, Backtest, customer_fold, is_evaluated
-from tillwise.operators.mining import by_confidence, by_sales, mine_rules, pair_rules
+from tillwise.operators.mining import by_confidence, by_sales, pair_rules
 from tillwise.operators.ranking import first_rows
 from tillwise.operators.rule_tables import with_rule_sides
 from tillwise.operators.scenarios import scenario_rules
-from tillwise.operators.suggestions import best_per_basket, popular_suggestions, rule_candidates
+from tillwise.operators.suggestions import (
+    best_per_basket,
+    open_rules,
+    popular_suggestions,
+    rule_candidates,
+)
 from tillwise.plans.common import HOLDOUT_START, read_baskets, read_purchases
 from tillwise.sources.shop import Source, read_table
 from tillwise.thresholds import DEFAULTS, Thresholds
+from tillwise.workspace import in_parallel, materialize
 
 # What a report shows in place of a confidence that no basket could measure.
 NOT_MEASURED = -1.0
@@ -54,7 +61,8 @@ def live_rule_rescoring(
 ) -> DataFrame:
     """Rescore every published rule, whatever the length of its premise, on today's baskets."""
     published = with_rule_sides(read_table(spark, source, "live_rules"))
-    scored = rule_counts(published.select("id", "premise", "conclusion"), read_baskets(spark, source))
+    rules = published.select("id", "premise", "conclusion")
+    scored = rule_counts(rules, read_baskets(spark, source))
     still_holds = F.coalesce(F.col("confidence") > min_confidence, F.lit(False))
     return scored.select("id", "hits", "misses", "confidence", still_holds.alias("still_holds"))
 
@@ -66,15 +74,20 @@ def temporal_rule_holdout(
     cutoff: date = HOLDOUT_START,
 ) -> DataFrame:
     """Mine the sales before ``cutoff`` and rescore the rules on the sales from then on."""
-    periods = Backtest(read_purchases(spark, source), cutoff)
-    tested = rule_counts(mine_rules(periods.earlier, thresholds), periods.later, prefix="test_")
-    return tested.selectExpr(
-        "premise[0] AS premise",
-        "conclusion",
-        "confidence",
-        "test_hits",
-        "test_misses",
-        "test_confidence",
+    is_earlier = F.col("sale_date") < midnight(cutoff)
+    dated = read_purchases(spark, source).where("sale_date IS NOT NULL")
+    rules = scenario_rules(dated, [is_earlier], thresholds, observed=[~is_earlier])
+    return (
+        rules.selectExpr("premise", "conclusion", "scenarios[0] AS mined", "scenarios[1] AS later")
+        .where("mined.confidence IS NOT NULL")
+        .selectExpr(
+            "premise",
+            "conclusion",
+            "mined.confidence",
+            "later.hits AS test_hits",
+            "later.buyers - later.hits AS test_misses",
+            "try_divide(later.hits, later.buyers) AS test_confidence",
+        )
     )
 
 
@@ -117,15 +130,19 @@ def suggestion_hit_rate(
     """Backtest suggestions from rules against best sellers, on what customers went on to buy."""
     backtest = Backtest(read_purchases(spark, source), cutoff)
     training, judged = backtest.earlier, backtest.judged_holdings
+    training.summarize()
     methods = {
-        "rules": best_per_basket(rule_candidates(pair_rules(training, thresholds), judged), count),
-        "bestsellers": popular_suggestions(training.products, by_sales(), judged, count),
+        "rules": lambda: best_per_basket(
+            rule_candidates(open_rules(training, thresholds), judged), count
+        ),
+        "bestsellers": lambda: popular_suggestions(training.products, by_sales(), judged, count),
     }
-    by_rules, by_best_sellers = (
-        backtest.score(suggestions).select(F.lit(method).alias("method"), "*")
-        for method, suggestions in methods.items()
-    )
-    return by_rules.unionByName(by_best_sellers)
+
+    def score(method: str) -> DataFrame:
+        scores = backtest.score(methods[method]())
+        return materialize(scores.select(F.lit(method).alias("method"), "*"))
+
+    return DataFrame.unionByName(*in_parallel(spark, score, methods))
 
 
 def _evaluated_rules(purchased: DataFrame, thresholds: Thresholds, excluded: range) -> DataFrame:

@@ -32,15 +32,8 @@ def incremental_rule_run(
     This is one weekly run. A run without ``since`` is the first, and also takes undated lines. The
     state and the rule table live under the target. Returns the rules after this run.
     """
-    booked = F.col("created_at")
-    arrived = read_purchases(spark, source)
-    if since is not None:
-        arrived = arrived.where(booked >= midnight(since))
-    if until is not None:
-        arrived = arrived.where(booked.isNull() | (booked < midnight(until)))
     state = IncrementalRules(spark, output_folder(spark, target), thresholds)
-    state.advance(arrived, run_no)
-    return state.rules.read(as_of=run_no).select(F.lit(run_no).alias("run_no"), "*")
+    return _weekly_run(state, read_purchases(spark, source), run_no, since, until)
 
 
 def incremental_rule_refresh(
@@ -54,12 +47,10 @@ def incremental_rule_refresh(
 
     Runs that the target has seen are not done again. Returns the rules after each run.
     """
-    folder = output_folder(spark, target)
-    periods = pairwise([None, *sorted(cutoffs), None])
-    runs = [
-        incremental_rule_run(spark, source, folder, thresholds, run_no, since, until)
-        for run_no, (since, until) in enumerate(periods, start=1)
-    ]
+    state = IncrementalRules(spark, output_folder(spark, target), thresholds)
+    purchased = read_purchases(spark, source)
+    periods = enumerate(pairwise([None, *sorted(cutoffs), None]), start=1)
+    runs = [_weekly_run(state, purchased, run_no, *period) for run_no, period in periods]
     return reduce(DataFrame.unionByName, runs)
 
 
@@ -107,7 +98,8 @@ def weekly_rule_backfill(
     purchased = read_purchases(spark, source).withColumn("day", F.coalesce(days_in, F.lit(-1)))
     seen = [F.col("day") < 7 * week for week in range(weeks)]
     holding = F.transform("scenarios", lambda run, week: F.when(run.confidence.isNotNull(), week))
-    rules = scenario_rules(purchased, seen, thresholds).withColumn("weeks", F.array_compact(holding))
+    runs = scenario_rules(purchased, seen, thresholds)
+    rules = runs.withColumn("weeks", F.array_compact(holding))
 
     def span_ends(step: int) -> Column:
         ends = F.filter("weeks", lambda week: ~F.array_contains("weeks", week + step))
@@ -115,3 +107,20 @@ def weekly_rule_backfill(
 
     spans = F.arrays_zip(span_ends(-1).alias("first_sunday"), span_ends(1).alias("last_sunday"))
     return rules.select("premise", "conclusion", F.inline(spans))
+
+
+def _weekly_run(
+    state: IncrementalRules,
+    purchased: DataFrame,
+    run_no: int,
+    since: date | None,
+    until: date | None,
+) -> DataFrame:
+    """Advance by the lines of one period. Its bounds reach the scan, so no others are read."""
+    booked = F.col("created_at")
+    if since is not None:
+        purchased = purchased.where(booked >= midnight(since))
+    if until is not None:
+        purchased = purchased.where(booked.isNull() | (booked < midnight(until)))
+    state.advance(purchased, run_no)
+    return state.rules.read(as_of=run_no).select(F.lit(run_no).alias("run_no"), "*")

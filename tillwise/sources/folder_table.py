@@ -1,7 +1,7 @@
 """Tables in a folder that change all at once and never lose what they held before.
 
 Every write goes to a new numbered subfolder and counts only once Spark has marked it with
-``_SUCCESS``. A table is its newest ``full`` subfolder plus the ``part`` subfolders after it. Nothing
+``_SUCCESS``. A table is its newest ``full`` subfolder plus the later ``part`` subfolders. Nothing
 is renamed or deleted, so a stop at any moment leaves the old or the new table, also on an object
 store. A table takes one writer at a time.
 """

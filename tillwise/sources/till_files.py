@@ -42,7 +42,8 @@ def is_valid_record(text: Column) -> Column:
 
 def header_names(text: Column) -> Column:
     """A header's column names, without the white space around them."""
-    return F.transform(F.split(text, ","), lambda name: F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))
+    padding = r"(?U)\A\s+|\s+\z"
+    return F.transform(F.split(text, ","), lambda name: F.regexp_replace(name, padding, ""))
 
 
 def laid_out(archive: DataFrame, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
@@ -86,7 +87,8 @@ class TillLines:
             "is_valid": is_valid_record(F.col("line_text")),
         }
         lines = materialize(scanned.withColumns(checks))
-        headers = lines.where("in_first_block").groupBy("file_path").agg(F.min("place").alias("place"))
+        first_blocks = lines.where("in_first_block").groupBy("file_path")
+        headers = first_blocks.agg(F.min("place").alias("place"))
         self._records = lines.join(materialize(headers.select("place")), "place", "left_anti")
 
     @classmethod

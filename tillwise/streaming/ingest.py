@@ -61,7 +61,8 @@ def stream_line_sale_match(
     waiting = FolderTable(spark, f"{folder}/waiting_lines", schema=_WAITING_LINES)
     merge = {"sale_found": F.bool_or, "line_count": F.sum, "late_lines": F.sum}
     matches = KeyedTable(spark, f"{folder}/matches", StructType.fromDDL(_MATCHES), merge)
-    is_late = F.unix_micros("created_at") - F.unix_micros("sale_date") > late_hours * _MICROS_PER_HOUR
+    delay = F.unix_micros("created_at") - F.unix_micros("sale_date")
+    is_late = delay > late_hours * _MICROS_PER_HOUR
 
     def match(arrived: DataFrame, batch_no: int) -> None:
         sales.append(arrived.where("is_sale").select("sale_id", "sale_date"), batch_no)
