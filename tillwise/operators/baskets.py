@@ -29,6 +29,11 @@ def basket_sizes(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy("basket").agg(F.count("*").alias("basket_size"))
 
 
+def in_baskets_of(holdings: DataFrame, rows: DataFrame) -> DataFrame:
+    """The holdings of the baskets that occur in ``rows``. Few baskets need no shuffle of them."""
+    return holdings.join(materialize(rows.select("basket").distinct()), "basket", "left_semi")
+
+
 def popularity(holdings: DataFrame, totals: Mapping[str, Column] | None = None) -> DataFrame:
     """The ``line_count`` and ``buyers`` of every product, with any further aggregates."""
     columns = {"line_count": F.sum("line_count"), "buyers": F.count("*"), **(totals or {})}

@@ -1,10 +1,10 @@
 """Keeping pair rules exact as purchases arrive, without recounting what cannot have changed.
 
 The state has exact hits for the *watched* pairs, those at least halfway to being confident, and for
-each product a ``ceiling`` on the hits of its other pairs. A basket that grows raises the ceilings
-of its products by one. Only when a ceiling could make a rule is that product counted afresh from
-its saved baskets. The more buyers a product has, the more seldom that happens, and the many rare
-pairs are never stored.
+each product a ``ceiling`` on the hits of its other pairs. Each run raises the ceilings by one for
+every basket it touches. Only when a ceiling could make a rule is that product counted afresh
+from its saved baskets. The more buyers a product has, the more purchases that takes, and the many
+rare pairs are never stored.
 """
 
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets, holdings_of
+from tillwise.operators.baskets import Baskets, holdings_of, in_baskets_of
 from tillwise.operators.mining import confident_rules, kept_pairs
 from tillwise.operators.pairs import pairs_reaching
 from tillwise.sources.folder_table import FolderTable
@@ -70,29 +70,30 @@ class IncrementalRules:
         in_parallel(spark, lambda table: table.replace(contents[table], run_no), contents)
 
     def _update(self, saved: _Saved, purchases: DataFrame, run_no: int) -> None:
-        known = saved.holdings.withColumn("is_new", F.lit(False))
-        arrived = holdings_of(purchases).join(known, _HOLDING, "left").fillna({"is_new": True})
-        arrived = materialize(arrived)
-        added = arrived.where("is_new").select(*known.columns)
-        grown, _ = side_by_side(
-            self.rules.spark,
-            lambda: materialize(known.join(added, "basket", "left_semi").unionByName(added)),
-            lambda: self._holdings.append(added.select(*_HOLDING), run_no),
+        arrived = materialize(holdings_of(purchases))
+        known = in_baskets_of(saved.holdings, arrived).withColumn("line_count", F.lit(0))
+        touched = materialize(
+            holdings_of(
+                known.unionByName(arrived), "basket", details={"is_new": F.min("line_count") > 0}
+            )
+        )
+        side_by_side(
+            purchases.sparkSession,
+            lambda: self._holdings.append(touched.where("is_new").select(*_HOLDING), run_no),
+            lambda: self._products.replace(self._product_totals(saved.products, touched), run_no),
         )
-        self._products.replace(self._product_totals(saved.products, arrived, grown), run_no)
 
         stale = self._products.read().where("is_stale").select("product_id")
         still_exact = saved.watched.join(stale.toDF("premise"), "premise", "left_anti")
-        watched = _add_new_hits(still_exact, grown).unionByName(self._recount(stale))
+        watched = _add_new_hits(still_exact, touched).unionByName(self._recount(stale))
         self._watched.replace(watched, run_no)
 
-    def _product_totals(self, saved: DataFrame, arrived: DataFrame, grown: DataFrame) -> DataFrame:
+    def _product_totals(self, saved: DataFrame, touched: DataFrame) -> DataFrame:
         """New totals and ceilings, with ``is_stale`` for the products to be counted afresh."""
         totals = ("line_count", "buyers", "ceiling")
         summed = (
             saved.select("product_id", *totals)
-            .union(arrived.selectExpr("product_id", "line_count", "bigint(is_new)", "0L"))
-            .union(grown.selectExpr("product_id", "0L", "0L", "1L"))
+            .union(touched.selectExpr("product_id", "line_count", "bigint(is_new)", "1L"))
             .groupBy("product_id")
             .agg(*(F.sum(name).alias(name) for name in totals))
         )
@@ -103,10 +104,8 @@ class IncrementalRules:
     def _recount(self, stale: DataFrame) -> DataFrame:
         """The watched pairs of the stale products, from just the baskets that hold one."""
         holdings = self._holdings.read()
-        involved = holdings.join(stale, "product_id", "left_semi").select("basket").distinct()
-        flagged = holdings.join(materialize(involved), "basket", "left_semi").join(
-            stale.withColumn("is_stale", F.lit(True)), "product_id", "left"
-        )
+        involved = in_baskets_of(holdings, holdings.join(stale, "product_id", "left_semi"))
+        flagged = involved.join(stale.withColumn("is_stale", F.lit(True)), "product_id", "left")
         stored = materialize(flagged.withColumn("line_count", F.lit(1)))
         baskets = Baskets(stored, {"is_stale": F.max("is_stale")}, all_bulk=True)
         counted = pairs_reaching(baskets, F.when(F.col("is_stale"), self._watch_level()))
@@ -127,10 +126,12 @@ class IncrementalRules:
         return rules.select("premise", "conclusion", "hits", "confidence")
 
 
-def _add_new_hits(watched: DataFrame, grown: DataFrame) -> DataFrame:
-    """Add a hit for each grown basket that holds a watched pair for the first time."""
-    premises = grown.selectExpr("basket", "product_id AS premise", "is_new AS new_premise")
-    conclusions = grown.selectExpr("basket", "product_id AS conclusion", "is_new AS new_conclusion")
+def _add_new_hits(watched: DataFrame, touched: DataFrame) -> DataFrame:
+    """Add a hit for each touched basket that holds a watched pair for the first time."""
+    premises, conclusions = (
+        touched.selectExpr("basket", f"product_id AS {role}", f"is_new AS new_{role}")
+        for role in ("premise", "conclusion")
+    )
     new_hits = (
         watched.join(premises.hint("merge"), "premise")
         .join(conclusions, ["basket", "conclusion"])

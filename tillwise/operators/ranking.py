@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import long_array
@@ -67,13 +67,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Without a fixed number of partitions, Spark would merge them for being small.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
-
-
-def task_count(spark: SparkSession) -> int:
-    """Enough tasks for all cores, and no fewer than the session's shuffles have."""
+    spark = frame.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return frame.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
 def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import week_start
-from tillwise.operators.baskets import Baskets, holdings_of, product_lists
+from tillwise.operators.baskets import Baskets, holdings_of, in_baskets_of, product_lists
 from tillwise.operators.containment import containment_join
 from tillwise.operators.incremental import IncrementalRules
 from tillwise.operators.lines import count_lines, facts, purchases, sale_lines
@@ -149,7 +149,7 @@ def stream_rule_triggers(
     def update(purchased: DataFrame, batch_no: int) -> None:
         arrived = materialize(ownership(purchased))
         owned.upsert(arrived, batch_no)
-        active = Baskets(materialize(owned.read().join(arrived, "basket", "left_semi")))
+        active = Baskets(materialize(in_baskets_of(owned.read(), arrived)))
         suggestions.upsert(_completed_premises(rules, active), batch_no)
 
     feed.each_batch(update)
