@@ -27,6 +27,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # With so few rows, describing and compiling plans is what takes the time.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }

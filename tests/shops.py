@@ -142,6 +142,7 @@ AWKWARD_TEXTS = [
     "\U0001f388",
 ]
 
+# Made up for the tests: well-formed lines with odd values, and lines corrupted on purpose.
 AWKWARD_TILL_LINES = [
     "",
     " ",
@@ -181,6 +182,7 @@ def awkward_shop(seed: int = 7) -> Tables:
     kits = [products[start : start + 5] for start in (1, 4, 10)] + [AWKWARD_TEXTS[:3]]
     moments = [utc(2025, 7, 1), utc(2025, 10, 5), utc(2025, 12, 21), utc(2025, 12, 28)]
     moments += [utc(2026, 1, 1), utc(2025, 10, 3), utc(1970, 1, 1), utc(2024, 4, 1)]
+    moments += [utc(1500, 1, 1), utc(9000, 1, 1)]
 
     def some_time() -> datetime | None:
         on_boundary = rng.choice(moments) - timedelta(microseconds=rng.randrange(3))
@@ -251,7 +253,7 @@ def _till_exports(rng: random.Random, products: list[str]) -> list[tuple]:
 
     files = {
         "plain.csv": [",".join(HEADER), *AWKWARD_TILL_LINES, *ordinary()],
-        "padded name=1%.csv": [" ,\t".join(HEADER), *ordinary()],
+        "padded näme=1%.csv": [" ,\t".join(HEADER), *ordinary()],
         "_header_like_a_record.csv": ["T9,7,1,P01,TOYS,x", "T9,7,1,P01,TOYS,x", *ordinary()],
         "blank/header.csv": ["", *ordinary()],
         "": ["Drawer, Shift"],

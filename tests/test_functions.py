@@ -9,6 +9,7 @@ from tests.comparison import rows_of
 from tests.shops import frame, utc
 from tillwise.functions import itemsets, text, times
 from tillwise.operators import ranking
+from tillwise.operators.shuffles import expand_range
 
 
 def values(spark, *columns):
@@ -72,7 +73,7 @@ def test_numbering_and_totals_continue_across_partitions(spark):
 
 def test_a_long_range_is_expanded_by_several_tasks(spark):
     spans = frame(spark, [(5, 9000), (3, 2), (0, 0)], first="bigint", last="bigint")
-    expanded = ranking.expand_range(spans, F.col("first"), F.col("last"), "number")
+    expanded = expand_range(spans, F.col("first"), F.col("last"), "number")
     rows = rows_of(expanded.select("number", F.spark_partition_id()))
     assert [number for number, _ in rows] == [0, *range(5, 9001)]
     assert len({task for _, task in rows}) > 1

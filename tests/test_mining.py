@@ -75,7 +75,8 @@ def test_thresholds_are_checked(settings):
 
 def test_all_pairs(baskets):
     expected = [(*pair, hits) for pair, hits in brute_force.pair_hits(BOUGHT).items()]
-    assert rows_of(all_pairs(baskets)) == sorted(row for row in expected if row[0] < row[1])
+    found = rows_of(all_pairs(baskets), "premise", "conclusion", "hits")
+    assert found == sorted(row for row in expected if row[0] < row[1])
 
 
 def test_top_companions(baskets):

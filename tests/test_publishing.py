@@ -87,6 +87,7 @@ def test_merging_changes_twice_changes_nothing(spark, awkward_shop, tmp_path):
 def test_only_a_complete_snapshot_is_resumed(spark, corner_shop, tmp_path):
     half_written = tmp_path / "0000000001-full-0" / "part-0.csv"
     half_written.parent.mkdir()
+    # Made up for the test: a snapshot that breaks off in the middle of a line.
     half_written.write_text("customerid,product_id,category,order_id,line_count\n1,A,FO")
     first = rows_of(exports.facts_snapshot_resume(spark, corner_shop, str(tmp_path)))
     assert len(first) == 9

@@ -7,7 +7,7 @@ from tests.comparison import rows_of
 from tillwise import Baskets
 from tillwise.operators.companions import confidence_census, top_companions
 from tillwise.operators.mining import pair_rules
-from tillwise.operators.pairs import sliced_join
+from tillwise.operators.shuffles import sliced_join
 from tillwise.plans import recommendations, sales
 
 GIANT = 30_000

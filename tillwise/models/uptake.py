@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import utc_day
 from tillwise.operators.evaluation import Backtest
+from tillwise.operators.shuffles import rebalanced
 from tillwise.operators.suggestions import open_rules, rule_candidates
 from tillwise.thresholds import DEFAULTS, Thresholds
-from tillwise.workspace import rebalanced
 
 
 def candidate_features(backtest: Backtest, thresholds: Thresholds = DEFAULTS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import as_column, named
 from tillwise.workspace import materialize, side_by_side
 
+# The most products of one basket that a task pairs up at once, which makes about 2,000 pairs.
 SLICE_SIZE = 64
 
 
@@ -50,8 +51,7 @@ class Baskets:
     """Stored holdings and the summaries of them that the miners share, each computed once.
 
     A basket of more than ``slice_size`` products is a *bulk* basket, such as a trade account. It
-    counts in full, but is handled in slices of about that size. ``all_bulk`` handles every basket
-    that way, which pays when only a few products are premises. ``totals`` adds aggregates over the
+    counts in full, but is handled in slices of about that size. ``totals`` adds aggregates over the
     holdings to ``products``.
     """
 
@@ -60,12 +60,10 @@ class Baskets:
         holdings: DataFrame,
         totals: Mapping[str, Column] | None = None,
         slice_size: int = SLICE_SIZE,
-        all_bulk: bool = False,
     ) -> None:
         self.holdings = holdings
         self.slice_size = slice_size
         self._totals = totals or {}
-        self._largest_ordinary = 0 if all_bulk else slice_size
 
     @classmethod
     def of(
@@ -89,7 +87,7 @@ class Baskets:
     @cached_property
     def bulk(self) -> DataFrame:
         """The bulk baskets, each with its ``basket_size`` and number of ``slices``."""
-        large = basket_sizes(self.holdings).where(F.col("basket_size") > self._largest_ordinary)
+        large = basket_sizes(self.holdings).where(F.col("basket_size") > self.slice_size)
         slices = F.ceil(F.col("basket_size") / self.slice_size)
         return materialize(large.withColumn("slices", slices))
 
@@ -101,14 +99,3 @@ class Baskets:
     def summarize(self) -> None:
         """Compute ``bulk`` and ``products`` at once, for a miner that will need both."""
         side_by_side(self.holdings.sparkSession, lambda: self.bulk, lambda: self.products)
-
-    def products_as(self, role: str) -> DataFrame:
-        """``products`` keyed as ``role``, with its other columns prefixed by ``role``."""
-        totals = [f"{name} AS {role}_{name}" for name in self.products.columns[1:]]
-        return self.products.selectExpr(f"product_id AS {role}", *totals)
-
-    def holdings_among(self, condition: Column | None) -> DataFrame:
-        """The holdings of the products whose row in ``products`` meets ``condition``."""
-        if condition is None:
-            return self.holdings
-        return self.holdings.join(self.products.where(condition), "product_id", "left_semi")

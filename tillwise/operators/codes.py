@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.workspace import materialize, rebalanced
+from tillwise.operators.shuffles import rebalanced
+from tillwise.workspace import materialize
 
 
 def code_variants(details: DataFrame) -> DataFrame:

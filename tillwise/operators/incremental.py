@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets, holdings_of, in_baskets_of
 from tillwise.operators.mining import confident_rules, kept_pairs
-from tillwise.operators.pairs import pairs_reaching
+from tillwise.operators.pairs import pairs_reaching, with_totals
 from tillwise.sources.folder_table import FolderTable
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import in_parallel, materialize, side_by_side
@@ -107,7 +107,7 @@ class IncrementalRules:
         involved = in_baskets_of(holdings, holdings.join(stale, "product_id", "left_semi"))
         flagged = involved.join(stale.withColumn("is_stale", F.lit(True)), "product_id", "left")
         stored = materialize(flagged.withColumn("line_count", F.lit(1)))
-        baskets = Baskets(stored, {"is_stale": F.max("is_stale")}, all_bulk=True)
+        baskets = Baskets(stored, {"is_stale": F.max("is_stale")})
         counted = pairs_reaching(baskets, F.when(F.col("is_stale"), self._watch_level()))
         return counted.select("premise", "conclusion", "hits")
 
@@ -117,11 +117,7 @@ class IncrementalRules:
         return F.least(needed, F.greatest(F.lit(2), F.ceil(needed / 2)))
 
     def _holding_rules(self) -> DataFrame:
-        products = self._products.read().select("product_id", "line_count", "buyers")
-        counted = self._watched.read()
-        for role in ("premise", "conclusion"):
-            totals = products.toDF(role, f"{role}_line_count", f"{role}_buyers")
-            counted = counted.join(totals, role)
+        counted = with_totals(self._watched.read(), self._products.read())
         rules = confident_rules(kept_pairs(counted, self._thresholds), self._thresholds)
         return rules.select("premise", "conclusion", "hits", "confidence")
 

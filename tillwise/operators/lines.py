@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.shop import Shop
 
+# The code list that holds the categories, and the category of freight charges.
 CATEGORY_LIST = "category_code"
 DELIVERY = "DELIVERY"
 

@@ -100,8 +100,8 @@ def _best_seller_rules(baskets: Baskets, thresholds: Thresholds, top_seeds: int)
     """Pair rules around a few seeds, for which each holding meets at most ``top_seeds`` others."""
     chosen = seed_items(baskets.products, thresholds, top_seeds)
     seeds = [row.product_id for row in chosen.collect()]
-    counted = pairs.both_directions(pairs.pairs_with(baskets, seeds))
+    counted = pairs.pairs_with(baskets, seeds)
     seed_count = sum(F.col(side).isin(seeds).cast("int") for side in ("premise", "conclusion"))
     kept = counted.where(thresholds.is_kept(F.col("hits") * seed_count))
-    rules = confident_rules(kept.join(baskets.products_as("premise"), "premise"), thresholds)
+    rules = confident_rules(pairs.with_totals(kept, baskets.products, ["premise"]), thresholds)
     return rules.withColumn("premise", F.array("premise"))

@@ -3,6 +3,10 @@
 An ordinary basket is small by definition, so its pairs are simply listed and counted. A bulk basket
 would give quadratically many. For each of its products it is therefore either *walked*, one slice
 per join key, or only *probed* for the companions that the product's other baskets brought up.
+
+Pairs far outnumber holdings. Whatever is needed to judge a pair is joined to the holdings first, so
+that the pairs are shuffled once. On the way, the two holdings of a pair are the structs ``a`` and
+``b``, each with ``product_id`` as its first field.
 """
 
 import re
@@ -13,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import named
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.ranking import spread
-from tillwise.workspace import materialize, rebalanced
+from tillwise.operators.shuffles import rebalanced, sliced_join
+from tillwise.workspace import materialize
 
 # Named sums over a pair's shared baskets. Each is a SQL expression in which {a} and {b} stand for
 # the premise's and the conclusion's holding, as in "{a}.weight".
@@ -23,19 +27,6 @@ Tallies = Mapping[str, str]
 _HITS: Tallies = {"hits": "1"}
 
 
-def sliced_join(left: DataFrame, right: DataFrame, group: str, member: Column | str) -> DataFrame:
-    """Join rows of the same ``group``, spreading a large group over many join keys.
-
-    Both sides carry the group's number of ``slices``. A right row falls into one slice by the hash
-    of ``member``, and a left row visits every slice. The join is kept from becoming a broadcast,
-    since it is the shuffle that spreads the work.
-    """
-    visits = left.withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
-    homes = right.withColumn("slice", F.pmod(F.xxhash64(member), F.col("slices")))
-    visits, homes = (spread(side.drop("slices"), group, "slice") for side in (visits, homes))
-    return visits.join(homes.hint("merge"), [group, "slice"]).drop("slice")
-
-
 def pairs_reaching(
     baskets: Baskets,
     needed: Column,
@@ -47,80 +38,76 @@ def pairs_reaching(
     ``needed`` and ``among`` are computed from ``baskets.products``. A product whose ``needed`` is
     null is no premise, and one that fails ``among`` takes no part at all. The result also has the
     sum of each tally, and both products' totals as ``premise_*`` and ``conclusion_*``.
-
-    A product walks a bulk basket only if it has at most ``1 / needed`` of all the slices of the
-    product's baskets. Fewer than ``needed`` baskets can be larger, so a companion with enough hits
-    always turns up in one that is walked. Probing the rest takes fewer steps than walking would.
     """
     baskets.summarize()
     tallies = {**_HITS, **(tallies or {})}
-    premise = "product_id AS premise"
-    holdings = baskets.holdings_among(among).selectExpr("basket", premise, _entry(tallies))
-    needs = baskets.products.select(F.expr(premise), "buyers", needed.alias("needed"))
-
-    in_bulk = holdings.join(baskets.bulk, "basket")
-    extra_slices = in_bulk.groupBy("premise").agg(F.expr("sum(slices - 1) AS extra"))
-    bulk = materialize(
-        in_bulk.join(rebalanced(extra_slices.join(needs, "premise")), "premise").selectExpr(
-            "basket", "slices", "premise", "a", "slices * needed > buyers + extra AS probed"
-        )
+    products = baskets.products if among is None else baskets.products.where(among)
+    products = products.withColumn("needed", needed)
+    details = sorted(set(re.findall(r"\{[ab]\}\.(\w+)", " ".join(tallies.values()))))
+    holdings = baskets.holdings.select("basket", "product_id", *details)
+
+    bulk = materialize(_choose_probes(holdings.join(baskets.bulk, "basket"), products))
+    bars = materialize(_bars(products, bulk))
+    entry = F.struct("product_id", "bar", *details)
+    entries, bulk_entries = (
+        rows.join(bars, "product_id").withColumn("a", entry) for rows in (holdings, bulk)
     )
-    walked = _directed_totals(baskets, holdings, bulk.where("NOT probed"), bulk, tallies)
-
-    probes = bulk.where("probed").select("premise", "basket", "a")
-    bars = needs.join(probes.groupBy("premise").count(), "premise", "left").selectExpr(
-        "premise", "needed", "needed - zeroifnull(count) AS bar"
-    )
-    hopeful = walked.join(rebalanced(bars), "premise").where("hits >= bar")
-    counted = _add_probes(hopeful, probes, bulk, tallies).where("hits >= needed").drop("needed")
-    return with_totals(counted, baskets)
+    walkers = bulk_entries.where("NOT probed")
+    walked = _directed_totals(baskets, entries, walkers, bulk_entries, tallies)
+    counted = _add_probes(walked, bulk.withColumn("a", F.struct("product_id", *details)), tallies)
+    return with_totals(counted, products).where("hits >= premise_needed")
 
 
 def all_pairs(baskets: Baskets) -> DataFrame:
-    """Every pair that shares a basket, once, with the smaller product as ``premise``.
+    """Every pair that shares a basket, once, with its ``hits`` and both products' totals.
 
-    This is quadratic in the size of a bulk basket, and is meant for jobs whose result is that list.
+    The smaller product is the ``premise``. This is quadratic in the size of a bulk basket, and is
+    meant for jobs whose result is that very list.
     """
     baskets.summarize()
-    holdings = baskets.holdings.selectExpr("basket", _entry())
+    fields = ("product_id", "line_count", "buyers")
+    counted = baskets.holdings.select("basket", "product_id").join(baskets.products, "product_id")
+    holdings = counted.select("basket", F.struct(*fields).alias("a"))
     bulk = holdings.join(baskets.bulk, "basket")
     ascending = _walk(bulk, bulk).where("a.product_id < b.product_id")
+    keys = [
+        F.col(f"{side}.{name}").alias(role if name == "product_id" else f"{role}_{name}")
+        for side, role in (("a", "premise"), ("b", "conclusion"))
+        for name in fields
+    ]
     met = _ordinary_pairs(baskets, holdings).unionByName(ascending)
-    keys = F.col("a.product_id").alias("premise"), F.col("b.product_id").alias("conclusion")
     return met.groupBy(*keys).agg(F.count("*").alias("hits"))
 
 
-def pairs_outside(baskets: Baskets, skipped: DataFrame) -> DataFrame:
+def pairs_outside(baskets: Baskets, bulk: DataFrame, skipped: DataFrame) -> DataFrame:
     """Ordered pairs and their ``hits``, leaving out the bulk baskets that the premise skips.
 
-    ``skipped`` has a row for each such ``basket`` and ``product_id``.
+    ``bulk`` has the holdings of the bulk baskets with their ``slices``, and ``skipped`` has some.
     """
-    holdings = baskets.holdings.selectExpr("basket", "product_id", _entry())
-    bulk = materialize(holdings.join(baskets.bulk, "basket"))
+    as_entry = F.expr("struct(product_id, 1 AS bar)")
+    holdings, bulk = (rows.withColumn("a", as_entry) for rows in (baskets.holdings, bulk))
     walkers = bulk.join(skipped, ["basket", "product_id"], "left_anti")
-    return _directed_totals(baskets, holdings, walkers, bulk, _HITS).where("hits > 0")
+    return _directed_totals(baskets, holdings, walkers, bulk, _HITS)
 
 
 def pairs_with(baskets: Baskets, products: Sequence) -> DataFrame:
-    """Every pair that includes one of a few given ``products``, once, with its ``hits``."""
-    holdings = baskets.holdings.selectExpr("basket", "product_id AS conclusion")
-    is_chosen = F.col("conclusion").isin(list(products))
-    chosen = holdings.where(is_chosen).withColumnRenamed("conclusion", "premise")
-    met = holdings.join(chosen, "basket").where(~is_chosen | F.expr("premise < conclusion"))
-    return met.groupBy("premise", "conclusion").agg(F.count("*").alias("hits"))
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair as two rows, one for either product as ``premise``."""
-    return pairs.selectExpr(
-        "stack(2, premise, conclusion, conclusion, premise) AS (premise, conclusion)", "hits"
-    )
+    """Every ordered pair that includes one of a few given ``products``, with its ``hits``."""
+    holdings = baskets.holdings.selectExpr("basket", "product_id AS b")
+    is_chosen = F.col("b").isin(list(products))
+    chosen = holdings.where(is_chosen).withColumnRenamed("b", "a")
+    met = holdings.join(chosen, "basket").where(~is_chosen | F.expr("a < b"))
+    counted = met.groupBy("a", "b").agg(F.count("*").alias("hits"))
+    return counted.selectExpr("stack(2, a, b, b, a) AS (premise, conclusion)", "hits")
 
 
-def with_totals(pairs: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add both products' totals, such as ``premise_buyers`` and ``conclusion_line_count``."""
-    for role in ("premise", "conclusion"):
-        pairs = pairs.join(baskets.products_as(role), role)
+def with_totals(
+    pairs: DataFrame, products: DataFrame, roles: Sequence[str] = ("premise", "conclusion")
+) -> DataFrame:
+    """Add the columns of ``products`` for each role, under names such as ``premise_buyers``."""
+    totals = [name for name in products.columns if name != "product_id"]
+    for role in roles:
+        renamed = (f"{name} AS {role}_{name}" for name in totals)
+        pairs = pairs.join(products.selectExpr(f"product_id AS {role}", *renamed), role)
     return pairs
 
 
@@ -153,10 +140,26 @@ def rarity(role: str) -> Column:
     return F.struct(F.col(f"{role}_buyers").alias("buyers"), F.col(role).alias("product_id"))
 
 
-def _entry(tallies: Tallies = _HITS) -> str:
-    """A holding as the struct ``a``, which sorts by product and has what the tallies read."""
-    read = re.findall(r"\{[ab]\}\.(\w+)", " ".join(tallies.values()))
-    return f"struct({', '.join(dict.fromkeys(['product_id', *read]))}) AS a"
+def _choose_probes(bulk: DataFrame, products: DataFrame) -> DataFrame:
+    """Mark the holdings of bulk baskets as ``probed`` or not; null for what is no premise.
+
+    A product walks a basket only if that has at most ``1 / needed`` of the slices of all the
+    product's baskets. Fewer than ``needed`` baskets can be larger, so a companion with enough hits
+    always turns up in one that is walked. Probing the rest takes fewer steps than walking would.
+    """
+    extra_slices = bulk.groupBy("product_id").agg(F.expr("sum(slices - 1) AS extra"))
+    loads = extra_slices.join(products, "product_id").selectExpr(
+        "product_id", "needed", "buyers + extra AS all_slices"
+    )
+    weighed = bulk.join(rebalanced(loads), "product_id")
+    return weighed.selectExpr(*bulk.columns, "slices * needed > all_slices AS probed")
+
+
+def _bars(products: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Each product's ``bar``: the hits that a companion needs even if every probe finds it."""
+    probes = bulk.where("probed").groupBy("product_id").count()
+    counted = products.join(probes, "product_id", "left")
+    return counted.selectExpr("product_id", "needed - zeroifnull(count) AS bar")
 
 
 def _ordinary_pairs(baskets: Baskets, holdings: DataFrame) -> DataFrame:
@@ -177,48 +180,54 @@ def _walk(walkers: DataFrame, bulk: DataFrame) -> DataFrame:
 
 
 def _directed_totals(
-    baskets: Baskets,
-    holdings: DataFrame,
-    walkers: DataFrame,
-    bulk: DataFrame,
-    tallies: Tallies,
+    baskets: Baskets, holdings: DataFrame, walkers: DataFrame, bulk: DataFrame, tallies: Tallies
 ) -> DataFrame:
-    """Tallies per ordered pair over ordinary and walked baskets; 0 where it was never met.
+    """Tallies over ordinary and walked baskets, for the pairs that reach their premise's bar.
 
     Both directions of a pair share one row until they are summed, which halves the shuffle.
     """
-    mutual = _ordinary_pairs(baskets, holdings).selectExpr("a", "b", "true AS up", "true AS down")
+    mutual = (
+        _ordinary_pairs(baskets, holdings)
+        .where("a.bar IS NOT NULL OR b.bar IS NOT NULL")
+        .selectExpr("a", "b", "true AS up", "true AS down")
+    )
     one_way = (
         _walk(walkers, bulk)
         .withColumn("up", F.expr("a.product_id < b.product_id"))
         .selectExpr("if(up, a, b) AS a", "if(up, b, a) AS b", "up", "NOT up AS down")
     )
-    sums = [
-        F.expr(f"sum(if({way}, {tally.format(a=a, b=b)}, 0)) AS {name}_{way}")
+    keys = ("a.product_id AS low", "b.product_id AS high", "a.bar AS bar_up", "b.bar AS bar_down")
+    sums = (
+        f"sum(if({way}, {tally.format(a=a, b=b)}, 0)) AS {name}_{way}"
         for way, a, b in (("up", "a", "b"), ("down", "b", "a"))
         for name, tally in tallies.items()
-    ]
-    keys = F.expr("a.product_id AS low"), F.expr("b.product_id AS high")
-    summed = mutual.unionByName(one_way).groupBy(*keys).agg(*sums)
-
-    up, down = (", ".join(f"{name}_{way} AS {name}" for name in tallies) for way in ("up", "down"))
-    return summed.selectExpr(
-        f"""inline(array(
-            struct(low AS premise, high AS conclusion, {up}),
-            struct(high AS premise, low AS conclusion, {down})
-        ))"""
     )
+    summed = mutual.unionByName(one_way).groupBy(*map(F.expr, keys)).agg(*map(F.expr, sums))
 
+    def direction(premise: str, conclusion: str, way: str) -> str:
+        values = ", ".join(f"{name}_{way} AS {name}" for name in ("bar", *tallies))
+        return f"struct({premise} AS premise, {conclusion} AS conclusion, {values})"
 
-def _add_probes(
-    pairs: DataFrame, probes: DataFrame, bulk: DataFrame, tallies: Tallies
-) -> DataFrame:
+    directions = direction("low", "high", "up"), direction("high", "low", "down")
+    return (
+        summed.where("hits_up >= bar_up OR hits_down >= bar_down")
+        .selectExpr(f"inline(array({', '.join(directions)}))")
+        .where("hits >= bar")
+        .drop("bar")
+    )
+
+
+def _add_probes(pairs: DataFrame, bulk: DataFrame, tallies: Tallies) -> DataFrame:
     """Complete each pair's tallies by looking for its conclusion in the baskets that are probed."""
-    members = bulk.selectExpr("basket", "premise AS conclusion", "a AS b")
-    probing = pairs.join(probes, "premise", "left")
-    looked_up = probing.join(members, ["basket", "conclusion"], "left")
-    totals = [
+    asking = bulk.where("probed").selectExpr("basket", "product_id AS premise", "a")
+    members = bulk.selectExpr("basket", "product_id AS conclusion", "a AS b")
+    totals = (
         F.expr(f"max({name}) + sum(if(b IS NULL, 0, {tally.format(a='a', b='b')})) AS {name}")
         for name, tally in tallies.items()
-    ]
-    return looked_up.groupBy("premise", "conclusion", "needed").agg(*totals)
+    )
+    return (
+        pairs.join(asking, "premise", "left")
+        .join(members, ["basket", "conclusion"], "left")
+        .groupBy("premise", "conclusion")
+        .agg(*totals)
+    )

@@ -11,8 +11,6 @@ from tillwise.workspace import materialize
 
 Order = Sequence[Column | str]
 
-RANGE_BLOCK = 1024
-
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -51,27 +49,6 @@ def first_per_group(frame: DataFrame, group: str, order: Order, count: int) -> D
     return frame.withColumn("position", position).where(F.col("position") <= count)
 
 
-def expand_range(frame: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for every integer from ``first`` to ``last``, sharing out long ranges."""
-    bounded = frame.withColumns({"_first": first.cast("long"), "_last": last.cast("long")})
-    blocks = bounded.where("_first <= _last").withColumn(
-        "_block", F.explode(F.sequence("_first", "_last", F.lit(RANGE_BLOCK)))
-    )
-    block_end = F.least(F.col("_block") + RANGE_BLOCK - 1, F.col("_last"))
-    expanded = spread(blocks).withColumn(name, F.explode(F.sequence("_block", block_end)))
-    return expanded.drop("_first", "_last", "_block")
-
-
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Share rows out over all tasks, by ``keys`` if given, ahead of a step that multiplies them.
-
-    Without a fixed number of partitions, Spark would merge them for being small.
-    """
-    spark = frame.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
-
-
 def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
     # Range bounds come from a sample. Storing the result fixes them for every later use.
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import Contingency
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.ranking import expand_range, running_total
-from tillwise.workspace import as_lookup, materialize
+from tillwise.operators.ranking import running_total
+from tillwise.operators.shuffles import as_lookup, expand_range
+from tillwise.workspace import materialize
 
 _PAIR = ("premise", "conclusion", "premise_buyers", "conclusion_buyers")
 

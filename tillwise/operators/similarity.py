@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import SLICE_SIZE
-from tillwise.operators.pairs import sliced_join
 from tillwise.operators.ranking import number_rows
+from tillwise.operators.shuffles import sliced_join
 from tillwise.workspace import materialize
 
 _SIGNATURE = [f"bits_{word}" for word in range(4)]

@@ -50,10 +50,13 @@ def laid_out(archive: DataFrame, lines_per_file: int = LINES_PER_FILE) -> DataFr
     """Archived lines (``file_name``, ``line_no``, ``line_text``), ready to write as ``RAW_FILES``.
 
     A long file is written in pieces by several tasks. A piece that lacks the file's own header
-    starts with the standard one.
+    starts with the standard one. A name that not every file system takes is replaced by its hash.
     """
     is_header = F.col("line_no") == 1
-    pieces = archive.withColumn("piece", F.expr(f"line_no div {lines_per_file:d}"))
+    name = F.col("file_name")
+    portable = F.when(name.rlike(r"\A[\w.-]{1,100}\z"), name).otherwise(F.sha2(name, 256))
+    piece = F.expr(f"line_no div {lines_per_file:d}")
+    pieces = archive.withColumns({"file_name": portable, "piece": piece})
     added_headers = (
         pieces.groupBy("file_name", "piece")
         .agg(F.bool_or(is_header).alias("has_header"))

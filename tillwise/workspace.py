@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import folders
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -50,23 +48,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def rebalanced(frame: DataFrame) -> DataFrame:
-    """An aggregate that is about to be joined on its own key, behind a shuffle of its own.
-
-    Spark splits the hot keys of a join only if both sides come straight from a shuffle. It also
-    learns the aggregate's true size there, and broadcasts it if that is small.
-    """
-    return frame.hint("rebalance")
-
-
-def as_lookup(table: DataFrame) -> DataFrame:
-    """A stored table that exploded rows are joined to: broadcast if it has few rows, else shuffled.
-
-    Spark takes exploded rows for as small as their source, and might broadcast them instead.
-    """
-    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, under the caller's job group, for their results."""
     with ThreadPoolExecutor() as pool:
