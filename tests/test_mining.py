@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import rows_of
 from tests.shops import baskets_of, frame, utc
-from tillwise import Thresholds, mine_rules
+from tillwise import Baskets, Thresholds, mine_rules, rule_table
 from tillwise.operators.closed_sets import closed_sets
 from tillwise.operators.companions import confidence_census, top_companions
 from tillwise.operators.pairs import all_pairs
@@ -60,6 +60,18 @@ def test_longer_rules_and_best_seller_seeds(baskets, min_support, max_len, top_s
     assert rows_of(rules, "premise", "conclusion", "hits") == expected
 
 
+def test_any_order_lines_with_integer_keys_can_be_mined(spark, sample_shop):
+    names = ("lineitem", "orders", "part")
+    lines, orders, parts = (spark.read.parquet(f"{sample_shop}/{name}.parquet") for name in names)
+    purchased = (
+        lines.join(orders, F.expr("l_orderkey = o_orderkey"))
+        .join(parts.where("p_type != 'PROMO'"), F.expr("l_partkey = p_partkey"))
+        .withColumn("line_count", F.lit(1))
+    )
+    table = rule_table(mine_rules(Baskets.of(purchased, "o_custkey", "l_partkey")))
+    assert rows_of(table, "id") == [(number,) for number in range(1, 167)]
+
+
 @pytest.mark.parametrize("min_confidence", [0.0, 0.1, 0.29, 0.4, 1 / 3, 0.7, 1.0])
 def test_hits_needed_is_safe_and_tight(spark, min_confidence):
     needed = Thresholds(1, min_confidence).hits_needed(F.col("id"))

@@ -11,12 +11,12 @@ from tests.comparison import ask, rows_of
 from tests.shops import AWKWARD_TEXTS, frame
 from tillwise import Database, FolderTable, Shop
 from tillwise.plans import publishing
-from tillwise.sources import folder_table, till_files
+from tillwise.sources import folder_table, folders, till_files
 from tillwise.sources.folder_table import KeyedTable, newest
 from tillwise.sources.formats import CSV
 from tillwise.sources.schemas import conform
 from tillwise.sources.shop import read_table
-from tillwise.workspace import materialize, shared_folder
+from tillwise.workspace import materialize, scratch_scope, shared_folder, side_by_side
 
 
 @pytest.fixture
@@ -78,6 +78,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(outside))
+        assert inside.count() == 3
+    assert not any(folders.exists(spark, path) for path in inside.inputFiles())
+    assert materialize(outside).count() == 3
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="contacts_master lacks the column customerid"):
         conform(spark.range(1), "contacts_master")
@@ -102,6 +111,17 @@ def test_rules_from_and_to_a_database_without_dates(spark, corner_shop, database
     assert target.read().columns == ["id", "if_bought", "then_also", "created_at", "updated_at"]
 
 
+def test_the_database_filters_numbers_but_not_text(spark, database, capsys):
+    table = database.table(spark, "categories")
+    rows = [(1, "DELIVERY"), (2, "DELIVERY "), (3, "delivery"), (9, "TOYS")]
+    table.replace(frame(spark, rows, id="bigint", name="string"))
+    filtered = table.read().where("name != 'DELIVERY' AND id < 9")
+    assert rows_of(filtered) == rows[1:3]
+    filtered.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThan(id,9)" in plan and "numPartitions=2" in plan
+
+
 def test_a_database_table_outlives_a_failed_computation(spark, database):
     table = database.table(spark, "numbers")
     table.replace(spark.range(3))

@@ -1,14 +1,25 @@
-"""Product codes that were keyed in with different case or padding."""
+"""Product codes: their readable labels, and spellings that differ in case or padding."""
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.text import product_label
 from tillwise.operators.shuffles import rebalanced
 from tillwise.workspace import materialize
 
 
+def product_labels(lines: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each product's ``label``, with the smallest description that it was sold under.
+
+    Descriptions can be long, so they are joined only once the lines are down to stock records.
+    """
+    label = product_label(F.col("product_id"), F.min("description_1")).alias("label")
+    records = lines.selectExpr("product_id", "stock_id AS id").distinct()
+    return records.join(inventory, "id").groupBy("product_id").agg(label)
+
+
 def code_variants(details: DataFrame) -> DataFrame:
     """Each ``item_id`` that has other spellings, with its ``line_count`` and the ``preferred`` one.
 

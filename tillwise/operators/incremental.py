@@ -17,7 +17,7 @@ from tillwise.operators.mining import confident_rules, kept_pairs
 from tillwise.operators.pairs import pairs_reaching, with_totals
 from tillwise.sources.folder_table import FolderTable
 from tillwise.thresholds import DEFAULTS, Thresholds
-from tillwise.workspace import in_parallel, materialize, side_by_side
+from tillwise.workspace import in_parallel, materialize, scratch_scope, side_by_side
 
 _HOLDING = ["basket", "product_id"]
 _RULES = "premise string, conclusion string, hits bigint, confidence double"
@@ -50,11 +50,12 @@ class IncrementalRules:
             return
         if last_run is not None and run_no != last_run + 1:
             raise ValueError(f"Run {run_no} cannot follow run {last_run}")
-        if last_run is None:
-            self._start(purchases, run_no)
-        else:
-            tables = (self._holdings, self._products, self._watched)
-            self._update(_Saved(*(table.read(last_run) for table in tables)), purchases, run_no)
+        with scratch_scope(purchases.sparkSession):
+            if last_run is None:
+                self._start(purchases, run_no)
+            else:
+                tables = (self._holdings, self._products, self._watched)
+                self._update(_Saved(*(table.read(last_run) for table in tables)), purchases, run_no)
         self.rules.replace(self._holding_rules(), run_no)
 
     def _start(self, purchases: DataFrame, run_no: int) -> None:

@@ -30,7 +30,14 @@ def rival_pairs(baskets: Baskets, min_expected: float, max_ratio: float) -> Data
     def held(products: DataFrame, role: str) -> DataFrame:
         return baskets.holdings.selectExpr("basket", f"product_id AS {role}").join(products, role)
 
-    met = held(followers, "conclusion").join(materialize(held(leaders, "premise")), "basket")
+    # A holding meets only the leaders in the tiers of rank that it reaches, not all in its basket.
+    tiers = F.explode(F.sequence(F.lit(0), F.floor(F.log2("reach"))))
+    held_leaders = held(leaders, "premise").withColumn("tier", F.floor(F.log2("rank")))
+    met = (
+        held(followers, "conclusion")
+        .withColumn("tier", tiers)
+        .join(held_leaders.hint("merge"), ["basket", "tier"])
+    )
     return (
         eligible.selectExpr(*_PAIR, "0 AS hits")
         .unionByName(met.where("rank <= reach").selectExpr(*_PAIR, "1 AS hits"))

@@ -26,31 +26,39 @@ class Database:
     text_type: str | None = None
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A table or a parenthesised query, read in parallel ranges of the integer ``split_by``.
+        """A table or an aliased subquery, read in parallel ranges of the integer ``split_by``.
 
-        Filters stay in Spark. A database may ignore case or padding when it compares text, and
-        would then drop the category 'delivery' along with 'DELIVERY'.
+        Filters on text stay in Spark. A database may ignore case or padding when it compares text,
+        and would then drop the category 'delivery' along with 'DELIVERY'.
         """
-        options = {"fetchsize": ROWS_PER_ROUND_TRIP, **self.options, "pushDownPredicate": "false"}
-        whole = spark.read.format("jdbc").options(**options, dbtable=table).load()
-        column = next((name for name in whole.columns if name.lower() == split_by), None)
-        if column is None or self.connections == 1:
-            return whole
-        low, high = whole.agg(F.min(column), F.max(column)).first()
-        if low is None:
-            return whole
-        ranges = {
-            "partitionColumn": column,
-            "lowerBound": int(low),
-            "upperBound": int(high),
-            "numPartitions": self.connections,
-        }
-        return spark.read.format("jdbc").options(**options | ranges, dbtable=table).load()
+        rows = self._scan(spark, table)
+        column = next((name for name in rows.columns if name.lower() == split_by), None)
+        if column and self.connections > 1:
+            dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+            quoted = dialects.get(self.options["url"]).quoteIdentifier(column)
+            low, high = self.aggregate(spark, table, f"MIN({quoted})", f"MAX({quoted})")
+            if low is not None:
+                ranges = {"lowerBound": int(low), "upperBound": int(high)}
+                rows = self._scan(
+                    spark, table, partitionColumn=column, numPartitions=self.connections, **ranges
+                )
+        # Spark hands a filter to the database only if it tests a bare column.
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({name: F.concat(rows[name], F.lit("")) for name in texts})
+
+    def aggregate(self, spark: SparkSession, table: str, *aggregates: str) -> tuple:
+        """Have the database itself compute SQL aggregates over a table."""
+        columns = ", ".join(f"{text} AS value_{index}" for index, text in enumerate(aggregates))
+        return tuple(self._scan(spark, f"(SELECT {columns} FROM {table}) totals").first())
 
     def table(self, spark: SparkSession, name: str) -> "DatabaseTable":
         """A table of this database, as the target of a job."""
         return DatabaseTable(spark, self, name)
 
+    def _scan(self, spark: SparkSession, table: str, **partitioning: object) -> DataFrame:
+        options = {"fetchsize": ROWS_PER_ROUND_TRIP, **self.options, **partitioning}
+        return spark.read.format("jdbc").options(**options, dbtable=table).load()
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -77,7 +85,10 @@ class DatabaseTable:
         self._load(materialize(rows), truncate=True)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert the columns that ``rows`` has. The others take the table's defaults."""
+        """Insert the columns that ``rows`` has. The others take the table's defaults.
+
+        Unlike a load, this cannot undo a task that ran twice. Only a unique key prevents that.
+        """
         self._writer(materialize(rows)).mode("append").save()
 
     def _load(self, rows: DataFrame, truncate: bool) -> None:
@@ -85,7 +96,7 @@ class DatabaseTable:
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
             self._writer(rows).mode("overwrite").option("truncate", truncate).save()
-            if self.database.read(self.spark, self.name).count() == expected:
+            if self.database.aggregate(self.spark, self.name, "COUNT(*)") == (expected,):
                 return
         raise RuntimeError(f"Table {self.name} does not hold the {expected} rows loaded into it")
 

@@ -1,11 +1,10 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop-style store."""
 
-from pyspark.sql import SparkSession
-
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,10 +21,29 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_temporary(spark: SparkSession, path: str) -> None:
-    """Make a folder that did not exist before, and have it removed when the application exits."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a folder of our own under ``parent``, to be removed when the application exits."""
+    file_system, made = _make_unique(spark, parent)
+    file_system.deleteOnExit(made)
+    return made.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of our own under ``parent``, and remove it when the block ends."""
+    file_system, made = _make_unique(spark, parent)
+    try:
+        yield made.toString()
+    finally:
+        file_system.delete(made, True)
+
+
+def _make_unique(spark: SparkSession, parent: str):
+    file_system, location = _resolve(spark, f"{parent}/tillwise-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    return file_system, location
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

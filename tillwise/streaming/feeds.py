@@ -15,6 +15,7 @@ from tillwise.sources.formats import FileFormat
 from tillwise.sources.schemas import SOURCE_TABLES, ddl
 from tillwise.sources.shop import Source, read_table
 from tillwise.sources.till_files import RAW_FILES, laid_out, scan_files
+from tillwise.workspace import scratch_scope
 
 MAX_FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
@@ -51,7 +52,12 @@ def till_feed(spark: SparkSession, source: Source, folder: str, landing: str | N
 
 def consume(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand ``handle`` each new batch with its number, and return once all landed files are done."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_no)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy)
     query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import lru_cache, partial
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import folders
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -26,14 +30,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 @lru_cache(maxsize=8)
 def _run_folder(spark: SparkSession, parent: str) -> str:
-    path = f"{parent.rstrip('/')}/tillwise-{uuid.uuid4().hex}"
-    folders.create_temporary(spark, path)
-    return path
+    return folders.folder_until_exit(spark, parent)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path inside this run's own folder, which is removed when the application exits."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    folder = _scope.get() or _run_folder(spark, shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that loops stay small."""
+    with folders.temporary_folder(spark, shared_folder(spark)) as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -51,7 +65,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, under the caller's job group, for their results."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]
 
 
