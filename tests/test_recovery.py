@@ -1,5 +1,6 @@
 """Incremental and streaming jobs that are stopped halfway and started again."""
 
+import os
 import random
 from contextlib import contextmanager
 
@@ -47,7 +48,10 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, awkward_shop, tmp_pa
 
 def test_a_late_line_withdraws_a_suggestion(spark, corner_shop, tmp_path):
     def land(name, *lines):
-        shops.write_table(tmp_path / "landing" / "sale_details" / name, "sale_details", lines)
+        landed = tmp_path / "landing" / "sale_details" / name
+        shops.write_table(landed, "sale_details", lines)
+        written = max(line[-1] for line in lines).timestamp()
+        os.utime(landed, (written, written))
         folders = str(tmp_path / "state"), str(tmp_path / "landing")
         suggestions = purchases.stream_rule_triggers(spark, corner_shop, *folders)
         return rows_of(suggestions.where("rule_id = 3"))

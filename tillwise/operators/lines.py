@@ -43,9 +43,9 @@ def sale_lines(shop: Shop) -> DataFrame:
     """Every line that finds its sale, contact and stock record, with nothing else filtered out.
 
     Besides ``LINE_COLUMNS`` a line has ``sale_id``, ``stock_id`` and any further columns of the
-    tables, such as ``sale_date`` and ``created_at``. Joining contacts to sales first saves
-    a shuffle of the lines. No side is forced to broadcast: Spark does that where the size allows,
-    and otherwise splits the partitions of hot keys.
+    tables, such as ``sale_date`` and ``created_at``. Joining contacts to sales first saves a
+    shuffle of the lines. No side is forced to broadcast: Spark does that where the size allows, and
+    otherwise splits the partitions of hot keys.
     """
     stocked = join_inventory(shop.sale_details, shop.inventory_master)
     sales = join_contacts(shop.sales_master, shop.contacts_master)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tillwise.functions.times import midnight
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.containment import rule_counts
-from tillwise.operators.evaluation import EXCLUDED_CUSTOMERS, Backtest, customer_fold, is_evaluated
+from tillwise.operators.evaluation import (
+    EXCLUDED_CUSTOMERS,
+    Backtest,
+    customer_fold,
+    evaluation_subset,
+    is_evaluated,
+)
 from tillwise.operators.mining import by_confidence, by_sales, pair_rules
 from tillwise.operators.ranking import first_rows
 from tillwise.operators.rule_tables import with_rule_sides
@@ -19,7 +25,7 @@ from tillwise.operators.suggestions import (
     popular_suggestions,
     rule_candidates,
 )
-from tillwise.plans.common import HOLDOUT_START, read_baskets, read_purchases
+from tillwise.plans.common import HOLDOUT_START, read_purchases
 from tillwise.sources.shop import Source, read_table
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import in_parallel, materialize
@@ -57,12 +63,18 @@ def top_evaluated_rules(
 
 
 def live_rule_rescoring(
-    spark: SparkSession, source: Source, min_confidence: float = DEFAULTS.min_confidence
+    spark: SparkSession,
+    source: Source,
+    min_confidence: float = DEFAULTS.min_confidence,
+    excluded: range = range(0),
 ) -> DataFrame:
-    """Rescore every published rule, whatever the length of its premise, on today's baskets."""
+    """Rescore every published rule, whatever the length of its premise, on today's baskets.
+
+    Customers whose number is in ``excluded`` are left out.
+    """
     published = with_rule_sides(read_table(spark, source, "live_rules"))
-    rules = published.select("id", "premise", "conclusion")
-    scored = rule_counts(rules, read_baskets(spark, source))
+    baskets = Baskets.of(evaluation_subset(read_purchases(spark, source), excluded))
+    scored = rule_counts(published.select("id", "premise", "conclusion"), baskets)
     still_holds = F.coalesce(F.col("confidence") > min_confidence, F.lit(False))
     return scored.select("id", "hits", "misses", "confidence", still_holds.alias("still_holds"))
 
@@ -131,18 +143,17 @@ def suggestion_hit_rate(
     backtest = Backtest(read_purchases(spark, source), cutoff)
     training, judged = backtest.earlier, backtest.judged_holdings
     training.summarize()
-    methods = {
-        "rules": lambda: best_per_basket(
-            rule_candidates(open_rules(training, thresholds), judged), count
-        ),
-        "bestsellers": lambda: popular_suggestions(training.products, by_sales(), judged, count),
-    }
 
     def score(method: str) -> DataFrame:
-        scores = backtest.score(methods[method]())
-        return materialize(scores.select(F.lit(method).alias("method"), "*"))
-
-    return DataFrame.unionByName(*in_parallel(spark, score, methods))
+        if method == "rules":
+            candidates = rule_candidates(open_rules(training, thresholds), judged)
+            suggestions = best_per_basket(candidates, count)
+        else:
+            suggestions = popular_suggestions(training.products, by_sales(), judged, count)
+        return materialize(backtest.score(suggestions).select(F.lit(method).alias("method"), "*"))
+
+    by_rules, by_best_sellers = in_parallel(spark, score, ("rules", "bestsellers"))
+    return by_rules.unionByName(by_best_sellers)
 
 
 def _evaluated_rules(purchased: DataFrame, thresholds: Thresholds, excluded: range) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.sources.folder_table import FolderTable
 from tillwise.sources.formats import FileFormat
@@ -36,7 +37,7 @@ def table_feed(
         path, files = _stage_replay(waves, f"{folder}/replay/{table}", _WAVES)
     else:
         path, files = f"{landing}/{table}", MAX_FILES_PER_BATCH
-    reader = spark.readStream.schema(ddl(SOURCE_TABLES[table])).option("maxFilesPerTrigger", files)
+    reader = _file_reader(spark, files).schema(ddl(SOURCE_TABLES[table]))
     return reader.parquet(path, recursiveFileLookup=True)
 
 
@@ -47,7 +48,7 @@ def till_feed(spark: SparkSession, source: Source, folder: str, landing: str | N
         path, files = _stage_replay(archive, f"{folder}/replay/till_exports", RAW_FILES)
     else:
         path, files = landing, MAX_FILES_PER_BATCH
-    return scan_files(spark.readStream.option("maxFilesPerTrigger", files), path)
+    return scan_files(_file_reader(spark, files), path)
 
 
 def consume(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -65,6 +66,11 @@ def consume(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], N
         query.stop()
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark would skip a late file whose time stamp is over a week behind the newest.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def _stage_replay(rows: DataFrame, path: str, file_format: FileFormat) -> tuple[str, int]:
     """The folder of the replay and its files per batch. A restart finds the same files again."""
     replay = FolderTable(rows.sparkSession, path, file_format)
