@@ -7,7 +7,7 @@ from tests.comparison import rows_of
 from tillwise import Baskets
 from tillwise.operators.companions import confidence_census, top_companions
 from tillwise.operators.mining import pair_rules
-from tillwise.operators.shuffles import sliced_join
+from tillwise.operators.shuffles import as_lookup, rebalanced, sliced_join
 from tillwise.plans import recommendations, sales
 
 GIANT = 30_000
@@ -45,6 +45,23 @@ def test_one_large_group_is_joined_by_all_tasks(spark):
     assert sum(loads) == 600 * 600 and max(loads) < 0.6 * sum(loads)
 
 
+def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20_000).selectExpr("if(id % 50 = 0, id, 0) AS key", "id")
+    joined = rows.join(rebalanced(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_a_lookup_is_broadcast_only_below_the_limit(spark, capsys, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.shuffles.MAX_BROADCAST_ROWS", 10)
+    for rows, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
+        assert join in plan_of(spark.range(5).join(as_lookup(spark.range(rows)), "id"), capsys)
+
+
 def test_filters_and_columns_reach_the_scans(spark, corner_shop, capsys):
     plan = plan_of(sales.product_popularity(spark, corner_shop), capsys)
     assert "EqualTo(lookup_key,category_code)" in plan and "IsNotNull(item_id)" in plan

@@ -21,6 +21,11 @@ from tillwise.sources.database import Database
 from tillwise.thresholds import Thresholds
 
 _HELPER_MODULES = ("common", "feeds")
+_HELP = {
+    "target": "folder or database table to write to; without it the job only rehearses",
+    "landing": "folder in which files arrive; without it the source is replayed",
+    "raw_folder": "folder of raw till files; without it they are restored from the source",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -109,7 +114,7 @@ def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) ->
             nargs="+" if get_origin(annotation) is Sequence else None,
             metavar={range: "FIRST..LAST", str: "TEXT"}.get(kind, kind.__name__.upper()),
             default=default,
-            help=None if default is None else "default: %(default)s",
+            help=_HELP.get(name) if default is None else "default: %(default)s",
         )
 
     if setting.annotation is Thresholds:

@@ -30,11 +30,6 @@ def basket_sizes(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy("basket").agg(F.count("*").alias("basket_size"))
 
 
-def in_baskets_of(holdings: DataFrame, rows: DataFrame) -> DataFrame:
-    """The holdings of the baskets that occur in ``rows``. Few baskets need no shuffle of them."""
-    return holdings.join(materialize(rows.select("basket").distinct()), "basket", "left_semi")
-
-
 def popularity(holdings: DataFrame, totals: Mapping[str, Column] | None = None) -> DataFrame:
     """The ``line_count`` and ``buyers`` of every product, with any further aggregates."""
     columns = {"line_count": F.sum("line_count"), "buyers": F.count("*"), **(totals or {})}
@@ -89,7 +84,9 @@ class Baskets:
         """The bulk baskets, each with its ``basket_size`` and number of ``slices``."""
         large = basket_sizes(self.holdings).where(F.col("basket_size") > self.slice_size)
         slices = F.ceil(F.col("basket_size") / self.slice_size)
-        return materialize(large.withColumn("slices", slices))
+        stored = materialize(large.withColumn("slices", slices))
+        # Once Spark knows that there are none, it drops all steps for them from its plans.
+        return stored.limit(0) if stored.isEmpty() else stored
 
     @cached_property
     def products(self) -> DataFrame:

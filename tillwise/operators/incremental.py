@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets, holdings_of, in_baskets_of
+from tillwise.operators.baskets import Baskets, holdings_of
 from tillwise.operators.mining import confident_rules, kept_pairs
 from tillwise.operators.pairs import pairs_reaching, with_totals
+from tillwise.operators.shuffles import with_keys_of
 from tillwise.sources.folder_table import FolderTable
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import in_parallel, materialize, scratch_scope, side_by_side
@@ -72,12 +73,10 @@ class IncrementalRules:
 
     def _update(self, saved: _Saved, purchases: DataFrame, run_no: int) -> None:
         arrived = materialize(holdings_of(purchases))
-        known = in_baskets_of(saved.holdings, arrived).withColumn("line_count", F.lit(0))
-        touched = materialize(
-            holdings_of(
-                known.unionByName(arrived), "basket", details={"is_new": F.min("line_count") > 0}
-            )
-        )
+        known = with_keys_of(saved.holdings, arrived, "basket").withColumn("line_count", F.lit(0))
+        # A saved holding comes with no lines, so a minimum above 0 marks a first purchase.
+        is_new = {"is_new": F.min("line_count") > 0}
+        touched = materialize(holdings_of(known.unionByName(arrived), "basket", details=is_new))
         side_by_side(
             purchases.sparkSession,
             lambda: self._holdings.append(touched.where("is_new").select(*_HOLDING), run_no),
@@ -105,7 +104,7 @@ class IncrementalRules:
     def _recount(self, stale: DataFrame) -> DataFrame:
         """The watched pairs of the stale products, from just the baskets that hold one."""
         holdings = self._holdings.read()
-        involved = in_baskets_of(holdings, holdings.join(stale, "product_id", "left_semi"))
+        involved = with_keys_of(holdings, holdings.join(stale, "product_id", "left_semi"), "basket")
         flagged = involved.join(stale.withColumn("is_stale", F.lit(True)), "product_id", "left")
         stored = materialize(flagged.withColumn("line_count", F.lit(1)))
         baskets = Baskets(stored, {"is_stale": F.max("is_stale")})

@@ -7,6 +7,8 @@ a key would be produced by whichever task holds the other side's few rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.workspace import materialize
+
 MAX_BROADCAST_ROWS = 500_000
 RANGE_BLOCK = 1024
 
@@ -28,6 +30,11 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
+def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of ``table`` whose ``key`` occurs in ``rows``. For few keys it is not shuffled."""
+    return table.join(materialize(rows.select(key).distinct()), key, "left_semi")
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Share rows out over all tasks, by ``keys`` if given, ahead of a step that multiplies them.
 

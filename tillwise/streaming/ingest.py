@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.lines import exclude_category
+from tillwise.operators.shuffles import with_keys_of
 from tillwise.plans.common import output_folder
 from tillwise.sources.folder_table import FolderTable, KeyedTable
 from tillwise.sources.schemas import ddl
@@ -68,7 +69,7 @@ def stream_line_sale_match(
         sales.append(arrived.where("is_sale").select("sale_id", "sale_date"), batch_no)
         new_lines = arrived.where("NOT is_sale").select("sale_id", "created_at")
         open_lines = new_lines.unionByName(waiting.read_or_empty(as_of=batch_no - 1))
-        known = sales.read().withColumn("matched", F.lit(True))
+        known = with_keys_of(sales.read(), open_lines, "sale_id").withColumn("matched", F.lit(True))
         judged = materialize(open_lines.join(known, "sale_id", "left"))
         waiting.replace(judged.where("matched IS NULL").select(*new_lines.columns), batch_no)
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import week_start
-from tillwise.operators.baskets import Baskets, holdings_of, in_baskets_of, product_lists
+from tillwise.operators.baskets import Baskets, holdings_of, product_lists
 from tillwise.operators.containment import containment_join
 from tillwise.operators.incremental import IncrementalRules
 from tillwise.operators.lines import count_lines, facts, purchases, sale_lines
 from tillwise.operators.mining import by_sales
 from tillwise.operators.ranking import first_per_group
 from tillwise.operators.rule_tables import as_offers
+from tillwise.operators.shuffles import with_keys_of
 from tillwise.plans.common import output_folder
 from tillwise.sources.folder_table import KeyedTable, MergeRules, newest
 from tillwise.sources.shop import Source, read_shop, read_table
@@ -149,7 +150,7 @@ def stream_rule_triggers(
     def update(purchased: DataFrame, batch_no: int) -> None:
         arrived = materialize(ownership(purchased))
         owned.upsert(arrived, batch_no)
-        active = Baskets(materialize(in_baskets_of(owned.read(), arrived)))
+        active = Baskets(materialize(with_keys_of(owned.read(), arrived, "basket")))
         suggestions.upsert(_completed_premises(rules, active), batch_no)
 
     feed.each_batch(update)
