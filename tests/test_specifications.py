@@ -21,7 +21,7 @@ CASES = [
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The results of the selected cases. Small jobs mostly wait, so several run at once."""
-    items = (item for item in request.session.items if item.module is request.module)
+    items = (item for item in request.session.items if "results" in item.fixturenames)
     selected = [item.callspec.params for item in items]
 
     def run(name, source):
@@ -44,3 +44,20 @@ def test_job_matches_its_specification(request, results, name, shop):
         assert_same(result, run_sql(request.getfixturevalue(shop), statement))
     if shop == "awkward_shop":
         assert result.num_rows > 0
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [
+        ("spark.sql.codegen.wholeStage", "true"),
+        ("spark.sql.adaptive.enabled", "false"),
+        ("spark.sql.ansi.enabled", "false"),
+        ("spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ],
+    ids="=".join,
+)
+def test_rules_do_not_depend_on_how_spark_runs_them(spark, awkward_shop, setting):
+    session = spark.newSession()
+    session.conf.set(*setting)
+    job = JOBS["ranked_rules"]
+    assert_same(job(session, awkward_shop).toArrow(), run_sql(awkward_shop, specification(job)))
