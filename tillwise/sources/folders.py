@@ -13,12 +13,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def entries(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
+def entries(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside a folder that match a glob; none if it is missing."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, matching))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, as Spark names the files that it reads."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Make a finished file the content of ``target``, in one step where the store allows that."""
+    file_system, source = _resolve(spark, written)
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    modes = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(modes, 1)
+    options[0] = modes.OVERWRITE
+    context.rename(source, _resolve(spark, target)[1], options)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, under a random name of its own choosing."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
 
 
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
@@ -29,17 +53,17 @@ def folder_until_exit(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """Make a folder of our own under ``parent``, and remove it when the block ends."""
-    file_system, made = _make_unique(spark, parent)
+    file_system, made = _make_unique(spark, parent, prefix)
     try:
         yield made.toString()
     finally:
         file_system.delete(made, True)
 
 
-def _make_unique(spark: SparkSession, parent: str):
-    file_system, location = _resolve(spark, f"{parent}/tillwise-{uuid.uuid4().hex}")
+def _make_unique(spark: SparkSession, parent: str, prefix: str = ""):
+    file_system, location = _resolve(spark, f"{parent}/{prefix}tillwise-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
     return file_system, location
 
