@@ -1,5 +1,6 @@
 """Tables in folders and databases, source schemas and raw till files."""
 
+import csv
 import uuid
 from pathlib import Path
 
@@ -14,9 +15,10 @@ from tillwise.plans import publishing
 from tillwise.sources import folder_table, folders, till_files
 from tillwise.sources.folder_table import KeyedTable, newest
 from tillwise.sources.formats import CSV
+from tillwise.sources.plain_folder import export
 from tillwise.sources.schemas import conform
 from tillwise.sources.shop import read_table
-from tillwise.workspace import materialize, scratch_scope, shared_folder, side_by_side
+from tillwise.workspace import materialize, release, scratch_scope, shared_folder, side_by_side
 
 
 @pytest.fixture
@@ -53,7 +55,7 @@ def test_reload_and_append_keep_the_definition(spark, tmp_path):
 
 
 def test_upserts_merge_once_and_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folder_table, "PARTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(folder_table, "PARTS_PER_TIER", 2)
     schema = {"key": "string", "total": "bigint", "last": "bigint"}
     merge = {"total": F.sum, "last": newest}
     table = KeyedTable(spark, str(tmp_path), frame(spark, [], **schema).schema, merge)
@@ -64,6 +66,37 @@ def test_upserts_merge_once_and_survive_compaction(spark, tmp_path, monkeypatch)
     assert len(table.locations()) == 2
 
 
+def test_appends_merge_by_tier_and_tidying_spares_other_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_table, "PARTS_PER_TIER", 3)
+    for number in range(2):
+        FolderTable(spark, str(tmp_path)).append(spark.range(number, number + 1), number)
+    table = FolderTable(spark, str(tmp_path), sorted_by="id")
+    for number in range(2, 13):
+        table.append(spark.range(number, number + 1), number)
+        table.tidy(number - 1)
+    assert rows_of(table.read()) == rows_of(spark.range(13))
+    assert rows_of(table.read(as_of=11)) == rows_of(spark.range(12))
+    names = sorted(path.name[8:].rpartition("-")[0] for path in tmp_path.iterdir())
+    assert names == ["00-full", "01-part", "09-part9", "10-part", "11-part", "12-part3"]
+
+
+def test_an_export_replaces_its_own_rows_and_nothing_else(spark, tmp_path):
+    def plainly_read() -> list[int]:
+        lines = (path.read_text().splitlines() for path in tmp_path.rglob("*.csv"))
+        return sorted(int(row["id"]) for text in lines for row in csv.DictReader(text))
+
+    (tmp_path / "notes.md").write_text("mine")
+    export(spark.range(0, 9, 1, 3), str(tmp_path), CSV)
+    broken = spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull())
+    with pytest.raises(Exception, match="broken"):
+        export(broken, str(tmp_path), CSV)
+    assert plainly_read() == list(range(9))
+    assert export(spark.range(20, 22, 1, 1), str(tmp_path), CSV).count() == 2
+    assert plainly_read() == [20, 21]
+    assert spark.read.csv(str(tmp_path), header=True, pathGlobFilter="*.csv").count() == 2
+    assert (tmp_path / "notes.md").read_text() == "mine"
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, *AWKWARD_TEXTS, "\r", "\n", "\n\n", "\x00", "a\x00b", "\ufeff", "x" * 100_000]
     rows = [(text, 0.1, other) for text in texts for other in texts] + [(None, None, None)]
@@ -87,6 +120,13 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert materialize(outside).count() == 3
 
 
+def test_only_scratch_tables_can_be_released(spark, corner_shop):
+    source = read_table(spark, corner_shop, "live_rules")
+    copy = materialize(source)
+    release(source, copy)
+    assert source.count() == 3 and not any(folders.exists(spark, p) for p in copy.inputFiles())
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="contacts_master lacks the column customerid"):
         conform(spark.range(1), "contacts_master")
@@ -111,6 +151,30 @@ def test_rules_from_and_to_a_database_without_dates(spark, corner_shop, database
     assert target.read().columns == ["id", "if_bought", "then_also", "created_at", "updated_at"]
 
 
+def test_a_reload_keeps_identity_and_defaults_and_is_all_or_nothing(spark, corner_shop, database):
+    database.transact(
+        spark,
+        """CREATE TABLE rules (
+            id BIGINT GENERATED BY DEFAULT AS IDENTITY,
+            if_bought VARCHAR(9), then_also VARCHAR(9) CHECK (then_also <> 'refused'),
+            created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP, updated_at VARCHAR(19) DEFAULT 'never')""",
+    )
+    target = database.table(spark, "rules")
+    for _ in range(2):
+        publishing.weekly_rule_reload(spark, corner_shop, target)
+    loaded = rows_of(target.read())
+    assert [row[0] for row in loaded] == list(range(10, 19))
+    assert [row[1:3] for row in loaded[-2:]] == [("B", "C"), ("A", "B")]
+    assert all(row[3] and row[4] == "never" for row in loaded)
+
+    with pytest.raises(Exception, match="check constraint"):
+        target.reload(frame(spark, [("fine",), ("refused",)], then_also="string"))
+    assert rows_of(target.read()) == loaded
+    merged = publishing.rule_table_upsert(spark, corner_shop, target)
+    assert [row[:3] for row in rows_of(merged)] == [row[:3] for row in loaded]
+    assert database.aggregate(spark, "SYS.SYSTABLES WHERE tabletype = 'T'", "COUNT(*)") == (1,)
+
+
 def test_the_database_filters_numbers_but_not_text(spark, database, capsys):
     table = database.table(spark, "categories")
     rows = [(1, "DELIVERY"), (2, "DELIVERY "), (3, "delivery"), (9, "TOYS")]

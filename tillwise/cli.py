@@ -23,6 +23,8 @@ from tillwise.thresholds import Thresholds
 _HELPER_MODULES = ("common", "feeds")
 _HELP = {
     "target": "folder or database table to write to; without it the job only rehearses",
+    "published": "folder or database table of published rules; without it the source's own",
+    "feed_folder": "folder for the CSV feed; without it the export is only rehearsed",
     "landing": "folder in which files arrive; without it the source is replayed",
     "raw_folder": "folder of raw till files; without it they are restored from the source",
 }
@@ -66,10 +68,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     values = dict(vars(arguments))
     if "thresholds" in inspect.signature(arguments.job).parameters:
         values["thresholds"] = Thresholds(arguments.min_support, arguments.min_confidence)
-    if values.get("target_db"):
-        if not arguments.target:
-            raise ValueError("--target-db needs the table's name as --target")
-        values["target"] = arguments.target_db.table(spark, arguments.target)
+    for table in ("target", "published"):
+        if database := values.get(f"{table}_db"):
+            if not values[table]:
+                raise ValueError(f"--{table}-db needs the table's name as --{table}")
+            values[table] = database.table(spark, values[table])
     settings = {setting.name: values[setting.name] for setting in _settings(arguments.job)}
     return arguments.job(spark, arguments.source, **settings)
 
@@ -123,4 +126,4 @@ def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) ->
     else:
         add(setting.name, setting.annotation, setting.default)
     if setting.annotation == Target | None:
-        command.add_argument("--target-db", **_DATABASE_OPTION)
+        command.add_argument(f"--{setting.name}-db", **_DATABASE_OPTION)

@@ -1,7 +1,10 @@
 """SQL databases as source and target, through Spark's JDBC connector."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from tillwise.workspace import materialize
 ROWS_PER_ROUND_TRIP = 10_000
 LOAD_ATTEMPTS = 3
 
+_JDBC_OPTIONS = "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,8 +39,7 @@ class Database:
         rows = self._scan(spark, table)
         column = next((name for name in rows.columns if name.lower() == split_by), None)
         if column and self.connections > 1:
-            dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-            quoted = dialects.get(self.options["url"]).quoteIdentifier(column)
+            quoted = self.quote(spark, column)
             low, high = self.aggregate(spark, table, f"MIN({quoted})", f"MAX({quoted})")
             if low is not None:
                 ranges = {"lowerBound": int(low), "upperBound": int(high)}
@@ -51,10 +55,30 @@ class Database:
         columns = ", ".join(f"{text} AS value_{index}" for index, text in enumerate(aggregates))
         return tuple(self._scan(spark, f"(SELECT {columns} FROM {table}) totals").first())
 
+    def quote(self, spark: SparkSession, column: str) -> str:
+        """A column name as this database's SQL writes it."""
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def transact(self, spark: SparkSession, *statements: str) -> None:
+        """Have the database run statements as one transaction: all take effect, or none."""
+        given = spark._jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
+        options = getattr(spark._jvm, _JDBC_OPTIONS)(given)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def table(self, spark: SparkSession, name: str) -> "DatabaseTable":
         """A table of this database, as the target of a job."""
         return DatabaseTable(spark, self, name)
 
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
+
     def _scan(self, spark: SparkSession, table: str, **partitioning: object) -> DataFrame:
         options = {"fetchsize": ROWS_PER_ROUND_TRIP, **self.options, **partitioning}
         return spark.read.format("jdbc").options(**options, dbtable=table).load()
@@ -65,7 +89,8 @@ class DatabaseTable:
     """A database table with the same methods as a ``FolderTable``.
 
     Rows are computed in full before the table is touched, so a failed computation leaves it as it
-    was. The load itself is not atomic: readers can see a partly filled table while it runs.
+    was. ``reload`` and ``append`` fill a staging table in parallel and then copy it in a single
+    transaction. They never drop the table, and a stop at any moment leaves its old or its new rows.
     """
 
     spark: SparkSession = field(repr=False)
@@ -78,28 +103,45 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Drop the table, if there is one, and create it from ``rows``."""
-        self._load(materialize(rows), truncate=False)
-
-    def reload(self, rows: DataFrame) -> None:
-        """Empty the table, keeping its definition, and insert the columns that ``rows`` has."""
-        self._load(materialize(rows), truncate=True)
-
-    def append(self, rows: DataFrame) -> None:
-        """Insert the columns that ``rows`` has. The others take the table's defaults.
-
-        Unlike a load, this cannot undo a task that ran twice. Only a unique key prevents that.
-        """
-        self._writer(materialize(rows)).mode("append").save()
-
-    def _load(self, rows: DataFrame, truncate: bool) -> None:
         # A task whose executor is lost just after it commits runs again and inserts twice.
+        rows = materialize(rows)
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
-            self._writer(rows).mode("overwrite").option("truncate", truncate).save()
+            self._writer(rows).mode("overwrite").save()
             if self.database.aggregate(self.spark, self.name, "COUNT(*)") == (expected,):
                 return
         raise RuntimeError(f"Table {self.name} does not hold the {expected} rows loaded into it")
 
+    def reload(self, rows: DataFrame, ranked_by: str | None = None) -> None:
+        """Empty the table, keeping its definition, and insert the columns that ``rows`` has.
+
+        The column ``ranked_by`` is not inserted. Rows go in by its values, the highest first, so
+        that ids which the database counts up follow it.
+        """
+        with self._staged(rows, ranked_by) as insert:
+            self.database.transact(self.spark, f"DELETE FROM {self.name}", insert)
+
+    def append(self, rows: DataFrame) -> None:
+        """Insert the columns that ``rows`` has. The others take the table's defaults."""
+        with self._staged(rows) as insert:
+            self.database.transact(self.spark, insert)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, ranked_by: str | None = None) -> Iterator[str]:
+        """The statement that inserts ``rows`` from a new table, which lasts as long as the block."""
+        quote = partial(self.database.quote, self.spark)
+        spelled = {name.lower(): name for name in self.database.read(self.spark, self.name).columns}
+        columns = [name for name in rows.columns if name != ranked_by]
+        targets = ", ".join(quote(spelled.get(name.lower(), name)) for name in columns)
+        staging = self.database.table(self.spark, f"tillwise_{uuid.uuid4().hex[:16]}")
+        select = f"SELECT {', '.join(map(quote, columns))} FROM {staging.name}"
+        order = f" ORDER BY {quote(ranked_by)} DESC" if ranked_by else ""
+        staging.replace(rows)
+        try:
+            yield f"INSERT INTO {self.name} ({targets}) {select}{order}"
+        finally:
+            self.database.transact(self.spark, f"DROP TABLE {staging.name}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         options = {"batchsize": ROWS_PER_ROUND_TRIP, "numPartitions": self.database.connections}
         texts = [name for name, kind in rows.dtypes if kind == "string"]

@@ -1,9 +1,10 @@
-"""Tables in a folder that change all at once and never lose what they held before.
+"""Tables in a folder that change all at once.
 
 Every write goes to a new numbered subfolder and counts only once Spark has marked it with
-``_SUCCESS``. A table is its newest ``full`` subfolder plus the later ``part`` subfolders. Nothing
-is renamed or deleted, so a stop at any moment leaves the old or the new table, also on an object
-store. A table takes one writer at a time.
+``_SUCCESS``. A table is its newest ``full`` subfolder plus the later ``part`` subfolders, where
+``part8`` stands for the eight versions up to its number. A write renames and deletes nothing, so a
+stop at any moment leaves the old or the new table, also on an object store. A table takes one
+writer at a time.
 """
 
 import re
@@ -21,13 +22,15 @@ from tillwise.sources.formats import PARQUET, FileFormat
 
 MergeRules = Mapping[str, Callable[[str], Column]]
 
-PARTS_BEFORE_COMPACTION = 16
+# This many parts of like size are merged into one, so a row is rewritten only a few times.
+PARTS_PER_TIER = 8
 
-_SUBFOLDER = re.compile(r"(\d{10})-(full|part)-[0-9a-f]+")
+_SUBFOLDER = re.compile(r"(\d{10})-(full|part)(\d*)-[0-9a-f]+")
 
 
 class _Version(NamedTuple):
     number: int
+    span: int
     path: str
 
 
@@ -35,7 +38,8 @@ class FolderTable:
     """A table of files under ``path``.
 
     A write may name its ``version``, such as a run or batch number. It is then skipped if the table
-    has reached that version, which makes repeating a run harmless.
+    has reached that version, which makes repeating a run harmless. With ``sorted_by``, files are
+    laid out by that column, so that a read of a few of its values skips most of them.
     """
 
     def __init__(
@@ -44,11 +48,13 @@ class FolderTable:
         path: str,
         file_format: FileFormat = PARQUET,
         schema: StructType | str | None = None,
+        sorted_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._format = file_format
         self._schema = schema
+        self._sorted_by = sorted_by
         self._written_schemas: dict[str, StructType] = {}
 
     def version(self) -> int | None:
@@ -83,21 +89,37 @@ class FolderTable:
         if version is None or not self.has(version):
             self._write(rows, "full", version)
 
-    def reload(self, rows: DataFrame) -> None:
-        """Replace the rows but keep the table's columns. Those that ``rows`` lacks are null."""
-        self.replace(self._in_table_schema(rows))
+    def reload(self, rows: DataFrame, ranked_by: str | None = None) -> None:
+        """Replace the rows but keep the table's columns. Those that ``rows`` lacks are null.
+
+        A folder gives no ids, so the column ``ranked_by`` is only left out.
+        """
+        self.replace(self._in_table_schema(rows.drop(ranked_by) if ranked_by else rows))
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows without rewriting the table, except for an occasional compaction."""
-        if version is not None and self.has(version):
-            return
-        parts = len(self._current())
-        if parts == 0:
+        """Add rows without rewriting the table. Now and then the latest few parts are merged."""
+        current = self._current()
+        if not current:
             self._write(rows, "full", version)
-        elif parts > PARTS_BEFORE_COMPACTION:
-            self._write(self._combine([self.read(), self._in_table_schema(rows)]), "full", version)
-        else:
-            self._write(self._in_table_schema(rows), "part", version)
+        elif version is None or version > current[-1].number:
+            number = current[-1].number + 1 if version is None else version
+            rows, merged = self._in_table_schema(rows), _due_for_merging(current[1:])
+            if merged:
+                rows = self._combine([*(self._scan(part.path) for part in merged), rows])
+                rows = rows.repartitionByRange(self._sorted_by) if self._sorted_by else rows
+            span = number - merged[0].number + merged[0].span if merged else ""
+            self._write(rows, f"part{span}", number)
+
+    def tidy(self, keep_from: int) -> None:
+        """Remove what this object wrote and no read as of ``keep_from`` or later needs.
+
+        Subfolders from other runs are left to their owner; ``locations`` tells which are in use.
+        """
+        needed = self.locations(keep_from)
+        for path in list(self._written_schemas):
+            if path not in needed and int(_SUBFOLDER.match(path.rpartition("/")[2])[1]) < keep_from:
+                folders.remove_own(self.spark, path)
+                del self._written_schemas[path]
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, parts)
@@ -111,14 +133,16 @@ class FolderTable:
 
     def _current(self, as_of: int | None = None) -> list[_Version]:
         current: list[_Version] = []
-        for name in reversed(folders.entries(self.spark, self.path)):
+        for name in reversed(folders.entries(self.spark, self.path, "[0-9]*-{full,part}*")):
             match = _SUBFOLDER.fullmatch(name)
             if not match or (as_of is not None and int(match[1]) > as_of):
                 continue
             if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                current.insert(0, _Version(int(match[1]), f"{self.path}/{name}"))
+                number, span = int(match[1]), int(match[3] or 1)
+                current.insert(0, _Version(number, span, f"{self.path}/{name}"))
                 if match[2] == "full":
                     break
+                as_of = number - span
         return current
 
     def _scan(self, path: str) -> DataFrame:
@@ -128,11 +152,20 @@ class FolderTable:
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         number = (self.version() or 0) + 1 if version is None else version
         path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, self._format.name, **self._format.writing)
         self._written_schemas[path] = rows.schema
 
 
+def _due_for_merging(parts: list[_Version]) -> list[_Version]:
+    """The latest parts that fill a tier with the next one, and so on upwards as a carry does."""
+    kept, limit = len(parts), PARTS_PER_TIER
+    while kept >= PARTS_PER_TIER - 1 and parts[kept - PARTS_PER_TIER + 1].span < limit:
+        kept, limit = kept - PARTS_PER_TIER + 1, limit * PARTS_PER_TIER
+    return parts[kept:]
+
+
 def newest(column: str) -> Column:
     """Merge rule for a ``KeyedTable``: the value of the latest upsert wins."""
     return F.max_by(column, "_part")
@@ -151,10 +184,12 @@ class KeyedTable(FolderTable):
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        schema: StructType | str,
         merge: MergeRules,
+        sorted_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema=schema)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(spark, path, schema=schema, sorted_by=sorted_by)
         self._keys = [name for name in schema.names if name not in merge]
         self._merge = merge
 

@@ -13,6 +13,11 @@ class FileFormat:
     writing: Mapping[str, object] = field(default_factory=dict)
     reading: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def suffix(self) -> str:
+        """The usual ending of a file's name."""
+        return "txt" if self.name == "text" else self.name
+
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps a carriage return inside a
 # value from being taken for the end of the record.

@@ -61,7 +61,9 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
         if column in found:
             name, kind = found[column]
             stays_text = kind == "string" and (table, column) in NUMBER_OR_TEXT_COLUMNS
-            selected.append(f"CAST(`{name}` AS {kind if stays_text else declared}) AS {column}")
+            is_time = kind.startswith("timestamp") and declared == "string"
+            value = f"date_format(`{name}`, 'yyyy-MM-dd HH:mm:ss')" if is_time else f"`{name}`"
+            selected.append(f"CAST({value} AS {kind if stays_text else declared}) AS {column}")
         elif (table, column) not in OPTIONAL_COLUMNS:
             raise ValueError(f"Table {table} lacks the column {column}; it has {frame.columns}")
     return frame.selectExpr(*selected)

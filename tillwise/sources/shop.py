@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.database import Database
+from tillwise.sources.folder_table import FolderTable
 from tillwise.sources.schemas import SOURCE_TABLES, conform
 from tillwise.workspace import in_parallel
 
@@ -22,11 +23,15 @@ class Shop(NamedTuple):
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """One table in its declared schema. In a folder it is ``<table>.parquet``."""
+    """One table in its declared schema.
+
+    In a folder it is ``<table>.parquet``: plain Parquet, or a table that a job has published there.
+    """
     if isinstance(source, Database):
         key = next(name for name, kind in SOURCE_TABLES[table].items() if kind == "bigint")
         return conform(source.read(spark, table, split_by=key), table)
-    return conform(spark.read.parquet(f"{source}/{table}.parquet"), table)
+    published = FolderTable(spark, f"{source}/{table}.parquet")
+    return conform(spark.read.parquet(*published.locations() or [published.path]), table)
 
 
 def read_shop(spark: SparkSession, source: Source, **given: DataFrame) -> Shop:

@@ -4,10 +4,11 @@ Files are read as lines of text, and only well-formed lines reach the CSV parser
 quote cannot swallow the lines after it, blank lines are seen, and a large file can be split.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillwise.sources import folders
 from tillwise.sources.formats import CSV_DIALECT, FileFormat
 from tillwise.sources.schemas import Schema, ddl
 from tillwise.workspace import materialize
@@ -27,6 +28,7 @@ LINES_PER_FILE = 1_000_000
 RAW_FILES = FileFormat(
     "text", {"partitionBy": ["file_name", "piece"], "lineSep": "\r\n", "maxRecordsPerFile": 0}
 )
+WHOLE_FILES = FileFormat("text", {**RAW_FILES.writing, "partitionBy": "file_name"})
 
 # An RFC 4180 field. Possessive quantifiers keep the match linear and off the call stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -46,17 +48,37 @@ def header_names(text: Column) -> Column:
     return F.transform(F.split(text, ","), lambda name: F.regexp_replace(name, padding, ""))
 
 
+def names_the_columns(text: Column) -> Column:
+    """Whether a line is the standard header, give or take spaces and tabs around the names."""
+    return text.rlike(r"\A" + ",".join(rf"[ \t]*+{name}[ \t]*+" for name in HEADER) + r"\z")
+
+
+def line_fault(text: Column) -> Column:
+    """The first reason for which a line below the header cannot be loaded, or null."""
+    return (
+        F.when(is_valid_record(text), F.lit(None))
+        .when(text.rlike(r"\A[ \t]*+\z"), "blank")
+        .when(names_the_columns(text), "repeated_header")
+        .when(~text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "bad_quoting")
+        .when(~text.rlike(r"\A" + ",".join([_FIELD] * len(HEADER)) + r"\z"), "field_count")
+        .otherwise("bad_quantity")
+    )
+
+
+def portable_name(name: Column) -> Column:
+    """A file's name, or its hash if not every file system would take it."""
+    return F.when(name.rlike(r"\A[\w.-]{1,100}\z"), name).otherwise(F.sha2(name, 256))
+
+
 def laid_out(archive: DataFrame, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
     """Archived lines (``file_name``, ``line_no``, ``line_text``), ready to write as ``RAW_FILES``.
 
     A long file is written in pieces by several tasks. A piece that lacks the file's own header
-    starts with the standard one. A name that not every file system takes is replaced by its hash.
+    starts with the standard one.
     """
     is_header = F.col("line_no") == 1
-    name = F.col("file_name")
-    portable = F.when(name.rlike(r"\A[\w.-]{1,100}\z"), name).otherwise(F.sha2(name, 256))
     piece = F.expr(f"line_no div {lines_per_file:d}")
-    pieces = archive.withColumns({"file_name": portable, "piece": piece})
+    pieces = archive.withColumns({"file_name": portable_name(F.col("file_name")), "piece": piece})
     added_headers = (
         pieces.groupBy("file_name", "piece")
         .agg(F.bool_or(is_header).alias("has_header"))
@@ -76,11 +98,38 @@ def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All files under ``folder`` as an archive: ``file_name`` below it, ``line_no``, ``line_text``.
+
+    A large file is read in blocks. Each numbers its own lines, and is then shifted past the others.
+    """
+    scanned = scan_files(spark.read, folder).withColumn("place", F.monotonically_increasing_id())
+    lines = materialize(scanned)
+    blocks = lines.groupBy("file_path", "block").agg(F.expr("min(place) first"), F.expr("count(*) size"))
+    before = F.sum("size").over(Window.partitionBy("file_path").orderBy("block")) - F.col("size")
+    depth = len([step for step in folders.qualified(spark, folder).split("/") if step])
+    steps = F.split(F.replace("file_path", F.lit("+"), F.lit("%2B")), "/+")
+    name = F.url_decode(F.array_join(F.slice(steps, depth + 1, F.size(steps)), "/"))
+    shifts = blocks.withColumns({"file_name": name, "shift": before + 1 - F.col("first")})
+    return lines.join(materialize(shifts), ["file_path", "block"]).selectExpr(
+        "file_name", "place + shift AS line_no", "line_text"
+    )
+
+
+def rejected_lines(archive: DataFrame) -> DataFrame:
+    """The lines that cannot be loaded, with the ``reason``. A wrong header fails its whole file."""
+    is_header, text = F.col("line_no") == 1, F.col("line_text")
+    headers = archive.where(is_header).select("file_name", names_the_columns(text).alias("is_sound"))
+    reason = F.when(~F.col("is_sound"), "wrong_header").when(~is_header, line_fault(text))
+    judged = archive.join(headers, "file_name").withColumn("reason", reason).dropna(subset="reason")
+    return judged.selectExpr("file_name", "line_no AS position", "reason", "line_text")
+
+
 class TillLines:
     """Scanned lines without each file's first one, told apart into ``valid`` and ``invalid``."""
 
@@ -90,7 +139,7 @@ class TillLines:
             "is_valid": is_valid_record(F.col("line_text")),
         }
         lines = materialize(scanned.withColumns(checks))
-        first_blocks = lines.where("in_first_block").groupBy("file_path")
+        first_blocks = lines.where("block = 0").groupBy("file_path")
         headers = first_blocks.agg(F.min("place").alias("place"))
         self._records = lines.join(materialize(headers.select("place")), "place", "left_anti")
 

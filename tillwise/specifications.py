@@ -17,5 +17,7 @@ def with_definitions(statement: str) -> str:
 def specification(job: Callable) -> str | None:
     """The SQL for a job's result under its default settings, or None if SQL cannot state it."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{job.__name__}.sql"
     return with_definitions(statement.read_text("utf-8")) if statement.is_file() else None
