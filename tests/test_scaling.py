@@ -4,10 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tillwise import Baskets
+from tillwise import Baskets, FolderTable, Thresholds
+from tillwise.functions.measures import hits_for_floor
+from tillwise.operators.compact_rules import CompactRules
 from tillwise.operators.companions import confidence_census, top_companions
-from tillwise.operators.mining import pair_rules
-from tillwise.operators.shuffles import as_lookup, rebalanced, sliced_join
+from tillwise.operators.diagnostics import category_coverage, sweep_thresholds
+from tillwise.operators.mining import by_confidence, pair_rules
+from tillwise.operators.scenarios import scenario_census
+from tillwise.operators.shuffles import Lists, as_lookup, rebalanced, sliced_join, with_keys_of
+from tillwise.operators.suggestions import rule_suggestions
 from tillwise.plans import recommendations, sales
 
 GIANT = 30_000
@@ -38,6 +43,57 @@ def test_a_giant_basket_still_counts_in_full(giant_account):
     assert rows_of(leaders.drop("premise")) == [("P00000", 1, 2), ("P00006", 3, 1)]
 
 
+@pytest.fixture(scope="module")
+def rare_purchases(spark):
+    """One account that bought everything, and one more customer for each even product."""
+    number = F.expr(f"if(id < {GIANT}, id, 2 * (id - {GIANT}))")
+    return spark.range(GIANT + GIANT // 2).select(
+        F.expr(f"if(id < {GIANT}, 0, 2 * id + 1) AS customerid"),
+        F.format_string("P%05d", number).alias("product_id"),
+        F.lit("TOYS").alias("category"),
+        F.lit(1).alias("line_count"),
+    )
+
+
+def test_short_answers_are_found_among_675_million_rules(rare_purchases):
+    baskets = Baskets.of(rare_purchases)
+    rules = CompactRules(baskets)
+    best = rules.leading(2).orderBy(*by_confidence()).limit(2)
+    assert rows_of(best, "premise", "conclusion") == [("P00001", "P00000"), ("P00001", "P00002")]
+    suggested = rule_suggestions(rules, baskets.holdings, 1).groupBy("product_id", "score").count()
+    assert rows_of(suggested) == [("P00000", 0.5, GIANT // 2 - 1), ("P00001", 0.5, 1)]
+    assert rules.mutual_links().count() == GIANT - 1
+    assert pair_rules(baskets, min_hits=hits_for_floor(0.4, 1.96)).isEmpty()
+
+
+def test_675_million_rules_are_counted_without_being_listed(rare_purchases):
+    seeds = GIANT // 2
+    swept = sweep_thresholds(Baskets.of(rare_purchases), [1], [40, 60])
+    assert rows_of(swept) == [
+        (1, 40, GIANT * (GIANT - 1) - seeds * (seeds - 1), GIANT, GIANT),
+        (1, 60, seeds * seeds, seeds, seeds),
+    ]
+    assert rows_of(category_coverage(rare_purchases, Thresholds())) == [("TOYS", *[GIANT] * 3, 1)]
+    counted = scenario_census(rare_purchases, [F.lit(True)], Thresholds(min_confidence=0.6))
+    assert rows_of(counted.agg(F.sum("rules"))) == [(seeds * seeds,)]
+
+
+def test_a_premise_with_a_third_of_the_rules_is_joined_by_all_tasks(spark):
+    rules = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS itemset", "id AS rule_id")
+    holders = spark.range(600).selectExpr("if(id < 500, 0, 3 * id + 1) AS itemset", "id AS basket")
+    joined = Lists(rules, "itemset", ["rule_id"]).join(holders)
+    loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 500 * 3000 + 100 and max(loads) < 0.4 * sum(loads)
+
+
+@pytest.mark.parametrize(("keys", "pushed"), [(3, "In(id, "), (500, "LessThanOrEqual(id,499)")])
+def test_a_batch_hands_its_keys_to_the_scan_of_the_state(spark, tmp_path, capsys, keys, pushed):
+    state = FolderTable(spark, str(tmp_path), sorted_by="id")
+    state.replace(spark.range(5000))
+    found = with_keys_of(state.read(), spark.range(keys), "id")
+    assert found.count() == keys and pushed in plan_of(found, capsys)
+
+
 def test_one_large_group_is_joined_by_all_tasks(spark):
     members = spark.range(600).selectExpr("id div 600 AS basket", "60 AS slices", "id AS a")
     joined = sliced_join(members, members.withColumnRenamed("a", "b"), "basket", "b")

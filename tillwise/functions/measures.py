@@ -1,5 +1,6 @@
 """How interesting a rule is, from the basket counts of its two sides."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ def confidence_floor(hits: Column, buyers: Column, z: float) -> Column:
     return (hits + z * z / 2 - spread) / (buyers + z * z)
 
 
+def hits_for_floor(floor: float, z: float) -> int:
+    """No rule with fewer hits has a confidence floor above ``floor``, even without a miss."""
+    return max(math.ceil(floor * z * z / max(1 - floor, 1e-9) - 1e-6), 1)
+
+
 @dataclass(frozen=True, eq=False)
 class Contingency:
     """Of all ``baskets``, those with the premise, with the conclusion, and with both (``hits``).

@@ -31,3 +31,9 @@ def audit_timestamp(run_time: datetime | None = None) -> Column:
     if moment.tzinfo is not None:
         moment = moment.astimezone(timezone.utc)
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S"))
+
+
+def parse_audit_timestamp(text: Column) -> Column:
+    """The instant that ``audit_timestamp`` wrote; null for any other text and impossible dates."""
+    is_shaped = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(is_shaped, F.concat(text, F.lit("Z")).try_cast("timestamp"))

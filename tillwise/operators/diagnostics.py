@@ -6,17 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets, basket_sizes
+from tillwise.operators.compact_rules import rule_census
 from tillwise.operators.lines import count_lines
 from tillwise.operators.mining import pair_rules
-from tillwise.operators.pairs import pairs_reaching
 from tillwise.thresholds import Thresholds
 from tillwise.workspace import materialize
 
 _GRID = ("min_support", "min_confidence_pct")
 
-# Each rule as two rows, one for either of its products.
-_SIDES = "stack(2, true, premise, false, conclusion) AS (is_premise, product_id)"
-
 
 def sweep_thresholds(
     baskets: Baskets, supports: Sequence[int], confidence_pcts: Sequence[int]
@@ -26,32 +23,28 @@ def sweep_thresholds(
     The baskets are mined once, at the loosest thresholds. A rule that passes a threshold passes all
     lower ones, so it is enough to know the strictest two that it passes.
     """
-    hits, buyers = F.col("hits"), F.col("premise_buyers")
-    lines = F.col("premise_line_count"), F.col("conclusion_line_count")
-    passes_support = {
-        bar.min_support: bar.is_kept(bar.pair_ext_count(hits, *lines))
-        for bar in map(Thresholds, supports)
-    }
-    passes_confidence = {level: hits * 100 > buyers * level for level in confidence_pcts}
+
+    def grade(hits: Column, buyers: Column, *lines: Column) -> Column:
+        passes_support = {
+            bar.min_support: bar.is_kept(bar.pair_ext_count(hits, *lines))
+            for bar in map(Thresholds, supports)
+        }
+        passes_confidence = {level: hits * 100 > buyers * level for level in confidence_pcts}
+        return F.array(_strictest(passes_support), _strictest(passes_confidence))
 
     def on_grid(rows: DataFrame) -> DataFrame:
-        for name, levels in zip(_GRID, (passes_support, passes_confidence)):
-            rows = rows.withColumn(name, F.explode(F.lit(list(levels))))
+        for name, levels in zip(_GRID, (supports, confidence_pcts)):
+            rows = rows.withColumn(name, F.explode(F.lit(sorted(set(levels)))))
         return rows
 
-    loosest = pairs_reaching(baskets, F.expr(f"buyers * {min(confidence_pcts):d} div 100 + 1"))
-    sides = loosest.select(
-        F.expr(_SIDES),
-        _strictest(passes_support).alias("top_support"),
-        _strictest(passes_confidence).alias("top_pct"),
-    )
+    census = rule_census(baskets, F.expr(f"buyers * {min(confidence_pcts):d} div 100 + 1"), grade)
     per_product = (
-        on_grid(sides.groupBy(*sides.columns).count())
-        .where("min_support <= top_support AND min_confidence_pct <= top_pct")
+        on_grid(census)
+        .where("min_support <= grade[0] AND min_confidence_pct <= grade[1]")
         .groupBy(*_GRID, "is_premise", "product_id")
-        .agg(F.sum("count").alias("rules"))
+        .agg(F.sum("rules").alias("rules"))
     )
-    every_cell = on_grid(sides.sparkSession.range(1, numPartitions=1)).drop("id")
+    every_cell = on_grid(census.sparkSession.range(1, numPartitions=1)).drop("id")
     return (
         per_product.unionByName(every_cell, allowMissingColumns=True)
         .groupBy(*_GRID)
@@ -63,10 +56,12 @@ def sweep_thresholds(
     )
 
 
-def category_coverage(rules: DataFrame, purchases: DataFrame) -> DataFrame:
+def category_coverage(purchases: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Per category, its products, those on either side of a rule, and the suggested sales share."""
+    needed = thresholds.hits_needed(F.col("buyers"))
     roles = (
-        rules.selectExpr(_SIDES)
+        rule_census(Baskets.of(purchases), needed, thresholds.pair_holds)
+        .where("grade")
         .groupBy("product_id")
         .agg(F.bool_or("is_premise").alias("triggers"), F.expr("any(NOT is_premise) AS offered"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import Contingency
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.ranking import running_total
-from tillwise.operators.shuffles import as_lookup, expand_range
+from tillwise.operators.shuffles import as_lookup, expand_range, rebalanced, sliced_join
 from tillwise.workspace import materialize
 
 _PAIR = ("premise", "conclusion", "premise_buyers", "conclusion_buyers")
@@ -32,12 +32,15 @@ def rival_pairs(baskets: Baskets, min_expected: float, max_ratio: float) -> Data
 
     # A holding meets only the leaders in the tiers of rank that it reaches, not all in its basket.
     tiers = F.explode(F.sequence(F.lit(0), F.floor(F.log2("reach"))))
-    held_leaders = held(leaders, "premise").withColumn("tier", F.floor(F.log2("rank")))
-    met = (
-        held(followers, "conclusion")
-        .withColumn("tier", tiers)
-        .join(held_leaders.hint("merge"), ["basket", "tier"])
+    shelved = held(leaders, "premise").withColumn("tier", F.floor(F.log2("rank")))
+    visiting = held(followers, "conclusion").withColumn("tier", tiers)
+    shelved, visiting = (
+        rows.withColumn("shelf", F.struct("basket", "tier")).drop("basket", "tier")
+        for rows in (materialize(shelved), visiting)
     )
+    slices = F.ceil(F.count("*") / baskets.slice_size).alias("slices")
+    shelves = rebalanced(shelved.groupBy("shelf").agg(slices)).hint("merge")
+    met = sliced_join(visiting.join(shelves, "shelf"), shelved.join(shelves, "shelf"), "shelf", "rank")
     return (
         eligible.selectExpr(*_PAIR, "0 AS hits")
         .unionByName(met.where("rank <= reach").selectExpr(*_PAIR, "1 AS hits"))

@@ -34,6 +34,27 @@ def as_offers(published: DataFrame) -> DataFrame:
     )
 
 
+def with_all_ids(published: DataFrame) -> DataFrame:
+    """Number the rules that were published without an id, by their text, after all the others."""
+    highest, missing = published.selectExpr("max(id)", "count_if(id IS NULL)").first()
+    if not missing:
+        return published
+    numbered = number_rows(published.where("id IS NULL"), RULE_KEY, "id")
+    shifted = numbered.withColumn("id", F.col("id") + (highest or 0))
+    return published.where("id IS NOT NULL").unionByName(shifted)
+
+
+def lookup_feed(published: DataFrame) -> DataFrame:
+    """One row per ``if_bought`` text, with its distinct conclusions in the order of their ids."""
+    offers = published.groupBy(*RULE_KEY).agg(F.min("id").alias("id"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "then_also")))["then_also"]
+    return offers.groupBy("if_bought").agg(
+        F.min("id").alias("first_id"),
+        premise_text(in_order).alias("suggestions"),
+        F.count("*").alias("suggestion_count"),
+    )
+
+
 def number_rules(rules: DataFrame) -> DataFrame:
     """Give rules an ``id`` from 1 without gaps, the most confident first."""
     return number_rows(rules, by_confidence(), "id")
@@ -42,8 +63,7 @@ def number_rules(rules: DataFrame) -> DataFrame:
 def rule_table(rules: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The five published columns. Ids ascend within each partition, and so within each file."""
     stamp = audit_timestamp(run_time)
-    scored = materialize(rules.select("premise", "conclusion", "confidence"))
-    numbered = with_rule_text(number_rules(scored))
+    numbered = with_rule_text(number_rules(rules.select("premise", "conclusion", "confidence")))
     stamped = numbered.withColumns({"created_at": stamp, "updated_at": stamp})
     return stamped.select(*RULE_TABLE).sortWithinPartitions("id")
 

@@ -15,7 +15,9 @@ from tillwise.functions.columns import named
 from tillwise.functions.vectors import array_of
 from tillwise.operators.baskets import SLICE_SIZE, Baskets
 from tillwise.operators.pairs import pairs_reaching
+from tillwise.operators.shuffles import rebalanced
 from tillwise.thresholds import DEFAULTS, Thresholds
+from tillwise.workspace import materialize
 
 MAX_SCENARIOS = 63
 
@@ -33,16 +35,66 @@ def scenario_rules(
     pair's ``hits``, the premise's ``buyers``, and the ``confidence``, which is null where the rule
     does not hold. ``hits`` and ``premise_buyers`` beside the array count all purchases.
     """
-    scenarios = [*mined, *observed]
-    if not mined or len(scenarios) > MAX_SCENARIOS:
-        raise ValueError(f"One pass mines 1 to {MAX_SCENARIOS} scenarios, got {len(scenarios)}")
+    baskets = _scenario_baskets(purchases, [*mined, *observed], slice_size)
+    counted = _outcomes(baskets, len(mined), len(mined) + len(observed), thresholds)
+    return counted.select("premise", "conclusion", "hits", "premise_buyers", "scenarios")
+
+
+def scenario_census(
+    purchases: DataFrame, mined: Sequence[Column], thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Each ``scenario``'s rules, by the ``hits`` and ``buyers`` that they have outside of it.
 
+    A row stands for ``rules`` rules. A premise for which one hit is enough is first given a rule to
+    every fitting product of each of its baskets, by counting those. The pairs that meet more than
+    once are listed, and rows with a negative number take them out of that count again.
+    """
+    baskets = _scenario_baskets(purchases, mined, SLICE_SIZE)
+    one, buyers = F.lit(1), F.expr("premise_buyers_in[scenario]")
+    lines = F.expr("premise_lines_in[scenario]"), F.expr("conclusion_lines_in[scenario]")
+    listed = (
+        _outcomes(baskets, len(mined), len(mined), thresholds, min_hits=2)
+        .selectExpr("*", "posexplode(scenarios) AS (scenario, own)")
+        .withColumn("assumed", thresholds.pair_holds(one, buyers, *lines))
+        .selectExpr(
+            "scenario",
+            "premise_buyers - own.buyers AS buyers",
+            """stack(2, hits - own.hits, bigint(own.confidence IS NOT NULL),
+                        0L, if(assumed, -own.hits, 0L)) AS (hits, rules)""",
+        )
+    )
+    members = materialize(
+        baskets.holdings.select("basket", "product_id", "bits")
+        .join(baskets.products, "product_id")
+        .selectExpr("*", "posexplode(buyers_in) AS (scenario, own_buyers)")
+        .where("getbit(bits, scenario) = 1")
+        .select(
+            "basket",
+            "scenario",
+            F.expr("buyers - own_buyers AS buyers"),
+            thresholds.is_confident(one, F.col("own_buyers")).alias("is_rare"),
+            thresholds.is_seed(F.expr("lines_in[scenario]")).cast("int").alias("is_seed"),
+        )
+    )
+    contents = members.groupBy("basket", "scenario", F.col("is_seed").alias("other")).count()
+    assumed = (
+        members.where("is_rare")
+        .join(rebalanced(contents), ["basket", "scenario"])
+        .where(thresholds.is_kept(F.col("is_seed") + F.col("other")))
+        .selectExpr("scenario", "buyers", "0L AS hits", "count - int(is_seed = other) AS rules")
+    )
+    return listed.unionByName(assumed)
+
+
+def _scenario_baskets(purchases: DataFrame, scenarios: Sequence[Column], slice_size: int) -> Baskets:
+    if not 0 < len(scenarios) <= MAX_SCENARIOS:
+        raise ValueError(f"One pass mines 1 to {MAX_SCENARIOS} scenarios, got {len(scenarios)}")
     per_scenario = partial(array_of, length=len(scenarios))
     bits = sum(
         F.when(inside, F.lit(1 << index).cast("long")).otherwise(0)
         for index, inside in enumerate(scenarios)
     )
-    baskets = Baskets.of(
+    return Baskets.of(
         purchases.withColumn("bits", bits),
         details={
             "bits": F.bit_or("bits"),
@@ -55,10 +107,15 @@ def scenario_rules(
         slice_size=slice_size,
     )
 
+
+def _outcomes(
+    baskets: Baskets, mined: int, scenarios: int, thresholds: Thresholds, min_hits: int = 1
+) -> DataFrame:
     # A rule of any scenario has at least the hits that the smallest scenario would ask for.
-    fewest_buyers = F.array_min(F.array_remove(F.slice("buyers_in", 1, len(mined)), 0))
-    tallies = {f"hits_{i}": f"getbit({{a}}.bits & {{b}}.bits, {i})" for i in range(len(scenarios))}
-    counted = pairs_reaching(baskets, thresholds.hits_needed(fewest_buyers), tallies)
+    fewest_buyers = F.array_min(F.array_remove(F.slice("buyers_in", 1, mined), 0))
+    needed = F.greatest(thresholds.hits_needed(fewest_buyers), F.lit(min_hits))
+    tallies = {f"hits_{i}": f"getbit({{a}}.bits & {{b}}.bits, {i})" for i in range(scenarios)}
+    counted = pairs_reaching(baskets, F.when(fewest_buyers > 0, needed), tallies)
 
     def outcome(hits: Column, index: Column) -> Column:
         buyers = F.col("premise_buyers_in")[index]
@@ -66,5 +123,4 @@ def scenario_rules(
         confidence = F.when(thresholds.pair_holds(hits, buyers, *lines), F.try_divide(hits, buyers))
         return F.struct(*named({"hits": hits, "buyers": buyers, "confidence": confidence}))
 
-    outcomes = F.transform(F.array(*tallies), outcome).alias("scenarios")
-    return counted.select("premise", "conclusion", "hits", "premise_buyers", outcomes)
+    return counted.withColumn("scenarios", F.transform(F.array(*tallies), outcome))

@@ -7,9 +7,11 @@ a key would be produced by whichever task holds the other side's few rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.ranking import Order, number_rows
 from tillwise.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_LISTED_KEYS = 200
 RANGE_BLOCK = 1024
 
 
@@ -31,8 +33,16 @@ def as_lookup(table: DataFrame) -> DataFrame:
 
 
 def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of ``table`` whose ``key`` occurs in ``rows``. For few keys it is not shuffled."""
-    return table.join(materialize(rows.select(key).distinct()), key, "left_semi")
+    """The part of ``table`` whose ``key`` occurs in ``rows``. For few keys it is not shuffled.
+
+    The keys reach the scan, as a list or else as a range, so a table sorted by them is read in part.
+    """
+    keys = materialize(rows.select(key).distinct())
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin(listed))
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -66,3 +76,24 @@ def expand_range(frame: DataFrame, first: Column, last: Column, name: str) -> Da
     block_end = F.least(F.col("_block") + RANGE_BLOCK - 1, F.col("_last"))
     expanded = spread(blocks).withColumn(name, F.explode(F.sequence("_block", block_end)))
     return expanded.drop("_first", "_last", "_block")
+
+
+class Lists:
+    """The rows of each ``group`` as an ordered list, for joins that multiply rows.
+
+    The rows are numbered, so that a list is a range of numbers. Ranges are shared out in blocks,
+    and neither a long list nor a list that many rows ask for falls to one task.
+    """
+
+    def __init__(self, rows: DataFrame, group: str, order: Order) -> None:
+        self._group = group
+        self._slots = number_rows(rows, [group, *order], "_slot")
+        ends = F.min("_slot").alias("_from"), F.max("_slot").alias("_to")
+        self.groups = materialize(self._slots.groupBy(group).agg(*ends))
+
+    def join(self, asking: DataFrame, at_most: Column | None = None) -> DataFrame:
+        """Each asking row with every row of its group's list, or with the first ``at_most``."""
+        last = F.col("_to") if at_most is None else F.least("_to", F.col("_from") + at_most - 1)
+        slots = expand_range(asking.join(self.groups, self._group), F.col("_from"), last, "_slot")
+        entries = as_lookup(self._slots.drop(self._group))
+        return slots.join(entries, "_slot").drop("_from", "_to", "_slot")

@@ -1,14 +1,17 @@
 """What most jobs begin and end with: reading purchases and opening a target."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.lines import DELIVERY, purchases, sale_lines
+from tillwise.operators.rule_tables import with_all_ids
 from tillwise.sources.database import DatabaseTable
 from tillwise.sources.folder_table import FolderTable
+from tillwise.sources.schemas import conform
 from tillwise.sources.shop import Source, read_shop, read_table
 from tillwise.workspace import scratch_path
 
@@ -34,9 +37,21 @@ def read_baskets(spark: SparkSession, source: Source) -> Baskets:
 
 
 def read_carts(spark: SparkSession, source: Source) -> Baskets:
-    """Every sale as a basket of its own."""
+    """Every sale of the source as a basket of its own."""
+    return carts_of(read_purchases(spark, source))
+
+
+def carts_of(purchased: DataFrame, details: Mapping[str, Column] | None = None) -> Baskets:
+    """Purchases with each sale as a basket of its own."""
     # Grouping by the join key itself would keep Spark from splitting a huge sale in that join.
-    return Baskets.of(read_purchases(spark, source), basket=F.col("sale_id") + 0)
+    return Baskets.of(purchased, basket=F.col("sale_id") + 0, details=details)
+
+
+def read_rules(spark: SparkSession, source: Source, published: Target | None = None) -> DataFrame:
+    """The rules that a job has ``published``, or else the source's own, each with an id."""
+    if published is None:
+        return with_all_ids(read_table(spark, source, "live_rules"))
+    return with_all_ids(conform(open_table(spark, published).read(), "live_rules"))
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
