@@ -39,6 +39,28 @@ def test_communities_recover_planted_themes(spark):
     assert rows_of(found) == [*expected, ("alone", "alone", 1)]
 
 
+@pytest.mark.parametrize(("size", "slice_size"), [(64, 64), (65, 64), (65, 3), (1000, 64)])
+def test_themes_are_found_in_baskets_of_any_size(spark, size, slice_size):
+    themes = [[f"{theme}{number:04d}" for number in range(size)] for theme in "AB"]
+    baskets = baskets_of(spark, {customer: themes[customer % 2] for customer in range(40)}, slice_size)
+    found = name_groups(modularity_communities(baskets), "community").drop("product_id").distinct()
+    assert rows_of(found) == [("A0000", size), ("B0000", size)]
+
+
+def test_communities_have_high_modularity_on_the_listed_links(spark, sample_shop):
+    statement = """
+        WITH links AS (
+            SELECT a.community, a.community = b.community AS is_inner, 1 / (basket_size - 1) AS weight
+            FROM shared JOIN baskets USING (customerid)
+            JOIN found a ON a.product_id = premise JOIN found b ON b.product_id = conclusion
+        )
+        SELECT sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)
+        FROM (SELECT sum(weight) AS volume, sum(weight) FILTER (is_inner) AS inside
+              FROM links GROUP BY community)"""
+    ((modularity,),) = ask(sample_shop, statement, found=graphs.product_communities(spark, sample_shop))
+    assert modularity > 0.3
+
+
 @pytest.mark.parametrize("shortlist", [2, 50])
 def test_greedy_cover_is_exact_for_any_shortlist(spark, shortlist):
     rng = random.Random(2)

@@ -1,13 +1,13 @@
 """Rules under other ideas of what a basket or an association is."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.functions.measures import Contingency
-from tillwise.operators.baskets import Baskets, holdings_of
+from tillwise.operators.baskets import Baskets
 from tillwise.operators.codes import unify_codes
 from tillwise.operators.lines import purchases, sale_lines
 from tillwise.operators.mining import pair_rules
+from tillwise.operators.returns import kept_holdings
 from tillwise.operators.rivals import rival_pairs
 from tillwise.plans.common import RULE_COLUMNS, read_baskets, read_carts, read_purchases
 from tillwise.sources.shop import Source, read_shop
@@ -35,12 +35,7 @@ def net_of_returns_rules(
     spark: SparkSession, source: Source, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Mine rules from what customers kept, leaving out products that they returned in full."""
-    # Decimals cancel exactly and in any order. Only absurdly large quantities stay floating point.
-    quantity = F.nanvl(F.zeroifnull("qty_ordered"), F.lit(0.0))
-    exact = quantity.try_cast("decimal(24, 12)")
-    net = F.zeroifnull(F.sum(exact)) + F.zeroifnull(F.sum(F.when(exact.isNull(), quantity)))
-    holdings = holdings_of(read_purchases(spark, source), details={"net_quantity": net})
-    kept = Baskets(materialize(holdings.where("net_quantity > 0").drop("net_quantity")))
+    kept = Baskets(materialize(kept_holdings(read_purchases(spark, source))))
     return pair_rules(kept, thresholds).select(*RULE_COLUMNS)
 
 
