@@ -9,7 +9,8 @@ import pytest
 from tests import brute_force, shops
 from tests.comparison import assert_same, rows_of, run_sql
 from tests.shops import purchases_of, utc
-from tillwise import FolderTable
+from tillwise import FolderTable, Thresholds
+from tillwise.operators import incremental
 from tillwise.operators.incremental import IncrementalRules
 from tillwise.specifications import specification
 from tillwise.streaming import ingest, purchases
@@ -34,6 +35,9 @@ def stopped_after(table: str, version: int):
     ("job", "table"),
     [
         (purchases.stream_purchase_facts, "facts"),
+        (purchases.stream_customer_baskets, "baskets"),
+        (purchases.stream_weekly_bestsellers, "weekly_sales"),
+        (purchases.stream_rule_refresh, "tallies"),
         (purchases.stream_rule_triggers, "ownership"),
         (ingest.stream_line_sale_match, "waiting_lines"),
         (ingest.stream_csv_ingest, "lines"),
@@ -86,3 +90,31 @@ def test_incremental_rules_equal_mining_everything_so_far(spark, tmp_path):
 
     with pytest.raises(ValueError, match="cannot follow"):
         state.advance(arrived, run_no + 2)
+
+
+@pytest.mark.parametrize("thresholds", [Thresholds(), Thresholds(3, 0.3)])
+def test_later_runs_pair_up_only_their_own_baskets(spark, tmp_path, monkeypatch, thresholds):
+    rng, products = random.Random(6), "AAAABBCDEFGHIJKLMNOP"
+    so_far = {customer: rng.choices(products, k=3) for customer in range(70)} | {99: ["X", "Y"]}
+    state = IncrementalRules(spark, str(tmp_path), thresholds)
+    state.advance(purchases_of(spark, so_far), 0)
+
+    paired, new_hits = [], incremental._new_hits
+    monkeypatch.delattr(incremental, "pairs_reaching")
+    monkeypatch.setattr(
+        incremental, "_new_hits", lambda load: paired.append(load.touched.count()) or new_hits(load)
+    )
+    for run_no in range(1, 5):
+        week = {customer: rng.sample("CDEFYZ", 3) for customer in rng.sample(range(80), 6)}
+        if run_no == 3:
+            with stopped_after("tallies", run_no):
+                state.advance(purchases_of(spark, week), run_no)
+        state.advance(purchases_of(spark, week), run_no)
+        for customer, bought in week.items():
+            so_far.setdefault(customer, []).extend(bought)
+        expected = brute_force.rules(so_far, thresholds.min_support, thresholds.min_confidence)
+        buyers = brute_force.supports(so_far, 1)
+        assert rows_of(state.rules.read()) == [
+            (premise, conclusion, hits, hits / buyers[premise,]) for (premise,), conclusion, hits in expected
+        ]
+        assert paired[-1] == sum(len(set(so_far[customer])) for customer in week)

@@ -1,43 +1,65 @@
-"""Keeping pair rules exact as purchases arrive, without recounting what cannot have changed.
+"""Keeping pair rules exact as purchases arrive, by pairing up only what is new.
 
-The state has exact hits for the *watched* pairs, those at least halfway to being confident, and for
-each product a ``ceiling`` on the hits of its other pairs. Each run raises the ceilings by one for
-every basket it touches. Only when a ceiling could make a rule is that product counted afresh
-from its saved baskets. The more buyers a product has, the more purchases that takes, and the many
-rare pairs are never stored.
+The state has a tally for some pairs. Those that were at least halfway to being confident when all
+baskets were last mined are *exact*. Any other pair had at most its premise's ``ceiling`` of hits
+then, and its tally counts the hits since. Only when the two together could make a rule is that one
+pair counted, in the baskets of its rarer product. Every table takes a run's changes as a new part.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets, holdings_of
-from tillwise.operators.mining import confident_rules, kept_pairs
-from tillwise.operators.pairs import pairs_reaching, with_totals
-from tillwise.operators.shuffles import with_keys_of
-from tillwise.sources.folder_table import FolderTable
+from tillwise.operators.baskets import SLICE_SIZE, Baskets, holdings_of
+from tillwise.operators.pairs import pairs_reaching, shared_baskets, with_totals
+from tillwise.operators.shuffles import rebalanced, sliced_join, with_keys_of
+from tillwise.sources.folder_table import FolderTable, KeyedTable, newest
 from tillwise.thresholds import DEFAULTS, Thresholds
-from tillwise.workspace import in_parallel, materialize, scratch_scope, side_by_side
+from tillwise.workspace import materialize, scratch_scope, side_by_side
 
-_HOLDING = ["basket", "product_id"]
-_RULES = "premise string, conclusion string, hits bigint, confidence double"
+# A run with more new pairs than this for each saved holding is quicker done by mining afresh.
+AFRESH_FROM = 8
 
+_PAIR = ["premise", "conclusion"]
+_HITS = "premise string, conclusion string, hits bigint"
 
-class _Saved(NamedTuple):
-    holdings: DataFrame
-    products: DataFrame
-    watched: DataFrame
+
+class _Load(NamedTuple):
+    """A run's ``touched`` holdings, the ``sizes`` of their baskets and the pairs that are new."""
+
+    touched: DataFrame
+    sizes: DataFrame
+    new_pairs: int
+
+
+class RuleTable(KeyedTable):
+    """Rules by premise and conclusion. An upsert without a confidence withdraws one."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        merge = {"hits": newest, "confidence": newest}
+        super().__init__(spark, path, f"{_HITS}, confidence double", merge)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rules that hold, now or after version ``as_of``."""
+        return super().read(as_of).where("confidence IS NOT NULL")
 
 
 class IncrementalRules:
     """A rule table and the state behind it, kept under ``path`` and advanced run by run."""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        self.rules = FolderTable(spark, f"{path}/rules", schema=_RULES)
-        self._holdings = FolderTable(spark, f"{path}/holdings")
-        self._products = FolderTable(spark, f"{path}/products")
-        self._watched = FolderTable(spark, f"{path}/watched")
+        self.rules = RuleTable(spark, f"{path}/rules")
+        self._holdings = FolderTable(spark, f"{path}/holdings", sorted_by="basket")
+        self._products = KeyedTable(
+            spark,
+            f"{path}/products",
+            "product_id string, line_count bigint, buyers bigint, ceiling bigint",
+            dict.fromkeys(("line_count", "buyers", "ceiling"), F.sum),
+        )
+        merge = {"hits": F.sum, "is_exact": F.bool_or}
+        self._tallies = KeyedTable(spark, f"{path}/tallies", f"{_HITS}, is_exact boolean", merge)
+        self._spark = spark
         self._thresholds = thresholds
 
     def advance(self, purchases: DataFrame, run_no: int) -> None:
@@ -51,88 +73,111 @@ class IncrementalRules:
             return
         if last_run is not None and run_no != last_run + 1:
             raise ValueError(f"Run {run_no} cannot follow run {last_run}")
-        with scratch_scope(purchases.sparkSession):
+        with scratch_scope(self._spark):
+            arrived = materialize(holdings_of(purchases))
             if last_run is None:
-                self._start(purchases, run_no)
+                self._mine_afresh(arrived.withColumn("is_new", F.lit(True)), run_no)
+                return
+            saved = self._holdings.read(last_run)
+            load, size = side_by_side(self._spark, lambda: _load(saved, arrived), saved.count)
+            if load.new_pairs > AFRESH_FROM * size:
+                self._mine_afresh(load.touched, run_no)
             else:
-                tables = (self._holdings, self._products, self._watched)
-                self._update(_Saved(*(table.read(last_run) for table in tables)), purchases, run_no)
-        self.rules.replace(self._holding_rules(), run_no)
-
-    def _start(self, purchases: DataFrame, run_no: int) -> None:
-        baskets = Baskets.of(purchases)
-        ceiling = (self._watch_level() - 1).alias("ceiling")
-        watched = pairs_reaching(baskets, self._watch_level())
-        contents = {
-            self._holdings: baskets.holdings.select(*_HOLDING),
-            self._products: baskets.products.select("product_id", "line_count", "buyers", ceiling),
-            self._watched: watched.select("premise", "conclusion", "hits"),
-        }
-        spark = purchases.sparkSession
-        in_parallel(spark, lambda table: table.replace(contents[table], run_no), contents)
-
-    def _update(self, saved: _Saved, purchases: DataFrame, run_no: int) -> None:
-        arrived = materialize(holdings_of(purchases))
-        known = with_keys_of(saved.holdings, arrived, "basket").withColumn("line_count", F.lit(0))
-        # A saved holding comes with no lines, so a minimum above 0 marks a first purchase.
-        is_new = {"is_new": F.min("line_count") > 0}
-        touched = materialize(holdings_of(known.unionByName(arrived), "basket", details=is_new))
+                self._add(load, run_no)
+        for table in (self._holdings, self._products, self._tallies):
+            table.tidy(run_no)
+
+    def _mine_afresh(self, touched: DataFrame, run_no: int) -> None:
+        needed = self._thresholds.hits_needed(F.col("buyers"))
+        # One hit is too common to be worth an exact tally, unless it makes a rule.
+        watched_from = F.least(needed, F.greatest(F.lit(2), F.ceil(needed / 2)))
+        before = self._products.read_or_empty(run_no - 1)
+        totals = _summed(before.unionByName(_product_changes(touched)))
         side_by_side(
-            purchases.sparkSession,
-            lambda: self._holdings.append(touched.where("is_new").select(*_HOLDING), run_no),
-            lambda: self._products.replace(self._product_totals(saved.products, touched), run_no),
+            self._spark,
+            lambda: self._save_holdings(touched, run_no),
+            lambda: self._products.replace(totals.withColumn("ceiling", watched_from - 1), run_no),
         )
-
-        stale = self._products.read().where("is_stale").select("product_id")
-        still_exact = saved.watched.join(stale.toDF("premise"), "premise", "left_anti")
-        watched = _add_new_hits(still_exact, touched).unionByName(self._recount(stale))
-        self._watched.replace(watched, run_no)
-
-    def _product_totals(self, saved: DataFrame, touched: DataFrame) -> DataFrame:
-        """New totals and ceilings, with ``is_stale`` for the products to be counted afresh."""
-        totals = ("line_count", "buyers", "ceiling")
-        summed = (
-            saved.select("product_id", *totals)
-            .union(touched.selectExpr("product_id", "line_count", "bigint(is_new)", "1L"))
-            .groupBy("product_id")
-            .agg(*(F.sum(name).alias(name) for name in totals))
+        baskets = Baskets(self._holdings.read())
+        baskets.products = self._products.read()
+        watched = pairs_reaching(baskets, watched_from)
+        self._tallies.replace(watched.selectExpr(*_PAIR, "hits", "true AS is_exact"), run_no)
+        judged = self._judged(with_totals(self._tallies.read(), baskets.products))
+        self.rules.replace(judged.where("confidence IS NOT NULL"), run_no)
+
+    def _add(self, load: _Load, run_no: int) -> None:
+        changes = _summed(_product_changes(load.touched))
+        before = self._products.read(run_no - 1)
+        pairs, *_ = side_by_side(
+            self._spark,
+            lambda: materialize(self._affected(load, before, changes, run_no)),
+            lambda: self._save_holdings(load.touched, run_no),
+            lambda: self._products.upsert(changes, run_no),
         )
-        is_stale = F.col("ceiling") >= self._thresholds.hits_needed(F.col("buyers"))
-        ceiling = F.when(is_stale, self._watch_level() - 1).otherwise(F.col("ceiling"))
-        return summed.withColumns({"is_stale": is_stale, "ceiling": ceiling})
-
-    def _recount(self, stale: DataFrame) -> DataFrame:
-        """The watched pairs of the stale products, from just the baskets that hold one."""
-        holdings = self._holdings.read()
-        involved = with_keys_of(holdings, holdings.join(stale, "product_id", "left_semi"), "basket")
-        flagged = involved.join(stale.withColumn("is_stale", F.lit(True)), "product_id", "left")
-        stored = materialize(flagged.withColumn("line_count", F.lit(1)))
-        baskets = Baskets(stored, {"is_stale": F.max("is_stale")})
-        counted = pairs_reaching(baskets, F.when(F.col("is_stale"), self._watch_level()))
-        return counted.select("premise", "conclusion", "hits")
-
-    def _watch_level(self) -> Column:
-        """The hits from which a pair is watched. One hit is too common unless it makes a rule."""
-        needed = self._thresholds.hits_needed(F.col("buyers"))
-        return F.least(needed, F.greatest(F.lit(2), F.ceil(needed / 2)))
-
-    def _holding_rules(self) -> DataFrame:
-        counted = with_totals(self._watched.read(), self._products.read())
-        rules = confident_rules(kept_pairs(counted, self._thresholds), self._thresholds)
-        return rules.select("premise", "conclusion", "hits", "confidence")
-
-
-def _add_new_hits(watched: DataFrame, touched: DataFrame) -> DataFrame:
-    """Add a hit for each touched basket that holds a watched pair for the first time."""
-    premises, conclusions = (
-        touched.selectExpr("basket", f"product_id AS {role}", f"is_new AS new_{role}")
-        for role in ("premise", "conclusion")
-    )
-    new_hits = (
-        watched.join(premises.hint("merge"), "premise")
-        .join(conclusions, ["basket", "conclusion"])
-        .where("new_premise OR new_conclusion")
-        .selectExpr("premise", "conclusion", "1L AS hits")
-    )
-    both = watched.unionByName(new_hits)
-    return both.groupBy("premise", "conclusion").agg(F.sum("hits").alias("hits"))
+        doubtful = pairs.where("is_doubtful")
+        counted = shared_baskets(doubtful, self._holdings.read()).groupBy(*pairs.columns).count()
+        settled = {"added": F.expr("added + count - hits"), "hits": F.col("count")}
+        counted = counted.withColumns({**settled, "is_exact": F.lit(True)}).drop("count")
+        pairs = pairs.where("NOT is_doubtful").unionByName(materialize(counted))
+        added = pairs.where("added > 0").selectExpr(*_PAIR, "added AS hits", "is_exact")
+        self._tallies.upsert(added, run_no)
+        self.rules.upsert(self._judged(pairs.where("is_exact")), run_no)
+
+    def _affected(self, load: _Load, before: DataFrame, changes: DataFrame, run_no: int) -> DataFrame:
+        """The tallies with ``added`` hits, more buyers of the premise, or a new seed among the two."""
+        old = {"old_lines": F.col("line_count"), "old_buyers": F.col("buyers")}
+        totals = _summed(before.withColumns(old).unionByName(changes, allowMissingColumns=True))
+        is_seed, was_seed = (self._thresholds.is_seed(F.col(n)) for n in ("line_count", "old_lines"))
+        products = totals.withColumns({"seeded": is_seed & ~was_seed, "grew": F.expr("buyers > old_buyers")})
+        saved = self._tallies.read(run_no - 1).withColumn("added", F.lit(0))
+        met = _new_hits(load).selectExpr("*", "1L AS hits", "false AS is_exact", "1L AS added")
+        tallies = saved.unionByName(met).groupBy(*_PAIR)
+        tallies = tallies.agg(*map(F.expr, ("sum(hits) hits", "sum(added) added", "any(is_exact) is_exact")))
+        most = F.col("hits") + F.col("premise_ceiling")
+        could_hold = self._thresholds.is_confident(most, F.col("premise_buyers"))
+        return (
+            with_totals(tallies, products, _PAIR)
+            .where("added > 0 OR is_exact AND (premise_grew OR premise_seeded OR conclusion_seeded)")
+            .withColumn("is_exact", F.expr("is_exact OR premise_ceiling = 0"))
+            .withColumn("is_doubtful", ~F.col("is_exact") & could_hold)
+            .drop(*(f"{role}_{name}" for role in _PAIR for name in (*old, "seeded", "grew", "ceiling")))
+        )
+
+    def _save_holdings(self, touched: DataFrame, run_no: int) -> None:
+        self._holdings.append(touched.where("is_new").select("basket", "product_id"), run_no)
+
+    def _judged(self, counted: DataFrame) -> DataFrame:
+        """Exactly counted pairs with their confidence, which is null unless the rule holds."""
+        hits, buyers = F.col("hits"), F.col("premise_buyers")
+        lines = F.col("premise_line_count"), F.col("conclusion_line_count")
+        confidence = F.when(self._thresholds.pair_holds(hits, buyers, *lines), hits / buyers)
+        return counted.select(*_PAIR, "hits", confidence.alias("confidence"))
+
+
+def _load(saved: DataFrame, arrived: DataFrame) -> _Load:
+    known = with_keys_of(saved, arrived, "basket").withColumn("line_count", F.lit(0))
+    # A saved holding comes with no lines, so a minimum above 0 marks a first purchase.
+    is_new = {"is_new": F.min("line_count") > 0}
+    touched = materialize(holdings_of(known.unionByName(arrived), "basket", details=is_new))
+    sizes = touched.groupBy("basket").agg(F.expr("count(*) AS size"), F.expr("count_if(is_new) AS new"))
+    return _Load(touched, sizes, sizes.selectExpr("zeroifnull(sum(double(size) * new))").first()[0])
+
+
+def _new_hits(load: _Load) -> DataFrame:
+    """Each ordered pair once for every basket that holds it for the first time."""
+    slices = load.sizes.where("new > 0").selectExpr("basket", f"ceil(size / {SLICE_SIZE}) AS slices")
+    members = load.touched.join(rebalanced(slices), "basket")
+    new = members.where("is_new").selectExpr("basket", "slices", "product_id AS a")
+    others = members.selectExpr("basket", "slices", "product_id AS b", "is_new")
+    met = sliced_join(new, others, "basket", "b").where("NOT is_new OR a < b")
+    return met.selectExpr("stack(2, a, b, b, a) AS (premise, conclusion)")
+
+
+def _product_changes(touched: DataFrame) -> DataFrame:
+    return touched.selectExpr("product_id", "line_count", "bigint(is_new) AS buyers", "0L AS ceiling")
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    """Every other column summed by ``product_id``."""
+    amounts = (name for name in rows.columns if name != "product_id")
+    return rows.groupBy("product_id").agg(*(F.sum(name).alias(name) for name in amounts))

@@ -5,7 +5,7 @@ tables under that number, so a batch that is repeated after a stop takes effect
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +51,22 @@ def till_feed(spark: SparkSession, source: Source, folder: str, landing: str | N
     return scan_files(_file_reader(spark, files), path)
 
 
-def consume(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand ``handle`` each new batch with its number, and return once all landed files are done."""
+def consume(
+    stream: DataFrame,
+    folder: str,
+    handle: Callable[[DataFrame, int], None],
+    tables: Sequence[FolderTable],
+) -> None:
+    """Hand ``handle`` each new batch with its number, and return once all landed files are done.
+
+    Of what the run writes to ``tables``, only what a repeat of the latest batch would read is kept.
+    """
 
     def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_no)
+        for table in tables:
+            table.tidy(batch_no - 1)
 
     writer = stream.writeStream.foreachBatch(handle_and_tidy)
     query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")

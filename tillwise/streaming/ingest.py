@@ -6,7 +6,6 @@ what the source holds.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.operators.lines import exclude_category
 from tillwise.operators.shuffles import with_keys_of
@@ -16,12 +15,11 @@ from tillwise.sources.schemas import ddl
 from tillwise.sources.shop import Source
 from tillwise.sources.till_files import TILL_LINE, TillLines
 from tillwise.streaming.feeds import consume, table_feed, till_feed
-from tillwise.workspace import materialize
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 _SALES = "sale_id bigint, sale_date timestamp"
-_WAITING_LINES = "sale_id bigint, created_at timestamp"
+_LINES = "sale_id bigint, created_at timestamp"
 _MATCHES = "sale_id bigint, sale_found boolean, line_count bigint, late_lines bigint"
 
 
@@ -41,7 +39,7 @@ def stream_csv_ingest(
         invalid.append(lines.invalid, batch_no)
         loaded.append(exclude_category(lines.valid), batch_no)
 
-    consume(till_feed(spark, source, folder, landing), folder, load)
+    consume(till_feed(spark, source, folder, landing), folder, load, [loaded, invalid])
     return loaded.read_or_empty()
 
 
@@ -55,24 +53,26 @@ def stream_line_sale_match(
     """Match streamed lines with streamed sales, showing orphans, empty sales and late bookings.
 
     A line that comes before its sale is counted at once, and waits in a table until the sale shows
-    whether it was late. Matched lines are not kept, and nothing is dropped for waiting too long.
+    whether it was late. Nothing is dropped for waiting too long. A batch only adds to the tables,
+    and looks up in them only the ids that it brings.
     """
     folder = output_folder(spark, target)
-    sales = FolderTable(spark, f"{folder}/sales", schema=_SALES)
-    waiting = FolderTable(spark, f"{folder}/waiting_lines", schema=_WAITING_LINES)
+    sales = FolderTable(spark, f"{folder}/sales", schema=_SALES, sorted_by="sale_id")
+    waiting = FolderTable(spark, f"{folder}/waiting_lines", schema=_LINES, sorted_by="sale_id")
     merge = {"sale_found": F.bool_or, "line_count": F.sum, "late_lines": F.sum}
-    matches = KeyedTable(spark, f"{folder}/matches", StructType.fromDDL(_MATCHES), merge)
+    matches = KeyedTable(spark, f"{folder}/matches", _MATCHES, merge)
     delay = F.unix_micros("created_at") - F.unix_micros("sale_date")
     is_late = delay > late_hours * _MICROS_PER_HOUR
 
     def match(arrived: DataFrame, batch_no: int) -> None:
-        sales.append(arrived.where("is_sale").select("sale_id", "sale_date"), batch_no)
+        new_sales = arrived.where("is_sale").select("sale_id", "sale_date")
         new_lines = arrived.where("NOT is_sale").select("sale_id", "created_at")
-        open_lines = new_lines.unionByName(waiting.read_or_empty(as_of=batch_no - 1))
-        known = with_keys_of(sales.read(), open_lines, "sale_id").withColumn("matched", F.lit(True))
-        judged = materialize(open_lines.join(known, "sale_id", "left"))
-        waiting.replace(judged.where("matched IS NULL").select(*new_lines.columns), batch_no)
+        sales.append(new_sales, batch_no)
+        known = with_keys_of(sales.read(), new_lines, "sale_id")
+        woken = with_keys_of(waiting.read_or_empty(as_of=batch_no - 1), new_sales, "sale_id")
+        waiting.append(new_lines.join(known, "sale_id", "left_anti"), batch_no)
 
+        judged = new_lines.join(known, "sale_id").unionByName(woken.join(new_sales, "sale_id"))
         late = judged.where(is_late).selectExpr("sale_id", "true AS is_late")
         events = arrived.unionByName(late, allowMissingColumns=True).groupBy("sale_id")
         counts = events.agg(
@@ -89,5 +89,5 @@ def stream_line_sale_match(
         "id AS sale_id", "true AS is_sale", "sale_date"
     )
     both = line_feed.unionByName(sale_feed, allowMissingColumns=True)
-    consume(both.where("sale_id IS NOT NULL"), folder, match)
+    consume(both.where("sale_id IS NOT NULL"), folder, match, [sales, waiting, matches])
     return matches.read_or_empty()

@@ -18,10 +18,10 @@ from tillwise.operators.lines import count_lines, facts, purchases, sale_lines
 from tillwise.operators.mining import by_sales
 from tillwise.operators.ranking import first_per_group
 from tillwise.operators.rule_tables import as_offers
-from tillwise.operators.shuffles import with_keys_of
-from tillwise.plans.common import output_folder
-from tillwise.sources.folder_table import KeyedTable, MergeRules, newest
-from tillwise.sources.shop import Source, read_shop, read_table
+from tillwise.operators.shuffles import Lists, with_keys_of
+from tillwise.plans.common import Target, output_folder, read_rules
+from tillwise.sources.folder_table import FolderTable, KeyedTable, MergeRules, newest
+from tillwise.sources.shop import Source, read_shop
 from tillwise.streaming.feeds import consume, table_feed
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import materialize
@@ -39,19 +39,26 @@ class PurchaseFeed:
         details = table_feed(spark, source, "sale_details", self.folder, landing)
         self._shop = read_shop(spark, source, sale_details=details)
 
-    def table(self, name: str, summarize: Summary, merge: MergeRules) -> KeyedTable:
+    def table(
+        self, name: str, summarize: Summary, merge: MergeRules, sorted_by: str | None = None
+    ) -> KeyedTable:
         """The stored table ``name``, for rows such as ``summarize`` makes of purchases."""
         sample = summarize(purchases(sale_lines(self._shop)))
-        return KeyedTable(sample.sparkSession, f"{self.folder}/{name}", sample.schema, merge)
+        path = f"{self.folder}/{name}"
+        return KeyedTable(sample.sparkSession, path, sample.schema, merge, sorted_by)
 
     def keep_current(self, name: str, summarize: Summary, merge: MergeRules) -> DataFrame:
         """Upsert the summary of each new batch into the table ``name``, and return that table."""
         table = self.table(name, summarize, merge)
-        self.each_batch(lambda purchased, batch_no: table.upsert(summarize(purchased), batch_no))
+
+        def update(purchased: DataFrame, batch_no: int) -> None:
+            table.upsert(summarize(purchased), batch_no)
+
+        self.each_batch(update, table)
         return table.read_or_empty()
 
-    def each_batch(self, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand ``handle`` the purchases of each new batch, with its number.
+    def each_batch(self, handle: Callable[[DataFrame, int], None], *tables: FolderTable) -> None:
+        """Hand ``handle`` the purchases of each new batch, with its number, to write ``tables``.
 
         The joins run on the batch and not on the stream, so that Spark can split hot keys.
         """
@@ -59,7 +66,7 @@ class PurchaseFeed:
         def join_and_handle(details: DataFrame, batch_no: int) -> None:
             handle(purchases(sale_lines(self._shop._replace(sale_details=details))), batch_no)
 
-        consume(self._shop.sale_details, self.folder, join_and_handle)
+        consume(self._shop.sale_details, self.folder, join_and_handle, tables)
 
 
 def stream_purchase_facts(
@@ -98,7 +105,7 @@ def stream_rule_refresh(
     """Keep the rule table current as sale lines stream in, adding and withdrawing rules."""
     feed = PurchaseFeed(spark, source, target, landing)
     state = IncrementalRules(spark, feed.folder, thresholds)
-    feed.each_batch(state.advance)
+    feed.each_batch(state.advance, state.rules)
     return state.rules.read_or_empty()
 
 
@@ -125,7 +132,11 @@ def stream_weekly_bestsellers(
 
 
 def stream_rule_triggers(
-    spark: SparkSession, source: Source, target: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    landing: str | None = None,
+    published: Target | None = None,
 ) -> DataFrame:
     """Raise a suggestion when a customer completes a published premise, and track if they buy it.
 
@@ -138,8 +149,8 @@ def stream_rule_triggers(
         return holdings_of(dated, details={"owned_at": F.min("created_at")})
 
     feed = PurchaseFeed(spark, source, target, landing)
-    rules = as_offers(read_table(spark, source, "live_rules"))
-    owned = feed.table("ownership", ownership, {"line_count": F.sum, "owned_at": F.min})
+    rules = Lists(as_offers(read_rules(spark, source, published)), "itemset", ["rule_id"])
+    owned = feed.table("ownership", ownership, {"line_count": F.sum, "owned_at": F.min}, "basket")
     columns = ("basket", "0L AS rule_id", "owned_at AS triggered_at", "owned_at AS bought_at")
     suggestions = feed.table(
         "suggestions",
@@ -153,19 +164,16 @@ def stream_rule_triggers(
         active = Baskets(materialize(with_keys_of(owned.read(), arrived, "basket")))
         suggestions.upsert(_completed_premises(rules, active), batch_no)
 
-    feed.each_batch(update)
+    feed.each_batch(update, owned, suggestions)
     due = suggestions.read_or_empty().where("bought_at IS NULL OR bought_at > triggered_at")
     return due.selectExpr(
         "basket AS customerid", "rule_id", "triggered_at", "bought_at IS NOT NULL AS converted"
     )
 
 
-def _completed_premises(rules: DataFrame, baskets: Baskets) -> DataFrame:
+def _completed_premises(rules: Lists, baskets: Baskets) -> DataFrame:
     """When each basket came to hold a rule's premise, and when its conclusion, if at all."""
-    completed = containment_join(rules, baskets, latest="owned_at")
+    completed = containment_join(rules.groups, baskets, latest="owned_at")
     conclusions = baskets.holdings.selectExpr("basket", "product_id", "owned_at AS bought_at")
-    return (
-        completed.withColumnRenamed("owned_at", "triggered_at")
-        .join(rules, "itemset")
-        .join(conclusions, ["basket", "product_id"], "left")
-    )
+    triggered = rules.join(completed.withColumnRenamed("owned_at", "triggered_at"))
+    return triggered.join(conclusions, ["basket", "product_id"], "left")
