@@ -2,16 +2,25 @@
 
 import logging
 import re
+import shutil
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import ask, rows_of
 from tillwise import FolderTable, Thresholds, cli
-from tillwise.plans import audits, exports, maintenance, publishing, till
+from tillwise.plans import (
+    audits,
+    evaluation,
+    exports,
+    maintenance,
+    publishing,
+    recommendations,
+    till,
+)
 from tillwise.sources.shop import read_table
+from tillwise.sources.till_files import HEADER
 
 RUN_TIME = datetime(2025, 3, 2, 1, 30)
 STAMP = "2025-03-02 01:30:00"
@@ -97,8 +106,7 @@ def test_only_a_complete_snapshot_is_resumed(spark, corner_shop, tmp_path):
 def test_exported_files_have_a_header_and_ascending_ids(spark, corner_shop, tmp_path):
     for _ in range(2):
         assert exports.rule_table_export(spark, corner_shop, str(tmp_path)).count() == 3
-    (location,) = FolderTable(spark, str(tmp_path)).locations()
-    (exported,) = Path(location).glob("*.csv")
+    (exported,) = tmp_path.glob("*.csv")
     assert exported.read_text().splitlines()[:2] == [
         "id,if_bought,then_also,created_at,updated_at",
         "3,B,A,,",
@@ -107,7 +115,7 @@ def test_exported_files_have_a_header_and_ascending_ids(spark, corner_shop, tmp_
 
 def test_rule_lines_are_written_as_text(spark, corner_shop, tmp_path):
     exports.rule_text_lines(spark, corner_shop, str(tmp_path))
-    (written,) = tmp_path.glob("*/*.txt")
+    (written,) = tmp_path.glob("*.txt")
     assert written.read_text() == "[B],A\n[B],A\n[A, Z],B\n"
 
 
@@ -116,9 +124,52 @@ def test_dropped_and_invalid_lines_are_set_aside(spark, awkward_shop, tmp_path):
     quarantine = FolderTable(spark, str(tmp_path / "dropped")).read()
     assert quarantine.count() == sum(counts.values()) - counts["mined"]
 
-    till.csv_clean_to_facts(spark, awkward_shop, str(tmp_path))
-    invalid = rows_of(FolderTable(spark, str(tmp_path / "invalid")).read(), "line_text")
-    assert ("T2,C-7,1,P03,TOYS",) in invalid
+    for _ in range(2):
+        cleaned = till.csv_clean_to_facts(spark, awkward_shop, str(tmp_path))
+    invalid = rows_of(spark.read.parquet(str(tmp_path / "invalid")), "line_text")
+    assert invalid.count(("T2,C-7,1,P03,TOYS",)) == 1
+    assert spark.read.csv(str(tmp_path / "processed"), header=True).count() == cleaned.count()
+
+
+def test_every_consumer_reads_a_table_that_was_just_published(spark, corner_shop, tmp_path):
+    source = shutil.copytree(corner_shop, str(tmp_path / "shop"), ignore=shutil.ignore_patterns("live*"))
+    table = f"{source}/live_rules.parquet"
+    for publish, problems in ((publishing.refresh_rule_table, 0), (publishing.weekly_rule_reload, 9)):
+        rules = rows_of(publish(spark, source, table), "if_bought", "then_also")
+        exported = exports.rule_table_export(spark, source)
+        assert rows_of(exported, "if_bought", "then_also") == rules
+        assert rows_of(exported, "id") == [(number,) for number in range(1, 10)]
+        assert audits.live_rule_audit(spark, corner_shop, published=table).count() == problems
+        rescored = evaluation.live_rule_rescoring(spark, corner_shop, published=table)
+        assert rows_of(rescored, "still_holds") == [(True,)] * 9
+        offered = rows_of(recommendations.sale_cross_sell(spark, source), "rule_id", "product_id")
+        assert offered and set(offered) <= set(rows_of(exported, "id", "then_also"))
+
+
+def test_a_folder_of_real_files_is_checked_and_left_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    good = ["T1,7,1,P01,TOYS,x"] * 99
+    files = {
+        "in box/a+b.csv": "\r\n".join([" ,".join(HEADER), *good, "", *good, 'T1,7,1,"P,TOYS,x']),
+        "other.csv": "Drawer, Shift\n1,2\n",
+    }
+    folder = tmp_path / "raw files"
+    (folder / "in box").mkdir(parents=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    report = till.csv_reject_report(session, "/no/such/source", raw_folder=str(folder))
+    assert rows_of(report, "file_name", "position", "reason") == [
+        ("in box/a+b.csv", 101, "blank"),
+        ("in box/a+b.csv", 201, "bad_quoting"),
+        ("other.csv", 1, "wrong_header"),
+        ("other.csv", 2, "wrong_header"),
+    ]
+    assert rows_of(till.csv_header_check(session, "/no/such/source", str(folder))) == [
+        ("in box/a+b.csv", list(HEADER), True, 198, 2),
+        ("other.csv", ["Drawer", "Shift"], False, 0, 1),
+    ]
+    assert all((folder / name).read_bytes() == text.encode() for name, text in files.items())
 
 
 def test_the_command_line_passes_settings_to_the_job(spark, corner_shop, tmp_path):

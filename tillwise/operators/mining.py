@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import itemsets, pairs
 from tillwise.operators.baskets import Baskets
+from tillwise.operators.containment import itemset_support
 from tillwise.operators.ranking import first_rows
+from tillwise.operators.shuffles import with_keys_of
 from tillwise.thresholds import DEFAULTS, Thresholds
+from tillwise.workspace import materialize
 
 
 def by_sales() -> list[Column]:
@@ -85,10 +88,7 @@ def mine_rules(
     With ``top_seeds``, only that many best sellers can be seeds, so every rule involves one.
     """
     if max_len != 2:
-        levels = itemsets.seeded_levels(baskets, thresholds, max_len)
-        seeds = seed_items(baskets.products, thresholds, top_seeds)
-        kept = itemsets.kept_itemsets(levels, seeds, thresholds)
-        rules = confident_rules(itemsets.score_itemset_rules(kept, levels), thresholds)
+        rules = _itemset_rules(baskets, thresholds, max_len, top_seeds)
     elif top_seeds is None:
         rules = pair_rules(baskets, thresholds).withColumn("premise", F.array("premise"))
     else:
@@ -96,6 +96,29 @@ def mine_rules(
     return rules.select("premise", "conclusion", "hits", "misses", "confidence")
 
 
+def around_seeds(baskets: Baskets, seeds: DataFrame, thresholds: Thresholds) -> Baskets:
+    """All that a set grown from ``seeds`` can involve: their baskets and frequent companions."""
+    seeded = with_keys_of(baskets.holdings, seeds, "product_id")
+    near = Baskets(materialize(with_keys_of(baskets.holdings, seeded, "basket")))
+    companions = near.products.where(thresholds.is_kept(2 * F.col("buyers")))
+    holdings = materialize(near.holdings.join(companions, "product_id", "left_semi"))
+    return Baskets(holdings, slice_size=baskets.slice_size)
+
+
+def _itemset_rules(
+    baskets: Baskets, thresholds: Thresholds, max_len: int, top_seeds: int | None
+) -> DataFrame:
+    seeds = seed_items(baskets.products, thresholds, top_seeds)
+    searched = baskets if top_seeds is None else around_seeds(baskets, seeds, thresholds)
+    levels = itemsets.seeded_levels(searched, thresholds, max_len)
+    kept = itemsets.kept_itemsets(levels, seeds, thresholds)
+    if top_seeds is not None:
+        # A premise without a seed is also in baskets that were not searched.
+        premises = itemsets.candidate_rules(kept).selectExpr("premise AS itemset")
+        levels = [itemset_support(premises, baskets)]
+    return confident_rules(itemsets.score_itemset_rules(kept, levels), thresholds)
+
+
 def _best_seller_rules(baskets: Baskets, thresholds: Thresholds, top_seeds: int) -> DataFrame:
     """Pair rules around a few seeds, for which each holding meets at most ``top_seeds`` others."""
     chosen = seed_items(baskets.products, thresholds, top_seeds)

@@ -9,7 +9,7 @@ from tillwise.functions.itemsets import has_item, with_item
 from tillwise.operators.codes import code_variants
 from tillwise.operators.lines import line_outcomes, sale_lines
 from tillwise.operators.rule_tables import with_rule_sides
-from tillwise.plans.common import Target, open_table
+from tillwise.plans.common import Target, open_table, read_rules
 from tillwise.sources.shop import Source, read_shop, read_table
 from tillwise.workspace import materialize
 
@@ -24,9 +24,11 @@ def line_drop_audit(spark: SparkSession, source: Source, target: Target | None =
     return outcomes.groupBy("outcome").agg(F.count("*").alias("line_count"))
 
 
-def live_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
+def live_rule_audit(
+    spark: SparkSession, source: Source, published: Target | None = None
+) -> DataFrame:
     """List the problems of published rules: duplicate, self_rule, unknown_product, missing_time."""
-    rules = with_rule_sides(read_table(spark, source, "live_rules"))
+    rules = with_rule_sides(read_rules(spark, source, published))
     originals = rules.groupBy("premise", "conclusion").agg(F.min("id").alias("id")).select("id")
     sold = materialize(read_table(spark, source, "sale_details").select("item_id").distinct())
     mentions = rules.select("id", F.explode(with_item("premise", "conclusion")).alias("item_id"))

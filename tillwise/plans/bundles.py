@@ -1,5 +1,6 @@
 """Jobs that mine sets of more than two products, and rules with several products in the premise."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.itemsets import proper_subsets
 from tillwise.operators import itemsets
 from tillwise.operators.closed_sets import closed_sets
-from tillwise.operators.mining import mine_rules, rule_confidence, seed_items
+from tillwise.operators.mining import best_sellers, mine_rules, rule_confidence, seed_items
 from tillwise.plans.common import RULE_COLUMNS, read_baskets
 from tillwise.sources.shop import Source
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Long sets need a real minimum support. At 1, every subset of every basket would be kept.
 WELL_SUPPORTED = Thresholds(min_support=50)
 
@@ -34,6 +37,24 @@ def multi_item_rules(
     return mine_rules(read_baskets(spark, source), thresholds, max_len)
 
 
+def bestseller_multi_item_rules(
+    spark: SparkSession,
+    source: Source,
+    thresholds: Thresholds = WELL_SUPPORTED,
+    max_len: int = 5,
+    top_seeds: int = 5,
+) -> DataFrame:
+    """Mine rules over up to ``max_len`` products, growing sets from the best sellers only.
+
+    Only the baskets with a best seller are searched, but confidence is measured on all.
+    """
+    baskets = read_baskets(spark, source)
+    leaders = best_sellers(baskets.products, top_seeds).collect()
+    sales = {row.product_id: row.line_count for row in leaders}
+    log.info("Mining %d baskets around the best sellers %s", baskets.count, sales)
+    return mine_rules(baskets, thresholds, max_len, top_seeds)
+
+
 def closed_itemsets(spark: SparkSession, source: Source, min_baskets: int = 25) -> DataFrame:
     """Find bundle candidates: frequent sets of any size that lose baskets with any added product.
 

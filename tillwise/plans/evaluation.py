@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import midnight
+from tillwise.functions.times import midnight, parse_audit_timestamp
 from tillwise.operators.baskets import Baskets
+from tillwise.operators.compact_rules import CompactRules
 from tillwise.operators.containment import rule_counts
 from tillwise.operators.evaluation import (
     EXCLUDED_CUSTOMERS,
@@ -15,24 +16,22 @@ from tillwise.operators.evaluation import (
     evaluation_subset,
     is_evaluated,
 )
+from tillwise.operators.impact import rule_impact
 from tillwise.operators.mining import by_confidence, by_sales, pair_rules
 from tillwise.operators.ranking import first_rows
 from tillwise.operators.rule_tables import with_rule_sides
-from tillwise.operators.scenarios import scenario_rules
-from tillwise.operators.suggestions import (
-    best_per_basket,
-    open_rules,
-    popular_suggestions,
-    rule_candidates,
-)
-from tillwise.plans.common import HOLDOUT_START, read_purchases
-from tillwise.sources.shop import Source, read_table
+from tillwise.operators.scenarios import scenario_census, scenario_rules
+from tillwise.operators.suggestions import popular_suggestions, rule_suggestions
+from tillwise.plans.common import HOLDOUT_START, Target, carts_of, read_purchases, read_rules
+from tillwise.sources.shop import Source
 from tillwise.thresholds import DEFAULTS, Thresholds
 from tillwise.workspace import in_parallel, materialize
 
 # What a report shows in place of a confidence that no basket could measure.
 NOT_MEASURED = -1.0
 
+_EVAL_HITS = {"eval_hits": "{a}.evaluated"}
+
 
 def rule_evaluation(
     spark: SparkSession,
@@ -45,7 +44,8 @@ def rule_evaluation(
     Those are the customers whose number is not in ``excluded``. They are mined too, so this is no
     holdout. Where none of them holds the premise, the evaluation confidence is -1.
     """
-    evaluated = _evaluated_rules(read_purchases(spark, source), thresholds, excluded)
+    baskets = _evaluated_baskets(read_purchases(spark, source), excluded)
+    evaluated = _with_evaluation(pair_rules(baskets, thresholds, _EVAL_HITS))
     return evaluated.fillna({"eval_confidence": NOT_MEASURED})
 
 
@@ -57,7 +57,8 @@ def top_evaluated_rules(
     count: int = 5,
 ) -> DataFrame:
     """List the rules that do best among the evaluation customers."""
-    evaluated = _evaluated_rules(read_purchases(spark, source), thresholds, excluded)
+    baskets = _evaluated_baskets(read_purchases(spark, source), excluded)
+    evaluated = _with_evaluation(CompactRules(baskets, thresholds, _EVAL_HITS).leading(count))
     scores = evaluated.select("premise", "conclusion", "eval_confidence")
     return first_rows(scores, by_confidence("eval_confidence"), count)
 
@@ -67,18 +68,34 @@ def live_rule_rescoring(
     source: Source,
     min_confidence: float = DEFAULTS.min_confidence,
     excluded: range = range(0),
+    published: Target | None = None,
 ) -> DataFrame:
     """Rescore every published rule, whatever the length of its premise, on today's baskets.
 
     Customers whose number is in ``excluded`` are left out.
     """
-    published = with_rule_sides(read_table(spark, source, "live_rules"))
+    rules = with_rule_sides(read_rules(spark, source, published))
     baskets = Baskets.of(evaluation_subset(read_purchases(spark, source), excluded))
-    scored = rule_counts(published.select("id", "premise", "conclusion"), baskets)
+    scored = rule_counts(rules.select("id", "premise", "conclusion"), baskets)
     still_holds = F.coalesce(F.col("confidence") > min_confidence, F.lit(False))
     return scored.select("id", "hits", "misses", "confidence", still_holds.alias("still_holds"))
 
 
+def published_rule_impact(
+    spark: SparkSession, source: Source, published: Target | None = None
+) -> DataFrame:
+    """Measure whether carts add a rule's conclusion more often since the rule was published.
+
+    The same change among the carts that the rule does not apply to shows what would have happened
+    anyway. Rules without a readable creation time and undated sales are left out.
+    """
+    rules = with_rule_sides(read_rules(spark, source, published))
+    timed = rules.withColumn("moment", parse_audit_timestamp(F.col("created_at")))
+    dated = read_purchases(spark, source).where("sale_date IS NOT NULL")
+    carts = carts_of(dated, {"moment": F.max("sale_date")})
+    return rule_impact(timed.where("moment IS NOT NULL"), carts)
+
+
 def temporal_rule_holdout(
     spark: SparkSession,
     source: Source,
@@ -112,22 +129,17 @@ def cross_validated_confidence(
     """
     purchased = read_purchases(spark, source)
     fold = customer_fold(purchased, "customerid", folds)
-    rules = scenario_rules(purchased, [fold != index for index in range(folds)], thresholds)
-    tested = (
-        rules.selectExpr("hits", "premise_buyers", "posexplode(scenarios) AS (fold, mined)")
-        .where("mined.confidence IS NOT NULL")
-        .selectExpr("fold", "hits - mined.hits AS hits", "premise_buyers - mined.buyers AS buyers")
-    )
-    every_fold = spark.range(folds, numPartitions=1).selectExpr("int(id) AS fold")
+    census = scenario_census(purchased, [fold != index for index in range(folds)], thresholds)
+    every_fold = spark.range(folds, numPartitions=1).selectExpr("int(id)", "0L", "0L", "0L")
     return (
-        tested.unionByName(every_fold, allowMissingColumns=True)
-        .groupBy("fold")
+        census.union(every_fold)
+        .groupBy(F.col("scenario").alias("fold"))
         .agg(
-            F.count("hits").alias("rule_count"),
-            F.count_if(F.col("buyers") > 0).alias("tested_rules"),
-            F.zeroifnull(F.sum("hits")).alias("test_hits"),
-            F.zeroifnull(F.sum("buyers") - F.sum("hits")).alias("test_misses"),
-            F.try_divide(F.sum("hits"), F.sum("buyers")).alias("test_confidence"),
+            F.expr("sum(rules) AS rule_count"),
+            F.expr("sum(if(buyers > 0, rules, 0)) AS tested_rules"),
+            F.expr("sum(rules * hits) AS test_hits"),
+            F.expr("sum(rules * (buyers - hits)) AS test_misses"),
+            F.expr("try_divide(sum(rules * hits), sum(rules * buyers)) AS test_confidence"),
         )
     )
 
@@ -146,8 +158,7 @@ def suggestion_hit_rate(
 
     def score(method: str) -> DataFrame:
         if method == "rules":
-            candidates = rule_candidates(open_rules(training, thresholds), judged)
-            suggestions = best_per_basket(candidates, count)
+            suggestions = rule_suggestions(CompactRules(training, thresholds), judged, count)
         else:
             suggestions = popular_suggestions(training.products, by_sales(), judged, count)
         return materialize(backtest.score(suggestions).select(F.lit(method).alias("method"), "*"))
@@ -156,14 +167,17 @@ def suggestion_hit_rate(
     return by_rules.unionByName(by_best_sellers)
 
 
-def _evaluated_rules(purchased: DataFrame, thresholds: Thresholds, excluded: range) -> DataFrame:
-    """The rules with their counts among the evaluation customers, tallied while they are mined."""
-    baskets = Baskets.of(
+def _evaluated_baskets(purchased: DataFrame, excluded: range) -> Baskets:
+    """Baskets that know their evaluation customers, who are then tallied during the mining."""
+    return Baskets.of(
         purchased,
         details={"evaluated": F.max(is_evaluated(purchased, excluded).cast("int"))},
         totals={"evaluated": F.sum("evaluated")},
     )
-    return pair_rules(baskets, thresholds, {"eval_hits": "{a}.evaluated"}).selectExpr(
+
+
+def _with_evaluation(rules: DataFrame) -> DataFrame:
+    return rules.selectExpr(
         "premise",
         "conclusion",
         "confidence",

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.text import parse_premise, rule_line
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.mining import pair_rules
-from tillwise.plans.common import output_folder
+from tillwise.operators.rule_tables import lookup_feed
+from tillwise.plans.common import Target, open_or_copy, output_folder, read_rules
+from tillwise.plans.publishing import refresh_rule_table
 from tillwise.plans.sales import purchase_facts, sale_extract
 from tillwise.sources.folder_table import FolderTable
 from tillwise.sources.formats import CSV, TEXT
-from tillwise.sources.shop import Source, read_table
+from tillwise.sources.plain_folder import export
+from tillwise.sources.shop import Source
 from tillwise.thresholds import DEFAULTS, Thresholds
+from tillwise.workspace import materialize
 
 # Customers are read back as text, which tells them apart whether they were numbers or text.
 FACTS_SNAPSHOT = (
@@ -22,25 +26,58 @@ FACTS_SNAPSHOT = (
 def extract_csv_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export all sale lines, unfiltered, as CSV and return them as read back.
 
-    Every value survives: null, empty text, padding, quotes and line breaks.
+    Every value survives: null, empty text, padding, quotes and line breaks. The files lie directly
+    in the target folder, and a rerun replaces them.
     """
-    return _export_csv(sale_extract(spark, source), output_folder(spark, target))
+    return export(sale_extract(spark, source), output_folder(spark, target), CSV)
 
 
-def rule_table_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def rule_table_export(
+    spark: SparkSession, source: Source, target: str | None = None, published: Target | None = None
+) -> DataFrame:
     """Export the published rule table as CSV, ordered by id, and return it as read back."""
-    published = read_table(spark, source, "live_rules")
-    return _export_csv(published.orderBy("id"), output_folder(spark, target))
+    rules = read_rules(spark, source, published)
+    return export(rules.orderBy("id"), output_folder(spark, target), CSV)
+
+
+def rule_feed_export(
+    spark: SparkSession, source: Source, target: str | None = None, published: Target | None = None
+) -> DataFrame:
+    """Export the published rules as a CSV lookup, one row of suggestions for each premise."""
+    feed = lookup_feed(read_rules(spark, source, published))
+    return export(feed, output_folder(spark, target), CSV)
 
 
-def rule_text_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def published_rule_feed(
+    spark: SparkSession,
+    source: Source,
+    target: Target | None = None,
+    thresholds: Thresholds = DEFAULTS,
+    feed_folder: str | None = None,
+) -> DataFrame:
+    """Refresh the rule table and the lookup feed made from it, showing the feed before and after."""
+    table = open_or_copy(spark, target, source, "live_rules")
+    folder = output_folder(spark, feed_folder)
+
+    def exported(stage: str) -> DataFrame:
+        feed = rule_feed_export(spark, source, folder, table)
+        return feed.select(F.lit(stage).alias("stage"), "*")
+
+    before = materialize(exported("before"))
+    refresh_rule_table(spark, source, table, thresholds)
+    return before.unionByName(exported("after"))
+
+
+def rule_text_lines(
+    spark: SparkSession, source: Source, target: str | None = None, published: Target | None = None
+) -> DataFrame:
     """Write the published rules as text lines of the form ``[a, b],c``, in the order of their ids.
 
     Returns each id with its line.
     """
     line = rule_line(parse_premise("if_bought"), F.col("then_also")).alias("rule_line")
-    lines = read_table(spark, source, "live_rules").select("id", line)
-    FolderTable(spark, output_folder(spark, target), TEXT).replace(lines.orderBy("id").drop("id"))
+    lines = read_rules(spark, source, published).select("id", line)
+    export(lines.orderBy("id").drop("id"), output_folder(spark, target), TEXT)
     return lines
 
 
@@ -60,9 +97,3 @@ def facts_snapshot_resume(
         snapshot.replace(purchase_facts(spark, source))
     rules = pair_rules(Baskets.of(snapshot.read()), thresholds)
     return rules.select("premise", "conclusion", "hits", "misses", "confidence")
-
-
-def _export_csv(rows: DataFrame, path: str) -> DataFrame:
-    export = FolderTable(rows.sparkSession, path, CSV, rows.schema)
-    export.replace(rows)
-    return export.read()

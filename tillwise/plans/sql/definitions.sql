@@ -8,6 +8,7 @@ stock AS (
 lines AS (
     SELECT s.sale_number AS order_id, c.customerid, d.quantity AS qty_ordered,
            d.item_id AS product_id, k.category, k.product_desc, s.id AS sale_id, d.created_at,
+           k.id AS stock_id,
            make_timestamp(epoch_us(s.sale_date)) AS sold_utc,
            make_timestamp(epoch_us(d.created_at)) AS booked_utc
     FROM sale_details d

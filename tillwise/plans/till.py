@@ -14,18 +14,23 @@ from tillwise.operators.lines import complete_rows, facts, purchases
 from tillwise.operators.mining import pair_rules
 from tillwise.plans.common import RULE_COLUMNS, Target, open_table, output_folder
 from tillwise.sources.folder_table import FolderTable
-from tillwise.sources.formats import CSV
+from tillwise.sources.formats import CSV, PARQUET
+from tillwise.sources.plain_folder import export
 from tillwise.sources.shop import Source, read_table
 from tillwise.sources.till_files import (
     HEADER,
     RAW_FILES,
+    WHOLE_FILES,
     TillLines,
     header_names,
     is_valid_record,
     laid_out,
+    numbered_lines,
+    portable_name,
+    rejected_lines,
 )
 from tillwise.thresholds import DEFAULTS, Thresholds
-from tillwise.workspace import scratch_path
+from tillwise.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +45,8 @@ def csv_clean_to_facts(
     """
     lines = _read_lines(spark, source, raw_folder)
     folder = output_folder(spark, target)
-    FolderTable(spark, f"{folder}/invalid").replace(lines.invalid)
-
-    cleaned = facts(purchases(complete_rows(lines.valid)))
-    processed = FolderTable(spark, f"{folder}/processed", CSV, cleaned.schema)
-    processed.replace(cleaned)
-    return processed.read()
+    export(lines.invalid, f"{folder}/invalid", PARQUET)
+    return export(facts(purchases(complete_rows(lines.valid))), f"{folder}/processed", CSV)
 
 
 def csv_rule_mining(
@@ -64,17 +65,32 @@ def csv_rule_mining(
     return table.read()
 
 
-def csv_header_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Check each archived till file before loading: its column names and its valid lines."""
+def csv_reject_report(
+    spark: SparkSession, source: Source, target: Target | None = None, raw_folder: str | None = None
+) -> DataFrame:
+    """List every line of the raw till files that cannot be loaded, with its place and the reason.
+
+    The files are only read. The list replaces the target, and is returned as read back.
+    """
+    lines = numbered_lines(spark, raw_folder) if raw_folder else _restored_lines(spark, source)
+    report = open_table(spark, target)
+    report.replace(rejected_lines(lines))
+    return report.read()
+
+
+def csv_header_check(
+    spark: SparkSession, source: Source, raw_folder: str | None = None
+) -> DataFrame:
+    """Check each till file before loading: its column names and its valid lines."""
+    if raw_folder:
+        lines = numbered_lines(spark, raw_folder)
+    else:
+        lines = read_table(spark, source, "till_exports")
     is_header = F.col("line_no") == 1
-    files = (
-        read_table(spark, source, "till_exports")
-        .groupBy("file_name")
-        .agg(
-            header_names(F.max(F.when(is_header, F.col("line_text")))).alias("column_names"),
-            F.count_if(~is_header & is_valid_record(F.col("line_text"))).alias("valid_lines"),
-            F.count_if(~is_header).alias("lines"),
-        )
+    files = lines.groupBy("file_name").agg(
+        header_names(F.max(F.when(is_header, F.col("line_text")))).alias("column_names"),
+        F.count_if(~is_header & is_valid_record(F.col("line_text"))).alias("valid_lines"),
+        F.count_if(~is_header).alias("lines"),
     )
     return files.select(
         "file_name",
@@ -91,3 +107,16 @@ def _read_lines(spark: SparkSession, source: Source, raw_folder: str | None) ->
         restored.replace(laid_out(read_table(spark, source, "till_exports")))
         (raw_folder,) = restored.locations()
     return TillLines.read(spark, raw_folder)
+
+
+def _restored_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Restore each archived file whole, and number the lines that are read back from it."""
+    archive = read_table(spark, source, "till_exports").withColumnRenamed("file_name", "original")
+    named = archive.withColumn("file_name", portable_name(F.col("original")))
+    in_order = named.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    restored = FolderTable(spark, scratch_path(spark, "raw"), WHOLE_FILES)
+    restored.replace(in_order.select("file_name", "line_text"))
+    folder_name = F.regexp_extract("file_name", "=([^/]*)", 1)
+    lines = numbered_lines(spark, *restored.locations()).withColumn("file_name", folder_name)
+    names = materialize(named.select("file_name", "original").distinct())
+    return lines.join(names, "file_name").selectExpr("original AS file_name", "line_no", "line_text")
