@@ -32,12 +32,11 @@ def interleaved_shards(
         F.xxhash64(F.lit(seed), *identity).alias("draw"),
         F.monotonically_increasing_id().alias("tie"),
     )
-    shuffled = number_rows(stored(drawn), ["stratum", "draw", "tie"], "number")
-    strata = per_key(shuffled, "stratum", first=F.min("number"), size=F.count("*"))
-    # Each stratum starts at a phase of its own, or all the tiny ones would meet in the middle.
-    phase = (F.pmod("stratum", F.lit(1 << 30)) + 0.5) / (1 << 30)
-    fraction = (F.col("number") - F.col("first") + phase) / F.col("size")
-    spaced = shuffled.join(strata, "stratum").select("row", "number", fraction.alias("fraction"))
+    shuffled = _ranked(stored(drawn), "stratum", "draw", "tie")
+    # Strata of one size take turns, or all the tiny ones would meet in the middle of the line.
+    sizes = shuffled.where("rank = 0").selectExpr("stratum", "size AS rows")
+    phases = _ranked(stored(sizes), "rows", "stratum").selectExpr("stratum", "(rank + 0.5D) / size phase")
+    spaced = shuffled.join(phases, "stratum").selectExpr("row", "number", "(rank + phase) / size fraction")
     line = number_rows(spaced, ["fraction", "number"], "position")
 
     count = max(line.count(), 1)
@@ -50,3 +49,10 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write a new Parquet folder with a subfolder per shard. Files by name are in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _ranked(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Rows with their ``rank`` from 0 in their group and its ``size``, however large that is."""
+    numbered = number_rows(rows, [group, *order], "number")
+    groups = per_key(numbered, group, first=F.min("number"), size=F.count("*"))
+    return numbered.join(groups, group).withColumn("rank", F.col("number") - F.col("first"))
