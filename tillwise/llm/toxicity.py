@@ -28,16 +28,17 @@ class PositiveUnlabelled:
 
     It sees at most ``max_toxic`` confirmed and ``max_unlabelled`` other texts, the distinct ones
     with the least seeded hashes. Its features are the ``max_features`` words and stems that are
-    most clearly commoner in the first sample, each by ``min_evidence`` nats at least.
+    most clearly commoner in the first sample, each by ``min_evidence`` nats at least, and whose
+    texts are by the prior more likely toxic than not.
     """
 
     max_toxic: int = 8_000
     max_unlabelled: int = 24_000
     max_features: int = 2_048
     min_evidence: float = 4.0
-    sparsity: float = 0.03
-    steps: int = 400
-    learning_rate: float = 0.2
+    sparsity: float = 0.02
+    steps: int = 300
+    learning_rate: float = 0.3
     seed: int = 0
 
 
@@ -77,19 +78,21 @@ def train_toxicity_model(
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log(prior / (1 - prior)))
-    features = _select_features(sample, sizes[True], sizes[False], settings)
+    features = _select_features(sample, sizes[True], sizes[False], prior, settings)
     rows = map_batches(sample, partial(_vectorise, features), "toxic boolean, present binary")
     table = rows.toArrow().sort_by([("toxic", "ascending"), ("present", "ascending")])
     present = Ragged.from_binary(table["present"], np.int32)
-    return ToxicityModel(features, *minimise_risk(present, *numpy_columns(table, "toxic"), prior, settings))
+    weights, bias = minimise_risk(present, *numpy_columns(table, "toxic"), prior, settings)
+    return ToxicityModel(features, weights, bias)
 
 
 def minimise_risk(
     present: Ragged, confirmed: np.ndarray, prior: float, settings: PositiveUnlabelled
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under logistic loss, by Adam.
+    """The weights and bias that minimise the non-negative risk under sigmoid loss, by Adam.
 
-    Weights are kept non-negative and sparse, so that no amount of harmless text can hide an insult.
+    While the estimated risk on clean text is negative, which only overfitting can cause, a step
+    raises it instead. Weights are sparse and non-negative, so harmless text cannot hide an insult.
     """
     owners, count = present.owners, len(confirmed)
     toxic_share = confirmed * prior / confirmed.sum()
@@ -98,11 +101,9 @@ def minimise_risk(
     parameters, momentum, scale = np.zeros((3, settings.max_features + 1))
     parameters[-1] = np.log(prior / (1 - prior))
     for step in range(settings.steps):
-        margins = np.bincount(owners, parameters[present.values], count) + parameters[-1]
-        scores = _sigmoid(margins)
-        slopes = toxic_share * (scores - 1)
-        if clean_share @ np.logaddexp(0, margins) > 0:
-            slopes += clean_share * scores
+        scores = _sigmoid(np.bincount(owners, parameters[present.values], count) + parameters[-1])
+        shares = clean_share - toxic_share if clean_share @ scores > 0 else -clean_share
+        slopes = shares * scores * (1 - scores)
         by_feature = np.bincount(present.values, slopes[owners], settings.max_features) + penalty
         gradient = np.append(by_feature, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
@@ -122,7 +123,7 @@ def _sample(documents: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def _select_features(
-    sample: DataFrame, toxic: int, unlabelled: int, settings: PositiveUnlabelled
+    sample: DataFrame, toxic: int, unlabelled: int, prior: float, settings: PositiveUnlabelled
 ) -> np.ndarray:
     """Ranks features by the log-likelihood ratio of two rates of occurrence against one."""
     counts = map_batches(sample, _count_features, "feature long, hits long, others long")
@@ -133,6 +134,7 @@ def _select_features(
         others * F.log(others / unlabelled / rate), F.lit(0.0)
     )
     telling = counts.where((hits / toxic > rate) & (evidence >= settings.min_evidence))
+    telling = telling.where(2 * prior * hits / toxic >= others / unlabelled)
     best = telling.orderBy(evidence.desc(), "feature").limit(settings.max_features)
     return np.array([row.feature for row in best.collect()], np.int64)
 
@@ -142,8 +144,8 @@ def _count_features(batch: pa.RecordBatch) -> Iterator[Columns]:
         texts = batch["text"].filter(pc.equal(batch["toxic"], toxic))
         parts = [_features(texts[rows]).distinct().values for rows in text_portions(texts)]
         counted = pc.value_counts(pa.chunked_array(parts, pa.int64()))
-        counts = counted.field("counts").to_numpy()
-        yield {"feature": counted.field("values"), "hits": counts * toxic, "others": counts * (not toxic)}
+        features, counts = (field.to_numpy() for field in counted.flatten())
+        yield {"feature": features, "hits": counts * toxic, "others": counts * (not toxic)}
 
 
 def _vectorise(features: np.ndarray, batch: pa.RecordBatch) -> Iterator[Columns]:
