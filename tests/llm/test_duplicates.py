@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
+from tillwise.llm import minhash
 from tillwise.llm.components import connected_components
 from tillwise.llm.embedding_dedup import EmbeddingIndex, embedding_duplicates
 from tillwise.llm.minhash import MinHash, near_duplicates
@@ -19,12 +20,14 @@ def test_stars_find_the_components_of_chains_and_hubs(spark):
     nodes = random.Random(0).sample(range(400), 400)
     links = [*zip(nodes[:150], nodes[1:151]), *((nodes[200], node) for node in nodes[200:330])]
     links += [*zip(nodes[340:400:2], nodes[341:400:2]), links[0]]
-    found = dict(connected_components(spark.createDataFrame(links, "left long, right long")).collect())
+    graph = spark.createDataFrame(links, "left long, right long")
+    found = dict(connected_components(graph).collect())
     assert [found.get(node, node) for node in range(400)] == brute_force.components(400, links)
 
 
 @pytest.mark.parametrize(
-    "settings", [MinHash(), MinHash(shingle_words=4, tile_documents=5, tile_shingles=400)]
+    "settings",
+    [MinHash(), MinHash(shingle_words=4, tile_documents=5, tile_shingles=400, crowd_tiles=2)],
 )
 def test_near_duplicates_equal_all_pairs(spark, settings):
     draw = random.Random(1)
@@ -43,8 +46,23 @@ def test_near_duplicates_equal_all_pairs(spark, settings):
     ]
 
 
+def test_crowds_of_copies_and_of_boilerplate_are_not_paired_up(spark, monkeypatch):
+    draw = random.Random(2)
+    original, boilerplate = prose(draw, 130), prose(draw, 70)
+    texts = [f"{boilerplate} {prose(draw, 30, 'xb')}" for _ in range(3000)]
+    texts += [*(edited(draw, original, 2) for _ in range(3000)), original]
+    seats, links = [], minhash._links
+    monkeypatch.setattr(
+        minhash, "_links", lambda *given: seats.append(given[0].count()) or links(*given)
+    )
+    found = near_duplicates(documents(spark, texts), MinHash(tile_documents=16, crowd_tiles=1))
+    assert by_id(found, "component_id", key="row.doc_id") == [*range(3000), *[3000] * 3001]
+    assert sum(seats) < 5 * len(texts)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
-    texts = [" ".join(f"{stem}{at}" for at in range(count)) for stem, count in zip("aabb", (54, 44, 54, 43))]
+    sizes = zip("aabb", (54, 44, 54, 43))
+    texts = [" ".join(f"{stem}{at}" for at in range(count)) for stem, count in sizes]
     found = near_duplicates(documents(spark, texts))
     assert by_id(found, "component_id", key="row.doc_id") == [0, 0, 2, 3]
 

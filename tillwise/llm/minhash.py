@@ -1,9 +1,10 @@
 """Near-duplicate documents by MinHash (Broder, 1997) with banding, confirmed on whole sets.
 
 Only components are wanted, so a bucket's pairs are never listed. Its members are first held
-against its least member, which settles a group of copies of any size in linear work. Whoever is
-then still outside the bucket's main component is held against all other members, tile by tile.
-No link between two components is therefore left untried.
+against its most central member, which settles a group of copies of any size in linear work. A
+crowd that merely shares boilerplate is thinned by an exact count of each member's own shingles.
+Whoever is then still outside the bucket's main component is held against all other members, tile
+by tile. No link between two components is therefore left untried.
 """
 
 import math
@@ -29,6 +30,7 @@ from tillwise.llm.frames import (
     placed,
     split_groups,
     stored,
+    total,
 )
 from tillwise.llm.recurrence import recurring
 from tillwise.llm.texts import shingles, spaced_words, text_portions
@@ -40,6 +42,7 @@ class MinHash:
 
     The default bands miss a pair at similarity 0.8 three times in a million. One side of a tile
     holds about ``tile_documents`` documents, or fewer if they have over ``tile_shingles`` in all.
+    A bucket whose outsiders would fill more than ``crowd_tiles`` such sides is a crowd.
     """
 
     shingle_words: int = 5
@@ -49,6 +52,7 @@ class MinHash:
     seed: int = 0
     tile_documents: int = 256
     tile_shingles: int = 500_000
+    crowd_tiles: int = 8
 
     @property
     def hashes(self) -> int:
@@ -91,9 +95,17 @@ class MinHash:
             "key": keys.ravel(),
             "band": np.tile(np.arange(self.bands), len(batch)),
             "place": places.repeat(self.bands),
-            "load": np.maximum(sizes, self.tile_shingles // self.tile_documents).repeat(self.bands),
+            "n_shingles": sizes.repeat(self.bands),
         }
 
+    def postings(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """Every shingle of every document, as its ``key``."""
+        for rows in text_portions(batch["text"]):
+            sets = self.sets(batch["text"][rows])
+            places, labels = numpy_columns(batch[rows], "place", "component")
+            owners = sets.owners
+            yield {"key": sets.values, "place": places[owners], "component": labels[owners]}
+
     def screen(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """The seats of each tile that are in a pair with agreeing signatures, and who with.
 
@@ -107,7 +119,8 @@ class MinHash:
             theirs = signatures[members]
             for seat in seats[asks[seats]]:
                 equal = theirs == signatures[seat]
-                close = (equal.sum(axis=1) >= self.min_agreement) & (labels[members] != labels[seat])
+                close = equal.sum(axis=1) >= self.min_agreement
+                close &= labels[members] != labels[seat]
                 by_band = equal[close].reshape(-1, self.bands, self.band_rows)
                 found = members[close][~by_band[:, : bands[seat]].all(axis=2).any(axis=1)]
                 partners[seat], needed[seat], needed[found] = places[found], len(found), True
@@ -164,15 +177,15 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
     firsts = per_key(signed, "digest", first=F.min("place"))
     classes = stored(signed.join(firsts, "digest").select("place", "n_shingles", "first"))
     distinct = signed.join(classes.where("place = first"), "place", "left_semi")
-    schema = "key long, band short, place long, load int"
+    distinct = distinct.sortWithinPartitions("place")
+    schema = "key long, band short, place long, n_shingles int"
     buckets = stored(recurring(distinct, settings.band, schema, classes.count() * settings.bands))
 
     def components(seats: DataFrame) -> DataFrame:
         return connected_components(_links(seats, signed, texts, settings))
 
     stars = components(_star_seats(buckets, settings))
-    members = stored(with_component(buckets, stars))
-    merged = components(_outsider_seats(members, settings))
+    merged = components(_outsider_seats(with_component(buckets, stars), texts, settings))
     starred = with_component(classes, stars, "first").withColumnRenamed("component", "star")
     labels = with_component(starred, merged, "star")
     names = rows.select(F.col("place").alias("component"), F.col("row.doc_id").alias("name"))
@@ -186,33 +199,59 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
 
 
 def _star_seats(buckets: DataFrame, settings: MinHash) -> DataFrame:
-    """Tiles in which the least member of any bucket asks about the other members."""
-    pivots = per_key(buckets, "key", pivot=F.min("place"))
+    """Tiles in which the member of a bucket that has most bucket mates asks about the others."""
+    mates = buckets.join(per_key(buckets, "key", size=F.count("*")), "key")
+    weighed = buckets.join(mates.groupBy("place").agg(F.sum("size").alias("mates")), "place")
+    pivots = per_key(weighed, "key", pivot=F.min(F.struct(-F.col("mates"), "place"))["place"])
     spokes = buckets.join(pivots, "key").where("place != pivot")
-    spokes = stored(spokes.select(F.col("pivot").alias("key"), "place", "load").distinct())
-    sizes = per_key(spokes, "key", across=_blocks(F.sum("load"), settings))
+    spokes = stored(spokes.selectExpr("pivot AS key", "place", "n_shingles").distinct())
+    sizes = per_key(spokes, "key", across=F.ceil(_load(settings) / settings.tile_shingles))
     hubs = sizes.withColumns({"place": F.col("key"), "asks": F.lit(True)})
-    members = spokes.drop("load").join(sizes, "key").withColumn("asks", F.lit(False))
+    members = spokes.drop("n_shingles").join(sizes, "key").withColumn("asks", F.lit(False))
     alone = {"component": F.col("place"), "band": F.lit(0), "down": F.lit(1)}
     return _seated(hubs.unionByName(members).withColumns(alone))
 
 
-def _outsider_seats(members: DataFrame, settings: MinHash) -> DataFrame:
+def _outsider_seats(members: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """Tiles in which those outside a bucket's largest component ask about all its members."""
-    parts = members.groupBy("key", "component").agg(F.sum("load").alias("load"))
-    unsettled = per_key(
+    unsettled = _unsettled(members, settings)
+    is_crowd = F.col("down") > settings.crowd_tiles
+    crowds = unsettled.where(is_crowd).select(*members.columns)
+    if not crowds.isEmpty():
+        thinned = crowds.join(_could_link(crowds, texts, settings), "place", "left_semi")
+        unsettled = unsettled.where(~is_crowd).unionByName(_unsettled(thinned, settings))
+    roles = F.expr("explode(IF(component = main, array(false), array(false, true)))")
+    return _seated(unsettled.withColumn("asks", roles))
+
+
+def _unsettled(members: DataFrame, settings: MinHash) -> DataFrame:
+    """The members of the buckets with several components, with the ``main`` one and a grid."""
+    parts = members.groupBy("key", "component").agg(_load(settings).alias("load"))
+    grids = per_key(
         parts,
         "key",
         main=F.max(F.struct("load", "component"))["component"],
-        down=_blocks(F.sum("load") - F.max("load"), settings),
-        across=_blocks(F.sum("load"), settings),
-    ).where("down > 0")
-    roles = F.expr("explode(IF(component = main, array(false), array(false, true)))")
-    return _seated(members.join(unsettled, "key").withColumn("asks", roles))
+        down=F.ceil((F.sum("load") - F.max("load")) / settings.tile_shingles),
+        across=F.ceil(F.sum("load") / settings.tile_shingles),
+    )
+    return stored(members.join(grids.where("down > 0"), "key"))
+
+
+def _could_link(crowds: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """The members of which other components in the crowds have enough shingles between them."""
+    members = crowds.select("place", "component", "n_shingles").distinct()
+    sources = texts.join(members, "place").sortWithinPartitions("place")
+    schema, expected = "key long, place long, component long", total(members, F.col("n_shingles"))
+    shared = stored(recurring(sources, settings.postings, schema, expected))
+    foreign = per_key(shared, "key", is_foreign=F.min("component") < F.max("component"))
+    counts = shared.join(foreign.where("is_foreign"), "key").groupBy("place").count()
+    has_enough = f"100 * count >= {settings.min_percent}L * n_shingles"
+    return members.join(counts, "place").where(has_enough)
 
 
-def _blocks(load: Column, settings: MinHash) -> Column:
-    return F.ceil(load / settings.tile_shingles)
+def _load(settings: MinHash) -> Column:
+    """The shingles of a group, counting a short document as its full share of a tile."""
+    return F.sum(F.greatest("n_shingles", F.lit(settings.tile_shingles // settings.tile_documents)))
 
 
 def _seated(rows: DataFrame) -> DataFrame:

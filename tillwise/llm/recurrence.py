@@ -26,7 +26,8 @@ def recurring(frame: DataFrame, records: Step, schema: str, expected: int) -> Da
     ``records`` makes numpy columns of a batch of ``frame``. ``schema`` lists them, all integers,
     and ``expected`` is about how many records there will be, which sets the number of buckets.
     A key that repeats within one load is known to recur. One of its records goes to the key's
-    bucket as a witness and the others go anywhere, so a hot key weighs on no bucket.
+    bucket as a witness and the others go anywhere, so a hot key weighs on no bucket. A task that
+    runs again must deal alike, so ``frame`` has to be a scan or sorted within its partitions.
     """
     types = {name: _NUMPY_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
