@@ -59,7 +59,7 @@ def test_whole_texts_decide_the_language(spark, max_grams):
     model = train_language_model(training, max_grams=max_grams)
     late_majority = f"{prose(draw, 3000, 'xa')} {prose(draw, 300, 'xb') * 1000}"
     asked = documents(spark, [late_majority, prose(draw, 3, "xc"), None, "", "12 !? 😀", "Привет"])
-    judged = asked.select("doc_id", model.identify("text").alias("a"), model.accepts("text").alias("b"))
+    judged = asked.withColumns({"a": model.identify("text"), "b": model.accepts("text")})
     found = by_id(judged, "a.language", "a.score", "b")
     assert list(model.trees) == [*SYLLABLES]
     assert found[:5] == [("xb", 1, True), ("xc", pytest.approx(1), True), *[("und", 0, False)] * 3]
@@ -74,7 +74,8 @@ def test_tied_languages_share_the_score(spark):
 
 def test_held_out_languages_are_recognised(spark, larger_shop):
     truth = queries.read_table(spark, larger_shop, "documents")
-    held_out = queries.document_languages(spark, larger_shop).where("held_out").join(truth, "doc_id")
+    held_out = truth.join(queries.document_languages(spark, larger_shop), "doc_id")
+    held_out = held_out.where("held_out")
     assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.98
 
 
@@ -97,7 +98,8 @@ def test_toxicity_is_learned_without_a_clean_example(spark):
 def test_without_toxic_examples_every_text_gets_the_prior(spark):
     texts = documents(spark, ["some text", None])
     model = train_toxicity_model(texts.limit(0), texts, 0.2)
-    assert by_id(texts.withColumn("score", model.score("text")), "score") == pytest.approx([0.2] * 2)
+    scored = texts.withColumn("score", model.score("text"))
+    assert by_id(scored, "score") == pytest.approx([0.2, 0.2])
 
 
 def test_held_out_toxic_documents_are_found(spark, larger_shop):

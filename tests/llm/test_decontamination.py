@@ -12,12 +12,14 @@ from tillwise.llm.decontamination import HammingIndex, SimHash, find_contaminati
 
 
 def _best_similarity(text: str | None, item: str | None) -> float:
-    ours, theirs = (re.findall(r"[^\s!-/:-@\[-`{-~]+", (t or "").lower(), re.A) for t in (text, item))
+    word = re.compile(r"[^\s!-/:-@\[-`{-~]+", re.ASCII)
+    ours, theirs = (word.findall((side or "").lower()) for side in (text, item))
     width = min(len(theirs), 5)
 
     def weighed(words: list[str]) -> Counter:
         runs = (tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)))
-        return Counter({run: count * len("".join(run).encode()) for run, count in Counter(runs).items()})
+        counted = Counter(runs).items()
+        return Counter({run: count * len("".join(run).encode()) for run, count in counted})
 
     wanted = weighed(theirs)
     starts = range(max(len(ours) - len(theirs) + 1, 1))

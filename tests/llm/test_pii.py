@@ -18,7 +18,8 @@ def _discovered(found) -> set[str]:
 
 def test_proven_spans_equal_plain_patterns(spark):
     draw = random.Random(0)
-    parts = ["4111 1111 1111 1111", "10.0.0.1", "0255.1", ".256", "+1 (555) 010-9999", "a@b.example"]
+    parts = ["4111 1111 1111 1111", "+1 (555) 010-9999", "a@b.example"]
+    parts += ["10.0.0.1", "0255.1", ".256"]
     parts += [*"0123.-+ @_%(é😀\n\x01x", " and "]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(600)] + ODD_TEXTS
     found = find_personal_data(documents(spark, texts), rounds=0)
@@ -35,7 +36,8 @@ def test_very_long_runs_take_neither_the_stack_nor_long(spark):
 def test_contexts_of_seeds_reveal_identifiers_round_by_round(spark):
     handles = [f"KX-{number}00771" for number in range(6)]
     texts = [f"You can reach me via user{number}@mail.example today" for number in range(30)]
-    texts += [f"{lead} {handle}." for handle in handles for lead in ("Reach me via", "Badge holder")]
+    leads = ("Reach me via", "Badge holder")
+    texts += [f"{lead} {handle}." for handle in handles for lead in leads]
     texts += ["Badge holder ZZ9_plural", "so ZZ9_plural said", *["reach me via v2"] * 3]
     texts += [f"Fixed in release 2024.{number}.1" for number in range(20)]
     texts += ["Fixed in release 10.0.0.1"] * 200

@@ -12,7 +12,13 @@ from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose
 from tillwise.llm import queries
 
 SCHEMAS = {
-    "documents": {"doc_id": "int64", "text": "str", "lang": "str", "source": "str", "n_chars": "int64"},
+    "documents": {
+        "doc_id": "int64",
+        "text": "str",
+        "lang": "str",
+        "source": "str",
+        "n_chars": "int64",
+    },
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"},
     "labels": {"doc_id": "int64", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "str"},
@@ -73,7 +79,8 @@ def test_every_awkward_row_is_answered_once(spark, awkward_corpus, query):
 
 
 @pytest.mark.parametrize(
-    ("stage", "kept"), [("language_id", 8), ("near_dedup", 14), ("decontamination", 14), ("pii", 15)]
+    ("stage", "kept"),
+    [("language_id", 8), ("near_dedup", 14), ("decontamination", 14), ("pii", 15)],
 )
 def test_stages_keep_the_columns_of_awkward_documents(spark, awkward_corpus, stage, kept):
     docs = queries.read_table(spark, awkward_corpus, "documents")

@@ -37,7 +37,8 @@ def _repetitive_texts() -> list:
     original, passage, line = prose(draw, 300), prose(draw, 70, "xb"), prose(draw, 25, "xc")
     texts = [edited(draw, original, draw.randint(0, 6)) for _ in range(12)]
     for shared in (passage, line) * 15:
-        texts.append(f"{prose(draw, draw.randint(0, 40))} {shared} {prose(draw, draw.randint(0, 40))}")
+        before, after = (prose(draw, draw.randint(0, 40)) for _ in range(2))
+        texts.append(f"{before} {shared} {after}")
     texts += [*texts[-6:], *ODD_TEXTS, "a" * 700, "a" * 100, "ab " * 200, f"{prose(draw, 20)} " * 6]
     texts += [prose(draw, 150) for _ in range(10)]
     draw.shuffle(texts)

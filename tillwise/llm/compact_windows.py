@@ -51,11 +51,11 @@ def numbered(tokens: Ragged, width: int) -> Ragged:
 
 
 def sliding_overlap(ours: Ragged, theirs: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
-    """For rows of equal length, the sizes of intersection and union of each two aligned stretches."""
+    """For rows of equal length, the sizes of intersection and union of all aligned stretches."""
     both = np.column_stack([ours.values, theirs.values]).ravel()
     union = _distinct_counts(both, ours, width)
-    common = _distinct_counts(ours.values, ours, width) + _distinct_counts(theirs.values, ours, width)
-    return Ragged(common - union, offsets_of(ours.lengths - width + 1)), union
+    apart = sum(_distinct_counts(side.values, side, width) for side in (ours, theirs))
+    return Ragged(apart - union, offsets_of(ours.lengths - width + 1)), union
 
 
 def _distinct_counts(values: np.ndarray, layout: Ragged, width: int) -> np.ndarray:
@@ -67,7 +67,8 @@ def _distinct_counts(values: np.ndarray, layout: Ragged, width: int) -> np.ndarr
     firsts, ends = np.maximum(order[later] // each - width + 1, 0), order[later - 1] // each + 1
     size, close = len(layout.values) + 1, firsts < ends
     changes = np.bincount(firsts[close], minlength=size) - np.bincount(ends[close], minlength=size)
-    return each * width - np.cumsum(changes)[ranges(layout.offsets[:-1], layout.lengths - width + 1)]
+    starts = ranges(layout.offsets[:-1], layout.lengths - width + 1)
+    return each * width - np.cumsum(changes)[starts]
 
 
 def _occurrences(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import LANE, Ragged, covered, group_numbers, mix, offsets_of, ranges
+from tillwise.llm.arrays import (
+    LANE,
+    Ragged,
+    covered,
+    group_numbers,
+    mix,
+    offsets_of,
+    portions,
+    ranges,
+)
 from tillwise.llm.frames import Columns, map_batches, placed, stored
 from tillwise.llm.texts import Words, bare_words, shingles, text_portions
 from tillwise.operators.ranking import running_total
@@ -27,6 +36,7 @@ FINGERPRINT_BITS = 128
 
 _BLOCKS = FINGERPRINT_BITS // 16
 _WINDOWS_AT_ONCE = 64
+_VOTES_AT_ONCE = 20_000
 _PARTS = 1_000_000
 _MATCH = "place long, item_id long, similarity double"
 
@@ -43,7 +53,7 @@ class SimHash:
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 31
-    index_bytes: int = 8_000_000
+    index_bytes: int = 4_000_000
 
 
 class WeightedShingles(NamedTuple):
@@ -62,7 +72,7 @@ class WeightedShingles(NamedTuple):
         return cls(hashes, sizes[ends] - sizes[firsts])
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The SimHash of each stretch, as 16-bit blocks: a weighted vote of its shingles per bit."""
+        """The SimHash of each stretch in 16-bit blocks: per bit, its shingles' weighted vote."""
         firsts, lasts = covered(starts, ends)
         used = ranges(firsts, lasts - firsts)
         hashes = self.hashes.values[used]
@@ -125,7 +135,13 @@ class _ItemIndex:
         self.ids, self.width, self.threshold = ids, width, settings.min_similarity
         self.items = items = WeightedShingles.of(bare_words(texts), width)
         bounds, sizes = items.hashes.offsets, items.hashes.lengths
-        self.near = HammingIndex(items.fingerprints(bounds[:-1], bounds[1:]), sizes, settings.radius)
+        fingerprints = np.concatenate(
+            [
+                items.fingerprints(bounds[:-1][some], bounds[1:][some])
+                for some in portions(sizes, _VOTES_AT_ONCE)
+            ]
+        )
+        self.near = HammingIndex(fingerprints, sizes, settings.radius)
         # For each shingle and item size, the largest part of any such item's weight that it makes.
         totals = Ragged(items.weights, bounds).sums().repeat(sizes)
         numbers, samples = group_numbers(items.hashes.values, sizes.repeat(sizes))
@@ -165,7 +181,8 @@ class _ItemIndex:
     ) -> np.ndarray:
         """Weighted Jaccard similarity: summed minima over summed maxima of the shingle weights."""
         sizes = self.items.hashes.lengths[items]
-        ours, theirs = ranges(starts, ends - starts), ranges(self.items.hashes.offsets[items], sizes)
+        ours = ranges(starts, ends - starts)
+        theirs = ranges(self.items.hashes.offsets[items], sizes)
         pairs = np.tile(np.arange(len(items)), 2).repeat(np.concatenate([ends - starts, sizes]))
         hashes = np.concatenate([texts.hashes.values[ours], self.items.hashes.values[theirs]])
         weights = np.concatenate([texts.weights[ours], -self.items.weights[theirs]])

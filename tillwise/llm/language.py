@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import Ragged
 from tillwise.llm.frames import Columns, map_batches, numpy_columns, per_key, stored, text_function
 from tillwise.llm.texts import eight_bytes
+from tillwise.operators.ranking import number_rows
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -150,8 +151,9 @@ def train_language_model(
     counts = stored(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     if counts.count() > max_grams:
         weighed = counts.join(per_key(counts, "lang", size=F.sum("count")), "lang")
-        counts = weighed.orderBy(F.expr("size / count"), "lang", "gram").limit(max_grams)
-    leaves = counts.toArrow()
+        ranked = number_rows(weighed, [F.expr("size / count"), "lang", "gram"], "rank")
+        counts = ranked.where(F.col("rank") <= max_grams)
+    leaves = counts.select("lang", "gram", "count").toArrow()
     trees = {}
     for name in sorted(leaves["lang"].unique().to_pylist()):
         own = leaves.filter(pc.equal(leaves["lang"], name))

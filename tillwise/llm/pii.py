@@ -153,7 +153,8 @@ def _pattern_edges(mentions: DataFrame) -> DataFrame:
         F.concat(far, F.lit(" "), near, F.lit(" _")),
         F.concat(near, F.lit(" _ "), F.get(after, 0)),
     )
-    return stored(mentions.select(F.explode(patterns).alias("pattern"), "value").dropna().distinct())
+    edges = mentions.select(F.explode(patterns).alias("pattern"), "value")
+    return stored(edges.dropna().distinct())
 
 
 def _bootstrap(

@@ -35,8 +35,9 @@ def interleaved_shards(
     shuffled = _ranked(stored(drawn), "stratum", "draw", "tie")
     # Strata of one size take turns, or all the tiny ones would meet in the middle of the line.
     sizes = shuffled.where("rank = 0").selectExpr("stratum", "size AS rows")
-    phases = _ranked(stored(sizes), "rows", "stratum").selectExpr("stratum", "(rank + 0.5D) / size phase")
-    spaced = shuffled.join(phases, "stratum").selectExpr("row", "number", "(rank + phase) / size fraction")
+    turns = _ranked(stored(sizes), "rows", "stratum")
+    phased = shuffled.join(turns.selectExpr("stratum", "(rank + 0.5D) / size AS phase"), "stratum")
+    spaced = phased.selectExpr("row", "number", "(rank + phase) / size AS fraction")
     line = number_rows(spaced, ["fraction", "number"], "position")
 
     count = max(line.count(), 1)
