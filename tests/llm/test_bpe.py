@@ -2,23 +2,38 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tillwise.llm.bpe import encode_documents
+from tillwise.llm.pretokens import WordSplitter
 from tillwise.llm.queries import read_vocabulary
 
+# The split pattern as it is published with the vocabulary.
+PUBLIC_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def test_words_are_the_matches_of_the_pattern():
+    draw = random.Random(1)
+    characters = [*"'''   stmdSx1!\n\t\x1c\x85\xa0\u2028\u200b\u0301é中😀½", "re", "ve", "ll", "l"]
+    texts = ["".join(draw.choices(characters, k=draw.randint(0, 9))) for _ in range(30_000)]
+    found = WordSplitter().split(pa.array([*texts, None])).to_pylist()
+    assert found == [*(regex.findall(PUBLIC_PATTERN, text) for text in texts), []]
+
 
 @pytest.mark.parametrize("lexicon_bytes", [0, 300, 6_000_000])
 def test_ids_equal_tiktoken_and_round_trip(spark, lexicon_bytes):
     draw, vocabulary = random.Random(0), read_vocabulary()
     characters = "aaeeinsst'''  \n\n\t\r.=-0123é中😀\x1c\x85  ́½"
     texts = [*ODD_TEXTS, "It's 1234567 o'clock, we'll  see\n\n 'd 'S", "a" * 30_001, "ab" * 9_000]
-    texts += ["=" * 777, " " * 500 + "x", prose(draw, 4000, "xb"), prose(draw, 300).replace(" ", "")]
+    texts += ["=" * 777, " " * 500 + "x", prose(draw, 4000, "xb")]
+    texts.append(prose(draw, 300).replace(" ", ""))
     texts += ["".join(draw.choices(characters, k=200)) for _ in range(60)]
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    public = tiktoken.Encoding("", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    public = tiktoken.Encoding("", pat_str=PUBLIC_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = encode_documents(documents(spark, texts), vocabulary, lexicon_bytes)
     found = by_id(encoded.withColumn("decoded", vocabulary.decode("ids")), "ids", "decoded")
     assert found == [(public.encode_ordinary(text or ""), (text or "").encode()) for text in texts]

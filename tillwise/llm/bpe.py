@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,16 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import Ragged, group_numbers, offsets_of, portions
+from tillwise.llm.arrays import Ragged, group_numbers
 from tillwise.llm.frames import Columns, map_batches, stored
+from tillwise.llm.pretokens import WordSplitter
+from tillwise.llm.texts import text_portions
 from tillwise.operators.ranking import running_total
 from tillwise.operators.shuffles import spread
 
-# How the public 50,000-token byte vocabularies cut a text into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _MAP_BUCKETS = 16_381
-_PORTION_WORDS = 1 << 20
+_SHORT_WORD = 32
+_PORTION_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -34,21 +35,16 @@ class BytePairVocabulary:
     """The bytes of each token, by rank. A token's rank is its id, and lower ranks merge first."""
 
     pieces: tuple[bytes, ...]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "BytePairVocabulary":
+    def from_rank_file(cls, path: str | Path) -> "BytePairVocabulary":
         """Read lines of a token in Base64 and its rank."""
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         pieces = tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1))
         if sum(len(piece) == 1 for piece in set(pieces)) < 256:
             raise ValueError(f"{path} lacks a token for some single byte")
-        return cls(pieces, pattern)
-
-    def split(self, text: Column | str) -> Column:
-        """The words of a text, by the JVM's Unicode tables. A null text has none."""
-        return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){self.pattern}"), 0)
+        return cls(pieces)
 
     def encode(self, words: Column | str) -> Column:
         """The array of ids for each word of an array."""
@@ -59,10 +55,11 @@ class BytePairVocabulary:
             characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
             return F.transform(characters, lambda byte: byte_ids[F.ascii(byte)])
 
-        return _let(
-            self._rank_map(ranks),
-            lambda rank_map: F.transform(words, lambda word: self._fold(rank_map, as_bytes(word))),
-        )
+        def encode_all(rank_map: Column) -> Column:
+            fold = partial(self._fold, rank_map)
+            return F.transform(words, lambda word: _let(as_bytes(word), fold))
+
+        return _let(self._rank_map(ranks), encode_all)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. An unknown id stands for none."""
@@ -76,31 +73,46 @@ class BytePairVocabulary:
         """From two ids to the rank of their merge. Spark scans a map, so there are many small."""
         buckets = [{} for _ in range(_MAP_BUCKETS)]
         for piece, rank in ranks.items():
-            for cut in range(1, len(piece)):
-                if piece[:cut] in ranks and piece[cut:] in ranks:
-                    pair = ranks[piece[:cut]] * len(self.pieces) + ranks[piece[cut:]]
-                    buckets[pair % _MAP_BUCKETS][pair] = rank
+            if halves := _last_merge(piece, ranks):
+                pair = halves[0] * len(self.pieces) + halves[1]
+                buckets[pair % _MAP_BUCKETS][pair] = rank
         return _literal(buckets, "array<map<string, int>>").cast("array<map<bigint, int>>")
 
     def _fold(self, rank_map: Column, byte_ids: Column) -> Column:
-        """Apply the lowest-ranked merge wherever it fits, again and again, until none does."""
+        """Apply the lowest-ranked merge, again and again, until none fits.
+
+        The state has the ``ids``, the ``ranks`` of merging each with the next, and the ``best``.
+        A null goes before the ids, so that each has a left neighbour.
+        """
 
         def rank(left: Column, right: Column) -> Column:
             pair = left.cast("long") * len(self.pieces) + right
             return rank_map[(pair % _MAP_BUCKETS).cast("int")][pair]
 
-        def state_of(ids: Column) -> Column:
-            return _let(
-                F.transform(ids, lambda token, at: rank(token, F.get(ids, at + 1))),
-                lambda ranks: F.struct(
-                    ids.alias("ids"), ranks.alias("ranks"), F.array_min(ranks).alias("best")
-                ),
+        def ranks_of(ids: Column) -> Column:
+            return F.transform(ids, lambda token, at: rank(token, F.get(ids, at + 1)))
+
+        def ranked(tokens: Column) -> Column:
+            return _let(F.array_prepend(tokens, None), lambda ids: _state(ids, ranks_of(ids)))
+
+        def merged_before(state: Column, gone: Column) -> Column:
+            """One merge, of the token at ``gone`` into the one before. Only two ranks change."""
+            ids, best = state["ids"], state["best"]
+            changed = F.array(rank(ids[gone - 2], best), rank(best, F.get(ids, gone + 1)))
+            return _state(
+                _spliced(ids, gone - 1, gone + 1, F.array(best)),
+                _spliced(state["ranks"], gone - 2, gone + 1, changed),
             )
 
         def step(state: Column, _: Column) -> Column:
-            return F.when(state["best"].isNull(), state).otherwise(_let(_merged(state), state_of))
+            first = F.array_position(state["ranks"], state["best"]).cast("int")
+            return (
+                F.when(state["best"].isNull(), state)
+                .when(F.size(state["ids"]) > _SHORT_WORD, ranked(_merged_everywhere(state)))
+                .otherwise(_let(first, partial(merged_before, state)))
+            )
 
-        return F.aggregate(byte_ids, _let(byte_ids, state_of), step, lambda state: state["ids"])
+        return F.array_compact(F.aggregate(byte_ids, ranked(byte_ids), step)["ids"])
 
 
 def encode_documents(
@@ -112,17 +124,18 @@ def encode_documents(
     words, up to ``lexicon_bytes`` in all, are encoded once and sent to every task. That bound
     changes the speed and never the result.
     """
-    words = vocabulary.split(F.col("text").cast("string"))
-    split = documents.select(F.col("doc_id").cast("long"), words.alias("words"))
-    counts = stored(split.select(F.explode("words").alias("word")).groupBy("word").count())
-    repeated = counts.where("count > 1").withColumn("size", F.octet_length("word"))
+    splitter = WordSplitter()
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    counts = map_batches(texts.select("text"), partial(_count, splitter), "word string, count long")
+    repeated = stored(counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
+    repeated = repeated.withColumn("size", F.octet_length("word"))
     ranked = running_total(repeated, [F.desc("count"), "word"], "size", "filled")
     common = spread(ranked.where(F.col("filled") <= lexicon_bytes).select("word"))
     lexicon = stored(common.withColumn("ids", vocabulary.encode(F.array("word"))[0])).toArrow()
 
     drafts = map_batches(
-        split,
-        partial(_look_up, lexicon["word"].combine_chunks(), lexicon["ids"].combine_chunks()),
+        texts,
+        partial(_look_up, splitter, *(column.combine_chunks() for column in lexicon.columns)),
         "doc_id long, runs array<array<int>>, gaps array<int>, rare array<string>",
     )
 
@@ -135,11 +148,18 @@ def encode_documents(
     return drafts.select("doc_id", _let(vocabulary.encode("rare"), filled_in).alias("ids"))
 
 
-def _look_up(common: pa.Array, common_ids: pa.Array, batch: pa.RecordBatch) -> Iterator[Columns]:
+def _count(splitter: WordSplitter, batch: pa.RecordBatch) -> Iterator[Columns]:
+    parts = [splitter.split(batch["text"][rows]).values for rows in text_portions(batch["text"])]
+    yield dict(zip(("word", "count"), pc.value_counts(pa.chunked_array(parts)).flatten()))
+
+
+def _look_up(
+    splitter: WordSplitter, common: pa.Array, common_ids: pa.Array, batch: pa.RecordBatch
+) -> Iterator[Columns]:
     """Each text as ``runs`` of known ids, its distinct ``rare`` words, and which fills each gap."""
-    for rows in portions(batch["words"].value_lengths().to_numpy() + 1, _PORTION_WORDS):
-        words = batch["words"][rows].flatten()
-        bounds = offsets_of(batch["words"][rows].value_lengths().to_numpy())
+    for rows in text_portions(batch["text"], _PORTION_BYTES):
+        listed = splitter.split(batch["text"][rows])
+        words, bounds = listed.values, listed.offsets.to_numpy()
         ids = common_ids.take(pc.index_in(words, common))
         gaps = np.flatnonzero(ids.is_null())
         gaps = Ragged(gaps, np.searchsorted(gaps, bounds))
@@ -156,15 +176,39 @@ def _look_up(common: pa.Array, common_ids: pa.Array, batch: pa.RecordBatch) -> I
         }
 
 
-def _merged(state: Column) -> Column:
-    """The ids after the best merge. Of two places that overlap, the left one is taken."""
-    fits = F.transform(state["ranks"], lambda rank: F.when(rank == state["best"], "m").otherwise("."))
+def _last_merge(piece: bytes, ranks: dict[bytes, int]) -> list[int] | None:
+    """The ids of the two tokens that merging a piece's own bytes ends with, if it gets that far."""
+    parts = [bytes([value]) for value in piece]
+    while len(parts) > 2:
+        merges = [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]
+        if not merges:
+            return None
+        at = min(merges)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[part] for part in parts] if len(parts) == 2 else None
+
+
+def _state(ids: Column, ranks: Column) -> Column:
+    def state(known: Column) -> Column:
+        return F.struct(ids.alias("ids"), known.alias("ranks"), F.array_min(known).alias("best"))
+
+    return _let(ranks, state)
+
+
+def _spliced(items: Column, start: Column, end: Column, new: Column) -> Column:
+    return F.flatten(F.array(F.slice(items, 1, start), new, F.slice(items, end + 1, F.size(items))))
+
+
+def _merged_everywhere(state: Column) -> Column:
+    """The ids after the best merge at all its places, which keeps a very long word to few steps."""
+    best = state["best"]
+    fits = F.transform(state["ranks"], lambda rank: F.when(rank == best, "m").otherwise("."))
     # Read from the left, each place to merge at ("m") swallows the next place ("x").
     marks = F.replace(F.array_join(fits, ""), F.lit("mm"), F.lit("mx"))
     marks = F.replace(marks, F.lit("m."), F.lit("mx"))
 
     def rewritten(token: Column, mark: Column) -> Column:
-        return F.when(mark == ".", token).when(mark == "m", state["best"])
+        return F.when(mark == ".", token).when(mark == "m", best)
 
     tokens = F.zip_with(state["ids"], F.split(marks, ""), rewritten)
     return F.filter(tokens, lambda token: token.isNotNull())
@@ -172,7 +216,7 @@ def _merged(state: Column) -> Column:
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, body)
 
 
 def _literal(value: list, data_type: str) -> Column:

@@ -40,9 +40,9 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about ``PORTION_BYTES`` of text."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, PORTION_BYTES)
+def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold about ``size`` bytes of text."""
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, size)
 
 
 def spaced_words(texts: pa.Array) -> Words:
