@@ -266,6 +266,7 @@ def _live_rules(rng: random.Random, products: list[str]) -> list[tuple]:
     def premise() -> str:
         return ", ".join(rng.choices(["P00"] * 6 + products, k=rng.choice((1, 1, 2, 3))))
 
-    times = (None, "", "2025-06-15 02:00:00", "2025-07-01 00:00:00", "2025-02-30 00:00:00", "2025-6-1")
+    times = [None, "", "2025-02-30 00:00:00", "2025-6-1"]
+    times += ["2025-06-15 02:00:00", "2025-07-01 00:00:00"]
     ids = rng.sample(range(-5, 500), 150)
     return [(rule, premise(), rng.choice(products), *rng.choices(times, k=2)) for rule in ids]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.comparison import ask, rows_of
@@ -22,6 +23,28 @@ def plain_greedy(baskets: list[set[str]], count: int) -> list[tuple[str, int]]:
     return picks
 
 
+def contracted(weights: np.ndarray, communities: list) -> np.ndarray:
+    membership = np.array(communities)[:, None] == np.unique(communities)
+    return membership.T @ weights @ membership
+
+
+def modularity(weights: np.ndarray) -> float:
+    shares = weights / weights.sum()
+    return shares.trace() - np.square(shares.sum(axis=1)).sum()
+
+
+def plain_louvain(weights: np.ndarray) -> np.ndarray:
+    degrees, homes, before = weights.sum(axis=1), list(range(len(weights))), None
+    gains = weights - np.outer(degrees, degrees) / degrees.sum()
+    np.fill_diagonal(gains, 1e-9)
+    while homes != before:
+        before = homes.copy()
+        for node, row in enumerate(gains):
+            homes[node] = np.bincount(homes, row).argmax()
+    merged = contracted(weights, homes)
+    return merged if len(merged) == len(weights) else plain_louvain(merged)
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = [f"C{number:03d}" for number in range(100)]
     links = frame(spark, [*zip(chain, chain[1:]), ("y", "x"), ("", "x")], a="string", b="string")
@@ -42,23 +65,22 @@ def test_communities_recover_planted_themes(spark):
 @pytest.mark.parametrize(("size", "slice_size"), [(64, 64), (65, 64), (65, 3), (1000, 64)])
 def test_themes_are_found_in_baskets_of_any_size(spark, size, slice_size):
     themes = [[f"{theme}{number:04d}" for number in range(size)] for theme in "AB"]
-    baskets = baskets_of(spark, {customer: themes[customer % 2] for customer in range(40)}, slice_size)
+    bought = {customer: themes[customer % 2] for customer in range(40)}
+    baskets = baskets_of(spark, bought, slice_size)
     found = name_groups(modularity_communities(baskets), "community").drop("product_id").distinct()
     assert rows_of(found) == [("A0000", size), ("B0000", size)]
 
 
-def test_communities_have_high_modularity_on_the_listed_links(spark, sample_shop):
-    statement = """
-        WITH links AS (
-            SELECT a.community, a.community = b.community AS is_inner, 1 / (basket_size - 1) AS weight
-            FROM shared JOIN baskets USING (customerid)
-            JOIN found a ON a.product_id = premise JOIN found b ON b.product_id = conclusion
-        )
-        SELECT sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)
-        FROM (SELECT sum(weight) AS volume, sum(weight) FILTER (is_inner) AS inside
-              FROM links GROUP BY community)"""
-    ((modularity,),) = ask(sample_shop, statement, found=graphs.product_communities(spark, sample_shop))
-    assert modularity > 0.3
+def test_communities_are_as_good_as_moving_one_node_at_a_time(spark, sample_shop):
+    found = rows_of(graphs.product_communities(spark, sample_shop), "product_id", "community")
+    numbers = {product: number for number, (product, _) in enumerate(found)}
+    weights = np.zeros((len(found), len(found)))
+    links = """SELECT premise, conclusion, sum(1 / (basket_size - 1))
+               FROM shared JOIN baskets USING (customerid) GROUP BY ALL"""
+    for premise, conclusion, weight in ask(sample_shop, links):
+        weights[numbers[premise], numbers[conclusion]] = weight
+    reached = modularity(contracted(weights, [community for _, community in found]))
+    assert reached > 0.97 * modularity(plain_louvain(weights)) > 0.1
 
 
 @pytest.mark.parametrize("shortlist", [2, 50])

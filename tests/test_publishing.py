@@ -132,9 +132,11 @@ def test_dropped_and_invalid_lines_are_set_aside(spark, awkward_shop, tmp_path):
 
 
 def test_every_consumer_reads_a_table_that_was_just_published(spark, corner_shop, tmp_path):
-    source = shutil.copytree(corner_shop, str(tmp_path / "shop"), ignore=shutil.ignore_patterns("live*"))
+    source = str(tmp_path / "shop")
+    shutil.copytree(corner_shop, source, ignore=shutil.ignore_patterns("live_rules*"))
     table = f"{source}/live_rules.parquet"
-    for publish, problems in ((publishing.refresh_rule_table, 0), (publishing.weekly_rule_reload, 9)):
+    missing_times = {publishing.refresh_rule_table: 0, publishing.weekly_rule_reload: 9}
+    for publish, problems in missing_times.items():
         rules = rows_of(publish(spark, source, table), "if_bought", "then_also")
         exported = exports.rule_table_export(spark, source)
         assert rows_of(exported, "if_bought", "then_also") == rules

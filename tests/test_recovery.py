@@ -115,6 +115,7 @@ def test_later_runs_pair_up_only_their_own_baskets(spark, tmp_path, monkeypatch,
         expected = brute_force.rules(so_far, thresholds.min_support, thresholds.min_confidence)
         buyers = brute_force.supports(so_far, 1)
         assert rows_of(state.rules.read()) == [
-            (premise, conclusion, hits, hits / buyers[premise,]) for (premise,), conclusion, hits in expected
+            (premise, conclusion, hits, hits / buyers[(premise,)])
+            for (premise,), conclusion, hits in expected
         ]
         assert paired[-1] == sum(len(set(so_far[customer])) for customer in week)

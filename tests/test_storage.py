@@ -157,7 +157,8 @@ def test_a_reload_keeps_identity_and_defaults_and_is_all_or_nothing(spark, corne
         """CREATE TABLE rules (
             id BIGINT GENERATED BY DEFAULT AS IDENTITY,
             if_bought VARCHAR(9), then_also VARCHAR(9) CHECK (then_also <> 'refused'),
-            created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP, updated_at VARCHAR(19) DEFAULT 'never')""",
+            created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP,
+            updated_at VARCHAR(19) DEFAULT 'never')""",
     )
     target = database.table(spark, "rules")
     for _ in range(2):

@@ -23,20 +23,24 @@ def rule_impact(rules: DataFrame, carts: Baskets) -> DataFrame:
         "premised": F.col("premise"),
         "both": with_item("premise", "conclusion"),
     }
-    roles = (F.struct(F.lit(role).alias("role"), held.alias("itemset")) for role, held in itemsets.items())
+    roles = (
+        F.struct(F.lit(role).alias("role"), held.alias("itemset"))
+        for role, held in itemsets.items()
+    )
     questions = materialize(rules.select("id", "moment", F.inline(F.array(*roles))))
     answers = _holders_around(questions, carts).groupBy("id").pivot("role", list(itemsets))
     counts = answers.agg(F.max("before").alias("before"), F.max("after").alias("after"))
 
-    def change(share: str) -> Column:
+    def change(part: str, whole: str) -> Column:
+        share = f"try_divide({part}, {whole})"
         return F.expr(f"{share.format('after')} - {share.format('before')}")
 
     return counts.select(
         "id",
         F.col("premised_before").alias("carts_before"),
         F.col("premised_after").alias("carts_after"),
-        change("try_divide(both_{0}, premised_{0})").alias("attach_change"),
-        change("try_divide(concluded_{0} - both_{0}, any_{0} - premised_{0})").alias("control_change"),
+        change("both_{0}", "premised_{0}").alias("attach_change"),
+        change("concluded_{0} - both_{0}", "any_{0} - premised_{0}").alias("control_change"),
     )
 
 

@@ -107,10 +107,10 @@ class IncrementalRules:
 
     def _add(self, load: _Load, run_no: int) -> None:
         changes = _summed(_product_changes(load.touched))
-        before = self._products.read(run_no - 1)
+        products = self._changed_products(changes, run_no)
         pairs, *_ = side_by_side(
             self._spark,
-            lambda: materialize(self._affected(load, before, changes, run_no)),
+            lambda: materialize(self._affected(load, products, run_no)),
             lambda: self._save_holdings(load.touched, run_no),
             lambda: self._products.upsert(changes, run_no),
         )
@@ -123,24 +123,32 @@ class IncrementalRules:
         self._tallies.upsert(added, run_no)
         self.rules.upsert(self._judged(pairs.where("is_exact")), run_no)
 
-    def _affected(self, load: _Load, before: DataFrame, changes: DataFrame, run_no: int) -> DataFrame:
-        """The tallies with ``added`` hits, more buyers of the premise, or a new seed among the two."""
-        old = {"old_lines": F.col("line_count"), "old_buyers": F.col("buyers")}
-        totals = _summed(before.withColumns(old).unionByName(changes, allowMissingColumns=True))
-        is_seed, was_seed = (self._thresholds.is_seed(F.col(n)) for n in ("line_count", "old_lines"))
-        products = totals.withColumns({"seeded": is_seed & ~was_seed, "grew": F.expr("buyers > old_buyers")})
+    def _changed_products(self, changes: DataFrame, run_no: int) -> DataFrame:
+        """The totals after this run, and whether it ``seeded`` a product or ``grew`` its buyers."""
+        before = self._products.read(run_no - 1).selectExpr(
+            "*", "line_count AS old_lines", "buyers AS old_buyers"
+        )
+        is_seed = self._thresholds.is_seed
+        return _summed(before.unionByName(changes, allowMissingColumns=True)).select(
+            *changes.columns,
+            (is_seed(F.col("line_count")) & ~is_seed(F.col("old_lines"))).alias("seeded"),
+            F.expr("buyers > old_buyers AS grew"),
+        )
+
+    def _affected(self, load: _Load, products: DataFrame, run_no: int) -> DataFrame:
+        """The tallies with ``added`` hits, and the exact ones whose verdict may have changed."""
         saved = self._tallies.read(run_no - 1).withColumn("added", F.lit(0))
         met = _new_hits(load).selectExpr("*", "1L AS hits", "false AS is_exact", "1L AS added")
-        tallies = saved.unionByName(met).groupBy(*_PAIR)
-        tallies = tallies.agg(*map(F.expr, ("sum(hits) hits", "sum(added) added", "any(is_exact) is_exact")))
+        sums = ("sum(hits) AS hits", "sum(added) AS added", "any(is_exact) AS is_exact")
+        tallies = saved.unionByName(met).groupBy(*_PAIR).agg(*map(F.expr, sums))
+        shifted = "premise_grew OR premise_seeded OR conclusion_seeded"
         most = F.col("hits") + F.col("premise_ceiling")
         could_hold = self._thresholds.is_confident(most, F.col("premise_buyers"))
         return (
-            with_totals(tallies, products, _PAIR)
-            .where("added > 0 OR is_exact AND (premise_grew OR premise_seeded OR conclusion_seeded)")
+            with_totals(tallies, products)
+            .where(f"added > 0 OR is_exact AND ({shifted})")
             .withColumn("is_exact", F.expr("is_exact OR premise_ceiling = 0"))
             .withColumn("is_doubtful", ~F.col("is_exact") & could_hold)
-            .drop(*(f"{role}_{name}" for role in _PAIR for name in (*old, "seeded", "grew", "ceiling")))
         )
 
     def _save_holdings(self, touched: DataFrame, run_no: int) -> None:
@@ -159,13 +167,16 @@ def _load(saved: DataFrame, arrived: DataFrame) -> _Load:
     # A saved holding comes with no lines, so a minimum above 0 marks a first purchase.
     is_new = {"is_new": F.min("line_count") > 0}
     touched = materialize(holdings_of(known.unionByName(arrived), "basket", details=is_new))
-    sizes = touched.groupBy("basket").agg(F.expr("count(*) AS size"), F.expr("count_if(is_new) AS new"))
+    sizes = touched.groupBy("basket").agg(
+        F.count("*").alias("size"), F.count_if("is_new").alias("new")
+    )
     return _Load(touched, sizes, sizes.selectExpr("zeroifnull(sum(double(size) * new))").first()[0])
 
 
 def _new_hits(load: _Load) -> DataFrame:
     """Each ordered pair once for every basket that holds it for the first time."""
-    slices = load.sizes.where("new > 0").selectExpr("basket", f"ceil(size / {SLICE_SIZE}) AS slices")
+    grown = load.sizes.where("new > 0")
+    slices = grown.select("basket", F.ceil(F.col("size") / SLICE_SIZE).alias("slices"))
     members = load.touched.join(rebalanced(slices), "basket")
     new = members.where("is_new").selectExpr("basket", "slices", "product_id AS a")
     others = members.selectExpr("basket", "slices", "product_id AS b", "is_new")
@@ -174,7 +185,9 @@ def _new_hits(load: _Load) -> DataFrame:
 
 
 def _product_changes(touched: DataFrame) -> DataFrame:
-    return touched.selectExpr("product_id", "line_count", "bigint(is_new) AS buyers", "0L AS ceiling")
+    return touched.selectExpr(
+        "product_id", "line_count", "bigint(is_new) AS buyers", "0L AS ceiling"
+    )
 
 
 def _summed(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _WORDS = """array_sort(array_distinct(
 
 
 def most_alike(asking: DataFrame, donors: DataFrame, min_similarity: float) -> DataFrame:
-    """The asking rows whose ``text`` has a donor alike enough, with its ``name`` and ``similarity``.
+    """The asking rows with a donor of like ``text``, and its ``name`` and ``similarity``.
 
     Words are runs of ASCII letters and digits in any case. Ties go to the smaller name.
     """
@@ -32,7 +32,8 @@ def most_alike(asking: DataFrame, donors: DataFrame, min_similarity: float) -> D
         bounded = listed.withColumn("bound", (F.size("words") - rank + 1) / F.size("words"))
         return bounded.where((F.col("bound") >= min_similarity) & F.isnotnull("count"))
 
-    holders = Lists(prefixes(named).selectExpr("word", "words AS theirs", "name"), "word", ["theirs"])
+    indexed = prefixes(named).selectExpr("word", "words AS theirs", "name")
+    holders = Lists(indexed, "word", ["theirs"])
     probes = prefixes(asking.select("words").distinct())
     is_first = F.col("bound") == F.max("bound").over(Window.partitionBy("words"))
     probes = materialize(probes.withColumn("is_first", is_first))

@@ -40,7 +40,8 @@ def rival_pairs(baskets: Baskets, min_expected: float, max_ratio: float) -> Data
     )
     slices = F.ceil(F.count("*") / baskets.slice_size).alias("slices")
     shelves = rebalanced(shelved.groupBy("shelf").agg(slices)).hint("merge")
-    met = sliced_join(visiting.join(shelves, "shelf"), shelved.join(shelves, "shelf"), "shelf", "rank")
+    visiting, shelved = (rows.join(shelves, "shelf") for rows in (visiting, shelved))
+    met = sliced_join(visiting, shelved, "shelf", "rank")
     return (
         eligible.selectExpr(*_PAIR, "0 AS hits")
         .unionByName(met.where("rank <= reach").selectExpr(*_PAIR, "1 AS hits"))

@@ -86,7 +86,9 @@ def scenario_census(
     return listed.unionByName(assumed)
 
 
-def _scenario_baskets(purchases: DataFrame, scenarios: Sequence[Column], slice_size: int) -> Baskets:
+def _scenario_baskets(
+    purchases: DataFrame, scenarios: Sequence[Column], slice_size: int
+) -> Baskets:
     if not 0 < len(scenarios) <= MAX_SCENARIOS:
         raise ValueError(f"One pass mines 1 to {MAX_SCENARIOS} scenarios, got {len(scenarios)}")
     per_scenario = partial(array_of, length=len(scenarios))

@@ -35,7 +35,7 @@ def as_lookup(table: DataFrame) -> DataFrame:
 def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of ``table`` whose ``key`` occurs in ``rows``. For few keys it is not shuffled.
 
-    The keys reach the scan, as a list or else as a range, so a table sorted by them is read in part.
+    The keys reach the scan as a list, or else as a range, so a table sorted by them is pruned.
     """
     keys = materialize(rows.select(key).distinct())
     listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]

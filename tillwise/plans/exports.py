@@ -55,7 +55,7 @@ def published_rule_feed(
     thresholds: Thresholds = DEFAULTS,
     feed_folder: str | None = None,
 ) -> DataFrame:
-    """Refresh the rule table and the lookup feed made from it, showing the feed before and after."""
+    """Refresh the rule table and its lookup feed, and return the feed before and after."""
     table = open_or_copy(spark, target, source, "live_rules")
     folder = output_folder(spark, feed_folder)
 

@@ -119,4 +119,5 @@ def _restored_lines(spark: SparkSession, source: Source) -> DataFrame:
     folder_name = F.regexp_extract("file_name", "=([^/]*)", 1)
     lines = numbered_lines(spark, *restored.locations()).withColumn("file_name", folder_name)
     names = materialize(named.select("file_name", "original").distinct())
-    return lines.join(names, "file_name").selectExpr("original AS file_name", "line_no", "line_text")
+    renamed = lines.join(names, "file_name")
+    return renamed.selectExpr("original AS file_name", "line_no", "line_text")

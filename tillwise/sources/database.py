@@ -77,7 +77,8 @@ class Database:
         return DatabaseTable(spark, self, name)
 
     def _dialect(self, spark: SparkSession):
-        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.options["url"])
 
     def _scan(self, spark: SparkSession, table: str, **partitioning: object) -> DataFrame:
         options = {"fetchsize": ROWS_PER_ROUND_TRIP, **self.options, **partitioning}
@@ -128,7 +129,7 @@ class DatabaseTable:
 
     @contextmanager
     def _staged(self, rows: DataFrame, ranked_by: str | None = None) -> Iterator[str]:
-        """The statement that inserts ``rows`` from a new table, which lasts as long as the block."""
+        """The statement that inserts ``rows`` from a new table, which lasts for the block."""
         quote = partial(self.database.quote, self.spark)
         spelled = {name.lower(): name for name in self.database.read(self.spark, self.name).columns}
         columns = [name for name in rows.columns if name != ranked_by]

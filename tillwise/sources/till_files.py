@@ -110,7 +110,9 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     scanned = scan_files(spark.read, folder).withColumn("place", F.monotonically_increasing_id())
     lines = materialize(scanned)
-    blocks = lines.groupBy("file_path", "block").agg(F.expr("min(place) first"), F.expr("count(*) size"))
+    blocks = lines.groupBy("file_path", "block").agg(
+        F.min("place").alias("first"), F.count("*").alias("size")
+    )
     before = F.sum("size").over(Window.partitionBy("file_path").orderBy("block")) - F.col("size")
     depth = len([step for step in folders.qualified(spark, folder).split("/") if step])
     steps = F.split(F.replace("file_path", F.lit("+"), F.lit("%2B")), "/+")
@@ -124,7 +126,8 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_lines(archive: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with the ``reason``. A wrong header fails its whole file."""
     is_header, text = F.col("line_no") == 1, F.col("line_text")
-    headers = archive.where(is_header).select("file_name", names_the_columns(text).alias("is_sound"))
+    is_sound = names_the_columns(text).alias("is_sound")
+    headers = archive.where(is_header).select("file_name", is_sound)
     reason = F.when(~F.col("is_sound"), "wrong_header").when(~is_header, line_fault(text))
     judged = archive.join(headers, "file_name").withColumn("reason", reason).dropna(subset="reason")
     return judged.selectExpr("file_name", "line_no AS position", "reason", "line_text")
