@@ -17,7 +17,7 @@ from tillwise.llm.queries import read_table, read_vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit none of the languages labelled in ``docs``."""
+    """Drop texts that are null, have no letter, or fit no language labelled in ``docs``."""
     return docs.where(train_language_model(docs).accepts("text"))
 
 
