@@ -16,7 +16,7 @@ from tillwise.llm.arrays import Ragged, offsets_of, range_minima
 
 MAX_COMMON_PREFIX = 255
 
-_PAGE = 1 << 16
+_PAGE = 1 << 18
 _ALPHABET = np.arange(256, dtype=np.uint8)
 _ENTRY = np.dtype([("symbol", np.uint8), ("common", np.uint8)])
 
@@ -40,7 +40,7 @@ class _Edits(NamedTuple):
 
 
 def suffix_array(strings: Ragged, scratch: str) -> SuffixArray:
-    """Sort the suffixes of some strings, keeping the rounds' files in a new folder of ``scratch``."""
+    """Sort the suffixes of non-empty strings. The files lie in a new folder under ``scratch``."""
     files, parent = FileSystem.from_uri(scratch)
     folder = f"{parent}/{uuid.uuid4().hex}"
     files.create_dir(folder)

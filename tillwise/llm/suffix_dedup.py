@@ -105,11 +105,11 @@ def _suspects(texts: DataFrame, window: int, size: int) -> DataFrame:
 
 
 def _distinct_pieces(stretches: DataFrame, window: int, size: int) -> DataFrame:
-    """Each piece at its first place, with the ``variants`` and ``sightings`` of its anchor."""
+    """Each piece at its first place, with its anchor's ``variants`` and ``sightings`` in them."""
     schema = "anchor long, text binary, place long, start int, seen long"
     pieces = map_batches(stretches, partial(_pieces, window, size), schema)
     merged = pieces.groupBy("anchor", "text").agg(
-        F.min(F.struct("place", "start")).alias("first"), F.sum("seen").alias("seen")
+        F.min(F.struct("place", "start")).alias("first"), F.max("seen").alias("seen")
     )
     distinct = stored(merged.select("anchor", "text", "first.*", "seen"))
     anchors = per_key(distinct, "anchor", variants=F.count("*"), sightings=F.sum("seen"))
@@ -143,7 +143,8 @@ def _runs(texts: Ragged, window: int, size: int) -> _Runs:
     changes[texts.offsets[:-1][texts.lengths >= window]] = True
     firsts = np.flatnonzero(changes)
     rows, starts = texts.locate(firsts)
-    counts = np.minimum(np.diff(firsts, append=len(least)), texts.lengths[rows] - window + 1 - starts)
+    windows_left = texts.lengths[rows] - window + 1 - starts
+    counts = np.minimum(np.diff(firsts, append=len(least)), windows_left)
     inside = counts > 0
     anchors = hashes[least[firsts[inside]] % np.uint64(LANE)].view(np.int64)
     return _Runs(rows[inside], starts[inside], counts[inside], anchors)
@@ -176,7 +177,8 @@ def _first_windows(window: int, scratch: str, batch: pa.RecordBatch) -> Iterator
         # Suffixes that start with the same window are neighbours, and no short one is among them.
         sources = ranges(lanes * LANE + origins, pieces.lengths)[suffixes.positions]
         whole = ranges(-pieces.lengths, pieces.lengths)[suffixes.positions] <= -window
-        firsts = np.minimum.reduceat(sources[whole], np.flatnonzero(suffixes.common[whole] < window))
+        groups = np.flatnonzero(suffixes.common[whole] < window)
+        firsts = np.minimum.reduceat(sources[whole], groups)
         yield Lanes.from_points(np.sort(firsts)).columns(places)
 
 
