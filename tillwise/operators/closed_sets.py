@@ -32,16 +32,18 @@ def closed_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     met = shared_baskets(links, baskets.holdings).selectExpr("basket", *first_step)
 
     found = closed = materialize(_close(counted))
+    previous = [links]
     while not closed.where("can_grow").isEmpty():
         frontier = counted.where("hits < support").join(closed.where("can_grow"), _STEP)
         rows = met.join(materialize(frontier), [*_STEP, "other"]).selectExpr(
             "basket", "itemset AS parent", "other", "hits", "other > added AS is_next"
         )
-        met = _next_steps(materialize(rows))
+        rows = materialize(rows, releasing=previous)
+        met = _next_steps(rows)
         totals = met.groupBy(*_STEP, "other").agg(F.count("*").alias("hits"))
         counted = materialize(totals.where(F.col("hits") >= min_baskets))
         closed = materialize(_close(counted))
-        found = found.unionByName(closed)
+        found, previous = found.unionByName(closed), [rows, counted]
     return found.where("size(itemset) > 1").select("itemset", "support", "is_maximal")
 
 

@@ -51,7 +51,8 @@ def _picks(uncovered: DataFrame, shortlist: int) -> Iterator[Pick]:
             members = remaining.select(F.explode("products").alias("product_id"), "count")
             best = _leaders(members, F.sum("count"), 1)
         covered = uncovered.where(F.col("product_id").isin(taken)).select("basket")
-        uncovered = materialize(uncovered.join(covered, "basket", "left_anti"))
+        rest = uncovered.join(covered, "basket", "left_anti")
+        uncovered = materialize(rest, releasing=[uncovered, combinations])
 
 
 def _leaders(rows: DataFrame, gain: Column, count: int) -> list[Pick]:

@@ -132,7 +132,7 @@ def frequent_sequences(histories: Histories, min_customers: int, max_len: int) -
         found = found.unionByName(frequent)
         if length == max_len or frequent.isEmpty():
             break
-        reached = materialize(grown.join(frequent, "products", "left_semi"))
+        reached = materialize(grown.join(frequent, "products", "left_semi"), releasing=[reached])
     return found
 
 

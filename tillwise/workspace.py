@@ -52,17 +52,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, releasing: Iterable[DataFrame] = ()) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of it.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, the table prunes columns and
-    has a true size, which Spark checks before it chooses to broadcast it.
+    has a true size, which Spark checks before it chooses to broadcast it. ``releasing`` names the
+    scratch tables that this one supersedes, such as a loop's previous step.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
     frame.write.parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
+    release(*releasing)
     return table
 
 
