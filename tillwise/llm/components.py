@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.frames import per_key, stored
+from tillwise.workspace import release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = [F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")]
     edges = stored(links.select(*ends).where("high > low").distinct())
     while not _are_stars(edges):
-        edges = stored(_small_star(_large_star(edges)))
+        edges, previous = stored(_small_star(_large_star(edges))), edges
+        release(previous)
     return edges.toDF("place", "component")
 
 

@@ -3,8 +3,9 @@
 One transform cannot span a cluster, so texts are dealt out in a way that keeps equal windows
 together. A window's *anchor* is the least hash among its shorter substrings, and a *piece* is a
 run of windows with one anchor. Equal windows have equal anchors, so collections of whole anchors
-hold every repeat, and a piece whose anchor occurs nowhere else holds none. Hashes only route the
-pieces. Bytes decide what is equal.
+hold every repeat. Copies of a piece are merged on the way, and a piece that is then the only
+sighting of its anchor has nothing to be sorted against. Hashes only route the pieces. Bytes decide
+what is equal.
 """
 
 from collections.abc import Iterator
@@ -30,7 +31,8 @@ from tillwise.llm.frames import (
 from tillwise.llm.recurrence import recurring
 from tillwise.llm.spans import CUT_TEXTS, RANGES, Lanes, cut_out, listed, placed_bytes
 from tillwise.llm.texts import eight_bytes, text_portions
-from tillwise.workspace import scratch_path
+from tillwise.sources import folders
+from tillwise.workspace import release, scratch_path
 
 MIN_WINDOW = 8
 
@@ -69,7 +71,8 @@ def remove_repeated_bytes(
         f"""inline(transform(suspects, s -> struct(
                 s.start, substring(text, s.start + 1, s.end - s.start + {window - 1}) AS text)))""",
     )
-    scratch, firsts = scratch_path(documents.sparkSession, "transforms"), []
+    spark = documents.sparkSession
+    scratch, firsts = folders.qualified(spark, scratch_path(spark, "transforms")), []
     for size in anchor_sizes:
         pieces = _distinct_pieces(stretches, window, size)
         crowded = (F.col("variants") > crowd) & F.lit(size < window)
@@ -113,7 +116,9 @@ def _distinct_pieces(stretches: DataFrame, window: int, size: int) -> DataFrame:
     )
     distinct = stored(merged.select("anchor", "text", "first.*", "seen"))
     anchors = per_key(distinct, "anchor", variants=F.count("*"), sightings=F.sum("seen"))
-    return stored(distinct.join(anchors, "anchor").drop("seen"))
+    counted = stored(distinct.join(anchors, "anchor").drop("seen"))
+    release(distinct)
+    return counted
 
 
 def _pieces(window: int, size: int, batch: pa.RecordBatch) -> Iterator[Columns]:
