@@ -62,6 +62,10 @@ class Ragged(NamedTuple):
         """The given rows."""
         return self.cut(self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows])
 
+    def matrix(self, rows: np.ndarray) -> np.ndarray:
+        """Some rows of equal length as a two-dimensional array."""
+        return self.take(rows).values.reshape(len(rows), -1)
+
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of each position among the values, and the position within that row."""
         rows = np.searchsorted(self.offsets, positions, "right") - 1

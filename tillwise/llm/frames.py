@@ -50,6 +50,13 @@ def total(frame: DataFrame, amount: Column) -> int:
     return frame.agg(F.sum(amount)).first()[0] or 0
 
 
+def sampled(frame: DataFrame, content: str, size: int, seed: int) -> DataFrame:
+    """The rows that have one of the ``size`` distinct contents with the least seeded hashes."""
+    draw = F.xxhash64(F.lit(seed), content)
+    ranked = number_rows(frame.select(draw.alias("draw")).distinct(), ["draw"], "rank")
+    return frame.where(draw <= ranked.where(F.col("rank") <= size).agg(F.max("draw")).first()[0])
+
+
 def placed(frame: DataFrame, id_column: str, content: str) -> DataFrame:
     """Each whole ``row`` with its ``place``: a number of its own that follows the order of ids.
 

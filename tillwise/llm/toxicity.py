@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Ragged, mix
-from tillwise.llm.frames import Columns, map_batches, numpy_columns, stored, text_function
+from tillwise.llm.frames import Columns, map_batches, numpy_columns, sampled, stored, text_function
 from tillwise.llm.texts import bare_words, eight_bytes, text_portions
 
 _STEM_BYTES = (4, 5, 6, 7)
@@ -116,10 +116,7 @@ def minimise_risk(
 
 def _sample(documents: DataFrame, size: int, seed: int) -> DataFrame:
     texts = documents.select(F.make_valid_utf8("text").alias("text")).dropna()
-    drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    least = drawn.select("draw").distinct().orderBy("draw").limit(size)
-    cutoff = least.agg(F.max("draw")).first()[0]
-    return drawn.where(F.col("draw") <= cutoff).select("text").distinct()
+    return sampled(texts, "text", size, seed).distinct()
 
 
 def _select_features(
