@@ -32,6 +32,7 @@ def test_ids_equal_tiktoken_and_round_trip(spark, lexicon_bytes):
     texts += ["=" * 777, " " * 500 + "x", prose(draw, 4000, "xb")]
     texts.append(prose(draw, 300).replace(" ", ""))
     texts += ["".join(draw.choices(characters, k=200)) for _ in range(60)]
+    texts.append("".join(draw.choices("abcdefghijklmnopqrstuvwxyz中文", k=200_000)))
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
     public = tiktoken.Encoding("", pat_str=PUBLIC_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = encode_documents(documents(spark, texts), vocabulary, lexicon_bytes)

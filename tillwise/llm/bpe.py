@@ -124,7 +124,7 @@ def encode_documents(
     words, up to ``lexicon_bytes`` in all, are encoded once and sent to every task. That bound
     changes the speed and never the result.
     """
-    splitter = WordSplitter()
+    splitter = WordSplitter(vocabulary.pieces)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     counts = map_batches(texts.select("text"), partial(_count, splitter), "word string, count long")
     repeated = stored(counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))

@@ -9,6 +9,8 @@ Where a match starts depends only on the few characters around it, so no matcher
 
 import sys
 import unicodedata
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,16 @@ _WHITE_SPACE = ord("Z")
 
 
 class WordSplitter:
-    """Knows each code point as a letter, a number, white space or something else."""
+    """Knows each code point as a letter, a number, white space or something else.
 
-    def __init__(self) -> None:
+    Given a vocabulary's ``pieces``, it also cuts between two characters whose bytes are neighbours
+    in no piece. No merge can cross there, so the ids stay the same and long words become short.
+    """
+
+    def __init__(self, pieces: Iterable[bytes] | None = None) -> None:
+        self._never_joined = np.full((256, 256), pieces is not None)
+        for pair in {pair for piece in pieces or () for pair in pairwise(piece)}:
+            self._never_joined[pair] = False
         initials = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))[::2]
         kinds = initials.encode().translate(bytes.maketrans(b"MPS", b"CCC"))
         self._kinds = np.frombuffer(kinds, np.uint8).copy()
@@ -40,10 +49,14 @@ class WordSplitter:
     def _split(self, texts: pa.Array) -> pa.ListArray:
         data = Ragged.from_binary(texts)
         points = np.frombuffer(data.values.tobytes().decode().encode("utf-32-le"), "<u4")
-        places = np.append(np.flatnonzero((data.values & 0xC0) != 0x80), len(data.values))
+        is_lead = (data.values & 0xC0) != 0x80
+        places = np.append(np.flatnonzero(is_lead), len(data.values))
         is_edge = np.zeros(len(places), bool)
         is_edge[np.searchsorted(places, data.offsets)] = True
-        cuts = places[self._starts(points, is_edge)]
+        starts = self._starts(points, is_edge)
+        pairs = data.values[:-1].astype(np.uint16) << 8 | data.values[1:]
+        starts[1:-1] |= self._never_joined.take(pairs[is_lead[1:]])
+        cuts = places[starts]
         words = Ragged(data.values, cuts).to_binary().view(pa.string())
         return pa.ListArray.from_arrays(np.searchsorted(cuts, data.offsets), words)
 
