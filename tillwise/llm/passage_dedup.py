@@ -34,10 +34,14 @@ from tillwise.llm.frames import (
 from tillwise.llm.recurrence import recurring
 from tillwise.llm.spans import CUT_TEXTS, RANGES, Lanes, cut_out, listed, placed_bytes
 from tillwise.llm.texts import shingles, spaced_words, text_portions
+from tillwise.workspace import release
 
 _CANDIDATES = f"{RANGES}, partner long, shift int"
-_BYTES_PER_WORD = 6
-_REACH_GROWTH = 64
+_WINDOW_RANGE = ("place", "at - lead AS start", "at - lead + count AS end")
+_FIRST_REACH, _REACH_GROWTH = 4, 32
+
+# What a range of passages is: a window shared by two or by more, a match, or an exact match.
+_PAIRED, _CROWDED, _SIMILAR, _IDENTICAL = range(4)
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,8 @@ class Passages:
     def windows(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """Each compact window's min-hash, and its passages: ``count`` from ``lead`` before it."""
         functions = arrays.multipliers(self.hashes, self.seed)
-        for portion in text_portions(batch["text"]):
-            tokens = self._tokens(spaced_words(batch["text"][portion]).hashes)
+        for portion in text_portions(batch["words"]):
+            tokens = self._tokens(batch["words"][portion])
             places = np.tile(batch["place"][portion].to_numpy(), self.hashes)
             offsets = arrays.offsets_of(np.tile(tokens.lengths, self.hashes))
             hashes = Ragged(np.outer(functions, tokens.values).ravel(), offsets)
@@ -91,7 +95,8 @@ class Passages:
             sizes = words.lengths + 2 * self.words
             padded = Ragged(ranges(0, sizes).astype(np.uint32), arrays.offsets_of(sizes))
             padded.values[ranges(padded.offsets[:-1] + self.words, words.lengths)] = words.values
-            yield {"place": batch["place"][portion], "words": padded.to_binary()}
+            places = batch["place"][portion]
+            yield {"place": places, "words": padded.to_binary(), "size": words.lengths}
 
     def join_intervals(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """The ranges of passages, by partner and shift, near which enough hashes agree."""
@@ -106,7 +111,8 @@ class Passages:
         begun = np.searchsorted(agreed.starts, by_pair.ends)
         aligned = aligned.where(begun > np.searchsorted(agreed.ends, by_pair.starts, "right"))
         chosen = samples[aligned.rows]
-        yield aligned.columns(places[samples]) | {"partner": partners[chosen], "shift": shifts[chosen]}
+        ways = {"partner": partners[chosen], "shift": shifts[chosen]}
+        yield aligned.columns(places[samples]) | ways
 
     def compare(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """The ranges of passages that match, and once more those that are ``identical``."""
@@ -123,21 +129,24 @@ class Passages:
                 yield found.columns(places) | {"identical": np.full(len(found.rows), identical)}
 
     def unsettled(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """The crowded passages that are no exact repeats, and once more those still ``open``."""
+        """The passages that could match in a crowd, less exact repeats; again those ``open``."""
         places, starts, ends, kinds = numpy_columns(batch, "place", "start", "end", "kind")
         places, rows = np.unique(places, return_inverse=True)
         given = Lanes.of(rows, starts, ends)
-        for is_open, settled in ((False, "identical"), (True, "similar")):
-            left = given.where(kinds == "crowded").without(given.where(kinds == settled))
+        crowded = given.where(kinds == _CROWDED).merged()
+        agreeing = Lanes(*covered(*given.where(kinds <= _CROWDED), depth=self.min_agreeing))
+        doubtful = crowded.without(crowded.without(agreeing))
+        for is_open, settled in ((False, _IDENTICAL), (True, _SIMILAR)):
+            left = doubtful.without(given.where(kinds == settled))
             yield left.columns(places) | {"open": np.full(len(left.rows), is_open)}
 
     def postings(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """Every token of the passages in ``pool``."""
         for portion in text_portions(batch["words"]):
-            tokens = self._tokens(Ragged.from_binary(batch["words"][portion], np.uint32))
+            tokens = self._tokens(batch["words"][portion])
             pool = Lanes.from_lists(batch["pool"][portion]).merged(reach=self.width - 1)
             rows, positions = np.divmod(pool.points(), LANE)
-            keys = tokens.values[tokens.offsets[rows] + self.words + positions]
+            keys = tokens.values[tokens.offsets[rows] + positions]
             yield {"key": keys, "place": batch["place"][portion].to_numpy()[rows], "at": positions}
 
     def probes(self, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -178,12 +187,14 @@ class Passages:
             ends = words.ends[words.hashes.offsets[rows] + spans.ends % LANE - 1] - origins
             yield cut_out(part, Lanes.of(spans.rows, starts, ends))
 
-    def _tokens(self, words: Ragged) -> Ragged:
+    def _tokens(self, packed: pa.Array) -> Ragged:
+        padded = Ragged.from_binary(packed, np.uint32)
+        words = padded.cut(padded.offsets[:-1] + self.words, padded.lengths - 2 * self.words)
         return numbered(shingles(words, self.shingle_words), self.width)
 
 
 def remove_repeated_passages(documents: DataFrame, settings: Passages = Passages()) -> DataFrame:
-    """``doc_id``, ``n_bytes``, the maximal byte ``spans`` removed and the bytes ``kept`` of each text.
+    """``doc_id``, ``n_bytes``, the maximal ``spans`` removed and the bytes ``kept`` of each text.
 
     A passage is removed if its Jaccard similarity to a passage of an earlier document, aligned on
     a shingle that they share, reaches the threshold. Words lie between ASCII white space, and A to
@@ -194,20 +205,17 @@ def remove_repeated_passages(documents: DataFrame, settings: Passages = Passages
     like any other, and a row without an id comes after all others.
     """
     texts = placed_bytes(documents)
-    expected = 2 * settings.hashes * total(texts, F.length("text")) // _BYTES_PER_WORD
+    words = stored(map_batches(texts, settings.word_hashes, "place long, words binary, size long"))
+    expected = 2 * settings.hashes * total(words, F.col("size")) // settings.width
     schema = "key long, place long, at int, lead short, count short"
-    windows = _with_first_holder(
-        recurring(texts, settings.windows, schema, expected // settings.width)
-    ).selectExpr("*", "at - lead AS start", "at - lead + count AS end")
-    involved = texts.join(windows.select("place").distinct(), "place", "left_semi")
-    words = stored(map_batches(involved, settings.word_hashes, "place long, words binary"))
-
-    followers = windows.where("place > partner").select("place", "start", "end", "partner", "shift")
+    windows = _with_first_holder(recurring(words, settings.windows, schema, expected))
+    followers = windows.where("place > partner").selectExpr(*_WINDOW_RANGE, "partner", "shift")
     candidates = map_groups(followers, "place", settings.join_intervals, _CANDIDATES)
     matches = _verified(candidates, words, settings)
-    further = _crowd_matches(windows.where("holders > 2"), matches, words, settings)
+    further = _crowd_matches(windows, matches, words, settings)
     repeats = reduce(DataFrame.union, further, matches).where("NOT identical").distinct()
-    return map_batches(texts.join(listed(repeats, "repeats"), "place", "left"), settings.cut, CUT_TEXTS)
+    judged = texts.join(listed(repeats, "repeats"), "place", "left")
+    return map_batches(judged, settings.cut, CUT_TEXTS)
 
 
 def _with_first_holder(records: DataFrame) -> DataFrame:
@@ -221,7 +229,9 @@ def _with_first_holder(records: DataFrame) -> DataFrame:
         holders=F.count("*"),
     ).where("first.place < last")
     way = {"partner": F.col("first.place"), "shift": F.col("first.at") - F.col("at")}
-    return stored(records.join(keys, "key").withColumns(way).drop("first", "last"))
+    held = stored(records.join(keys, "key").withColumns(way).drop("first", "last"))
+    release(records)
+    return held
 
 
 def _verified(candidates: DataFrame, words: DataFrame, settings: Passages) -> DataFrame:
@@ -229,27 +239,30 @@ def _verified(candidates: DataFrame, words: DataFrame, settings: Passages) -> Da
     size = f"4 * (end - start + {settings.words - 1})"
     ours = F.expr(f"substring(words, 4 * (start + {settings.words}) + 1, {size})")
     theirs = F.expr(f"substring(words, 4 * (start + shift + {settings.words}) + 1, {size})")
-    half = candidates.join(words.hint("merge"), "place").withColumn("ours", ours).drop("words")
-    both = half.join(words.withColumnRenamed("place", "partner").hint("merge"), "partner")
+    words = words.select("place", "words").hint("merge")
+    half = candidates.join(words, "place").withColumn("ours", ours).drop("words")
+    both = half.join(words.withColumnRenamed("place", "partner"), "partner")
     both = both.select("place", "start", "ours", theirs.alias("theirs"))
     return stored(map_batches(both, settings.compare, f"{RANGES}, identical boolean"))
 
 
 def _crowd_matches(
-    crowded: DataFrame, matches: DataFrame, words: DataFrame, settings: Passages
+    windows: DataFrame, matches: DataFrame, words: DataFrame, settings: Passages
 ) -> Iterator[DataFrame]:
     """The matches of the crowded passages that the first window of their crowds did not settle.
 
     An exact repeat is left out as a partner, since its original will do. A passage tries ever more
     of a token's holders, in the end all, and stops as soon as one matches.
     """
-    kinds = crowded.selectExpr("place", "start", "end", "'crowded' AS kind").union(
-        matches.selectExpr("place", "start", "end", "IF(identical, 'identical', 'similar')")
-    )
+    shared = windows.withColumn("kind", F.when(F.col("holders") > 2, _CROWDED).otherwise(_PAIRED))
+    matched = matches.withColumn("kind", F.when(F.col("identical"), _IDENTICAL).otherwise(_SIMILAR))
+    kinds = shared.selectExpr(*_WINDOW_RANGE, "kind").union(matched.drop("identical"))
     unsettled = stored(map_groups(kinds, "place", settings.unsettled, f"{RANGES}, open boolean"))
+    release(windows)
     pool = unsettled.where("NOT open")
     expected = total(pool, F.col("end") - F.col("start") + settings.width)
-    sources = words.join(listed(pool, "pool"), "place")
+    sources = stored(words.join(listed(pool, "pool"), "place"))
+    release(words)
     index = _with_first_holder(
         recurring(sources, settings.postings, "key long, place long, at int", expected)
     )
@@ -259,18 +272,21 @@ def _crowd_matches(
     )
     schema = f"{RANGES}, key long, at int, holders long"
     probes = stored(map_groups(clues, "place", settings.probes, schema))
-    reach = _REACH_GROWTH
+    reach = _FIRST_REACH
     while not probes.isEmpty():
-        drawn = index.where(F.pmod(F.xxhash64("place", "at"), F.col("holders")) < reach)
+        drawn = index.where(f"place = partner OR pmod(xxhash64(place, at), holders) < {reach}")
         holders = drawn.selectExpr("key", "place AS partner", "at AS partner_at")
         tried = probes.join(holders, "key").where("partner < place")
-        candidates = tried.selectExpr("place", "start", "end", "partner", "partner_at - at AS shift")
-        found = _verified(candidates.distinct(), words, settings)
+        candidates = tried.selectExpr(
+            "place", "start", "end", "partner", "partner_at - at AS shift"
+        )
+        found = _verified(candidates.distinct(), sources, settings)
         yield found
         singles = probes.where(F.col("holders") > reach).withColumn("start", _each_start())
-        settled = found.select("place", _each_start().alias("start"))
+        settled = found.distinct().select("place", _each_start().alias("start")).distinct()
         remaining = singles.join(settled, ["place", "start"], "left_anti")
-        probes, reach = stored(remaining.withColumn("end", F.col("start") + 1)), reach * _REACH_GROWTH
+        probes = stored(remaining.withColumn("end", F.col("start") + 1))
+        reach *= _REACH_GROWTH
 
 
 def _each_start() -> Column:
