@@ -87,9 +87,9 @@ def test_toxicity_is_learned_without_a_clean_example(spark):
         insults = draw.choices(["Grobnak", "grobnaks", "zlurpy!"], k=2 * is_toxic)
         return " ".join(words(draw, 60) + insults)
 
-    toxic = documents(spark, [text(True) for _ in range(150)] + [None])
-    unlabelled = documents(spark, [text(number % 3 == 0) for number in range(900)] + [None, ""])
-    model = train_toxicity_model(toxic, unlabelled, 1 / 3, PositiveUnlabelled(100, 800))
+    corpus = documents(spark, [text(number % 3 == 0) for number in range(900)] + [None, ""])
+    confirmed = corpus.where("doc_id % 6 = 0").select("doc_id")
+    model = train_toxicity_model(corpus, confirmed, 1 / 3, PositiveUnlabelled(100, 800))
     texts = [text(number < 50) for number in range(100)] + [None, ""]
     scored = documents(spark, texts).withColumn("score", model.score("text"))
     assert [score >= 0.7 for score in by_id(scored, "score")] == [True] * 50 + [False] * 52
@@ -97,7 +97,7 @@ def test_toxicity_is_learned_without_a_clean_example(spark):
 
 def test_without_toxic_examples_every_text_gets_the_prior(spark):
     texts = documents(spark, ["some text", None])
-    model = train_toxicity_model(texts.limit(0), texts, 0.2)
+    model = train_toxicity_model(texts, texts.limit(0), 0.2)
     scored = texts.withColumn("score", model.score("text"))
     assert by_id(scored, "score") == pytest.approx([0.2, 0.2])
 

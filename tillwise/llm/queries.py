@@ -84,9 +84,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").dropna()
     labels = labels.where(~is_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    confirmed = documents.join(labels.where("toxic = 1"), "doc_id", "left_semi")
+    confirmed = labels.where("toxic = 1").select("doc_id")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = train_toxicity_model(confirmed, documents.where(~is_held_out()), prior)
+    model = train_toxicity_model(documents.where(~is_held_out()), confirmed, prior)
     scored = documents.select(
         "doc_id", is_held_out().alias("held_out"), model.score("text").alias("score")
     )

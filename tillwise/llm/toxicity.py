@@ -26,7 +26,7 @@ _MIN_PRIOR = 1e-4
 class PositiveUnlabelled:
     """How the classifier is fitted.
 
-    It sees at most ``max_toxic`` confirmed and ``max_unlabelled`` other texts, the distinct ones
+    It sees at most ``max_toxic`` confirmed and ``max_unlabelled`` of all texts, the distinct ones
     with the least seeded hashes. Its features are the ``max_features`` words and stems that are
     most clearly commoner in the first sample, each by ``min_evidence`` nats at least, and whose
     texts are by the prior more likely toxic than not.
@@ -61,20 +61,18 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    toxic: DataFrame,
-    unlabelled: DataFrame,
+    documents: DataFrame,
+    confirmed: DataFrame,
     prior: float,
     settings: PositiveUnlabelled = PositiveUnlabelled(),
 ) -> ToxicityModel:
-    """Fit on the ``text`` of confirmed toxic rows and of rows of which a share ``prior`` is toxic.
+    """Fit on documents of which a share ``prior`` is toxic, given the ``doc_id`` of some of those.
 
-    Null texts are left out, and equal texts count once. If either side has no text, every text
-    is given the prior as its score.
+    Null texts are left out, equal texts count once, and a null id confirms nothing. Without any
+    confirmed text, every text is given the prior as its score.
     """
     prior = min(max(prior, _MIN_PRIOR), 1 - _MIN_PRIOR)
-    confirmed = _sample(toxic, settings.max_toxic, settings.seed).withColumn("toxic", F.lit(True))
-    others = _sample(unlabelled, settings.max_unlabelled, settings.seed + 1)
-    sample = stored(confirmed.union(others.withColumn("toxic", F.lit(False))))
+    sample = _sample(documents, confirmed, settings)
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log(prior / (1 - prior)))
@@ -114,9 +112,19 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _sample(documents: DataFrame, size: int, seed: int) -> DataFrame:
-    texts = documents.select(F.make_valid_utf8("text").alias("text")).dropna()
-    return sampled(texts, "text", size, seed).distinct()
+def _sample(documents: DataFrame, confirmed: DataFrame, settings: PositiveUnlabelled) -> DataFrame:
+    """``(text, toxic)``. Texts are chosen by their hashes, so only the chosen ones are moved."""
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    texts = texts.dropna(subset="text").withColumn("hash", F.xxhash64("text"))
+    hashes = stored(texts.drop("text"))
+
+    def drawn(rows: DataFrame, size: int, toxic: bool) -> DataFrame:
+        some = sampled(rows, "hash", size, settings.seed + toxic)
+        return some.select("hash", F.lit(toxic).alias("toxic")).distinct()
+
+    toxic = drawn(hashes.join(confirmed, "doc_id", "left_semi"), settings.max_toxic, True)
+    chosen = F.broadcast(toxic.union(drawn(hashes, settings.max_unlabelled, False)))
+    return stored(texts.join(chosen, "hash").select("text", "toxic").distinct())
 
 
 def _select_features(
