@@ -1,6 +1,7 @@
 """What the corpus operators compute, in the plainest Python and with no regard for size."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -66,7 +67,7 @@ def repeated_words(texts: list, length: int, exactly: bool) -> list[set[int]]:
         results.append(set())
         for at, passage in enumerate(passages):
             aligned = set().union(*(earlier.get(key, ()) for key in enumerate(passage)))
-            similar = (are_similar(set(passage), set(other)) for other in aligned)
+            similar = (are_similar(_bag(passage), _bag(other)) for other in aligned)
             if passage in aligned or (not exactly and any(similar)):
                 results[-1].update(starts[at : at + length])
         for passage in passages:
@@ -85,6 +86,10 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def _bag(items: Iterable) -> set[tuple]:
+    return {(item, number) for item, count in Counter(items).items() for number in range(count)}
+
+
 def _is_valid(kind: str, value: str) -> bool:
     digits = [int(character) for character in reversed(value) if character.isdigit()]
     if kind == "ip":

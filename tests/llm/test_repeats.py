@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -78,13 +79,13 @@ def test_compact_windows_give_the_min_hash_of_every_long_stretch():
                 assert centres == [start + hashes.values[start:end].argmin()]
 
 
-def test_sliding_overlap_counts_sets():
+def test_sliding_overlap_counts_multisets():
     values = np.random.default_rng(0).integers(0, 9, (2, 60), np.uint64)
     ours, theirs = (Ragged(side, np.array([0, 6, 40, 60])) for side in values)
-    common, union = sliding_overlap(ours, theirs, 6)
+    common = sliding_overlap(ours, theirs, 6)
     starts = [0, *range(6, 35), *range(40, 55)]
-    sets = [[set(side[start : start + 6]) for side in values] for start in starts]
-    assert list(zip(common.values, union)) == [(len(a & b), len(a | b)) for a, b in sets]
+    bags = [[Counter(side[start : start + 6]) for side in values] for start in starts]
+    assert list(common.values) == [(left & right).total() for left, right in bags]
 
 
 def _removed_words(spark, texts: list) -> list[set[int]]:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillwise.llm.arrays import Ragged, mix, offsets_of, range_minima, ranges, run_starts
+from tillwise.llm.arrays import Ragged, mix, range_minima, run_starts
 
 # Ties go by scrambled position, so that periodic text makes no deep tree.
 _SCRAMBLE = 0x9E3779B1
@@ -50,25 +50,22 @@ def numbered(tokens: Ragged, width: int) -> Ragged:
     return Ragged(values, tokens.offsets)
 
 
-def sliding_overlap(ours: Ragged, theirs: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
-    """For rows of equal length, the sizes of intersection and union of all aligned stretches."""
-    both = np.column_stack([ours.values, theirs.values]).ravel()
-    union = _distinct_counts(both, ours, width)
-    apart = sum(_distinct_counts(side.values, side, width) for side in (ours, theirs))
-    return Ragged(apart - union, offsets_of(ours.lengths - width + 1)), union
-
-
-def _distinct_counts(values: np.ndarray, layout: Ragged, width: int) -> np.ndarray:
-    """Distinct values in each stretch of ``width`` positions. A position may have several."""
-    each = len(values) // len(layout.values)
-    order, repeats = _occurrences(values, layout.owners.repeat(each))
-    later = np.flatnonzero(repeats)
-    # A stretch has one value less for every two successive occurrences that it holds.
-    firsts, ends = np.maximum(order[later] // each - width + 1, 0), order[later - 1] // each + 1
-    size, close = len(layout.values) + 1, firsts < ends
-    changes = np.bincount(firsts[close], minlength=size) - np.bincount(ends[close], minlength=size)
-    starts = ranges(layout.offsets[:-1], layout.lengths - width + 1)
-    return each * width - np.cumsum(changes)[starts]
+def sliding_overlap(ours: Ragged, theirs: Ragged, width: int) -> Ragged:
+    """For rows of equal length, how many tokens each two aligned stretches share, repeats counted.
+
+    Each token enters the stretch once and leaves it once. Sorted by value and then time, those
+    events give a running surplus of each value on one side, and no surplus is shared.
+    """
+    size = len(ours.values)
+    bits = np.uint64((2 * (size + width)).bit_length())
+    times = np.arange(size, dtype=np.uint64) << np.uint64(1)
+    moves = ((ours, 1), (theirs, 0), (ours, 2 * width), (theirs, 2 * width + 1))
+    events = np.concatenate([side.values << bits | times + np.uint64(code) for side, code in moves])
+    codes = np.sort(events).view(np.int64) & ((1 << int(bits)) - 1)
+    surplus = np.abs(np.cumsum(2 * (codes & 1) - 1))
+    unshared = np.cumsum(np.bincount(codes >> 1, np.diff(surplus, prepend=0))).astype(np.int64)
+    shared = Ragged(width - unshared // 2, ours.offsets)
+    return shared.cut(ours.offsets[:-1] + width - 1, ours.lengths - width + 1)
 
 
 def _occurrences(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 Under each hash function, a compact window stands for an interval of passages with one min-hash.
 Each window is paired with the first window of the corpus that has the same min-hash. Where enough
-intervals with one partner overlap, the passages are compared on their exact sets of shingles.
+intervals with one partner overlap, the passages are compared exactly, shingle by shingle.
 
 That is all the pairs there are unless three or more windows share a min-hash. In such crowds, a
 passage that is still open could match any member. Listing the members' pairs would be quadratic,
@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import arrays
@@ -46,7 +46,7 @@ _PAIRED, _CROWDED, _SIMILAR, _IDENTICAL = range(4)
 
 @dataclass(frozen=True)
 class Passages:
-    """What counts as a repeated passage: ``words`` in a row, as a set of shingles.
+    """What counts as a repeated passage: ``words`` in a row, as a multiset of shingles.
 
     A passage at similarity 0.8 agrees with its match in ``min_agreeing`` of the default ``hashes``
     99 times in 100, and an exact repeat always does.
@@ -122,10 +122,10 @@ class Passages:
                 shingles(Ragged.from_binary(batch[side][portion], np.uint32), self.shingle_words)
                 for side in ("ours", "theirs")
             )
-            common, union = sliding_overlap(ours, theirs, self.width)
+            common = sliding_overlap(ours, theirs, self.width)
             starts = ranges(np.arange(len(places)) * LANE + origins, common.lengths)
-            for identical, percent in ((False, self.min_percent), (True, 100)):
-                found = Lanes.from_points(starts[100 * common.values >= percent * union])
+            for identical, needed in ((False, self.min_common), (True, self.width)):
+                found = Lanes.from_points(starts[common.values >= needed])
                 yield found.columns(places) | {"identical": np.full(len(found.rows), identical)}
 
     def unsettled(self, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -136,8 +136,9 @@ class Passages:
         crowded = given.where(kinds == _CROWDED).merged()
         agreeing = Lanes(*covered(*given.where(kinds <= _CROWDED), depth=self.min_agreeing))
         doubtful = crowded.without(crowded.without(agreeing))
-        for is_open, settled in ((False, _IDENTICAL), (True, _SIMILAR)):
-            left = doubtful.without(given.where(kinds == settled))
+        settled = given.where(kinds == _IDENTICAL), self._gone(given.where(kinds == _SIMILAR))
+        for is_open in (False, True):
+            left = doubtful.without(settled[is_open])
             yield left.columns(places) | {"open": np.full(len(left.rows), is_open)}
 
     def postings(self, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -175,6 +176,18 @@ class Passages:
                 "holders": source["holders"],
             }
 
+    def remaining(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """The probes that still have an open passage. A row without ``holders`` is a match."""
+        places, starts, ends, holders = numpy_columns(batch, "place", "start", "end", "holders")
+        given = Lanes.of(np.unique(places, return_inverse=True)[1], starts, ends)
+        gone, probes = self._gone(given.where(holders == 0)), np.flatnonzero(holders)
+        passages = given.where(probes).points()
+        begun, ended = (np.searchsorted(side, passages, "right") for side in gone)
+        by_probe = probes.repeat((ends - starts)[probes]) * LANE + passages % LANE
+        left = Lanes.from_points(by_probe[begun == ended])
+        source = batch.take(left.rows)
+        yield left.columns(places) | {name: source[name] for name in ("key", "at", "holders")}
+
     def cut(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """Each text without the words of its ``repeats``."""
         for portion in text_portions(batch["text"]):
@@ -187,6 +200,11 @@ class Passages:
             ends = words.ends[words.hashes.offsets[rows] + spans.ends % LANE - 1] - origins
             yield cut_out(part, Lanes.of(spans.rows, starts, ends))
 
+    def _gone(self, matched: Lanes) -> Lanes:
+        """The passages all of whose words go anyway, so that a match could change nothing."""
+        words = matched.merged(reach=self.words - 1)
+        return Lanes(words.starts, words.ends - (self.words - 1))
+
     def _tokens(self, packed: pa.Array) -> Ragged:
         padded = Ragged.from_binary(packed, np.uint32)
         words = padded.cut(padded.offsets[:-1] + self.words, padded.lengths - 2 * self.words)
@@ -240,9 +258,12 @@ def _verified(candidates: DataFrame, words: DataFrame, settings: Passages) -> Da
     ours = F.expr(f"substring(words, 4 * (start + {settings.words}) + 1, {size})")
     theirs = F.expr(f"substring(words, 4 * (start + shift + {settings.words}) + 1, {size})")
     words = words.select("place", "words").hint("merge")
-    half = candidates.join(words, "place").withColumn("ours", ours).drop("words")
-    both = half.join(words.withColumnRenamed("place", "partner"), "partner")
-    both = both.select("place", "start", "ours", theirs.alias("theirs"))
+    half = candidates.join(words, "place").select(
+        F.col("place").alias("asking"), "partner", "start", "end", "shift", ours.alias("ours")
+    )
+    # Under its own column names, the table of words is shuffled once for both joins.
+    both = half.join(words, F.col("partner") == F.col("place"))
+    both = both.select(F.col("asking").alias("place"), "start", "ours", theirs.alias("theirs"))
     return stored(map_batches(both, settings.compare, f"{RANGES}, identical boolean"))
 
 
@@ -252,7 +273,7 @@ def _crowd_matches(
     """The matches of the crowded passages that the first window of their crowds did not settle.
 
     An exact repeat is left out as a partner, since its original will do. A passage tries ever more
-    of a token's holders, in the end all, and stops as soon as one matches.
+    of a token's holders, in the end all, and stops as soon as its words are gone.
     """
     shared = windows.withColumn("kind", F.when(F.col("holders") > 2, _CROWDED).otherwise(_PAIRED))
     matched = matches.withColumn("kind", F.when(F.col("identical"), _IDENTICAL).otherwise(_SIMILAR))
@@ -282,12 +303,8 @@ def _crowd_matches(
         )
         found = _verified(candidates.distinct(), sources, settings)
         yield found
-        singles = probes.where(F.col("holders") > reach).withColumn("start", _each_start())
-        settled = found.distinct().select("place", _each_start().alias("start")).distinct()
-        remaining = singles.join(settled, ["place", "start"], "left_anti")
-        probes = stored(remaining.withColumn("end", F.col("start") + 1))
+        matched = matched.unionByName(found, allowMissingColumns=True)
+        news = matched.selectExpr("place", "start", "end", "0L", "0", "0L")
+        news = probes.where(F.col("holders") > reach).union(news)
+        probes = stored(map_groups(news, "place", settings.remaining, schema))
         reach *= _REACH_GROWTH
-
-
-def _each_start() -> Column:
-    return F.expr("explode(sequence(start, end - 1))")
