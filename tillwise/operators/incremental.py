@@ -16,7 +16,7 @@ from tillwise.operators.pairs import pairs_reaching, shared_baskets, with_totals
 from tillwise.operators.shuffles import rebalanced, sliced_join, with_keys_of
 from tillwise.sources.folder_table import FolderTable, KeyedTable, newest
 from tillwise.thresholds import DEFAULTS, Thresholds
-from tillwise.workspace import materialize, scratch_scope, side_by_side
+from tillwise.workspace import in_parallel, materialize, scratch_scope, side_by_side
 
 # A run with more new pairs than this for each saved holding is quicker done by mining afresh.
 AFRESH_FROM = 8
@@ -107,12 +107,11 @@ class IncrementalRules:
 
     def _add(self, load: _Load, run_no: int) -> None:
         changes = _summed(_product_changes(load.touched))
-        products = self._changed_products(changes, run_no)
         pairs, *_ = side_by_side(
             self._spark,
-            lambda: materialize(self._affected(load, products, run_no)),
+            lambda: self._affected(load, self._changed_products(changes, run_no), run_no),
             lambda: self._save_holdings(load.touched, run_no),
-            lambda: self._products.upsert(changes, run_no),
+            lambda: self._products.upsert(changes.where("line_count > 0"), run_no),
         )
         doubtful = pairs.where("is_doubtful")
         counted = shared_baskets(doubtful, self._holdings.read()).groupBy(*pairs.columns).count()
@@ -136,15 +135,27 @@ class IncrementalRules:
         )
 
     def _affected(self, load: _Load, products: DataFrame, run_no: int) -> DataFrame:
-        """The tallies with ``added`` hits, and the exact ones whose verdict may have changed."""
-        saved = self._tallies.read(run_no - 1).withColumn("added", F.lit(0))
+        """The tallies with ``added`` hits, and the exact ones whose rule may have changed."""
+        products, touched, seeded = in_parallel(
+            self._spark,
+            materialize,
+            [
+                products,
+                load.touched.selectExpr("product_id AS premise").distinct(),
+                products.where("seeded").selectExpr("product_id AS conclusion"),
+            ],
+        )
+        saved = self._tallies.read(run_no - 1)
+        elsewhere = saved.join(seeded, "conclusion", "semi").join(touched, "premise", "anti")
+        saved = saved.join(touched, "premise", "semi").unionByName(elsewhere)
+        saved = saved.withColumn("added", F.lit(0))
         met = _new_hits(load).selectExpr("*", "1L AS hits", "false AS is_exact", "1L AS added")
         sums = ("sum(hits) AS hits", "sum(added) AS added", "any(is_exact) AS is_exact")
         tallies = saved.unionByName(met).groupBy(*_PAIR).agg(*map(F.expr, sums))
         shifted = "premise_grew OR premise_seeded OR conclusion_seeded"
         most = F.col("hits") + F.col("premise_ceiling")
         could_hold = self._thresholds.is_confident(most, F.col("premise_buyers"))
-        return (
+        return materialize(
             with_totals(tallies, products)
             .where(f"added > 0 OR is_exact AND ({shifted})")
             .withColumn("is_exact", F.expr("is_exact OR premise_ceiling = 0"))

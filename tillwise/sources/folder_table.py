@@ -103,8 +103,8 @@ class FolderTable:
             self._write(rows, "full", version)
         elif version is None or version > current[-1].number:
             number = current[-1].number + 1 if version is None else version
-            rows, merged = self._in_table_schema(rows), _due_for_merging(current[1:])
-            if merged:
+            rows = self._in_table_schema(rows)
+            if merged := _due_for_merging(current[1:]):
                 rows = self._combine([*(self._scan(part.path) for part in merged), rows])
                 rows = rows.repartitionByRange(self._sorted_by) if self._sorted_by else rows
             span = number - merged[0].number + merged[0].span if merged else ""
