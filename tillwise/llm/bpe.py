@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Ragged, group_numbers
-from tillwise.llm.frames import Columns, map_batches, stored
+from tillwise.llm.frames import Columns, SharedTable, map_batches, stored
 from tillwise.llm.pretokens import WordSplitter
 from tillwise.llm.texts import text_portions
 from tillwise.operators.ranking import running_total
@@ -121,7 +121,7 @@ def encode_documents(
     """``(doc_id, ids)`` for each whole text. A null or empty text has no ids.
 
     Every row is encoded for itself, whether or not its id is null or repeated. The commonest
-    words, up to ``lexicon_bytes`` in all, are encoded once and sent to every task. That bound
+    words, up to ``lexicon_bytes`` in all, are encoded once and read by every task. That bound
     changes the speed and never the result.
     """
     splitter = WordSplitter(vocabulary.pieces)
@@ -131,11 +131,11 @@ def encode_documents(
     repeated = repeated.withColumn("size", F.octet_length("word"))
     ranked = running_total(repeated, [F.desc("count"), "word"], "size", "filled")
     common = spread(ranked.where(F.col("filled") <= lexicon_bytes).select("word"))
-    lexicon = stored(common.withColumn("ids", vocabulary.encode(F.array("word"))[0])).toArrow()
+    lexicon = SharedTable(common.withColumn("ids", vocabulary.encode(F.array("word"))[0]))
 
     drafts = map_batches(
         texts,
-        partial(_look_up, splitter, *(column.combine_chunks() for column in lexicon.columns)),
+        partial(_look_up, splitter, lexicon),
         "doc_id long, runs array<array<int>>, gaps array<int>, rare array<string>",
     )
 
@@ -154,13 +154,13 @@ def _count(splitter: WordSplitter, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _look_up(
-    splitter: WordSplitter, common: pa.Array, common_ids: pa.Array, batch: pa.RecordBatch
+    splitter: WordSplitter, lexicon: SharedTable, batch: pa.RecordBatch
 ) -> Iterator[Columns]:
     """Each text as ``runs`` of known ids, its distinct ``rare`` words, and which fills each gap."""
     for rows in text_portions(batch["text"], _PORTION_BYTES):
         listed = splitter.split(batch["text"][rows])
         words, bounds = listed.values, listed.offsets.to_numpy()
-        ids = common_ids.take(pc.index_in(words, common))
+        ids = lexicon.rows["ids"].take(pc.index_in(words, lexicon.rows["word"]))
         gaps = np.flatnonzero(ids.is_null())
         gaps = Ragged(gaps, np.searchsorted(gaps, bounds))
         spellings = words.take(gaps.values).dictionary_encode().indices.to_numpy()

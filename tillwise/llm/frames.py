@@ -1,11 +1,12 @@
 """The Spark steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,6 +36,23 @@ def stored(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+class SharedTable:
+    """A stored table of bounded size that each task reads for itself, so no one has to send it."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        table = stored(frame.hint("rebalance"))
+        self._files, self._fields = sorted(table.inputFiles()), to_arrow_schema(table.schema)
+
+    @cached_property
+    def rows(self) -> pa.RecordBatch:
+        """The whole table, read on first use."""
+        parts = [pa.RecordBatch.from_pylist([], self._fields)]
+        for file in self._files:
+            batches = pq.ParquetFile(file).iter_batches(use_threads=False)
+            parts += [batch.cast(self._fields) for batch in batches]
+        return pa.concat_batches(parts)
+
+
 def per_key(frame: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """Aggregates by ``key``, fit to be joined back to rows among which one key is hot.
 

@@ -9,7 +9,7 @@ A string of bytes is held as a little-endian number, so its oldest byte is the l
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Ragged
-from tillwise.llm.frames import Columns, map_batches, numpy_columns, per_key, stored, text_function
+from tillwise.llm.frames import (
+    Columns,
+    SharedTable,
+    map_batches,
+    numpy_columns,
+    per_key,
+    stored,
+    text_function,
+)
 from tillwise.llm.texts import eight_bytes
 from tillwise.operators.ranking import number_rows
 
@@ -80,10 +88,20 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, by name."""
+    """The counted ``leaves`` of each language's context tree: ``lang``, ``gram`` and ``count``."""
 
-    trees: dict[str, ContextTree]
+    leaves: SharedTable
     order: int
+    is_empty: bool
+
+    @cached_property
+    def trees(self) -> dict[str, ContextTree]:
+        """The tree of each language, by name. A task builds them when it first needs them."""
+        leaves, trees = self.leaves.rows, {}
+        for name in sorted(leaves["lang"].unique().to_pylist()):
+            own = leaves.filter(pc.equal(leaves["lang"], name))
+            trees[name] = ContextTree.from_counts(*numpy_columns(own, "gram", "count"), self.order)
+        return trees
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the whole text's ``language``, a ``score`` and its ``bits_per_byte``.
@@ -99,7 +117,7 @@ class LanguageModel:
         """Whether the text has letters, a clear language, and a code shorter than ``max_bits`` a
         byte, which a foreign script has not. A model that knows no language asks for letters only.
         """
-        if not self.trees:
+        if self.is_empty:
             return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
         found = self.identify(text)
         clear = (found["score"] >= min_score) & (found["bits_per_byte"] < max_bits)
@@ -139,7 +157,7 @@ def train_language_model(
     """Learn contexts of up to ``order`` bytes from every row that has a ``text`` and a ``lang``.
 
     All bytes of all those rows are counted, repeated rows as often as they occur. The model is
-    sent to every task, so ``max_grams`` bounds its leaves. Beyond that, those that are rarest
+    read by every task, so ``max_grams`` bounds its leaves. Beyond that, those that are rarest
     within their language are pruned, and their bytes are coded through an escape.
     """
     if not 0 <= order <= MAX_ORDER:
@@ -149,16 +167,12 @@ def train_language_model(
         labelled, partial(_count_grams, order), "lang string, gram long, count long"
     )
     counts = stored(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    if counts.count() > max_grams:
+    size = counts.count()
+    if size > max_grams:
         weighed = counts.join(per_key(counts, "lang", size=F.sum("count")), "lang")
         ranked = number_rows(weighed, [F.expr("size / count"), "lang", "gram"], "rank")
         counts = ranked.where(F.col("rank") <= max_grams)
-    leaves = counts.select("lang", "gram", "count").toArrow()
-    trees = {}
-    for name in sorted(leaves["lang"].unique().to_pylist()):
-        own = leaves.filter(pc.equal(leaves["lang"], name))
-        trees[name] = ContextTree.from_counts(*numpy_columns(own, "gram", "count"), order)
-    return LanguageModel(trees, order)
+    return LanguageModel(SharedTable(counts.select("lang", "gram", "count")), order, size == 0)
 
 
 def _count_grams(order: int, batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -37,8 +37,8 @@ class WordSplitter:
         self._never_joined = np.full((256, 256), pieces is not None)
         for pair in {pair for piece in pieces or () for pair in pairwise(piece)}:
             self._never_joined[pair] = False
-        initials = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))[::2]
-        kinds = initials.encode().translate(bytes.maketrans(b"MPS", b"CCC"))
+        initials = (ord(unicodedata.category(chr(point))[0]) for point in range(sys.maxunicode + 1))
+        kinds = bytes(initials).translate(bytes.maketrans(b"MPS", b"CCC"))
         self._kinds = np.frombuffer(kinds, np.uint8).copy()
         self._kinds[list(map(ord, _SPACE_CONTROLS))] = _WHITE_SPACE
 
