@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found through a product-quantised index and confirmed by cosine.
 
 Every distinct vector is a member of one inverted list and asks in all lists within reach. Lists
-are cut into tiles. A tile reports a count of links and one tree edge per vector, never pairs.
+are cut into tiles, to which members travel as codes. Whole vectors follow only where the codes
+leave a link possible. A tile reports a count of links and one tree edge per vector, never pairs.
 """
 
 import math
@@ -24,14 +25,17 @@ from tillwise.llm.frames import (
     numpy_columns,
     per_key,
     placed,
+    sampled,
     split_groups,
     stored,
 )
 from tillwise.llm.quantiser import Quantiser
 
-_ROUNDING = 1e-6
+# Queries travel in half precision, which moves a unit vector by less than this.
+_ROUNDING = 1e-3
 _POINTS_PER_LIST = 8
 _MATRIX_CELLS = 1 << 21
+_SEAT = ("tile", "place", "asks")
 
 
 @dataclass(frozen=True)
@@ -117,31 +121,34 @@ def _search(distinct: DataFrame, settings: EmbeddingIndex) -> DataFrame:
     entries = map_batches(
         distinct.select("place", "copies", "vector", comparable),
         partial(_index, quantiser, settings),
-        """place long, copies long, comparable long, unit binary,
+        """place long, copies long, comparable long, unit binary, query binary,
            home int, codes binary, error double, probes array<int>""",
     )
     entries = stored(entries)
-    members = entries.withColumns({"asks": F.lit(False), "list": F.col("home")})
-    queries = entries.withColumn("asks", F.lit(True)).withColumn("list", F.explode("probes"))
-    visits = members.unionByName(queries).drop("probes", "home")
-    visits = visits.withColumn("key", F.xxhash64("comparable", "list"))
+    members = entries.selectExpr("place", "comparable", "false AS asks", "home AS list")
+    queries = entries.selectExpr("place", "comparable", "true", "explode(probes)")
+    visits = members.union(queries).withColumn("key", F.xxhash64("comparable", "list"))
     grids = per_key(
         visits,
         "key",
         down=F.ceil(F.count_if("asks") / settings.tile_vectors),
         across=F.ceil(F.count_if(~F.col("asks")) / settings.tile_vectors),
     ).where("across > 0")
-    seats = in_tiles(visits.join(grids, "key"))
-    return stored(map_groups(seats, "tile", partial(_compare, quantiser, settings), schema))
+    seats = in_tiles(visits.join(grids, "key")).join(entries.hint("merge"), "place")
+    coded = seats.selectExpr(*_SEAT, "list", "error", "IF(asks, query, codes) AS coded")
+    close = map_groups(
+        coded, "tile", partial(_screen, quantiser, settings), "tile long, place long, asks boolean"
+    )
+    whole = close.join(entries.select("place", "copies", "unit").hint("merge"), "place")
+    return stored(map_groups(whole, "tile", partial(_rerank, settings), schema))
 
 
 def _fit(distinct: DataFrame, count: int, settings: EmbeddingIndex) -> Quantiser:
     widths = distinct.groupBy(F.size("vector").alias("width")).count()
     width = widths.orderBy(F.desc("count"), "width").first()["width"]
     usual = distinct.where(F.size("vector") == width)
-    drawn = usual.orderBy(F.xxhash64(F.lit(settings.seed), "digest"), "place").select("place")
-    drawn = drawn.limit(max(settings.sample_values // width, 1))
-    sample = usual.join(F.broadcast(drawn), "place").select("place", "vector").toArrow()
+    drawn = sampled(usual, "digest", max(settings.sample_values // width, 1), settings.seed)
+    sample = drawn.select("place", "vector").toArrow()
     points = _points(_units(sample.sort_by("place")["vector"].combine_chunks()), width)
     lists = max(min(math.isqrt(count), len(points) // _POINTS_PER_LIST), 1)
     return Quantiser.fit(points, lists, math.ceil(width / settings.subspace_width), settings.seed)
@@ -159,6 +166,7 @@ def _index(
         probed = quantiser.probes(points, margin)
         yield {name: batch[name][rows] for name in ("place", "copies", "comparable")} | {
             "unit": units.to_binary(),
+            "query": Ragged.from_matrix(points.astype(np.float16)).to_binary(),
             "home": homes,
             "codes": Ragged.from_matrix(codes).to_binary(),
             "error": errors,
@@ -166,29 +174,33 @@ def _index(
         }
 
 
-def _compare(
+def _screen(
     quantiser: Quantiser, settings: EmbeddingIndex, batch: pa.RecordBatch
 ) -> Iterator[Columns]:
-    """The links of each tile. A pair is found once, by the vector with the smaller place."""
-    places, copies, lists, errors, asks = numpy_columns(
-        batch, "place", "copies", "list", "error", "asks"
-    )
+    """The seats that by the codes may have a link. A pair belongs to its smaller place."""
+    places, lists, errors, asks = numpy_columns(batch, "place", "list", "error", "asks")
+    coded, needed = Ragged.from_binary(batch["coded"]), np.zeros(len(batch), bool)
+    for seats in split_groups(batch["tile"]):
+        queries, members = seats[asks[seats]], seats[~asks[seats]]
+        if len(queries) and len(members):
+            points = coded.matrix(queries).view(np.float16)
+            estimates = quantiser.distances(points, lists[seats[0]], coded.matrix(members))
+            # By the triangle inequality, an estimate is off by at most the member's coding error.
+            close = estimates <= settings.radius + errors[members] + _ROUNDING
+            close &= places[queries, None] < places[members]
+            needed[queries], needed[members] = close.any(axis=1), close.any(axis=0)
+    yield {name: batch[name].filter(needed) for name in _SEAT}
+
+
+def _rerank(settings: EmbeddingIndex, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each seat's links within its tile by exact cosine, counting copies, and its root there."""
+    places, copies, asks = numpy_columns(batch, "place", "copies", "asks")
     units = Ragged.from_binary(batch["unit"], np.float64)
-    codes = Ragged.from_binary(batch["codes"]).values.reshape(len(batch), -1)
     links, roots = np.zeros(len(batch), np.int64), places.copy()
     for seats in split_groups(batch["tile"]):
         queries, members = seats[asks[seats]], seats[~asks[seats]]
-        points = _points(units.take(queries), quantiser.centroids.shape[1])
-        estimates = quantiser.distances(points, lists[seats[0]], codes[members])
-        # By the triangle inequality, an estimate is off by at most the member's coding error.
-        linked = estimates <= settings.radius + errors[members] + _ROUNDING
+        linked = units.matrix(queries) @ units.matrix(members).T >= settings.min_cosine
         linked &= places[queries, None] < places[members]
-        if not linked.any():
-            continue
-        queries, linked = queries[linked.any(axis=1)], linked[linked.any(axis=1)]
-        members, linked = members[linked.any(axis=0)], linked[:, linked.any(axis=0)]
-        ours, theirs = (units.take(s).values.reshape(len(s), -1) for s in (queries, members))
-        linked &= ours @ theirs.T >= settings.min_cosine
         links[queries], links[members] = linked @ copies[members], copies[queries] @ linked
         left, right = linked.nonzero()
         forest = smallest_reachable(len(seats), queries[left] - seats[0], members[right] - seats[0])
