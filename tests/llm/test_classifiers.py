@@ -2,11 +2,14 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose, words
 from tillwise.llm import queries
@@ -72,6 +75,12 @@ def test_tied_languages_share_the_score(spark):
     assert (found.language, found.score) == ("xa", 0.5)
 
 
+def test_a_model_works_where_the_package_is_not_installed(spark):
+    model = train_language_model(documents(spark, ["some text"], lang=["xa"]))
+    script = "import pickle, sys; assert list(pickle.load(sys.stdin.buffer).trees) == ['xa']"
+    subprocess.run([sys.executable, "-I", "-c", script], input=cloudpickle.dumps(model), check=True)
+
+
 def test_held_out_languages_are_recognised(spark, larger_shop):
     truth = queries.read_table(spark, larger_shop, "documents")
     held_out = truth.join(queries.document_languages(spark, larger_shop), "doc_id")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Ragged, group_numbers
-from tillwise.llm.frames import Columns, SharedTable, map_batches, stored
+from tillwise.llm.frames import Columns, SharedTable, map_batches, shared, stored
 from tillwise.llm.pretokens import WordSplitter
 from tillwise.llm.texts import text_portions
 from tillwise.operators.ranking import running_total
@@ -131,7 +131,7 @@ def encode_documents(
     repeated = repeated.withColumn("size", F.octet_length("word"))
     ranked = running_total(repeated, [F.desc("count"), "word"], "size", "filled")
     common = spread(ranked.where(F.col("filled") <= lexicon_bytes).select("word"))
-    lexicon = SharedTable(common.withColumn("ids", vocabulary.encode(F.array("word"))[0]))
+    lexicon = shared(common.withColumn("ids", vocabulary.encode(F.array("word"))[0]))
 
     drafts = map_batches(
         texts,

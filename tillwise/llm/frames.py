@@ -1,6 +1,7 @@
 """The Spark steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
@@ -36,23 +37,29 @@ def stored(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+@dataclass(frozen=True)
 class SharedTable:
     """A stored table of bounded size that each task reads for itself, so no one has to send it."""
 
-    def __init__(self, frame: DataFrame) -> None:
-        table = stored(frame.hint("rebalance"))
-        self._files, self._fields = sorted(table.inputFiles()), to_arrow_schema(table.schema)
+    files: list[str]
+    fields: pa.Schema
 
     @cached_property
     def rows(self) -> pa.RecordBatch:
         """The whole table, read on first use."""
-        parts = [pa.RecordBatch.from_pylist([], self._fields)]
-        for file in self._files:
+        parts = [pa.RecordBatch.from_pylist([], self.fields)]
+        for file in self.files:
             batches = pq.ParquetFile(file).iter_batches(use_threads=False)
-            parts += [batch.cast(self._fields) for batch in batches]
+            parts += [batch.cast(self.fields) for batch in batches]
         return pa.concat_batches(parts)
 
 
+def shared(frame: DataFrame) -> SharedTable:
+    """Store ``frame`` in few files, for every task to read."""
+    table = stored(frame.hint("rebalance"))
+    return SharedTable(sorted(table.inputFiles()), to_arrow_schema(table.schema))
+
+
 def per_key(frame: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """Aggregates by ``key``, fit to be joined back to rows among which one key is hot.
 

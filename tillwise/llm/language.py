@@ -25,6 +25,7 @@ from tillwise.llm.frames import (
     map_batches,
     numpy_columns,
     per_key,
+    shared,
     stored,
     text_function,
 )
@@ -172,7 +173,7 @@ def train_language_model(
         weighed = counts.join(per_key(counts, "lang", size=F.sum("count")), "lang")
         ranked = number_rows(weighed, [F.expr("size / count"), "lang", "gram"], "rank")
         counts = ranked.where(F.col("rank") <= max_grams)
-    return LanguageModel(SharedTable(counts.select("lang", "gram", "count")), order, size == 0)
+    return LanguageModel(shared(counts.select("lang", "gram", "count")), order, size == 0)
 
 
 def _count_grams(order: int, batch: pa.RecordBatch) -> Iterator[Columns]:
