@@ -34,9 +34,11 @@ def interleaved_shards(
     )
     shuffled = _ranked(stored(drawn), "stratum", "draw", "tie")
     # Strata of one size take turns, or all the tiny ones would meet in the middle of the line.
-    sizes = shuffled.where("rank = 0").selectExpr("stratum", "size AS rows")
-    turns = _ranked(stored(sizes), "rows", "stratum")
-    phased = shuffled.join(turns.selectExpr("stratum", "(rank + 0.5D) / size AS phase"), "stratum")
+    sizes = shuffled.where("rank = 0").selectExpr("first AS head", "size AS rows")
+    turns = _ranked(stored(sizes), "rows", "head")
+    # A second join on the stratum itself would keep Spark from splitting a hot one in either.
+    phases = turns.selectExpr("head AS first", "(rank + 0.5D) / size AS phase")
+    phased = shuffled.join(phases, "first")
     spaced = phased.selectExpr("row", "number", "(rank + phase) / size AS fraction")
     line = number_rows(spaced, ["fraction", "number"], "position")
 
