@@ -113,3 +113,24 @@ def test_a_repeat_is_found_though_each_shingle_first_came_elsewhere(spark):
     ]
     removed = _removed_words(spark, [*scraps, *[" ".join(words)] * 3])
     assert list(map(len, removed)) == [0] * (len(scraps) + 1) + [80, 80]
+
+
+def test_a_long_run_goes_whole_after_a_short_one(spark):
+    line = prose(random.Random(9), 17) + " "
+    texts = ["la " * 60, "la " * 500, line * 4, line * 30, "la " * 25 + "di " + "la " * 24]
+    assert list(map(len, _removed_words(spark, texts))) == [0, 500, 0, 510, 50]
+
+
+def test_exact_repeats_go_from_anywhere_in_text_that_repeats_itself(spark):
+    draw, texts = random.Random(10), []
+    for _ in range(25):
+        lines = [prose(draw, draw.choice([1, 2, 3, 7, 23, 45])).split() for _ in range(3)]
+        chant = [word for _ in range(30) for word in draw.choice(lines) * draw.randint(1, 9)][:400]
+        for _ in range(6):
+            start = draw.randrange(len(chant) - 50)
+            excerpt = chant[start : start + draw.randint(50, 200)]
+            texts.append(" ".join([prose(draw, draw.randint(0, 9), "xb"), *excerpt]))
+    exact, removed = brute_force.repeated_words(texts, 50, True), _removed_words(spark, texts)
+    assert sum(map(bool, exact)) > 50
+    assert [least - found for least, found in zip(exact, removed)] == [set()] * len(texts)
+    assert not any(removed[::6])

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillwise.llm.arrays import Ragged, mix, range_minima, run_starts
+from tillwise.llm.arrays import Ragged, covered, mix, range_minima, ranges, run_starts
 
 # Ties go by scrambled position, so that periodic text makes no deep tree.
 _SCRAMBLE = 0x9E3779B1
@@ -39,15 +39,23 @@ def compact_windows(hashes: Ragged, width: int) -> CompactWindows:
     return CompactWindows(*map(np.concatenate, zip(*levels)))
 
 
-def numbered(tokens: Ragged, width: int) -> Ragged:
-    """Tell a token apart from its repetitions, so that none occurs twice in ``width`` tokens."""
+def looping_stretches(tokens: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending starts of the stretches of ``width`` that hold some token twice, and for each
+    the number of the first among them that lies in the same row and is equal to it.
+    """
     order, repeats = _occurrences(tokens.values, tokens.owners)
     repeats[1:] &= np.diff(order) < width
-    ranks = np.arange(len(order))
-    numbers = ranks - np.maximum.accumulate(np.where(repeats, 0, ranks))
-    values = tokens.values.copy()
-    values[order[repeats]] = mix(values[order[repeats]] + numbers[repeats].view(np.uint64))
-    return Ragged(values, tokens.offsets)
+    earlier, later = order[np.flatnonzero(repeats) - 1], order[repeats]
+    rows = tokens.locate(later)[0]
+    lows = np.maximum(later - width + 1, tokens.offsets[rows])
+    highs = np.minimum(earlier, tokens.offsets[rows + 1] - width) + 1
+    lows, highs = covered(lows[lows < highs], highs[lows < highs])
+    starts = ranges(lows, highs - lows)
+    contents = mix(tokens.locate(starts)[0].astype(np.uint64))
+    for step in range(width):
+        contents = mix(contents + tokens.values[starts + step])
+    _, firsts, groups = np.unique(contents, return_index=True, return_inverse=True)
+    return starts, firsts[groups]
 
 
 def sliding_overlap(ours: Ragged, theirs: Ragged, width: int) -> Ragged:

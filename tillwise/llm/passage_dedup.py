@@ -7,6 +7,10 @@ intervals with one partner overlap, the passages are compared exactly, shingle b
 That is all the pairs there are unless three or more windows share a min-hash. In such crowds, a
 passage that is still open could match any member. Listing the members' pairs would be quadratic,
 so it is held only against the passages that have one of its rarest shingles, which any match must.
+
+A min-hash sees a set, so it says little about a *looping* passage, one that holds a shingle twice.
+Those all take the way through the rarest shingles. Of equal ones in a text, only the first does,
+and its *echoes* share its verdict, so a periodic run costs one period however long it is.
 """
 
 import math
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import arrays
 from tillwise.llm.arrays import LANE, Ragged, covered, group_numbers, ranges
-from tillwise.llm.compact_windows import compact_windows, numbered, sliding_overlap
+from tillwise.llm.compact_windows import compact_windows, looping_stretches, sliding_overlap
 from tillwise.llm.frames import (
     Columns,
     map_batches,
@@ -40,8 +44,9 @@ _CANDIDATES = f"{RANGES}, partner long, shift int"
 _WINDOW_RANGE = ("place", "at - lead AS start", "at - lead + count AS end")
 _FIRST_REACH, _REACH_GROWTH = 4, 32
 
-# What a range of passages is: a window shared by two or by more, a match, or an exact match.
-_PAIRED, _CROWDED, _SIMILAR, _IDENTICAL = range(4)
+# What a range of passages is: a window shared by two or by more, a match, an exact match, or
+# looping passages that are alone in their text, the first of several equal ones, or later ones.
+_PAIRED, _CROWDED, _SIMILAR, _IDENTICAL, _LOOPING, _ECHOED, _ECHO = range(7)
 
 
 @dataclass(frozen=True)
@@ -124,19 +129,37 @@ class Passages:
             )
             common = sliding_overlap(ours, theirs, self.width)
             starts = ranges(np.arange(len(places)) * LANE + origins, common.lengths)
-            for identical, needed in ((False, self.min_common), (True, self.width)):
-                found = Lanes.from_points(starts[common.values >= needed])
+            differences = arrays.offsets_of(ours.values != theirs.values)
+            firsts = ranges(ours.offsets[:-1], common.lengths)
+            equal = differences[firsts] == differences[firsts + self.width]
+            for identical, chosen in ((False, common.values >= self.min_common), (True, equal)):
+                found = Lanes.from_points(starts[chosen])
                 yield found.columns(places) | {"identical": np.full(len(found.rows), identical)}
 
+    def loops(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """The ranges of looping passages, by ``kind``."""
+        for portion in text_portions(batch["words"]):
+            tokens, places = self._tokens(batch["words"][portion]), batch["place"][portion]
+            starts, firsts = looping_stretches(tokens, self.width)
+            rows, positions = tokens.locate(starts)
+            kinds = np.where(firsts == np.arange(len(firsts)), _LOOPING, _ECHO)
+            kinds[firsts[kinds == _ECHO]] = _ECHOED
+            for kind in (_LOOPING, _ECHOED, _ECHO):
+                found = Lanes.from_points((rows * LANE + positions)[kinds == kind])
+                yield found.columns(places.to_numpy()) | {"kind": np.full(len(found.rows), kind)}
+
     def unsettled(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """The passages that could match in a crowd, less exact repeats; again those ``open``."""
+        """The crowded and the looping passages, less exact repeats; again those ``open``."""
         places, starts, ends, kinds = numpy_columns(batch, "place", "start", "end", "kind")
         places, rows = np.unique(places, return_inverse=True)
         given = Lanes.of(rows, starts, ends)
         crowded = given.where(kinds == _CROWDED).merged()
         agreeing = Lanes(*covered(*given.where(kinds <= _CROWDED), depth=self.min_agreeing))
-        doubtful = crowded.without(crowded.without(agreeing))
-        settled = given.where(kinds == _IDENTICAL), self._gone(given.where(kinds == _SIMILAR))
+        looping = given.where(np.isin(kinds, (_LOOPING, _ECHOED)))
+        doubtful = zip(crowded.without(crowded.without(agreeing)), looping)
+        doubtful = Lanes(*map(np.concatenate, doubtful)).without(given.where(kinds == _ECHO))
+        gone = self._gone(given.where(kinds == _SIMILAR), given.where(kinds == _ECHOED))
+        settled = given.where(kinds == _IDENTICAL), gone
         for is_open in (False, True):
             left = doubtful.without(settled[is_open])
             yield left.columns(places) | {"open": np.full(len(left.rows), is_open)}
@@ -177,10 +200,14 @@ class Passages:
             }
 
     def remaining(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """The probes that still have an open passage. A row without ``holders`` is a match."""
+        """The probes that still have an open passage.
+
+        A row with 0 ``holders`` is a match, and one with -1 a range of passages that have echoes.
+        """
         places, starts, ends, holders = numpy_columns(batch, "place", "start", "end", "holders")
         given = Lanes.of(np.unique(places, return_inverse=True)[1], starts, ends)
-        gone, probes = self._gone(given.where(holders == 0)), np.flatnonzero(holders)
+        gone = self._gone(given.where(holders == 0), given.where(holders < 0))
+        probes = np.flatnonzero(holders > 0)
         passages = given.where(probes).points()
         begun, ended = (np.searchsorted(side, passages, "right") for side in gone)
         by_probe = probes.repeat((ends - starts)[probes]) * LANE + passages % LANE
@@ -189,26 +216,43 @@ class Passages:
         yield left.columns(places) | {name: source[name] for name in ("key", "at", "holders")}
 
     def cut(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """Each text without the words of its ``repeats``."""
+        """Each text without the words of its ``repeats`` and of their echoes."""
         for portion in text_portions(batch["text"]):
             part = batch[portion]
-            spans = Lanes.from_lists(part["repeats"]).merged(reach=self.words - 1)
-            touched, rows = np.unique(spans.rows, return_inverse=True)
+            repeats = Lanes.from_lists(part["repeats"]).merged()
+            touched, rows = np.unique(repeats.rows, return_inverse=True)
             texts = part["text"].take(touched)
-            words, origins = spaced_words(texts), Ragged.from_binary(texts).offsets[rows]
-            starts = words.starts[words.hashes.offsets[rows] + spans.starts % LANE] - origins
-            ends = words.ends[words.hashes.offsets[rows] + spans.ends % LANE - 1] - origins
-            yield cut_out(part, Lanes.of(spans.rows, starts, ends))
-
-    def _gone(self, matched: Lanes) -> Lanes:
-        """The passages all of whose words go anyway, so that a match could change nothing."""
+            words = spaced_words(texts)
+            repeats = Lanes.of(rows, repeats.starts % LANE, repeats.ends % LANE)
+            spans = self._with_echoes(repeats, words.hashes).merged(reach=self.words - 1)
+            firsts = words.hashes.offsets[spans.rows]
+            origins = Ragged.from_binary(texts).offsets[spans.rows]
+            starts = words.starts[firsts + spans.starts % LANE] - origins
+            ends = words.ends[firsts + spans.ends % LANE - 1] - origins
+            yield cut_out(part, Lanes.of(touched[spans.rows], starts, ends))
+
+    def _with_echoes(self, matched: Lanes, words: Ragged) -> Lanes:
+        """Merged ranges of passages, and every looping passage of their text that equals one."""
+        tokens = shingles(Ragged(words.values.astype(np.uint32), words.offsets), self.shingle_words)
+        starts, firsts = looping_stretches(tokens, self.width)
+        rows, positions = tokens.locate(starts)
+        passages = rows * LANE + positions
+        begun, ended = (np.searchsorted(side, passages, "right") for side in matched)
+        echoes = Lanes.from_points(passages[np.isin(firsts, firsts[begun > ended])])
+        return Lanes(*map(np.concatenate, zip(matched, echoes)))
+
+    def _gone(self, matched: Lanes, echoed: Lanes) -> Lanes:
+        """The passages all of whose words go anyway, so that a match could change nothing.
+
+        An ``echoed`` passage decides for other words too, so only a match of its own settles it.
+        """
         words = matched.merged(reach=self.words - 1)
-        return Lanes(words.starts, words.ends - (self.words - 1))
+        return Lanes(words.starts, words.ends - (self.words - 1)).without(echoed.without(matched))
 
     def _tokens(self, packed: pa.Array) -> Ragged:
         padded = Ragged.from_binary(packed, np.uint32)
         words = padded.cut(padded.offsets[:-1] + self.words, padded.lengths - 2 * self.words)
-        return numbered(shingles(words, self.shingle_words), self.width)
+        return shingles(words, self.shingle_words)
 
 
 def remove_repeated_passages(documents: DataFrame, settings: Passages = Passages()) -> DataFrame:
@@ -216,8 +260,7 @@ def remove_repeated_passages(documents: DataFrame, settings: Passages = Passages
 
     A passage is removed if its Jaccard similarity to a passage of an earlier document, aligned on
     a shingle that they share, reaches the threshold. Words lie between ASCII white space, and A to
-    Z count as lower case. In text that repeats itself within a passage, the search matches the
-    n-th repetition of a shingle only with an n-th repetition.
+    Z count as lower case.
 
     A null text is empty, and one shorter than a passage is kept whole. A repeated row is a copy
     like any other, and a row without an id comes after all others.
@@ -270,14 +313,17 @@ def _verified(candidates: DataFrame, words: DataFrame, settings: Passages) -> Da
 def _crowd_matches(
     windows: DataFrame, matches: DataFrame, words: DataFrame, settings: Passages
 ) -> Iterator[DataFrame]:
-    """The matches of the crowded passages that the first window of their crowds did not settle.
+    """The matches of the crowded and the looping passages that no first window has settled.
 
     An exact repeat is left out as a partner, since its original will do. A passage tries ever more
     of a token's holders, in the end all, and stops as soon as its words are gone.
     """
     shared = windows.withColumn("kind", F.when(F.col("holders") > 2, _CROWDED).otherwise(_PAIRED))
     matched = matches.withColumn("kind", F.when(F.col("identical"), _IDENTICAL).otherwise(_SIMILAR))
-    kinds = shared.selectExpr(*_WINDOW_RANGE, "kind").union(matched.drop("identical"))
+    loops = stored(map_batches(words, settings.loops, f"{RANGES}, kind int"))
+    echoed = loops.where(F.col("kind") == _ECHOED)
+    echoed = echoed.selectExpr("place", "start", "end", "0L", "0", "-1L")
+    kinds = shared.selectExpr(*_WINDOW_RANGE, "kind").union(matched.drop("identical")).union(loops)
     unsettled = stored(map_groups(kinds, "place", settings.unsettled, f"{RANGES}, open boolean"))
     release(windows)
     pool = unsettled.where("NOT open")
@@ -305,6 +351,6 @@ def _crowd_matches(
         yield found
         matched = matched.unionByName(found, allowMissingColumns=True)
         news = matched.selectExpr("place", "start", "end", "0L", "0", "0L")
-        news = probes.where(F.col("holders") > reach).union(news)
+        news = probes.where(F.col("holders") > reach).union(news).union(echoed)
         probes = stored(map_groups(news, "place", settings.remaining, schema))
         reach *= _REACH_GROWTH
