@@ -69,6 +69,21 @@ def test_whole_texts_decide_the_language(spark, max_grams):
     assert found[5][0] in SYLLABLES and not found[5][2]
 
 
+@pytest.mark.parametrize("order", [0, 4])
+def test_a_model_larger_than_a_task_holds_keeps_every_count(spark, order):
+    training = {"01": ["abracadabra", "cadabra é abra", "bar"], "x/b %": ["zebra barbara"]}
+    labels, samples = zip(*((name, text) for name, own in training.items() for text in own))
+    model = train_language_model(documents(spark, samples, lang=list(labels)), order, max_grams=5)
+    texts = ["abracadabra", "rabé zebra", "a", "\x00bra", "zebra bar"]
+    bits = np.array([[_code_length(own, x, order) for own in training.values()] for x in texts])
+    assert model.code_lengths(Ragged.from_binary(pa.array(texts))) == pytest.approx(bits)
+    judged = documents(spark, texts).withColumn("found", model.identify("text"))
+    assert by_id(judged, "found.language", "found.bits_per_byte") == [
+        ([*training][row.argmin()], pytest.approx(row.min() / len(text.encode())))
+        for row, text in zip(bits, texts)
+    ]
+
+
 def test_tied_languages_share_the_score(spark):
     twins = documents(spark, ["same", "same"], lang=["xb", "xa"])
     found = twins.select(train_language_model(twins).identify("text")).first()[0]

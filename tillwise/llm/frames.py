@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import named
 from tillwise.llm.arrays import run_starts
-from tillwise.llm.texts import text_portions
+from tillwise.llm.texts import PORTION_BYTES, text_portions
 from tillwise.operators.ranking import number_rows
 from tillwise.operators.shuffles import spread
 from tillwise.workspace import materialize
@@ -138,13 +138,15 @@ def map_partitions(frame: DataFrame, step: Callable, schema: str, rebatch: Calla
     return frame.mapInArrow(run, layout)
 
 
-def text_function(step: Callable[[pa.Array], Columns], schema: str, text: Column | str) -> Column:
-    """A struct of ``schema`` for each text. ``step`` gets valid texts, a portion at a time."""
+def text_function(
+    step: Callable[[pa.Array], Columns], schema: str, text: Column | str, size: int = PORTION_BYTES
+) -> Column:
+    """A struct of ``schema`` for each text. ``step`` gets valid texts, ``size`` bytes at a time."""
     layout = StructType.fromDDL(schema)
     fields = to_arrow_schema(layout)
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [_record_batch(step(texts[rows]), fields) for rows in text_portions(texts)]
+        parts = [_record_batch(step(texts[rows]), fields) for rows in text_portions(texts, size)]
         return pa.Table.from_batches(parts, fields).to_struct_array().combine_chunks()
 
     run.__name__ = step.__name__

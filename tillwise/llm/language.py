@@ -15,7 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Ragged
@@ -24,27 +25,58 @@ from tillwise.llm.frames import (
     SharedTable,
     map_batches,
     numpy_columns,
-    per_key,
     shared,
     stored,
     text_function,
 )
-from tillwise.llm.texts import eight_bytes
-from tillwise.operators.ranking import number_rows
+from tillwise.llm.texts import PORTION_BYTES, eight_bytes
+from tillwise.workspace import release, scratch_path
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
 _PORTION_BYTES = 1 << 21
+_SHARD_BUFFER_BYTES = 1 << 20
+
+
+class _Costs(NamedTuple):
+    """Ascending strings, and the bits that each costs."""
+
+    keys: np.ndarray
+    bits: np.ndarray
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each wanted string is known, and its bits or 0."""
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found = self.keys[at] == wanted
+        return found, np.where(found, self.bits[at], 0.0)
+
+
+class _StoredCosts(NamedTuple):
+    """Costs in sorted files, of which a task holds one shard of ``shard_size`` at a time."""
+
+    files: list[str]
+    shard_size: int
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each wanted string is known, and its bits or 0."""
+        found, bits, names = np.zeros(len(wanted), bool), np.zeros(len(wanted)), ["key", "bits"]
+        for file in self.files if len(wanted) else ():
+            with pq.ParquetFile(file, buffer_size=_SHARD_BUFFER_BYTES) as table:
+                for rows in table.iter_batches(self.shard_size, columns=names, use_threads=False):
+                    shard = _Costs(*numpy_columns(rows, *names))
+                    inside = np.flatnonzero((shard.keys[0] <= wanted) & (wanted <= shard.keys[-1]))
+                    seen, cost = shard.look_up(wanted[inside])
+                    found[inside] |= seen
+                    bits[inside] += cost
+        return found, bits
 
 
 class _Depth(NamedTuple):
     """One depth of a context tree: the bits for each byte seen in a context, and for leaving it."""
 
-    grams: np.ndarray
-    gram_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
+    grams: _Costs | _StoredCosts
+    escapes: _Costs | _StoredCosts
 
 
 @dataclass(frozen=True)
@@ -66,11 +98,12 @@ class ContextTree:
             shares, leaving = counts / totals[context_of], escapes / totals
             if depth:
                 # What exclusion frees in the shorter context is credited to the escape.
-                excluded = shorter_shares[np.searchsorted(depths[-1].grams, grams >> 8)]
+                excluded = shorter_shares[np.searchsorted(depths[-1].grams.keys, grams >> 8)]
                 leaving /= 1 - np.bincount(context_of, excluded)
             else:
                 leaving *= 256 / max(256 - len(grams), 1)
-            depths.append(_Depth(grams, -np.log2(shares), contexts, -np.log2(leaving)))
+            coding = _Costs(grams, -np.log2(shares))
+            depths.append(_Depth(coding, _Costs(contexts, -np.log2(leaving))))
             shorter_shares = shares
         return cls(depths)
 
@@ -78,10 +111,10 @@ class ContextTree:
         """The bits that the last byte of each string costs after the bytes before it."""
         bits, waiting = np.zeros(len(grams)), np.arange(len(grams))
         for depth, known in reversed(list(enumerate(self.depths))):
-            seen, cost = _look_up(known.grams, known.gram_bits, grams)
+            seen, cost = known.grams.look_up(grams)
             bits[waiting] += cost
             waiting, grams = waiting[~seen], grams[~seen]
-            bits[waiting] += _look_up(known.contexts, known.escape_bits, grams & _mask(depth))[1]
+            bits[waiting] += known.escapes.look_up(grams & _mask(depth))[1]
             grams = grams >> 8
         bits[waiting] += 8
         return bits
@@ -89,16 +122,22 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counted ``leaves`` of each language's context tree: ``lang``, ``gram`` and ``count``."""
+    """Each language's context tree.
 
-    leaves: SharedTable
+    The ``source`` of a small model is its counted leaves: ``lang``, ``gram`` and ``count``. That of
+    a large one is the finished trees, whose costs stay in the shared folder.
+    """
+
+    source: SharedTable | dict[str, ContextTree]
     order: int
     is_empty: bool
 
     @cached_property
     def trees(self) -> dict[str, ContextTree]:
-        """The tree of each language, by name. A task builds them when it first needs them."""
-        leaves, trees = self.leaves.rows, {}
+        """The tree of each language, by name. A task builds small ones when it first needs them."""
+        if isinstance(self.source, dict):
+            return self.source
+        leaves, trees = self.source.rows, {}
         for name in sorted(leaves["lang"].unique().to_pylist()):
             own = leaves.filter(pc.equal(leaves["lang"], name))
             trees[name] = ContextTree.from_counts(*numpy_columns(own, "gram", "count"), self.order)
@@ -112,7 +151,9 @@ class LanguageModel:
         with score 0 and null bits, and so is every text if the model has learned nothing.
         """
         schema = "language string, score double, bits_per_byte double"
-        return text_function(self._identify, schema, text)
+        # Stored trees are read once for each portion, so they take larger ones.
+        size = _PORTION_BYTES if isinstance(self.source, dict) else PORTION_BYTES
+        return text_function(self._identify, schema, text, size)
 
     def accepts(self, text: Column | str, min_score: float = 0.5, max_bits: float = 8.0) -> Column:
         """Whether the text has letters, a clear language, and a code shorter than ``max_bits`` a
@@ -157,9 +198,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from every row that has a ``text`` and a ``lang``.
 
-    All bytes of all those rows are counted, repeated rows as often as they occur. The model is
-    read by every task, so ``max_grams`` bounds its leaves. Beyond that, those that are rarest
-    within their language are pruned, and their bytes are coded through an escape.
+    All bytes of all those rows are counted, repeated rows as often as they occur, and every count
+    is used. A task holds a model of up to ``max_grams`` leaves whole. A larger one is built by
+    Spark and read in shards of that many strings, which changes the speed and not the result.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
@@ -170,12 +211,58 @@ def train_language_model(
     counts = stored(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     size = counts.count()
     if size > max_grams:
-        weighed = counts.join(per_key(counts, "lang", size=F.sum("count")), "lang")
-        ranked = number_rows(weighed, [F.expr("size / count"), "lang", "gram"], "rank")
-        counts = ranked.where(F.col("rank") <= max_grams)
+        return LanguageModel(_stored_trees(counts, order, max_grams), order, False)
     return LanguageModel(shared(counts.select("lang", "gram", "count")), order, size == 0)
 
 
+def _stored_trees(leaves: DataFrame, order: int, shard_size: int) -> dict[str, ContextTree]:
+    """The trees of ``ContextTree.from_counts``, with sorted files for each table of costs."""
+    spark, grams = leaves.sparkSession, stored(_all_depths(leaves, order))
+    path, table = scratch_path(spark, "trees"), ["tree", "depth", "kind"]
+    costs = _costs(grams).withColumn("tree", F.concat(F.lit("t"), F.sha2("lang", 256)))
+    writer = costs.orderBy(*table, "key").write.option("parquet.enable.dictionary", False)
+    writer.parquet(path, partitionBy=table)
+    release(leaves, grams)
+    listing = spark.read.parquet(path).select("lang", "depth", "kind", "_metadata.file_path")
+    listing = listing.groupBy("lang", "depth", "kind").agg(F.collect_set("file_path")).collect()
+    parts = {tuple(name): _StoredCosts(sorted(files), shard_size) for *name, files in listing}
+
+    def level(lang: str, depth: int) -> _Depth:
+        return _Depth(parts[lang, depth, "gram"], parts[lang, depth, "escape"])
+
+    return {
+        lang: ContextTree([level(lang, depth) for depth in range(order + 1)])
+        for lang in sorted({row.lang for row in listing})
+    }
+
+
+def _all_depths(leaves: DataFrame, order: int) -> DataFrame:
+    """The counted strings of every ``depth``, with their context's ``escapes`` and ``total``."""
+    suffixes = leaves.withColumn("depth", F.expr(f"explode(sequence(0, {order:d}))"))
+    suffixes = suffixes.withColumn("gram", F.expr(f"shiftright(gram, 8 * ({order:d} - depth))"))
+    grams = suffixes.groupBy("lang", "depth", "gram").agg(F.sum("count").alias("count"))
+    grams = grams.withColumn("context", F.expr("gram & (shiftleft(1L, 8 * depth) - 1)"))
+    # At most 256 bytes follow a context, so no group is large.
+    followers = Window.partitionBy("lang", "depth", "context")
+    escapes, seen = F.count("*").over(followers), F.sum("count").over(followers)
+    return grams.withColumns({"escapes": escapes, "total": seen + escapes})
+
+
+def _costs(grams: DataFrame) -> DataFrame:
+    """The ``bits`` for each ``key``: by its ``kind``, a gram or the context of an escape."""
+    shorter = grams.selectExpr(
+        "lang", "depth + 1 AS depth", "gram AS suffix", "count AS excluded", "total AS whole"
+    )
+    linked = grams.withColumn("suffix", F.shiftright("gram", 8))
+    linked = linked.join(shorter, ["lang", "depth", "suffix"], "left")
+    left = "IF(depth = 0, greatest(256 - max(escapes), 1) / 256, 1 - sum(excluded) / max(whole))"
+    leaving = F.expr(f"max(escapes) / max(total) / {left}").alias("share")
+    escapes = linked.groupBy("lang", "depth", F.col("context").alias("key")).agg(leaving)
+    coded = grams.selectExpr("lang", "depth", "gram AS key", "count / total AS share")
+    both = coded.withColumn("kind", F.lit("gram")).union(escapes.selectExpr("*", "'escape'"))
+    return both.selectExpr("lang", "depth", "kind", "key", "-log2(share) AS bits")
+
+
 def _count_grams(order: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     for name in batch["lang"].unique():
         texts = Ragged.from_binary(batch["text"].filter(pc.equal(batch["lang"], name)))
@@ -205,10 +292,3 @@ def _grams(texts: Ragged, order: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _mask(size: int) -> int:
     return (1 << 8 * size) - 1
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Whether each wanted key is among the sorted keys, and its value or 0."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    found = keys[at] == wanted
-    return found, np.where(found, values[at], 0.0)
