@@ -134,3 +134,15 @@ def test_exact_repeats_go_from_anywhere_in_text_that_repeats_itself(spark):
     assert sum(map(bool, exact)) > 50
     assert [least - found for least, found in zip(exact, removed)] == [set()] * len(texts)
     assert not any(removed[::6])
+
+
+def test_lone_passages_at_the_threshold_are_rarely_missed(spark):
+    texts = []
+    for pair in range(3000):
+        words = [f"p{pair}w{at}" for at in range(50)]
+        texts.append(" ".join(words))
+        words[5 + pair % 40] = "other"
+        texts.append(" ".join(words))
+    removed = _removed_words(spark, texts)
+    assert not any(removed[::2])
+    assert sum(len(found) == 50 for found in removed[1::2]) >= 0.997 * 3000

@@ -54,14 +54,14 @@ class Passages:
     """What counts as a repeated passage: ``words`` in a row, as a multiset of shingles.
 
     A passage at similarity 0.8 agrees with its match in ``min_agreeing`` of the default ``hashes``
-    99 times in 100, and an exact repeat always does.
+    999 times in 1,000, and an exact repeat always does.
     """
 
     words: int = 50
     shingle_words: int = 5
     min_percent: int = 80
     hashes: int = 8
-    min_agreeing: int = 4
+    min_agreeing: int = 3
     seed: int = 0
 
     @property
