@@ -53,6 +53,24 @@ def test_leaks_equal_all_windows_against_all_items(spark, index_bytes):
     assert 10 < sum(map(bool, expected)) < len(texts) - 10
 
 
+def test_a_benchmark_of_many_parts_is_indexed_by_tasks_and_searched_in_one_scan(spark, monkeypatch):
+    draw = random.Random(1)
+    items = [prose(draw, 20, "xb") for _ in range(12)]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    steps, map_in_arrow = [], type(benchmark).mapInArrow
+
+    def recorded(frame, step, *layout):
+        steps.append(step.__name__)
+        return map_in_arrow(frame, step, *layout)
+
+    monkeypatch.setattr(type(benchmark), "mapInArrow", recorded)
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("Items were collected"))
+    texts = documents(spark, [f"{prose(draw, 9)} {item}" for item in items])
+    found = find_contamination(texts, benchmark, SimHash(index_bytes=300))
+    assert by_id(found, "leaks", key="row.doc_id") == [[(number, 1.0)] for number in range(12)]
+    assert steps.count("_scan") == 1
+
+
 @pytest.mark.parametrize("radius", [0, 7, 20, 31])
 def test_blocks_find_every_fingerprint_within_the_radius(radius):
     draw = np.random.default_rng(radius)

@@ -10,11 +10,14 @@ comparison, so they are not fingerprinted.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,10 @@ from tillwise.llm.arrays import (
     portions,
     ranges,
 )
-from tillwise.llm.frames import Columns, map_batches, placed, stored
+from tillwise.llm.frames import Columns, map_batches, map_groups, placed, split_groups, stored
 from tillwise.llm.texts import Words, bare_words, shingles, text_portions
 from tillwise.operators.ranking import running_total
+from tillwise.workspace import release
 
 FINGERPRINT_BITS = 128
 
@@ -38,6 +42,8 @@ _BLOCKS = FINGERPRINT_BITS // 16
 _WINDOWS_AT_ONCE = 64
 _VOTES_AT_ONCE = 20_000
 _PARTS = 1_000_000
+_PIECE_BYTES = 1 << 18
+_SCAN_BYTES = 1 << 23
 _MATCH = "place long, item_id long, similarity double"
 
 
@@ -46,8 +52,8 @@ class SimHash:
     """What counts as a leak.
 
     A window at similarity 0.8 differs from its item in 19 bits on average, and the default radius
-    is three standard deviations more. The items of about ``index_bytes`` of benchmark text are
-    sent to the tasks at a time, so a larger benchmark takes several passes over the documents.
+    is three standard deviations more. The items of about ``index_bytes`` of benchmark text make
+    one part of the index. Tasks build the parts, and hold one at a time while they search.
     """
 
     shingle_words: int = 5
@@ -206,29 +212,44 @@ def find_contamination(
     """
     rows = placed(documents, "doc_id", "text")
     texts = rows.select("place", F.make_valid_utf8("row.text").alias("text"))
-    passes = [
-        stored(map_batches(texts, partial(_scan, _indexes(part, settings)), _MATCH))
-        for part in _benchmark_parts(benchmark, settings.index_bytes)
-    ]
-    matches = reduce(DataFrame.union, passes).groupBy("place", "item_id")
+    parts = _benchmark_parts(benchmark, settings.index_bytes)
+    index = stored(map_groups(parts, "part", partial(_build, settings), "part long, piece binary"))
+    found = stored(map_batches(texts, partial(_scan, sorted(index.inputFiles())), _MATCH))
+    release(index)
+    matches = found.groupBy("place", "item_id")
     best = matches.agg(F.max("similarity").alias("similarity")).groupBy("place")
     leaks = best.agg(F.sort_array(F.collect_list(F.struct("item_id", "similarity"))).alias("leaks"))
     answered = rows.join(stored(leaks), "place", "left")
     return answered.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
-def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The items, at most ``part_bytes`` and one item more at a time. There is always one part."""
+def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> DataFrame:
+    """The items with their ``part``, which holds at most ``part_bytes`` and one item more."""
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     items = items.where("text != ''").distinct().withColumn("size", F.octet_length("text"))
     items = running_total(items, ["item_id", "text"], "size", "filled")
-    items = stored(items.withColumn("part", F.floor(F.col("filled") / part_bytes)))
-    for part in range((items.agg(F.max("part")).first()[0] or 0) + 1):
-        yield items.where(F.col("part") == part).select("item_id", "text").toArrow()
+    return items.select("item_id", "text", F.floor(F.col("filled") / part_bytes).alias("part"))
+
+
+def _build(settings: SimHash, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """The indexes of each part, serialised and cut into pieces so that no row is large."""
+    for rows in split_groups(batch["part"]):
+        items = batch.take(rows)
+        packed = cloudpickle.dumps(_indexes(items["item_id"], items["text"], settings))
+        for start in range(0, len(packed), _PIECE_BYTES):
+            yield {"part": items["part"][:1], "piece": [packed[start : start + _PIECE_BYTES]]}
+
+
+def _stored_indexes(files: list[str]) -> Iterator[_ItemIndex]:
+    """What ``_build`` made, read back one part at a time."""
+    tables = (pq.ParquetFile(file, buffer_size=_PIECE_BYTES) for file in files)
+    batches = (batch for table in tables for batch in table.iter_batches(16, use_threads=False))
+    pieces = (row for batch in batches for row in batch.to_pylist())
+    for _, part in groupby(pieces, lambda row: row["part"]):
+        yield from cloudpickle.loads(b"".join(row["piece"] for row in part))
 
 
-def _indexes(items: pa.Table, settings: SimHash) -> list[_ItemIndex]:
-    ids, texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
+def _indexes(ids: pa.Array, texts: pa.Array, settings: SimHash) -> list[_ItemIndex]:
     widths = np.minimum(bare_words(texts).hashes.lengths, settings.shingle_words)
     return [
         _ItemIndex(ids.filter(widths == width), texts.filter(widths == width), width, settings)
@@ -236,9 +257,12 @@ def _indexes(items: pa.Table, settings: SimHash) -> list[_ItemIndex]:
     ]
 
 
-def _scan(indexes: list[_ItemIndex], batch: pa.RecordBatch) -> Iterator[Columns]:
-    for portion in text_portions(batch["text"]):
-        words, places = bare_words(batch["text"][portion]), batch["place"][portion]
-        for index in indexes:
-            for rows, ids, similarity in index.search(words):
-                yield {"place": places.take(rows), "item_id": ids, "similarity": similarity}
+def _scan(files: list[str], batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Splits many texts into words at once, so that reading a part of the index pays off."""
+    for many in text_portions(batch["text"], _SCAN_BYTES):
+        texts, owners = batch["text"][many], batch["place"][many]
+        split = [(bare_words(texts[some]), owners[some]) for some in text_portions(texts)]
+        for index in _stored_indexes(files):
+            for words, places in split:
+                for rows, ids, similarity in index.search(words):
+                    yield {"place": places.take(rows), "item_id": ids, "similarity": similarity}
