@@ -174,6 +174,30 @@ def test_a_folder_of_real_files_is_checked_and_left_alone(spark, tmp_path):
     assert all((folder / name).read_bytes() == text.encode() for name, text in files.items())
 
 
+def test_a_long_archived_file_is_restored_in_pieces(spark, tmp_path, monkeypatch):
+    # The till lines are made up for the test. Their numbers have gaps and fall into 12 pieces.
+    texts = [",".join(HEADER), *["T1,7,1,P01,TOYS,x", "T2,7,1,P02,TOYS,y", ""] * 15]
+    archive = [("long file.csv", 1 + 250_000 * at, text) for at, text in enumerate(texts)]
+    archive += [("other.csv", 1, "Drawer, Shift"), ("other.csv", 2_000_000, texts[1])]
+    table = spark.createDataFrame(archive, "file_name string, line_no long, line_text string")
+    table.write.parquet(str(tmp_path / "till_exports.parquet"))
+    sizes, numbered_lines = [], till.numbered_lines
+
+    def measured(session, folder):
+        files = session.read.text(folder).groupBy("_metadata.file_path").count()
+        sizes.extend(row["count"] for row in files.collect())
+        return numbered_lines(session, folder)
+
+    monkeypatch.setattr(till, "numbered_lines", measured)
+    report = till.csv_reject_report(spark, str(tmp_path))
+    assert sorted(rows_of(report, "file_name", "position", "reason")) == [
+        *(("long file.csv", position, "blank") for position in range(4, 47, 3)),
+        ("other.csv", 1, "wrong_header"),
+        ("other.csv", 2, "wrong_header"),
+    ]
+    assert (max(sizes), sum(sizes)) == (4, len(archive))
+
+
 def test_the_command_line_passes_settings_to_the_job(spark, corner_shop, tmp_path):
     options = ["--source", corner_shop, "--target", str(tmp_path), "--min-confidence", "0.9"]
     options += ["--min-support", "2", "--run-time", "2025-03-02T01:30"]

@@ -6,7 +6,7 @@ source's ``till_exports`` archive.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets
@@ -19,8 +19,8 @@ from tillwise.sources.plain_folder import export
 from tillwise.sources.shop import Source, read_table
 from tillwise.sources.till_files import (
     HEADER,
+    LINES_PER_FILE,
     RAW_FILES,
-    WHOLE_FILES,
     TillLines,
     header_names,
     is_valid_record,
@@ -110,14 +110,23 @@ def _read_lines(spark: SparkSession, source: Source, raw_folder: str | None) ->
 
 
 def _restored_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Restore each archived file whole, and number the lines that are read back from it."""
+    """Restore each archived file in pieces, and number the lines that are read back from them."""
     archive = read_table(spark, source, "till_exports").withColumnRenamed("file_name", "original")
-    named = archive.withColumn("file_name", portable_name(F.col("original")))
-    in_order = named.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    restored = FolderTable(spark, scratch_path(spark, "raw"), WHOLE_FILES)
-    restored.replace(in_order.select("file_name", "line_text"))
-    folder_name = F.regexp_extract("file_name", "=([^/]*)", 1)
-    lines = numbered_lines(spark, *restored.locations()).withColumn("file_name", folder_name)
-    names = materialize(named.select("file_name", "original").distinct())
-    renamed = lines.join(names, "file_name")
-    return renamed.selectExpr("original AS file_name", "line_no", "line_text")
+    piece = F.expr(f"line_no div {LINES_PER_FILE:d}")
+    named = archive.withColumns({"file_name": portable_name(F.col("original")), "piece": piece})
+    keys = ["file_name", "piece"]
+    in_order = named.repartition(*keys).sortWithinPartitions(*keys, "line_no")
+    restored = FolderTable(spark, scratch_path(spark, "raw"), RAW_FILES)
+    restored.replace(in_order.select(*keys, "line_text"))
+    lines = numbered_lines(spark, *restored.locations()).withColumnRenamed("file_name", "path")
+    folder_names = {
+        "file_name": F.regexp_extract("path", "=([^/]*)", 1),
+        "piece": F.regexp_extract("path", "/piece=([^/]*)", 1).try_cast("long"),
+    }
+    pieces = lines.groupBy("path").agg(F.count("*").alias("size")).withColumns(folder_names)
+    # Archived line numbers may have gaps, so a piece starts after the lines that were counted.
+    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("piece")) - F.col("size")
+    names = named.select("file_name", "original").distinct()
+    shifts = pieces.withColumn("shift", before).join(names, "file_name")
+    shifted = lines.join(materialize(shifts.select("path", "original", "shift")), "path")
+    return shifted.selectExpr("original AS file_name", "line_no + shift AS line_no", "line_text")

@@ -28,7 +28,6 @@ LINES_PER_FILE = 1_000_000
 RAW_FILES = FileFormat(
     "text", {"partitionBy": ["file_name", "piece"], "lineSep": "\r\n", "maxRecordsPerFile": 0}
 )
-WHOLE_FILES = FileFormat("text", {**RAW_FILES.writing, "partitionBy": "file_name"})
 
 # An RFC 4180 field. Possessive quantifiers keep the match linear and off the call stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
