@@ -4,8 +4,8 @@ One transform cannot span a cluster, so texts are dealt out in a way that keeps
 together. A window's *anchor* is the least hash among its shorter substrings, and a *piece* is a
 run of windows with one anchor. Equal windows have equal anchors, so collections of whole anchors
 hold every repeat. Copies of a piece are merged on the way, and a piece that is then the only
-sighting of its anchor has nothing to be sorted against. Hashes only route the pieces. Bytes decide
-what is equal.
+sighting of its anchor has nothing to be sorted against. Nor has a window whose hash is alone in its
+collection. Hashes only route the pieces. Bytes decide what is equal.
 """
 
 from collections.abc import Iterator
@@ -178,15 +178,38 @@ def _first_windows(window: int, scratch: str, batch: pa.RecordBatch) -> Iterator
         places, origins = numpy_columns(collection, "place", "start")
         places, lanes = np.unique(places, return_inverse=True)
         pieces = Ragged.from_binary(collection["text"])
-        suffixes = suffix_array(pieces, scratch)
-        # Suffixes that start with the same window are neighbours, and no short one is among them.
-        sources = ranges(lanes * LANE + origins, pieces.lengths)[suffixes.positions]
-        whole = ranges(-pieces.lengths, pieces.lengths)[suffixes.positions] <= -window
-        groups = np.flatnonzero(suffixes.common[whole] < window)
-        firsts = np.minimum.reduceat(sources[whole], groups)
+        firsts, pieces, origins = _contested(pieces, lanes * LANE + origins, window)
+        if len(origins):
+            suffixes = suffix_array(pieces, scratch)
+            # Suffixes that start with the same window are neighbours, with no short one among them.
+            sources = ranges(origins, pieces.lengths)[suffixes.positions]
+            whole = ranges(-pieces.lengths, pieces.lengths)[suffixes.positions] <= -window
+            groups = np.flatnonzero(suffixes.common[whole] < window)
+            firsts = np.concatenate([firsts, np.minimum.reduceat(sources[whole], groups)])
         yield Lanes.from_points(np.sort(firsts)).columns(places)
 
 
+def _contested(
+    pieces: Ragged, origins: np.ndarray, window: int
+) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """Where the windows lie that can equal no other, and the rest as distinct pieces with origins.
+
+    Pieces that differed only at their edges are copies once those are cut off, and merge as well.
+    """
+    counts = pieces.lengths - window + 1
+    starts, sources = ranges(pieces.offsets[:-1], counts), ranges(origins, counts)
+    hashes = _doubled(mix(eight_bytes(pieces.values)), 8, window, _chain)[starts]
+    kinds = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    recurs = np.bincount(kinds)[kinds] > 1
+    runs = Lanes.from_points(starts[recurs])
+    trimmed = pieces.cut(runs.starts, runs.ends - runs.starts + window - 1)
+    distinct = trimmed.to_binary().dictionary_encode()
+    rows, offsets = pieces.locate(runs.starts)
+    earliest = np.full(len(distinct.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, distinct.indices.to_numpy(), origins[rows] + offsets)
+    return sources[~recurs], Ragged.from_binary(distinct.dictionary), earliest
+
+
 def _cut(window: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     for rows in text_portions(batch["text"]):
         part = batch[rows]
