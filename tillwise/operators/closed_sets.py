@@ -4,69 +4,78 @@ A closed set takes in every product that all its baskets share, so a kit of fort
 always bought together is one step of the search and not 2**40. Each closed set is reached from one
 parent only, by prefix-preserving closure extension (Uno et al., "An efficient algorithm for
 enumerating closed patterns in transaction databases", 2004), here one depth at a time.
+
+The search from a product looks only at more popular ones, so that the baskets of the best sellers
+merge into few projections. What a rarer product does to a set shows in the end: the search from
+that product finds the same set with it in front.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.itemsets import as_itemset
+from tillwise.operators import projections
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.itemsets import frequent_links
-from tillwise.operators.pairs import shared_baskets
 from tillwise.workspace import materialize
 
-# A step adds the product ``added`` to the closed set ``parent``. ``support`` baskets hold both.
-_STEP = ["parent", "added", "support"]
+# A step adds the product ``added`` to the closed set ``stem``. ``support`` baskets hold both.
+_STEP = ["stem", "added"]
 
 
 def closed_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Closed sets of two or more products: ``itemset``, ``support`` and ``is_maximal``."""
-    links = materialize(frequent_links(baskets, min_baskets))
-    first_step = (
-        "array(premise) AS parent",
-        "first AS added",
-        "premise_buyers AS support",
-        "second AS other",
-    )
-    counted = links.selectExpr(*first_step, "hits")
-    met = shared_baskets(links, baskets.holdings).selectExpr("basket", *first_step)
+    links = materialize(frequent_links(baskets, min_baskets).where("first < second"))
+    codes, links = projections.coded_links(baskets, links)
+    head = F.col("stem")[0]
+    counted = links.withColumnRenamed("premise_buyers", "support").withColumn("added", head)
+    rows = projections.first_projections(baskets, codes, links).withColumn("added", head)
 
     found = closed = materialize(_close(counted))
-    previous = [links]
     while not closed.where("can_grow").isEmpty():
-        frontier = counted.where("hits < support").join(closed.where("can_grow"), _STEP)
-        rows = met.join(materialize(frontier), [*_STEP, "other"]).selectExpr(
-            "basket", "itemset AS parent", "other", "hits", "other > added AS is_next"
-        )
-        rows = materialize(rows, releasing=previous)
-        met = _next_steps(rows)
-        totals = met.groupBy(*_STEP, "other").agg(F.count("*").alias("hits"))
-        counted = materialize(totals.where(F.col("hits") >= min_baskets))
+        rows = materialize(_next_steps(rows, closed.where("can_grow")), releasing=[rows])
+        counted = projections.tail_hits(rows).where(F.col("hits") >= min_baskets)
         closed = materialize(_close(counted))
-        found, previous = found.unionByName(closed), [rows, counted]
-    return found.where("size(itemset) > 1").select("itemset", "support", "is_maximal")
+        found = found.unionByName(closed)
+    return projections.decoded(_with_rarer_products(found.where("size(itemset) > 1")), codes)
 
 
 def _close(counted: DataFrame) -> DataFrame:
-    """The closed set of each step, from the ``hits`` of every ``other`` product frequent with it.
+    """The closed set of each step, from the ``hits`` of every ``last`` product frequent with it.
 
     A step that would take in a product ordered before ``added`` is dropped: the step that adds
-    that product reaches the same set.
+    that product reaches the same set. The frequent products that stay outside are ``open``.
     """
     implied = F.col("hits") == F.col("support")
-    summary = counted.groupBy(*_STEP).agg(
-        F.collect_list(F.when(implied, F.col("other.product_id"))).alias("implied"),
-        F.bool_or(implied & F.expr("other < added")).alias("is_repeat"),
-        F.bool_or(~implied & F.expr("other > added")).alias("can_grow"),
-        F.bool_and(implied).alias("is_maximal"),
+    summary = counted.groupBy(*_STEP, "support").agg(
+        F.collect_list(F.when(implied, F.col("last"))).alias("implied"),
+        F.collect_list(F.when(~implied, F.struct("last", "hits"))).alias("open"),
+        F.bool_or(implied & F.expr("last < added")).alias("is_repeat"),
+        F.bool_or(~implied & F.expr("last > added")).alias("can_grow"),
+    )
+    itemset = F.sort_array(F.concat("stem", "implied")).alias("itemset")
+    return summary.where("NOT is_repeat").select(*_STEP, "support", itemset, "open", "can_grow")
+
+
+def _next_steps(rows: DataFrame, closed: DataFrame) -> DataFrame:
+    """The projections of each possible next step, on every product that is still open."""
+    steps = (
+        rows.drop("support")
+        .join(closed.select(*_STEP, "itemset", "open").hint("merge"), _STEP)
+        .withColumn("tail", F.array_intersect("tail", "open.last"))
+        .withColumn("next", F.explode("tail"))
+        .where("next > added")
+    )
+    support = "open[int(array_position(open.last, next)) - 1].hits AS support"
+    return projections.merged(
+        steps.selectExpr("itemset AS stem", "next AS added", support, "tail", "weight")
     )
-    itemset = as_itemset(F.concat("parent", "implied")).alias("itemset")
-    return summary.where("NOT is_repeat").select(*_STEP, itemset, "can_grow", "is_maximal")
 
 
-def _next_steps(rows: DataFrame) -> DataFrame:
-    """Within each basket of a closed set, each possible step with every product still frequent."""
-    steps = rows.where("is_next").selectExpr(
-        "basket", "parent", "other AS added", "hits AS support"
+def _with_rarer_products(found: DataFrame) -> DataFrame:
+    """The sets that no rarer product joins in all their baskets, and whether they are maximal."""
+    rests = found.groupBy(F.expr("slice(itemset, 2, size(itemset))").alias("itemset"))
+    return (
+        found.join(rests.agg(F.max("support").alias("extended")), "itemset", "left")
+        .where("NOT support <=> extended")
+        .selectExpr("itemset", "support", "size(open) = 0 AND extended IS NULL AS is_maximal")
     )
-    return steps.join(rows.select("basket", "parent", "other").hint("merge"), ["basket", "parent"])
