@@ -1,16 +1,23 @@
 """The most similar description, by the share of words that two have in common.
 
-Words are ordered from rare to common. Two descriptions that are alike share an early word, and
-the later the first shared word comes, the less alike they can be. So a description looks up its
-rarest known word first, and then only those further words that could still give a match as good.
+Short descriptions meet on the very words that they share. Of all donors that have some set of
+words, only the shortest can be the best match, so every set is looked up once and gives one donor,
+however common its words are.
+
+A long description has too many such sets. There, words are ordered from rare to common. Two
+descriptions that are alike share an early word, and the later the first shared word comes, the less
+alike they can be. So a description looks up its rarest known word first, and then only those
+further words that could still give a match as good.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.shuffles import Lists, rebalanced
+from tillwise.operators.shuffles import Lists, in_portions, rebalanced
 from tillwise.workspace import materialize
 
+SHORT_WORDS = 8
+
 _WORDS = """array_sort(array_distinct(
     transform(regexp_extract_all(text, '[A-Za-z0-9]+', 0), word -> lower(word))))"""
 
@@ -22,7 +29,47 @@ def most_alike(asking: DataFrame, donors: DataFrame, min_similarity: float) -> D
     """
     asking = asking.withColumn("words", F.expr(_WORDS))
     named = donors.groupBy(F.expr(_WORDS).alias("words")).agg(F.min("name").alias("name"))
-    named = materialize(named)
+    named, asked = materialize(named), materialize(asking.select("words").distinct())
+    is_short = F.size("words") <= SHORT_WORDS
+    found = _by_shared_sets(asked.where(is_short), named.where(is_short), min_similarity)
+    rest = (asked.where(~is_short), named), (asked.where(is_short), named.where(~is_short))
+    for some, others in rest:
+        if not (some.isEmpty() or others.isEmpty()):
+            found = found.union(_by_rare_words(some, others, min_similarity))
+    return asking.join(rebalanced(_best(found)), "words").drop("words")
+
+
+def _best(rows: DataFrame) -> DataFrame:
+    name = F.min(F.struct(-F.col("similarity"), "name"))["name"].alias("name")
+    return rows.groupBy("words").agg(F.max("similarity").alias("similarity"), name)
+
+
+def _by_shared_sets(asked: DataFrame, named: DataFrame, min_similarity: float) -> DataFrame:
+    """Matches that include the best. One that shares more than the set is rated too low."""
+
+    def word_sets(rows: DataFrame) -> DataFrame:
+        chosen = "array_join(filter(words, (word, at) -> getbit(mask, at) = 1), ' ')"
+        return (
+            in_portions(rows.where("size(words) > 0"), load, "words")
+            .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(words)) - 1))"))
+            .where(F.bit_count("mask") / F.size("words") >= min_similarity)
+            .withColumn("shared", F.expr(chosen))
+        )
+
+    sizes = asked.union(named.select("words")).where("size(words) > 0")
+    load = sizes.selectExpr("sum(shiftleft(1, size(words)))").first()[0] or 0
+    offers = word_sets(named).selectExpr("shared", "struct(size(words) AS size, name) AS donor")
+    offers = in_portions(offers, load, "shared")
+    shortest = offers.groupBy("shared").agg(F.min("donor").alias("donor"))
+    wishes = word_sets(asked).selectExpr("words", "shared", "bit_count(mask) AS common")
+    met = wishes.join(shortest.hint("merge"), "shared").selectExpr(
+        "words", "common / (size(words) + donor.size - common) AS similarity", "donor.name"
+    )
+    return met.where(F.col("similarity") >= min_similarity)
+
+
+def _by_rare_words(asked: DataFrame, named: DataFrame, min_similarity: float) -> DataFrame:
+    """Matches that include the best, for descriptions of any length."""
     uses = materialize(named.select(F.explode("words").alias("word")).groupBy("word").count())
 
     def prefixes(rows: DataFrame) -> DataFrame:
@@ -34,7 +81,7 @@ def most_alike(asking: DataFrame, donors: DataFrame, min_similarity: float) -> D
 
     indexed = prefixes(named).selectExpr("word", "words AS theirs", "name")
     holders = Lists(indexed, "word", ["theirs"])
-    probes = prefixes(asking.select("words").distinct())
+    probes = prefixes(asked)
     is_first = F.col("bound") == F.max("bound").over(Window.partitionBy("words"))
     probes = materialize(probes.withColumn("is_first", is_first))
 
@@ -43,11 +90,7 @@ def most_alike(asking: DataFrame, donors: DataFrame, min_similarity: float) -> D
         met = holders.join(some).selectExpr("words", f"{similarity} AS similarity", "name")
         return met.where(F.col("similarity") >= min_similarity)
 
-    def best(rows: DataFrame) -> DataFrame:
-        name = F.min(F.struct(-F.col("similarity"), "name"))["name"].alias("name")
-        return rows.groupBy("words").agg(F.max("similarity").alias("similarity"), name)
-
-    first = materialize(best(scored(probes.where("is_first"))))
+    first = materialize(_best(scored(probes.where("is_first"))))
     hopeful = probes.join(first, "words", "left").where("bound >= zeroifnull(similarity)")
     later = scored(hopeful.where("NOT is_first").select("words", "word"))
-    return asking.join(rebalanced(best(first.union(later))), "words").drop("words")
+    return first.union(later)
