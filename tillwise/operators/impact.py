@@ -7,7 +7,7 @@ from tillwise.functions.itemsets import with_item
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.containment import containment_join
 from tillwise.operators.ranking import running_total
-from tillwise.operators.shuffles import rebalanced
+from tillwise.operators.shuffles import in_portions, rebalanced
 from tillwise.workspace import materialize
 
 
@@ -51,8 +51,11 @@ def _holders_around(questions: DataFrame, carts: Baskets) -> DataFrame:
     a best seller never meet its many carts.
     """
     held = containment_join(questions.select("itemset").distinct(), carts, latest="moment")
-    every = carts.holdings.select("basket", "moment").distinct().withColumn("itemset", F.array())
-    events = held.unionByName(every).groupBy("itemset", "moment").count()
+    # Nearly every row is a group of its own, so they are shared out before any task groups them.
+    load = carts.holdings.count()
+    every = in_portions(carts.holdings.select("basket", "moment"), load, "basket").distinct()
+    events = held.unionByName(every.withColumn("itemset", F.array())).drop("basket")
+    events = in_portions(events, 2 * load, "itemset", "moment").groupBy("itemset", "moment").count()
     timeline = questions.withColumn("count", F.lit(0)).unionByName(events, allowMissingColumns=True)
     counted = running_total(timeline, ["itemset", "moment", "count", "id"], "count", "passed")
     counted = materialize(counted)
