@@ -58,6 +58,29 @@ def looping_stretches(tokens: Ragged, width: int) -> tuple[np.ndarray, np.ndarra
     return starts, firsts[groups]
 
 
+def marks(tokens: np.ndarray) -> np.ndarray:
+    """Three of 64 bits for each token. A stretch that lacks one of the bits lacks the token."""
+    tokens, one = tokens.view(np.int64), np.int64(1)
+    return one << (tokens & 63) | one << (tokens >> 6 & 63) | one << (tokens >> 12 & 63)
+
+
+def marks_within(tokens: Ragged, reach: int) -> np.ndarray:
+    """For each position, the marks of the repeated tokens of its row up to ``reach`` away.
+
+    A token counts as repeated if an equal one lies within ``reach`` of it.
+    """
+    order, repeats = _occurrences(tokens.values, tokens.owners)
+    repeats[1:] &= np.diff(order) <= reach
+    repeated = order[repeats | np.roll(repeats, -1)]
+    spaced = np.arange(len(tokens.values)) + reach * tokens.owners
+    seen, span = np.zeros(len(spaced) + reach * len(tokens.offsets), np.int64), 1
+    seen[spaced[repeated] + reach] = marks(tokens.values[repeated])
+    while span <= 2 * reach:
+        step = min(span, 2 * reach + 1 - span)
+        seen, span = seen[:-step] | seen[step:], span + step
+    return seen[spaced]
+
+
 def sliding_overlap(ours: Ragged, theirs: Ragged, width: int) -> Ragged:
     """For rows of equal length, how many tokens each two aligned stretches share, repeats counted.
 
