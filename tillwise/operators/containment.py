@@ -18,7 +18,7 @@ def containment_join(itemsets: DataFrame, baskets: Baskets, latest: str | None =
     """
     carried = [latest] if latest else []
     holdings = baskets.holdings.select("basket", "product_id", *carried)
-    anchored = _anchor(itemsets, baskets)
+    anchored = anchored_sets(itemsets, baskets)
 
     singles = anchored.where("size(itemset) = 1").join(holdings, "product_id")
     others = F.explode(without_items("itemset", F.array("product_id"))).alias("product_id")
@@ -84,7 +84,7 @@ def rule_counts(rules: DataFrame, baskets: Baskets, prefix: str = "") -> DataFra
     return scored.drop("whole", "with_premise", "with_both")
 
 
-def _anchor(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
+def anchored_sets(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
     """Each distinct set with its rarest product. A product that nobody bought is the rarest."""
     members = itemsets.select("itemset", F.explode("itemset").alias("product_id"))
     rarest = F.min(F.struct(F.zeroifnull("buyers"), "product_id"))["product_id"]
