@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def final_plans(build: Callable[[], DataFrame], capsys) -> tuple[list[tuple], str]:
@@ -29,3 +29,20 @@ def final_plans(build: Callable[[], DataFrame], capsys) -> tuple[list[tuple], st
 def most_rows(plans: str) -> float:
     """The number of rows in the largest exchange, to three digits."""
     return max(map(float, re.findall(r"rowCount=([\d.E+]+)", plans)))
+
+
+def exchange_rows(plans: str) -> list[float]:
+    """The number of rows in each shuffle, to three digits. A plan's last shuffle comes first."""
+    return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plans)))
+
+
+def shuffled_columns(plans: str) -> set[str]:
+    """The names of all columns that pass through a shuffle."""
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput.*", plans))))
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that joins small tables as it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
