@@ -1,4 +1,8 @@
-"""What customers buy after what: follow-up pairs and longer purchase sequences."""
+"""What customers buy after what: follow-up pairs and longer purchase sequences.
+
+A short history is listed in one row, and its sequences are read off that list in a task of bounded
+size. A long history is never listed. It is probed by joins, which share it out over all tasks.
+"""
 
 from functools import cached_property
 
@@ -8,7 +12,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.times import MICROS_PER_DAY
 from tillwise.operators.baskets import SLICE_SIZE, Baskets
 from tillwise.operators.pairs import pairs_reaching, rarity, shared_baskets
-from tillwise.workspace import materialize, side_by_side
+from tillwise.operators.shuffles import as_lookup, in_portions
+from tillwise.workspace import in_parallel, materialize, release
 
 # The rungs of the time index, as microseconds per window and per cell within it: all time by days,
 # a day by minutes, a minute by instants.
@@ -16,6 +21,9 @@ _RUNGS = ((2**63 - 1, MICROS_PER_DAY), (MICROS_PER_DAY, 60_000_000), (60_000_000
 
 _PAIR = ("premise", "conclusion", "premise_buyers", "conclusion_buyers")
 
+# A short history has no more products than a slice, and this many times as many purchases.
+_PURCHASES_PER_PRODUCT = 4
+
 
 class Histories:
     """Customers' dated purchases. Times are microseconds since the epoch."""
@@ -28,27 +36,87 @@ class Histories:
             "unix_micros(sale_date) AS bought_at",
         )
         self._purchases = materialize(dated)
-        self.baskets = Baskets.of(
-            self._purchases,
-            "basket",
-            details={"first_at": F.min("bought_at"), "last_at": F.max("bought_at")},
-            totals={"repeat_buyers": F.count_if(F.expr("first_at < last_at"))},
-            slice_size=slice_size,
-        )
+        self.baskets = Baskets.of(self._purchases, "basket", slice_size=slice_size)
+        length = F.greatest(F.count("*"), F.sum("line_count") / _PURCHASES_PER_PRODUCT)
+        lengths = self.baskets.holdings.groupBy("basket").agg(length.alias("length"))
+        long = as_lookup(materialize(lengths.where(F.col("length") > slice_size)))
+        self._short = self._purchases.join(long, "basket", "left_anti")
+        self.long = LongHistories(materialize(self._purchases.join(long, "basket", "left_semi")))
+
+    def companions(self, needed: Column, among: Column | None = None) -> DataFrame:
+        """The pairs that at least ``needed`` customers bought, in whichever order."""
+        return pairs_reaching(self.baskets, needed, among=among).select(*_PAIR)
 
     def follow_ups(self, needed: Column, among: Column | None = None) -> DataFrame:
         """Pairs whose conclusion at least ``needed`` customers (``hits``) bought after the premise.
 
-        ``needed`` is an expression over the premise's ``buyers``.
+        ``needed`` is an expression over the premise's ``buyers``. ``gap_days`` sums their waits.
         """
-        later = {"later": "int({a}.first_at < {b}.last_at)"}
-        pairs, _ = side_by_side(
-            self._purchases.sparkSession,
-            lambda: pairs_reaching(self.baskets, needed, later, among),
-            lambda: self._time_index,
+        pairs = materialize(self.companions(needed, among))
+        short = self.short_steps(pairs).selectExpr(
+            "products[0] AS premise", "products[1] AS conclusion", "after", "bought_at"
         )
-        enough = pairs.withColumn("buyers", F.col("premise_buyers")).where(F.col("later") >= needed)
-        return enough.selectExpr(*_PAIR, "later AS hits")
+        long = self.long.next_purchase(materialize(self.long.followers(pairs)))
+        gap_days = (F.col("bought_at") - F.col("after")) / MICROS_PER_DAY
+        totals = (
+            short.union(long.select(*short.columns))
+            .groupBy("premise", "conclusion")
+            .agg(F.count("*").alias("hits"), F.sum(gap_days).alias("gap_days"))
+        )
+        counted = pairs.join(totals.hint("merge"), ["premise", "conclusion"])
+        counted = counted.withColumn("buyers", F.col("premise_buyers"))
+        return counted.where(F.col("hits") >= needed).drop("buyers")
+
+    def short_steps(self, pairs: DataFrame) -> DataFrame:
+        """Each of the ``pairs``, in either order, once per short history that follows it.
+
+        The first of these ``products`` was first bought at ``after``, and the second next at
+        ``bought_at``. The ``tail`` lists the later purchases of products that pair with both.
+        """
+        # The rarer product names the other, so that a best seller has few partners to carry.
+        sides = rarity("premise"), rarity("conclusion")
+        oriented = pairs.select(F.least(*sides).alias("rare"), F.greatest(*sides).alias("common"))
+        named = oriented.selectExpr(
+            "stack(2, rare.product_id, common.product_id, common.product_id, NULL)"
+            " AS (product_id, partner)"
+        )
+        partners = named.groupBy("product_id").agg(F.collect_set("partner").alias("partners"))
+        paired = self._short.join(materialize(partners), "product_id")
+        inside = "struct(a.product_id, array_intersect(a.partners, held.product_id) AS partners)"
+        linked = (
+            "array_contains(a.partners, b.product_id) OR array_contains(b.partners, a.product_id)"
+        )
+        near = f"transform(held, a -> filter(held, b -> {linked}).product_id)"
+        histories = (
+            in_portions(paired, 4 * self._purchases.count(), "basket")
+            .groupBy("basket")
+            .agg(
+                F.sort_array(F.collect_set(F.struct("bought_at", "product_id"))).alias("tail"),
+                F.array_distinct(F.collect_list(F.struct("product_id", "partners"))).alias("held"),
+            )
+            .withColumn("held", _once(f"transform(held, a -> {inside})"))
+            .select("tail", _once(f"map_from_arrays(held.product_id, {near})").alias("near"))
+            .withColumn("products", F.array())
+        )
+        for _ in range(2):
+            histories = _advanced(histories).withColumn("linked", _once("near[latest]"))
+            narrowed = F.expr("filter(tail, later -> array_contains(linked, later.product_id))")
+            histories = histories.withColumn("tail", narrowed)
+        return histories.select("products", "after", "bought_at", "tail")
+
+
+class LongHistories:
+    """Stored purchases of histories that may each be too long for one task."""
+
+    def __init__(self, purchases: DataFrame) -> None:
+        self._purchases = purchases
+        ends = F.min("bought_at").alias("first_at"), F.max("bought_at").alias("last_at")
+        self._holdings = materialize(purchases.groupBy("basket", "product_id").agg(*ends))
+
+    def followers(self, pairs: DataFrame) -> DataFrame:
+        """Each pair once per customer who followed it, as a probe for ``next_purchase``."""
+        shared = shared_baskets(pairs, self._holdings).where("a.first_at < b.last_at")
+        return shared.withColumn("after", F.col("a.first_at")).drop("a")
 
     def next_purchase(self, probes: DataFrame) -> DataFrame:
         """Add ``bought_at``, the first purchase of the holding ``b`` that is later than ``after``.
@@ -72,7 +140,7 @@ class Histories:
     @cached_property
     def _time_index(self) -> DataFrame:
         """For each holding, its earliest repeat purchase in every cell of every rung."""
-        repeated = self.baskets.holdings.where("first_at < last_at")
+        repeated = self._holdings.where("first_at < last_at")
         repeats = self._purchases.join(repeated, ["basket", "product_id"])
         cells = ", ".join(
             f"{rung}, bought_at div {width}L, bought_at div {cell}L"
@@ -85,40 +153,46 @@ class Histories:
         return materialize(earliest.agg(F.min("bought_at").alias("bought_at")).drop("cell"))
 
 
-def waiting_times(histories: Histories, follow_ups: DataFrame) -> DataFrame:
+def waiting_times(follow_ups: DataFrame) -> DataFrame:
     """Add ``mean_gap_days``, from a customer's first premise to their next conclusion."""
-    followed = materialize(_followers(histories, materialize(follow_ups)))
-    gap_days = (F.col("bought_at") - F.col("after")) / MICROS_PER_DAY
-    timed = histories.next_purchase(followed)
-    return timed.groupBy(*follow_ups.columns).agg(F.avg(gap_days).alias("mean_gap_days"))
+    return follow_ups.withColumn("mean_gap_days", F.expr("gap_days / hits")).drop("gap_days")
 
 
 def frequent_sequences(histories: Histories, min_customers: int, max_len: int) -> DataFrame:
     """Lists of 2 to ``max_len`` ``products`` bought at strictly rising times, with ``support``.
 
     Each customer's earliest completion of a sequence is carried to the next length. The next
-    product must often follow every product of the sequence, so only the follow-ups of the rarest
-    one are tried.
+    product must often follow every product of the sequence, so a long history tries only the
+    follow-ups of the rarest one.
     """
-    pairs = histories.follow_ups(F.lit(min_customers), among=F.col("buyers") >= min_customers)
-    rebought = histories.baskets.products.where(F.col("repeat_buyers") >= min_customers)
-    repeats = rebought.select("product_id", "product_id", "buyers", "buyers", "repeat_buyers")
-    links = materialize(pairs.union(repeats))
-    found = links.selectExpr("array(premise, conclusion) AS products", "hits AS support")
 
-    steps = materialize(_followers(histories, links))
+    def frequent_in(short: DataFrame, long: DataFrame) -> DataFrame:
+        both = short.select("products").union(long.select("products"))
+        totals = both.groupBy("products").agg(F.count("*").alias("support"))
+        return materialize(totals.where(F.col("support") >= min_customers))
+
+    pairs = histories.companions(F.lit(min_customers), among=F.col("buyers") >= min_customers)
+    rebought = histories.baskets.products.where(F.expr("line_count - buyers") >= min_customers)
+    links = pairs.union(rebought.select("product_id", "product_id", "buyers", "buyers"))
+    links, spark = materialize(links), links.sparkSession
+    listed = histories.short_steps(links).select("products", "tail")
+    listed, steps = in_parallel(spark, materialize, [listed, histories.long.followers(links)])
+    steps = steps.withColumn("products", F.array("premise", "conclusion"))
+    found = frequent_in(listed, steps)
+
+    steps = materialize(steps.join(found, "products", "left_semi"))
     continuations = steps.select(
         "basket", rarity("premise").alias("rarest"), rarity("conclusion").alias("next"), "b"
     )
     reached = steps.select(
         "basket",
-        F.array("premise", "conclusion").alias("products"),
+        "products",
         F.least(rarity("premise"), rarity("conclusion")).alias("rarest"),
         "after",
         "b",
     )
     for length in range(3, max_len + 1):
-        completed = histories.next_purchase(reached).drop("after", "b")
+        completed = histories.long.next_purchase(reached).drop("after", "b")
         tried = completed.join(continuations.hint("merge"), ["basket", "rarest"])
         grown = tried.where("b.last_at > bought_at").selectExpr(
             "basket",
@@ -127,16 +201,31 @@ def frequent_sequences(histories: Histories, min_customers: int, max_len: int) -
             "bought_at AS after",
             "b",
         )
-        totals = grown.groupBy("products").agg(F.count("*").alias("support"))
-        frequent = materialize(totals.where(F.col("support") >= min_customers))
+        longer = _advanced(listed).select(*listed.columns)
+        frequent = frequent_in(longer, grown)
         found = found.unionByName(frequent)
         if length == max_len or frequent.isEmpty():
             break
-        reached = materialize(grown.join(frequent, "products", "left_semi"), releasing=[reached])
+        done, open_ended = (listed, reached), (longer.where("size(tail) > 0"), grown)
+        kept = [rows.join(frequent, "products", "left_semi") for rows in open_ended]
+        listed, reached = in_parallel(spark, materialize, kept)
+        release(*done)
     return found
 
 
-def _followers(histories: Histories, pairs: DataFrame) -> DataFrame:
-    """Each pair once per customer who followed it, as a probe for ``next_purchase``."""
-    shared = shared_baskets(pairs, histories.baskets.holdings.drop("line_count"))
-    return shared.where("a.first_at < b.last_at").withColumn("after", F.col("a.first_at")).drop("a")
+def _advanced(sequences: DataFrame) -> DataFrame:
+    """Each sequence with every product of its ``tail`` as the ``latest``, at its first purchase."""
+    first = "tail[int(array_position(tail.product_id, product)) - 1]"
+    firsts = f"inline(transform(array_distinct(tail.product_id), product -> {first}))"
+    return (
+        sequences.drop("after", "latest")
+        .withColumnRenamed("bought_at", "after")
+        .selectExpr("*", f"{firsts} AS (bought_at, latest)")
+        .withColumn("products", F.concat("products", F.array("latest")))
+        .withColumn("tail", F.expr("filter(tail, later -> later.bought_at > bought_at)"))
+    )
+
+
+def _once(value: str) -> Column:
+    """A value that is computed once per row, and not again inside each lambda that reads it."""
+    return F.explode(F.array(F.expr(value)))

@@ -27,7 +27,7 @@ def next_purchase_rules(
     histories = Histories(read_purchases(spark, source))
     confident = Thresholds(min_confidence=min_confidence).hits_needed(F.col("buyers"))
     follow_ups = histories.follow_ups(F.greatest(confident, F.lit(min_customers)))
-    rules = rule_confidence(waiting_times(histories, follow_ups))
+    rules = rule_confidence(waiting_times(follow_ups))
     return rules.where(F.col("confidence") > min_confidence).select(*RULE_COLUMNS, "mean_gap_days")
 
 
