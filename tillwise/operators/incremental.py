@@ -100,10 +100,9 @@ class IncrementalRules:
         )
         baskets = Baskets(self._holdings.read())
         baskets.products = self._products.read()
-        watched = pairs_reaching(baskets, watched_from)
+        watched = materialize(self._judged(pairs_reaching(baskets, watched_from)))
         self._tallies.replace(watched.selectExpr(*_PAIR, "hits", "true AS is_exact"), run_no)
-        judged = self._judged(with_totals(self._tallies.read(), baskets.products))
-        self.rules.replace(judged.where("confidence IS NOT NULL"), run_no)
+        self.rules.replace(watched.where("confidence IS NOT NULL"), run_no)
 
     def _add(self, load: _Load, run_no: int) -> None:
         changes = _summed(_product_changes(load.touched))
