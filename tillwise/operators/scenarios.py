@@ -5,7 +5,7 @@ fold". Each holding carries one bit per scenario in which it exists, and a pair
 scenarios that both its holdings share.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -63,22 +63,33 @@ def scenario_census(
                         0L, if(assumed, -own.hits, 0L)) AS (hits, rules)""",
         )
     )
+
+    def where_held(test: Callable[[int], Column]) -> Column:
+        return _bits([test(index) for index in range(len(mined))]).bitwiseAND(F.col("bits"))
+
+    def in_scenarios(rows: DataFrame, bits: str) -> DataFrame:
+        each = rows.withColumn("scenario", F.explode(F.lit(list(range(len(mined))))))
+        return each.where(f"getbit({bits}, scenario) = 1")
+
+    seed_bits = where_held(lambda index: thresholds.is_seed(F.col("lines_in")[index]))
+    rare_bits = where_held(lambda index: thresholds.is_confident(one, F.col("buyers_in")[index]))
     members = materialize(
         baskets.holdings.select("basket", "product_id", "bits")
         .join(baskets.products, "product_id")
-        .selectExpr("*", "posexplode(buyers_in) AS (scenario, own_buyers)")
-        .where("getbit(bits, scenario) = 1")
-        .select(
-            "basket",
-            "scenario",
-            F.expr("buyers - own_buyers AS buyers"),
-            thresholds.is_confident(one, F.col("own_buyers")).alias("is_rare"),
-            thresholds.is_seed(F.expr("lines_in[scenario]")).cast("int").alias("is_seed"),
-        )
+        .withColumns({"seed_bits": seed_bits, "rare_bits": rare_bits})
+        .withColumn("rare", F.expr("if(rare_bits = 0, NULL, struct(buyers, buyers_in))"))
+        .select("basket", "bits", "seed_bits", "rare_bits", "rare")
     )
-    contents = members.groupBy("basket", "scenario", F.col("is_seed").alias("other")).count()
+    is_seed = F.expr("int(getbit(seed_bits, scenario))")
+    contents = (
+        in_scenarios(members.groupBy("basket", "bits", "seed_bits").count(), "bits")
+        .groupBy("basket", "scenario", is_seed.alias("other"))
+        .agg(F.sum("count").alias("count"))
+    )
+    outside = F.expr("rare.buyers - rare.buyers_in[scenario]")
     assumed = (
-        members.where("is_rare")
+        in_scenarios(members.where("rare_bits != 0"), "rare_bits")
+        .select("basket", "scenario", is_seed.alias("is_seed"), outside.alias("buyers"))
         .join(rebalanced(contents), ["basket", "scenario"])
         .where(thresholds.is_kept(F.col("is_seed") + F.col("other")))
         .selectExpr("scenario", "buyers", "0L AS hits", "count - int(is_seed = other) AS rules")
@@ -86,18 +97,22 @@ def scenario_census(
     return listed.unionByName(assumed)
 
 
+def _bits(conditions: Sequence[Column]) -> Column:
+    """One bit for each condition, set where it is true."""
+    return sum(
+        F.when(holds, F.lit(1 << index).cast("long")).otherwise(0)
+        for index, holds in enumerate(conditions)
+    )
+
+
 def _scenario_baskets(
     purchases: DataFrame, scenarios: Sequence[Column], slice_size: int
 ) -> Baskets:
     if not 0 < len(scenarios) <= MAX_SCENARIOS:
         raise ValueError(f"One pass mines 1 to {MAX_SCENARIOS} scenarios, got {len(scenarios)}")
     per_scenario = partial(array_of, length=len(scenarios))
-    bits = sum(
-        F.when(inside, F.lit(1 << index).cast("long")).otherwise(0)
-        for index, inside in enumerate(scenarios)
-    )
     return Baskets.of(
-        purchases.withColumn("bits", bits),
+        purchases.withColumn("bits", _bits(scenarios)),
         details={
             "bits": F.bit_or("bits"),
             "lines_in": per_scenario("sum(line_count * getbit(bits, {i}))"),
