@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import SLICE_SIZE, Baskets, holdings_of
-from tillwise.operators.pairs import pairs_reaching, shared_baskets, with_totals
+from tillwise.operators.pairs import pairs_reaching, rarity, shared_baskets, with_totals
 from tillwise.operators.shuffles import rebalanced, sliced_join, with_keys_of
 from tillwise.sources.folder_table import FolderTable, KeyedTable, newest
 from tillwise.thresholds import DEFAULTS, Thresholds
@@ -113,7 +113,8 @@ class IncrementalRules:
             lambda: self._products.upsert(changes.where("line_count > 0"), run_no),
         )
         doubtful = pairs.where("is_doubtful")
-        counted = shared_baskets(doubtful, self._holdings.read()).groupBy(*pairs.columns).count()
+        near = _around(doubtful, self._holdings.read())
+        counted = shared_baskets(doubtful, near).groupBy(*pairs.columns).count()
         settled = {"added": F.expr("added + count - hits"), "hits": F.col("count")}
         counted = counted.withColumns({**settled, "is_exact": F.lit(True)}).drop("count")
         pairs = pairs.where("NOT is_doubtful").unionByName(materialize(counted))
@@ -144,7 +145,7 @@ class IncrementalRules:
                 products.where("seeded").selectExpr("product_id AS conclusion"),
             ],
         )
-        saved = self._tallies.read(run_no - 1)
+        saved = self._tallies.upserts(run_no - 1)
         elsewhere = saved.join(seeded, "conclusion", "semi").join(touched, "premise", "anti")
         saved = saved.join(touched, "premise", "semi").unionByName(elsewhere)
         saved = saved.withColumn("added", F.lit(0))
@@ -155,7 +156,7 @@ class IncrementalRules:
         most = F.col("hits") + F.col("premise_ceiling")
         could_hold = self._thresholds.is_confident(most, F.col("premise_buyers"))
         return materialize(
-            with_totals(tallies, products)
+            with_totals(tallies, products, ["conclusion", "premise"])
             .where(f"added > 0 OR is_exact AND ({shifted})")
             .withColumn("is_exact", F.expr("is_exact OR premise_ceiling = 0"))
             .withColumn("is_doubtful", ~F.col("is_exact") & could_hold)
@@ -183,6 +184,13 @@ def _load(saved: DataFrame, arrived: DataFrame) -> _Load:
     return _Load(touched, sizes, sizes.selectExpr("zeroifnull(sum(double(size) * new))").first()[0])
 
 
+def _around(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The holdings of those baskets that hold the rarer product of some pair."""
+    rarer = F.least(rarity("premise"), rarity("conclusion"))["product_id"].alias("product_id")
+    buyers = with_keys_of(holdings, pairs.select(rarer), "product_id")
+    return with_keys_of(holdings, buyers, "basket")
+
+
 def _new_hits(load: _Load) -> DataFrame:
     """Each ordered pair once for every basket that holds it for the first time."""
     grown = load.sizes.where("new > 0")
