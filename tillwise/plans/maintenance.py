@@ -95,7 +95,10 @@ def weekly_rule_backfill(
     A run sees the lines booked before its day, and undated ones. All runs are mined in one pass.
     """
     days_in = F.datediff(utc_day("created_at"), F.lit(first_sunday))
-    purchased = read_purchases(spark, source).withColumn("day", F.coalesce(days_in, F.lit(-1)))
+    shop = read_shop(spark, source)
+    # All earlier days are alike, and take far less room in the joins than the booking times.
+    details = shop.sale_details.withColumn("day", F.greatest(days_in, F.lit(-1)))
+    purchased = purchases(sale_lines(shop._replace(sale_details=details)))
     seen = [F.col("day") < 7 * week for week in range(weeks)]
     holding = F.transform("scenarios", lambda run, week: F.when(run.confidence.isNotNull(), week))
     runs = scenario_rules(purchased, seen, thresholds)
