@@ -13,7 +13,10 @@ from tillwise.thresholds import DEFAULTS, Thresholds
 
 
 def candidate_features(backtest: Backtest, thresholds: Thresholds = DEFAULTS) -> DataFrame:
-    """Every suggestion that the earlier rules make, with ``features`` from earlier sales only."""
+    """Every suggestion that the earlier rules make, with ``features`` from earlier sales only.
+
+    Its outcome, ``bought``, is joined where the suggestion is made, which takes no further shuffle.
+    """
 
     def days_before_cutoff(instant: Column) -> Column:
         return F.datediff(F.lit(backtest.cutoff), utc_day(instant))
@@ -21,23 +24,27 @@ def candidate_features(backtest: Backtest, thresholds: Thresholds = DEFAULTS) ->
     holdings = backtest.earlier.holdings
     evidence = {
         "rules": F.count("*"),
-        "best_confidence": F.max("confidence"),
+        "best_confidence": F.max(F.col("hits") / F.col("premise_buyers")),
         "best_hits": F.max("hits"),
         # Confidence as if five more buyers had all declined, which discounts tiny samples.
         "cautious_confidence": F.sum(F.col("hits") / (F.col("premise_buyers") + 5)),
         "reverse_confidence": F.max(F.col("hits") / F.col("conclusion_buyers")),
         "product_buyers": F.max("conclusion_buyers"),
-        "premise_age": days_before_cutoff(F.max("last_bought")),
+        "premise_age": F.min("age"),
     }
     customers = holdings.groupBy("basket").agg(
         F.count("*").alias("basket_size"),
         F.sum("line_count").alias("customer_lines"),
         days_before_cutoff(F.max("last_bought")).alias("customer_age"),
     )
-    candidates = rule_candidates(open_rules(backtest.earlier, thresholds), holdings, evidence)
+    rules = open_rules(backtest.earlier, thresholds)
+    # A day takes less room than an instant, and each holding travels once for each of its rules.
+    age = days_before_cutoff(F.col("last_bought")).alias("age")
+    aged = holdings.select("basket", "product_id", age)
+    candidates = backtest.with_outcome(rule_candidates(rules, aged, evidence, for_ranking=False))
     features = F.array(*(F.log1p(name) for name in [*evidence, *customers.columns[1:]]))
     described = candidates.join(rebalanced(customers), "basket")
-    return described.select("basket", "product_id", features.alias("features"))
+    return described.select("basket", "product_id", features.alias("features"), "bought")
 
 
 def predict_uptake(training: DataFrame, candidates: DataFrame) -> DataFrame:
