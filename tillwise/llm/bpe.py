@@ -27,7 +27,7 @@ from tillwise.operators.shuffles import spread
 
 _MAP_BUCKETS = 16_381
 _SHORT_WORD = 32
-_PORTION_BYTES = 1 << 22
+_PORTION_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -153,6 +153,15 @@ def _count(splitter: WordSplitter, batch: pa.RecordBatch) -> Iterator[Columns]:
     yield dict(zip(("word", "count"), pc.value_counts(pa.chunked_array(parts)).flatten()))
 
 
+def _places(words: pa.Array, known: pa.Array) -> pa.Array:
+    """Each word's index in ``known``, or null. Only the few distinct words get a hash table."""
+    words = words.dictionary_encode()
+    matches = pc.index_in(known, words.dictionary)
+    places = np.full(len(words.dictionary), -1, np.int32)
+    places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+    return pa.array(places, mask=places < 0).take(words.indices)
+
+
 def _look_up(
     splitter: WordSplitter, lexicon: SharedTable, batch: pa.RecordBatch
 ) -> Iterator[Columns]:
@@ -160,7 +169,7 @@ def _look_up(
     for rows in text_portions(batch["text"], _PORTION_BYTES):
         listed = splitter.split(batch["text"][rows])
         words, bounds = listed.values, listed.offsets.to_numpy()
-        ids = lexicon.rows["ids"].take(pc.index_in(words, lexicon.rows["word"]))
+        ids = lexicon.rows["ids"].take(_places(words, lexicon.rows["word"]))
         gaps = np.flatnonzero(ids.is_null())
         gaps = Ragged(gaps, np.searchsorted(gaps, bounds))
         spellings = words.take(gaps.values).dictionary_encode().indices.to_numpy()
