@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import projections
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.itemsets import frequent_links
+from tillwise.operators.links import linked_projections
 from tillwise.workspace import materialize
 
 # A step adds the product ``added`` to the closed set ``stem``. ``support`` baskets hold both.
@@ -24,11 +24,10 @@ _STEP = ["stem", "added"]
 
 def closed_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Closed sets of two or more products: ``itemset``, ``support`` and ``is_maximal``."""
-    links = materialize(frequent_links(baskets, min_baskets).where("first < second"))
-    codes, links = projections.coded_links(baskets, links)
-    head = F.col("stem")[0]
-    counted = links.withColumnRenamed("premise_buyers", "support").withColumn("added", head)
-    rows = projections.first_projections(baskets, codes, links).withColumn("added", head)
+    codes, links, rows = linked_projections(baskets, min_baskets)
+    heads = codes.selectExpr("array(code) AS stem", "buyers AS support", "code AS added")
+    counted = links.join(heads, "stem")
+    rows = rows.withColumn("added", F.col("stem")[0])
 
     found = closed = materialize(_close(counted))
     while not closed.where("can_grow").isEmpty():

@@ -27,7 +27,8 @@ def levelwise_itemsets(
     """Grow product sets from the seeds level by level, stopping at the first empty level."""
     baskets = read_baskets(spark, source)
     levels = itemsets.seeded_levels(baskets, thresholds, max_len)
-    return itemsets.kept_itemsets(levels, seed_items(baskets.products, thresholds), thresholds)
+    kept = itemsets.kept_itemsets(levels, seed_items(baskets.products, thresholds), thresholds)
+    return kept.drop("parent_supports")
 
 
 def multi_item_rules(
