@@ -36,6 +36,12 @@ def exchange_rows(plans: str) -> list[float]:
     return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plans)))
 
 
+def shuffled_bytes(plans: str) -> float:
+    """The size of all shuffles before compression."""
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)", plans)
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 def shuffled_columns(plans: str) -> set[str]:
     """The names of all columns that pass through a shuffle."""
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput.*", plans))))
