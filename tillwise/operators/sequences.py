@@ -4,14 +4,23 @@ A short history is listed in one row, and its sequences are read off that list i
 size. A long history is never listed. It is probed by joins, which share it out over all tasks.
 """
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import MICROS_PER_DAY
-from tillwise.operators.baskets import SLICE_SIZE, Baskets
-from tillwise.operators.pairs import pairs_reaching, rarity, shared_baskets
+from tillwise.operators.baskets import SLICE_SIZE, Baskets, holdings_of
+from tillwise.operators.pairs import (
+    POPULAR_BUYERS,
+    pairs_reaching,
+    rarity,
+    shared_baskets,
+    with_totals,
+)
+from tillwise.operators.projections import once, rarity_codes
+from tillwise.operators.rare_sequences import rare_sequences
 from tillwise.operators.shuffles import as_lookup, in_portions
 from tillwise.workspace import in_parallel, materialize, release
 
@@ -36,13 +45,53 @@ class Histories:
             "unix_micros(sale_date) AS bought_at",
         )
         self._purchases = materialize(dated)
-        self.baskets = Baskets.of(self._purchases, "basket", slice_size=slice_size)
+        self._slice_size = slice_size
         length = F.greatest(F.count("*"), F.sum("line_count") / _PURCHASES_PER_PRODUCT)
-        lengths = self.baskets.holdings.groupBy("basket").agg(length.alias("length"))
-        long = as_lookup(materialize(lengths.where(F.col("length") > slice_size)))
+
+        def too_long(rows: DataFrame) -> DataFrame:
+            lengths = rows.groupBy("basket").agg(length.alias("length"))
+            return as_lookup(materialize(lengths.where(F.col("length") > slice_size)))
+
+        # Only a history with many purchases can have many products.
+        busy = self._purchases.join(too_long(self._purchases), "basket", "left_semi")
+        long = too_long(holdings_of(busy, "basket"))
         self._short = self._purchases.join(long, "basket", "left_anti")
         self.long = LongHistories(materialize(self._purchases.join(long, "basket", "left_semi")))
 
+    @cached_property
+    def baskets(self) -> Baskets:
+        """What each customer bought, at whatever time."""
+        return Baskets.of(self._purchases, "basket", slice_size=self._slice_size)
+
+    def among(self, products: DataFrame) -> "Histories":
+        """The same histories with only the stored ``products`` in their baskets and short lists."""
+        part, wanted = copy(self), as_lookup(products)
+        vars(part).pop("baskets", None)
+        part._purchases = self._purchases.join(wanted, "product_id", "left_semi")
+        part._short = self._short.join(wanted, "product_id", "left_semi")
+        return part
+
+    def pivots(self, min_customers: int) -> DataFrame:
+        """The products that enough customers may have bought, with ``purchases`` and a ``code``.
+
+        A sequence with a product takes ``needed`` short histories, even if all of the product's
+        long ones follow it. That is null for a *common* product, which has too many purchases for
+        one task or too many long histories for such a bound.
+        """
+        products = self._purchases.groupBy("product_id").agg(F.count("*").alias("purchases"))
+        needed = min_customers - F.zeroifnull("long_buyers")
+        is_rare = (F.col("purchases") <= POPULAR_BUYERS) & (2 * needed >= min_customers)
+        judged = (
+            products.where(F.col("purchases") >= min_customers)
+            .join(self.long.buyers(), "product_id", "left")
+            .select("product_id", "purchases", F.when(is_rare, needed).alias("needed"))
+        )
+        return rarity_codes(judged, [F.isnull("needed"), "purchases", "product_id"])
+
+    def short_sequences(self, pivots: DataFrame, max_len: int) -> DataFrame:
+        """The sequences with a rare product that may be frequent, counted in short histories."""
+        return rare_sequences(self._short, pivots, max_len, self._purchases.count())
+
     def companions(self, needed: Column, among: Column | None = None) -> DataFrame:
         """The pairs that at least ``needed`` customers bought, in whichever order."""
         return pairs_reaching(self.baskets, needed, among=among).select(*_PAIR)
@@ -113,6 +162,10 @@ class LongHistories:
         ends = F.min("bought_at").alias("first_at"), F.max("bought_at").alias("last_at")
         self._holdings = materialize(purchases.groupBy("basket", "product_id").agg(*ends))
 
+    def buyers(self) -> DataFrame:
+        """The number of these histories that hold each product, as ``long_buyers``."""
+        return self._holdings.groupBy("product_id").agg(F.count("*").alias("long_buyers"))
+
     def followers(self, pairs: DataFrame) -> DataFrame:
         """Each pair once per customer who followed it, as a probe for ``next_purchase``."""
         shared = shared_baskets(pairs, self._holdings).where("a.first_at < b.last_at")
@@ -163,22 +216,35 @@ def frequent_sequences(histories: Histories, min_customers: int, max_len: int) -
 
     Each customer's earliest completion of a sequence is carried to the next length. The next
     product must often follow every product of the sequence, so a long history tries only the
-    follow-ups of the rarest one.
+    follow-ups of the rarest one. Short histories go that way for sequences of common products only.
+    All their other sequences are counted beforehand.
     """
-
-    def frequent_in(short: DataFrame, long: DataFrame) -> DataFrame:
-        both = short.select("products").union(long.select("products"))
-        totals = both.groupBy("products").agg(F.count("*").alias("support"))
+    pivots = histories.pivots(min_customers)
+    rare = materialize(histories.short_sequences(pivots, max(max_len, 2)))
+
+    def frequent_in(short: DataFrame, long: DataFrame, length: int) -> DataFrame:
+        counts = (
+            short.selectExpr("products", "1L AS support", "true AS is_listed")
+            .union(long.selectExpr("products", "1L", "false"))
+            .union(rare.where(F.size("products") == length).selectExpr("*", "false"))
+        )
+        sums = F.sum("support").alias("support"), F.max("is_listed").alias("is_listed")
+        totals = counts.groupBy("products").agg(*sums)
         return materialize(totals.where(F.col("support") >= min_customers))
 
-    pairs = histories.companions(F.lit(min_customers), among=F.col("buyers") >= min_customers)
-    rebought = histories.baskets.products.where(F.expr("line_count - buyers") >= min_customers)
+    common = histories.among(pivots.where("needed IS NULL").select("product_id"))
+    pairs = common.companions(F.lit(min_customers), among=F.col("buyers") >= min_customers)
+    rebought = common.baskets.products.where(F.expr("line_count - buyers") >= min_customers)
     links = pairs.union(rebought.select("product_id", "product_id", "buyers", "buyers"))
     links, spark = materialize(links), links.sparkSession
-    listed = histories.short_steps(links).select("products", "tail")
+    listed = common.short_steps(links).select("products", "tail")
+    hopeful = rare.where("size(products) = 2").selectExpr("products[0]", "products[1]")
+    # Purchases tell the rarer product as well as buyers do.
+    rarities = pivots.selectExpr("product_id", "purchases AS buyers")
+    links = with_totals(links.select("premise", "conclusion").union(hopeful), rarities)
     listed, steps = in_parallel(spark, materialize, [listed, histories.long.followers(links)])
     steps = steps.withColumn("products", F.array("premise", "conclusion"))
-    found = frequent_in(listed, steps)
+    found = frequent_in(listed, steps, 2)
 
     steps = materialize(steps.join(found, "products", "left_semi"))
     continuations = steps.select(
@@ -202,15 +268,18 @@ def frequent_sequences(histories: Histories, min_customers: int, max_len: int) -
             "b",
         )
         longer = _advanced(listed).select(*listed.columns)
-        frequent = frequent_in(longer, grown)
+        frequent = frequent_in(longer, grown, length)
         found = found.unionByName(frequent)
         if length == max_len or frequent.isEmpty():
             break
-        done, open_ended = (listed, reached), (longer.where("size(tail) > 0"), grown)
-        kept = [rows.join(frequent, "products", "left_semi") for rows in open_ended]
+        done, followed = (listed, reached), as_lookup(frequent.where("is_listed"))
+        kept = [
+            longer.where("size(tail) > 0").join(followed, "products", "left_semi"),
+            grown.join(frequent, "products", "left_semi"),
+        ]
         listed, reached = in_parallel(spark, materialize, kept)
         release(*done)
-    return found
+    return found.drop("is_listed")
 
 
 def _advanced(sequences: DataFrame) -> DataFrame:
@@ -227,5 +296,4 @@ def _advanced(sequences: DataFrame) -> DataFrame:
 
 
 def _once(value: str) -> Column:
-    """A value that is computed once per row, and not again inside each lambda that reads it."""
-    return F.explode(F.array(F.expr(value)))
+    return once(F.expr(value))
