@@ -1,77 +1,58 @@
 """Purchase sequences of short histories, each counted in the task of its rarest product.
 
-That product is the sequence's *pivot*. A history travels once to each pivot that it holds, as a
-``tail`` of codes in which a 0 ends each instant. All lengths are then grown in place, so the many
-sequences that few customers follow are never shuffled.
+That product is the sequence's *pivot*. A listed history travels once to each pivot that it holds,
+without the rarer products. All lengths are then grown in place, so the many sequences that few
+customers follow are never shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.projections import once, with_recurring
+from tillwise.operators.listed_histories import HELD, LATER, keeping
+from tillwise.operators.projections import merged, with_recurring
 from tillwise.operators.shuffles import in_portions
-from tillwise.workspace import materialize
 
 
-def rare_sequences(purchases: DataFrame, codes: DataFrame, max_len: int, load: int) -> DataFrame:
-    """Lists of 2 to ``max_len`` ``products`` whose ``support`` reaches their pivot's ``needed``.
+def rare_sequences(histories: DataFrame, codes: DataFrame, max_len: int, load: int) -> DataFrame:
+    """Each ``path`` of 2 to ``max_len`` codes whose ``support`` reaches its pivot's ``needed``.
 
-    ``codes`` gives products a ``code``, rare ones first. Those whose ``needed`` is null come last
-    and are no pivots. ``load`` is about the number of purchases.
+    ``histories`` are listed by ``codes``, in which rare products come first. Those whose ``needed``
+    is null come last and are no pivots. ``load`` is about the number of purchases.
     """
     pivots = codes.where("needed IS NOT NULL").selectExpr("code AS pivot", "needed")
-    tails = _tails(purchases, codes, pivots.count(), load)
+    visits = histories.selectExpr("tail", f"explode({HELD}) AS pivot")
+    tails = keeping(visits.where(F.col("pivot") <= pivots.count()), "code >= pivot")
     gathered = (
         in_portions(tails.unionByName(pivots, allowMissingColumns=True), 8 * load, "pivot")
         .groupBy("pivot")
         .agg(F.collect_list("tail").alias("tails"), F.max("needed").alias("needed"))
     )
     held = F.flatten(F.transform("tails", lambda tail: F.array_distinct(tail)))
-    narrowed = F.expr("filter(tail, code -> array_contains(recurring, code))")
-    rows = (
-        with_recurring(gathered, held, F.col("needed"))
-        .select("pivot", "needed", "recurring", F.explode("tails").alias("tail"))
-        .select("pivot", "needed", once(narrowed).alias("tail"))
-        .selectExpr("*", "slice(tail, 1, 0) AS path", "1L AS support", "false AS reports")
+    known = with_recurring(gathered, held, F.col("needed")).withColumn("tail", F.explode("tails"))
+    narrowed = keeping(known.drop("tails"), "array_contains(recurring, code)")
+    rows = merged(narrowed.selectExpr("pivot", "needed", "tail", "1L AS weight")).selectExpr(
+        "*", "slice(tail, 1, 0) AS path", "weight AS support", "false AS reports"
     )
     for length in range(1, max_len + 1):
         rows = _grown(rows, is_last=length == max_len)
-    found = rows.where("reports AND size(path) > 1").select("pivot", "path", "support")
-    return _with_products(materialize(found), codes)
-
-
-def _tails(purchases: DataFrame, codes: DataFrame, pivots: int, load: int) -> DataFrame:
-    """Each history once for every ``pivot`` in it, without the rarer products."""
-    coded = purchases.join(codes, "product_id").select("basket", "bought_at", "code")
-    bought = F.collect_set(F.struct("bought_at", "code"))
-    instants = F.collect_set(F.struct("bought_at", (F.col("code") * 0).alias("code")))
-    history = F.array_append(F.sort_array(F.concat(bought, instants))["code"], 0)
-    return (
-        in_portions(coded, 4 * load, "basket")
-        .groupBy("basket")
-        .agg(history.alias("history"))
-        .selectExpr("history", "explode(array_distinct(history)) AS pivot")
-        .where(F.col("pivot").between(1, pivots))
-        .selectExpr("pivot", "filter(history, code -> code = 0 OR code >= pivot) AS tail")
-    )
+    return rows.where("reports AND size(path) > 1").select("path", "support")
 
 
 def _grown(rows: DataFrame, is_last: bool) -> DataFrame:
-    """Each history's ``path`` with every next code that enough histories follow it with.
+    """Each ``path`` with every next code that enough histories follow it with.
 
-    One row of each path ``reports`` its ``support``. If the path has the pivot, that row also goes
-    on unchanged, with nothing left of its tail.
+    A row stands for ``weight`` equal histories. One row of each path ``reports`` its ``support``.
+    If the path has the pivot, that row also goes on unchanged, with nothing left of its tail.
     """
     reported = "reports AND array_contains(path, pivot)"
-    choices = f"if({reported}, array_union(tail, array(0)), array_except(tail, array(0)))"
-    rest = "slice(tail, int(array_position(tail, code)), size(tail))"
-    later = f"slice({rest}, int(array_position({rest}, 0)) + 1, size(tail))"
+    choices = f"if({reported}, array_union(tail, array(0)), {HELD})"
     grown = rows.selectExpr("*", f"explode({choices}) AS code").selectExpr(
         "pivot",
         "needed",
+        "weight",
         "if(code = 0, path, concat(path, array(code))) AS path",
-        f"if({is_last} OR code = 0, slice(tail, 1, 0), {later}) AS tail",
-        "if(code = 0, support, 1) AS support",
+        f"if({is_last} OR code = 0, slice(tail, 1, 0), {LATER}) AS tail",
+        "if(code = 0, support, weight) AS support",
     )
     # The hash only settles most comparisons of the sort early.
     alike = Window.partitionBy("hash", "pivot", "path").orderBy("pivot")
@@ -83,12 +64,3 @@ def _grown(rows: DataFrame, is_last: bool) -> DataFrame:
         .withColumns(counts)
         .where("support >= needed")
     )
-
-
-def _with_products(found: DataFrame, codes: DataFrame) -> DataFrame:
-    """The ``products`` of each path. A pivot looks up each of its few codes once."""
-    used = found.select("pivot", F.explode("path").alias("code")).distinct()
-    names = F.map_from_entries(F.collect_list(F.struct("code", "product_id"))).alias("names")
-    known = materialize(used.join(codes, "code").groupBy("pivot").agg(names))
-    products = F.expr("transform(path, code -> names[code]) AS products")
-    return found.join(known, "pivot").select(products, "support")

@@ -4,7 +4,6 @@ A short history is listed in one row, and its sequences are read off that list i
 size. A long history is never listed. It is probed by joins, which share it out over all tasks.
 """
 
-from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +11,20 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import MICROS_PER_DAY
 from tillwise.operators.baskets import SLICE_SIZE, Baskets, holdings_of
-from tillwise.operators.pairs import (
-    POPULAR_BUYERS,
-    pairs_reaching,
-    rarity,
-    shared_baskets,
-    with_totals,
+from tillwise.operators.listed_histories import (
+    HELD,
+    extended,
+    keeping,
+    last_steps,
+    leading_to,
+    listed,
+    with_products,
 )
+from tillwise.operators.pairs import POPULAR_BUYERS, pairs_reaching, rarity, shared_baskets
 from tillwise.operators.projections import once, rarity_codes
 from tillwise.operators.rare_sequences import rare_sequences
 from tillwise.operators.shuffles import as_lookup, in_portions
-from tillwise.workspace import in_parallel, materialize, release
+from tillwise.workspace import in_parallel, materialize
 
 # The rungs of the time index, as microseconds per window and per cell within it: all time by days,
 # a day by minutes, a minute by instants.
@@ -63,14 +65,6 @@ class Histories:
         """What each customer bought, at whatever time."""
         return Baskets.of(self._purchases, "basket", slice_size=self._slice_size)
 
-    def among(self, products: DataFrame) -> "Histories":
-        """The same histories with only the stored ``products`` in their baskets and short lists."""
-        part, wanted = copy(self), as_lookup(products)
-        vars(part).pop("baskets", None)
-        part._purchases = self._purchases.join(wanted, "product_id", "left_semi")
-        part._short = self._short.join(wanted, "product_id", "left_semi")
-        return part
-
     def pivots(self, min_customers: int) -> DataFrame:
         """The products that enough customers may have bought, with ``purchases`` and a ``code``.
 
@@ -88,9 +82,11 @@ class Histories:
         )
         return rarity_codes(judged, [F.isnull("needed"), "purchases", "product_id"])
 
-    def short_sequences(self, pivots: DataFrame, max_len: int) -> DataFrame:
-        """The sequences with a rare product that may be frequent, counted in short histories."""
-        return rare_sequences(self._short, pivots, max_len, self._purchases.count())
+    def coded(self, codes: DataFrame) -> "CodedHistories":
+        """The same histories with only the products of ``pivots``, each as its code."""
+        load = self._purchases.count()
+        short = materialize(listed(self._short, codes, load))
+        return CodedHistories(codes, short, self.long.coded(codes), load, self._slice_size)
 
     def companions(self, needed: Column, among: Column | None = None) -> DataFrame:
         """The pairs that at least ``needed`` customers bought, in whichever order."""
@@ -162,6 +158,16 @@ class LongHistories:
         ends = F.min("bought_at").alias("first_at"), F.max("bought_at").alias("last_at")
         self._holdings = materialize(purchases.groupBy("basket", "product_id").agg(*ends))
 
+    def coded(self, codes: DataFrame) -> "LongHistories":
+        """The purchases of the products that have a ``code``, with that as their ``product_id``."""
+        known = self._purchases.join(codes, "product_id")
+        renamed = known.selectExpr("basket", "code AS product_id", "bought_at")
+        return LongHistories(materialize(renamed))
+
+    def holdings(self) -> DataFrame:
+        """Each ``basket`` with every ``product_id`` that it holds."""
+        return self._holdings.select("basket", "product_id")
+
     def buyers(self) -> DataFrame:
         """The number of these histories that hold each product, as ``long_buyers``."""
         return self._holdings.groupBy("product_id").agg(F.count("*").alias("long_buyers"))
@@ -206,6 +212,37 @@ class LongHistories:
         return materialize(earliest.agg(F.min("bought_at").alias("bought_at")).drop("cell"))
 
 
+class CodedHistories:
+    """Stored histories of product codes. The codes above ``last_rare`` are common products."""
+
+    def __init__(
+        self, codes: DataFrame, short: DataFrame, long: LongHistories, load: int, slice_size: int
+    ) -> None:
+        self._codes, self._short, self._load, self._slice_size = codes, short, load, slice_size
+        self.long = long
+        self.last_rare = codes.where("needed IS NOT NULL").count()
+        self._common = materialize(keeping(short, f"code > {self.last_rare}"))
+
+    def short_sequences(self, max_len: int) -> DataFrame:
+        """The sequences with a rare product that may be frequent, counted in short histories."""
+        return rare_sequences(self._short, self._codes, max_len, self._load)
+
+    def common_starts(self) -> DataFrame:
+        """Each common product of a short history as a ``path``, with later ones as its ``tail``."""
+        return extended(self._common.selectExpr("slice(tail, 1, 0) AS path", "tail"))
+
+    def common_pairs(self, min_customers: int) -> DataFrame:
+        """Each ``path`` of two common products that enough customers may have followed."""
+        short = self._common.selectExpr("basket", f"explode({HELD}) AS product_id")
+        long = self.long.holdings().where(F.col("product_id") > self.last_rare)
+        holdings = materialize(short.union(long).withColumn("line_count", F.lit(1)))
+        baskets = Baskets(holdings, slice_size=self._slice_size)
+        needed = F.lit(min_customers)
+        pairs = pairs_reaching(baskets, needed, among=F.col("buyers") >= needed)
+        rebought = baskets.products.selectExpr("array(product_id, product_id) AS path")
+        return rebought.union(pairs.selectExpr("array(premise, conclusion)"))
+
+
 def waiting_times(follow_ups: DataFrame) -> DataFrame:
     """Add ``mean_gap_days``, from a customer's first premise to their next conclusion."""
     return follow_ups.withColumn("mean_gap_days", F.expr("gap_days / hits")).drop("gap_days")
@@ -214,72 +251,60 @@ def waiting_times(follow_ups: DataFrame) -> DataFrame:
 def frequent_sequences(histories: Histories, min_customers: int, max_len: int) -> DataFrame:
     """Lists of 2 to ``max_len`` ``products`` bought at strictly rising times, with ``support``.
 
-    Each customer's earliest completion of a sequence is carried to the next length. The next
-    product must often follow every product of the sequence, so a long history tries only the
-    follow-ups of the rarest one. Short histories go that way for sequences of common products only.
-    All their other sequences are counted beforehand.
+    Sequences with a rare product are counted in the short histories beforehand, and long histories
+    are asked only for those that may be frequent. Sequences of common products grow length by
+    length from each customer's earliest completion. The next product must often follow every
+    product of the sequence, so a long history tries only the follow-ups of the rarest one.
     """
-    pivots = histories.pivots(min_customers)
-    rare = materialize(histories.short_sequences(pivots, max(max_len, 2)))
+    codes = histories.pivots(min_customers)
+    coded, spark = histories.coded(codes), codes.sparkSession
+    rare = materialize(coded.short_sequences(max(max_len, 2)))
+    rarest = F.array_min("path")
+    is_common = rarest > coded.last_rare
+
+    def hopeful(length: int) -> DataFrame:
+        return rare.where(F.size("path") == length)
 
     def frequent_in(short: DataFrame, long: DataFrame, length: int) -> DataFrame:
-        counts = (
-            short.selectExpr("products", "1L AS support", "true AS is_listed")
-            .union(long.selectExpr("products", "1L", "false"))
-            .union(rare.where(F.size("products") == length).selectExpr("*", "false"))
-        )
-        sums = F.sum("support").alias("support"), F.max("is_listed").alias("is_listed")
-        totals = counts.groupBy("products").agg(*sums)
+        followed = extended(short).select("path").union(long.select("path"))
+        counts = hopeful(length).union(followed.selectExpr("path", "1L"))
+        totals = counts.groupBy("path").agg(F.sum("support").alias("support"))
         return materialize(totals.where(F.col("support") >= min_customers))
 
-    common = histories.among(pivots.where("needed IS NULL").select("product_id"))
-    pairs = common.companions(F.lit(min_customers), among=F.col("buyers") >= min_customers)
-    rebought = common.baskets.products.where(F.expr("line_count - buyers") >= min_customers)
-    links = pairs.union(rebought.select("product_id", "product_id", "buyers", "buyers"))
-    links, spark = materialize(links), links.sparkSession
-    listed = common.short_steps(links).select("products", "tail")
-    hopeful = rare.where("size(products) = 2").selectExpr("products[0]", "products[1]")
-    # Purchases tell the rarer product as well as buyers do.
-    rarities = pivots.selectExpr("product_id", "purchases AS buyers")
-    links = with_totals(links.select("premise", "conclusion").union(hopeful), rarities)
-    listed, steps = in_parallel(spark, materialize, [listed, histories.long.followers(links)])
-    steps = steps.withColumn("products", F.array("premise", "conclusion"))
-    found = frequent_in(listed, steps, 2)
-
-    steps = materialize(steps.join(found, "products", "left_semi"))
-    continuations = steps.select(
-        "basket", rarity("premise").alias("rarest"), rarity("conclusion").alias("next"), "b"
-    )
-    reached = steps.select(
-        "basket",
-        "products",
-        F.least(rarity("premise"), rarity("conclusion")).alias("rarest"),
-        "after",
-        "b",
+    # Codes tell the rarer product as well as buyers do.
+    links = coded.common_pairs(min_customers).union(hopeful(2).select("path"))
+    links = links.withColumns({name: F.col("path")[i % 2] for i, name in enumerate(_PAIR)})
+    steps = materialize(coded.long.followers(links).select("basket", "path", "after", "b"))
+    short, grown, done = coded.common_starts(), steps, []
+    found = frequent = frequent_in(short, steps, 2)
+
+    continuations = materialize(steps.join(frequent, "path", "left_semi").drop("after"))
+    any_next, common_next = (
+        rows.selectExpr("basket", "path[0] AS rarest", "path[1] AS next", "b").hint("merge")
+        for rows in (continuations, continuations.where(is_common))
     )
     for length in range(3, max_len + 1):
-        completed = histories.long.next_purchase(reached).drop("after", "b")
-        tried = completed.join(continuations.hint("merge"), ["basket", "rarest"])
-        grown = tried.where("b.last_at > bought_at").selectExpr(
-            "basket",
-            "concat(products, array(next.product_id)) AS products",
-            "least(rarest, next) AS rarest",
-            "bought_at AS after",
-            "b",
-        )
-        longer = _advanced(listed).select(*listed.columns)
-        frequent = frequent_in(longer, grown, length)
-        found = found.unionByName(frequent)
-        if length == max_len or frequent.isEmpty():
+        if frequent.isEmpty():
             break
-        done, followed = (listed, reached), as_lookup(frequent.where("is_listed"))
         kept = [
-            longer.where("size(tail) > 0").join(followed, "products", "left_semi"),
-            grown.join(frequent, "products", "left_semi"),
+            leading_to(short, frequent.where(is_common)),
+            grown.join(frequent, "path", "left_semi"),
         ]
-        listed, reached = in_parallel(spark, materialize, kept)
-        release(*done)
-    return found.drop("is_listed")
+        narrowed, reached = in_parallel(spark, materialize, kept)
+        timed = coded.long.next_purchase(reached).select("basket", "path", "bought_at")
+        completed = materialize(timed, releasing=[*done, reached])
+        short, done = extended(narrowed), [narrowed, completed]
+
+        asked = last_steps(hopeful(length)).withColumn("rarest", rarest)
+        asked = asked.join(any_next, ["rarest", "next"]).join(completed, ["basket", "path"])
+        common = completed.where(is_common).withColumn("rarest", rarest)
+        tried = common.join(common_next, ["basket", "rarest"]).unionByName(asked)
+        grown = tried.where("b.last_at > bought_at").selectExpr(
+            "basket", "concat(path, array(next)) AS path", "bought_at AS after", "b"
+        )
+        frequent = frequent_in(short, grown, length)
+        found = found.union(frequent)
+    return with_products(found, codes)
 
 
 def _advanced(sequences: DataFrame) -> DataFrame:
